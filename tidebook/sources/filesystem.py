@@ -1,0 +1,47 @@
+"""Small metadata files on whichever Hadoop file system a path names."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, target = resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, target = resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, source = resolve(spark, path)
+    stream = filesystem.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear with all of its content at once; never replace an existing one."""
+    filesystem, target = resolve(spark, path)
+    _, hidden = resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+    stream = filesystem.create(hidden, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if filesystem.exists(target) or not filesystem.rename(hidden, target):
+        raise FileExistsError(path)

@@ -1,0 +1,52 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidebook.session import is_single_process
+from tidebook.sources import filesystem
+
+
+def fresh_location(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a single-process session may leave that setting out; it is then given a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not is_single_process(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidebook-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tidebook-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A folder of its own for the intermediate results of one job.
+
+    A saved table cuts lineage, outlives the executors that computed it, and has a measured size on
+    which Spark can base its choice of join. Leaving a ``with`` block removes the folder; without
+    one it stays, for results that are read later.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = fresh_location(spark)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return a scan of the result."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, own_folder = filesystem.resolve(self._spark, self._folder)
+        system.delete(own_folder, True)
