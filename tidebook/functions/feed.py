@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidebook.functions.evaluation import let
 from tidebook.functions.numbers import any_of
 from tidebook.functions.text import finite_float, whole_number
 from tidebook.schemas import BOOLEAN, FLOAT, ORDER_BOOK, STRING
@@ -47,11 +48,11 @@ ITEM_FIELDS = (
     ItemField("duration", "duration"),
 )
 
-# The feed may quote numbers, so values are read as text and converted afterwards. Only the side
-# flag keeps its JSON type, because false and "false" mean opposite things.
-ITEM_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.kind == BOOLEAN else STRING) for f in ITEM_FIELDS]
-)
+# The feed may quote numbers, so values are read as text and converted afterwards.
+ITEM_SCHEMA = T.StructType([T.StructField(field.name, STRING) for field in ITEM_FIELDS])
+
+# JSON values that mean "no", as the parser writes them. In quotes they are ordinary strings.
+_UNSET_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_page(body: Column) -> Column:
@@ -59,9 +60,10 @@ def parse_page(body: Column) -> Column:
     # from_json ignores whatever follows the first value. Parsing the body as the first of two array
     # elements makes the parser read past its end, so trailing text is noticed.
     padded = F.concat(F.lit("["), body, F.lit(",null]"))
-    parsed = F.from_json(padded, T.ArrayType(PAGE_SCHEMA), _STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
-    return F.get(F.get(whole, 0), 0)
+    return let(
+        F.from_json(padded, T.ArrayType(PAGE_SCHEMA), _STRICT_JSON),
+        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
+    )
 
 
 def page_status(body: Column, page: Column) -> Column:
@@ -111,13 +113,13 @@ def absent_fields(text: Column, item: Column) -> Column:
     return F.when(has_gap, F.array_except(F.lit(names), present)).otherwise(F.array())
 
 
-def stored_value(field: ItemField, item: Column) -> Column:
+def stored_value(field: ItemField, text: Column, item: Column) -> Column:
     """A field converted to the type of its book column; null if it cannot be."""
     value = item[field.name]
     if field.kind == STRING:
         return value
     if field.kind == BOOLEAN:
-        return _is_set(value)
+        return _is_set(field, text, value)
     if field.kind == FLOAT:
         return finite_float(value)
     return whole_number(value, field.kind)
@@ -149,8 +151,10 @@ def _if_object(text: Column) -> Column:
     return F.when(text.startswith("{"), text)
 
 
-def _is_set(flag: Column) -> Column:
-    """False for an absent, null, empty, false or zero JSON value; true for all else."""
-    text = flag.try_cast("string")
-    unset = F.when(text.isin("false", "0", "0.0", "-0.0", "[]", "{}"), json_type(flag) != "string")
-    return ~F.coalesce(unset, text == "", F.lit(True))
+def _is_set(field: ItemField, text: Column, value: Column) -> Column:
+    """False for an absent, null or empty value and for an unquoted false or zero; else true."""
+    # The item is parsed again for the value's JSON type only if that value occurs in quotes.
+    is_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) & (
+        json_type(item_members(text)[field.name]) == "string"
+    )
+    return F.when(value.isin(*_UNSET_VALUES), is_quoted).otherwise(value.isNotNull() & (value != ""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 32
+BANDS_PER_DOUBLING = 16
 
 
 def is_tradable() -> Column:
@@ -46,9 +46,9 @@ def best_first(value: Column) -> Column:
 
 
 def price_band(price: Column) -> Column:
-    """Number of the band, about 2 % wide, that holds a positive price; it rises with the price.
+    """Number of the band, about 4 % wide, that holds a positive price; it rises with the price.
 
-    Whatever the data, a band holds under 400,000 different 32-bit prices and there are under 9,000
+    Whatever the data, a band holds under 750,000 different 32-bit prices and there are under 4,500
     bands. That bounds the work done within a band as well as across bands.
     """
     return F.floor(F.log2(price) * BANDS_PER_DOUBLING)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
+from tidebook.operators.keyset import KeySet
 from tidebook.schemas import BIGINT, MARKER_KEY, ORDER_BOOK, STRING, Table
+from tidebook.session import run_together
 from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import Store
 
@@ -23,7 +25,7 @@ def archive_clean_polls(store: Store, rows: DataFrame, chunk_rows: int | None =
     No file gets more than ``chunk_rows`` rows; 0 or ``None`` sets no limit.
     """
     with Scratch(store.spark) as scratch:
-        clean = rows.join(unclean_polls(rows, scratch), "poll_id", "left_anti")
+        clean = unclean_polls(rows, scratch).exclude(rows)
         store.append(ARCHIVE, to_storage(first_occurrences(clean)), rows_per_file=chunk_rows)
     store.publish()
 
@@ -34,12 +36,15 @@ def publish_snapshots(store: Store, markers: DataFrame, rows: DataFrame) -> None
     The rows of the others stay on disk for inspection. Such a poll is written afresh by the next
     run, so one that was only half stored is published once it is complete.
     """
-    done = store.read(PUBLISHED).select("poll_id").distinct()
-    markers, rows = (table.join(done, "poll_id", "left_anti") for table in (markers, rows))
-    part = store.append(SNAPSHOTS, to_storage(first_occurrences(rows)))
+    done = KeySet(store.read(PUBLISHED), "poll_id")
+    markers, rows = done.exclude(markers), done.exclude(rows)
     with Scratch(store.spark) as scratch:
-        ready = markers.join(unclean_polls(rows, scratch), "poll_id", "left_anti")
-        store.append(PUBLISHED, ready.withColumn("rows_part", F.lit(part)))
+        part, unclean = run_together(
+            store.spark,
+            lambda: store.append(SNAPSHOTS, to_storage(first_occurrences(rows))),
+            lambda: unclean_polls(rows, scratch),
+        )
+        store.append(PUBLISHED, unclean.exclude(markers).withColumn("rows_part", F.lit(part)))
     store.publish()
 
 

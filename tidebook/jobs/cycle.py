@@ -62,7 +62,7 @@ def _skip_overtaken_polls(environment: Environment, markers: DataFrame) -> None:
         return
     log.warning("%s: skipping polls that arrived after poll %d", environment.name, newest)
     outcome = dict(ok=False, reason="out_of_order", kept_count=None, duplicate_count=None)
-    environment.append(POLL_LOG, overtaken.withColumns({k: F.lit(v) for k, v in outcome.items()}))
+    environment.append_log(POLL_LOG, overtaken.withColumns({k: F.lit(v) for k, v in outcome.items()}))
     environment.publish()
 
 
@@ -73,8 +73,8 @@ def _stage_polls(
     with Scratch(environment.spark) as scratch:
         verdicts = judge_polls(poll_ids, markers, pages, environment.book(), scratch)
         writes = [
-            lambda: environment.append(POLL_LOG, verdicts.poll_log),
-            lambda: environment.append(REGION_LOG, verdicts.region_log),
+            lambda: environment.append_log(POLL_LOG, verdicts.poll_log),
+            lambda: environment.append_log(REGION_LOG, verdicts.region_log),
         ]
         if len(verdicts.reasons) < len(poll_ids):
             newest = newest_markers(verdicts.markers)

@@ -7,18 +7,21 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.clock import DAY, HOUR, utc_day
+from tidebook.functions.clock import DAY, HOUR, floor_to, utc_day
 from tidebook.operators.frames import book_frame, poll_frames
 from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
+from tidebook.operators.keyset import KeySet
 from tidebook.operators.regions import region_lists
-from tidebook.operators.upkeep import thinned_before
+from tidebook.operators.upkeep import hourly_last_frames
 from tidebook.schemas import BIGINT, HISTORY_KEY, MARKET, STRING, Table
 from tidebook.session import run_together
-from tidebook.sources.environment import HISTORY, Environment
+from tidebook.sources.environment import HISTORY, THINNED_HISTORY, Environment
 from tidebook.sources.scratch import Scratch
 
 BACKFILL_LOG = Table("backfill_log", dict(poll_id=BIGINT, reason=STRING))
 
+_FRAME_KEY = ["region_id", "datetime"]
+
 log = logging.getLogger(__name__)
 
 
@@ -27,9 +30,10 @@ def append_frames(environment: Environment, frames: DataFrame) -> None:
 
     ``frames`` must hold whole frames of each region. Repeated rows are stored once.
     """
-    missing = _missing_frames(environment, frames)
-    if not missing.isEmpty():
-        environment.append_history(missing.dropDuplicates(HISTORY_KEY))
+    stored = _stored_frames(environment, like=frames)
+    if not frames.select(_FRAME_KEY).distinct().join(stored, _FRAME_KEY, "left_anti").isEmpty():
+        distinct = frames.dropDuplicates(HISTORY_KEY)
+        environment.append_history(distinct.join(stored.hint("rebalance"), _FRAME_KEY, "left_anti"))
         environment.publish()
 
 
@@ -53,7 +57,7 @@ def record_configured_frames(
     """
     lists = scratch.save(region_lists(config).select("environment", "usable", "region_id").distinct())
     listed = lists.where("usable").drop("usable")
-    frame = book_frame(book.join(listed, "region_id", "left_semi"), frame_time)
+    frame = book_frame(KeySet(listed, "region_id").select(book), frame_time)
     frames = scratch.save(frame.join(listed, "region_id"))
     for name, usable in lists.select("environment", "usable").distinct().toLocalIterator():
         if usable:
@@ -71,45 +75,67 @@ def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> N
     or 'overflow'. A later run leaves the finished polls alone and tries the skipped ones again.
     """
     earlier = environment.read(BACKFILL_LOG)
-    finished = earlier.where(F.col("reason").isNull())
-    markers, rows = (table.join(finished, "poll_id", "left_anti") for table in (markers, rows))
+    succeeded = F.col("reason").isNull()
+    finished = KeySet(earlier.where(succeeded), "poll_id")
+    markers, rows = finished.exclude(markers), finished.exclude(rows)
     with Scratch(environment.spark) as scratch:
         unclean = unclean_polls(rows, scratch)
-        orders = to_storage(first_occurrences(rows.join(unclean, "poll_id", "left_anti")))
+        orders = to_storage(first_occurrences(unclean.exclude(rows)))
         frames = scratch.save(poll_frames(orders, markers))
-        outcomes = scratch.save(_backfill_outcomes(markers, rows, unclean, frames))
-        good = frames.join(outcomes.where(F.col("reason").isNull()), "poll_id", "left_semi")
+        outcomes = scratch.save(_backfill_outcomes(markers, rows, unclean.select(markers), frames))
+        good = KeySet(outcomes.where(succeeded), "poll_id").select(frames)
+        stored = _stored_frames(environment, like=good).hint("rebalance")
         logged = earlier.join(outcomes, "poll_id", "left_anti").unionByName(outcomes)
         run_together(
             environment.spark,
-            lambda: environment.append_history(_missing_frames(environment, good)),
+            lambda: environment.append_history(good.join(stored, _FRAME_KEY, "left_anti")),
             lambda: environment.replace(BACKFILL_LOG, logged),
         )
     environment.publish()
 
 
-def thin_history(environment: Environment, keep_full: int = DAY, step: int = HOUR) -> None:
-    """Keep the newest ``keep_full`` seconds whole, and one frame per market and ``step`` before.
+def thin_history(environment: Environment, keep_full: int = DAY) -> None:
+    """Keep the newest ``keep_full`` seconds whole, and each market's last frame per hour before.
 
-    The old files stay in force until the thinned ones are complete, so a stop loses nothing.
+    Hours that an earlier run thinned are rewritten only if late frames have come for them. The old
+    files stay in force until the new ones are complete, so a stop loses nothing.
     """
-    history = environment.history()
-    newest = history.agg(F.max("datetime")).first()[0]
-    if newest is not None:
-        cutoff = (newest - keep_full) // step * step
-        environment.replace_history(thinned_before(history, cutoff, step))
-        environment.publish()
+    time = F.col("datetime")
+    unthinned = environment.read(HISTORY)
+    oldest, newest = unthinned.agg(floor_to(F.min(time), HOUR), F.max(time)).first()
+    if newest is None:
+        return
+    cutoff = (newest - keep_full) // HOUR * HOUR
+    thinned_parts = set(environment.parts(THINNED_HISTORY))
+    overlap = _between(environment.read_parts(THINNED_HISTORY, thinned_parts), oldest, cutoff - 1)
+    reopened = {row.part for row in overlap.select("part").distinct().collect()}
+    old = unthinned.where(time < cutoff).union(
+        environment.read_parts(THINNED_HISTORY, reopened).drop("part")
+    )
+    recent = unthinned.where(time >= cutoff).dropDuplicates(HISTORY_KEY)
+    old_part, recent_part = run_together(
+        environment.spark,
+        lambda: environment.append_history(hourly_last_frames(old), THINNED_HISTORY),
+        lambda: environment.append_history(recent),
+    )
+    environment.keep_only(THINNED_HISTORY, thinned_parts - reopened | {old_part})
+    environment.keep_only(HISTORY, [recent_part])
+    environment.publish()
+
+
+def _between(history: DataFrame, first: int, last: int) -> DataFrame:
+    """The stored rows from ``first`` to ``last``; only the folders of those days are read."""
+    in_days = F.col("utc_day").between(utc_day(F.lit(first)), utc_day(F.lit(last)))
+    return history.where(in_days & F.col("datetime").between(first, last))
 
 
-def _missing_frames(environment: Environment, frames: DataFrame) -> DataFrame:
-    """``frames`` less the regions and times already stored; reads only the days they span."""
-    if not environment.parts(HISTORY):
-        return frames
-    first, last = frames.agg(F.min("datetime"), F.max("datetime")).first()
-    days = (utc_day(F.lit(time).cast(BIGINT)) for time in (first, last))
-    stored = environment.history().where(F.col("utc_day").between(*days))
-    key = ["region_id", "datetime"]
-    return frames.join(stored.select(key).distinct(), key, "left_anti")
+def _stored_frames(environment: Environment, like: DataFrame) -> DataFrame:
+    """The regions and times that the history holds within the time span of the frames ``like``."""
+    stored = environment.history()
+    if environment.parts(HISTORY):
+        first, last = like.agg(F.min("datetime"), F.max("datetime")).first()
+        stored = _between(stored, first or 0, last or 0)
+    return stored.select(_FRAME_KEY).distinct()
 
 
 def _backfill_outcomes(

@@ -1,9 +1,10 @@
 """Scoring orders that behave unlike the rest: bots, bait and price manipulation.
 
-Each habit's distribution over all orders is learned as a histogram. An order's score adds up how
-surprising its habits are, as minus the logarithm of the share of orders that go at least as far
-(Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
-Functions", 2022). That needs no labels and is not thrown by the outliers it looks for.
+For each habit the model learns how many orders show it at all and how strongly the median one does,
+and fits a tail to that: an exponential one for rates, which cannot exceed 1, and a Pareto one for
+price and volume ratios, which have no bound. An order's surprise in a habit is minus the logarithm
+of the chance of going at least as far, and its score is the sum over the habits. This needs no
+labels, and medians are not thrown by the outliers that it looks for.
 """
 
 from __future__ import annotations
@@ -24,42 +25,42 @@ HABITS = {
     "refill_rate": "bot",
     "price_distance": "bait",
     "return_rate": "manipulation",
-    "price_swing": "manipulation",
+    "price_jump": "manipulation",
     "excess_size": "manipulation",
 }
-# Histogram bins grow by a tenth each from the finest step, which lets this many cover any habit.
-BINS = 150
-FINEST_STEP = 0.001
+# Far out, twice as large a log ratio is taken to be 2 to the power of this times as rare.
+TAIL_INDEX = 3
 
 
 def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """``HABITS`` of every order in every region, over the snapshots in which it was tradable.
 
     The rates are per sighting: of a new price, of more volume, and of a return after an absence.
-    The others are log ratios: of its highest to its lowest price, and of its price and volume to the
-    medians of its item.
+    The others are log ratios: of its greatest single price change, and of its price and volume to
+    the medians of its item.
     """
-    price, volume = F.col("price"), F.col("volume")
+    log_price, volume = F.log("price"), F.col("volume")
 
     def before(value: Column) -> Column:
         return F.lag(value).over(order_life())
 
     events = {
-        "reprice_rate": price != before(price),
+        "reprice_rate": log_price != before(log_price),
         "refill_rate": volume > before(volume),
         "return_rate": F.col("snapshot_no") > before(F.col("snapshot_no")) + 1,
     }
     orders = scratch.save(
         snapshots(markers, rows)
-        .withColumns(events)
+        .withColumns({**events, "jump": F.abs(log_price - before(log_price))})
         .where(is_tradable() & F.col("type_id").isNotNull())
         .groupBy("region_id", "id")
         .agg(
             F.max_by("type_id", "poll_id").alias("type_id"),
             F.count("*").alias("snapshot_count"),
             *((F.count_if(name) / F.count("*")).alias(name) for name in events),
-            F.log(F.min(price)).alias("low"),
-            F.log(F.max(price)).alias("high"),
+            F.coalesce(F.max("jump"), F.lit(0.0)).alias("price_jump"),
+            F.min(log_price).alias("low"),
+            F.max(log_price).alias("high"),
             F.log(F.max(volume)).alias("size"),
         )
     )
@@ -67,10 +68,9 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
         F.percentile_approx("high", 0.5).alias("usual_price"),
         F.percentile_approx("size", 0.5).alias("usual_size"),
     )
-    low, high, usual_price = F.col("low"), F.col("high"), F.col("usual_price")
+    usual_price = F.col("usual_price")
     ratios = {
-        "price_swing": high - low,
-        "price_distance": F.greatest(high - usual_price, usual_price - low),
+        "price_distance": F.greatest(F.col("high") - usual_price, usual_price - F.col("low")),
         "excess_size": F.greatest(F.col("size") - F.col("usual_size"), F.lit(0.0)),
     }
     return (
@@ -81,12 +81,12 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
 
 
 def order_anomaly_scores(
-    markers: DataFrame, rows: DataFrame, scratch: Scratch, rarity: float = 0.01
+    markers: DataFrame, rows: DataFrame, scratch: Scratch, rarity: float = 0.005
 ) -> DataFrame:
-    """:func:`order_habits` with a ``score``, which is 0 for a wholly ordinary order.
+    """:func:`order_habits` with a ``score``, which is 0 for an order that shows no habit at all.
 
-    ``suspicion`` is what the order's most surprising habit suggests, provided that at most a share
-    ``rarity`` of all orders goes as far; otherwise it is null.
+    ``suspicion`` is what the order's most surprising habit suggests, provided that the chance of
+    going as far is at most ``rarity``; otherwise it is null.
     """
     habits = scratch.save(order_habits(markers, rows, scratch))
     surprises = _learn_surprises(habits)
@@ -104,20 +104,21 @@ def order_anomaly_scores(
     )
 
 
-def _bin(habit: str) -> Column:
-    place = F.ceil(F.log1p(F.col(habit) / FINEST_STEP) / math.log(1.1))
-    return F.least(place, F.lit(BINS - 1)).cast("int")
-
-
 def _learn_surprises(habits: DataFrame) -> dict[str, Column]:
-    """Each habit's surprise as a lookup in its histogram, which has ``BINS`` entries at any scale."""
-    binned = habits.select(*(_bin(name).alias(name) for name in HABITS))
-    counts = {name: [0] * BINS for name in HABITS}
-    for name, place, count in binned.unpivot([], None, "habit", "bin").groupBy("habit", "bin").count().collect():
-        counts[name][place] = count
-
-    def surprise(name: str) -> Column:
-        at_least = [max(sum(counts[name][place:]), 1) for place in range(BINS)]
-        return F.get(F.lit([math.log(at_least[0] / tail) for tail in at_least]), _bin(name))
-
-    return {name: surprise(name) for name in HABITS}
+    """Each habit's surprise as an expression, fitted by a single aggregation."""
+    shown = (F.when(F.col(name) > 0, F.col(name)) for name in HABITS)
+    order_count, *fits = habits.agg(
+        F.count("*"), *(F.struct(F.count(value), F.percentile_approx(value, 0.5)) for value in shown)
+    ).first()
+
+    def surprise(name: str, showing: int, median: float | None) -> Column:
+        if not showing:
+            return F.lit(0.0)
+        medians = F.col(name) / median
+        if name.endswith("_rate"):
+            tail = medians * math.log(2)
+        else:
+            tail = TAIL_INDEX * F.log1p(medians * (2 ** (1 / TAIL_INDEX) - 1))
+        return F.when(medians > 0, math.log(order_count / showing) + tail).otherwise(0.0)
+
+    return {name: surprise(name, *fit) for name, fit in zip(HABITS, fits)}

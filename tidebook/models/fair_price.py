@@ -2,80 +2,115 @@
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidebook.functions.evaluation import evaluated_once, let
 from tidebook.functions.prices import weighted_mean, weighted_stddev
 from tidebook.operators.ladders import price_levels
 from tidebook.operators.skew import salted_join, split_by_size
-from tidebook.schemas import BIGINT, BOOLEAN, DOUBLE, FLOAT, INT, Table
 from tidebook.sources.scratch import Scratch
 
 DEVIATIONS = 3
 # Share of the mean added to the allowed distance, so that rounding noise never drops an order.
 SLACK = 1e-6
-MAX_LEVELS_PER_TASK = 50_000
+MAX_LEVELS_PER_ROW = 50_000
 
 _GROUP = ["type_id", "buy"]
-_RESULT = Table(
-    "fair_prices",
-    dict(
-        type_id=INT,
-        buy=BOOLEAN,
-        order_count=BIGINT,
-        kept_count=BIGINT,
-        round_count=INT,
-        fair_price=DOUBLE,
-        low_price=FLOAT,
-        high_price=FLOAT,
-    ),
-).schema
-_ARROW_RESULT = to_arrow_schema(_RESULT)
-
-# The clipping code travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_RESULT = ["order_count", "kept_count", "round_count", "fair_price", "low_price", "high_price"]
 
 
 def clipped_fair_price(
-    book: DataFrame, scratch: Scratch, max_levels: int = MAX_LEVELS_PER_TASK
+    book: DataFrame, scratch: Scratch, max_levels: int = MAX_LEVELS_PER_ROW
 ) -> DataFrame:
     """The weighted mean price that is left once no order is over three deviations away from it.
 
     Far-off orders are dropped together and the mean is taken again until none is left to drop;
     ``round_count`` says how often that was. A group of at most ``max_levels`` different prices is
-    finished in one task. Larger groups stay spread out and take one aggregation per step.
+    gathered and finished at once. Larger groups stay spread out and take one aggregation per step.
     """
-    levels = scratch.save(price_levels(book, _GROUP))
+    levels = scratch.save(price_levels(book, _GROUP).withColumnRenamed("order_count", "orders"))
     small, large = split_by_size(levels, _GROUP, max_levels, scratch)
-    clipped = small.groupBy(*_GROUP).applyInArrow(_clip_in_task, _RESULT)
+    clipped = _clip_by_folding(small)
     return clipped if large is None else clipped.unionByName(_clip_by_aggregation(large, scratch))
 
 
-def _clip_in_task(key: tuple[pa.Scalar, ...], levels: pa.Table) -> pa.Table:
-    price = levels["price"].to_numpy().astype(np.float64)
-    volume = levels["volume"].to_numpy().astype(np.float64)
-    orders = levels["order_count"].to_numpy()
-    order_count, steps = orders.sum(), 0
-    while True:
-        mean = np.average(price, weights=volume)
-        distance = np.abs(price - mean)
-        near = distance <= DEVIATIONS * np.sqrt(np.average(distance**2, weights=volume)) + SLACK * mean
-        if near.all():
-            values = (*key, order_count, orders.sum(), steps, mean, price.min(), price.max())
-            return pa.table([[value] for value in values], schema=_ARROW_RESULT)
-        price, volume, orders, steps = price[near], volume[near], orders[near], steps + 1
+def _is_near(price: Column, mean: Column, deviation: Column) -> Column:
+    return F.abs(price.cast("double") - mean) <= DEVIATIONS * deviation + SLACK * mean
+
+
+def _clip_by_folding(levels: DataFrame) -> DataFrame:
+    """Gather a group's price levels, which the caller has bounded, into an array and clip that."""
+    whole, kept = F.col("levels"), F.col("kept")
+
+    def remaining(state: Column) -> Column:
+        return F.filter(whole, lambda level: level["price"].between(state["low"], state["high"]))
+
+    def state_of(left: Column, dropped_any: Column, tries: Column) -> Column:
+        return F.struct(
+            F.array_min(left["price"]).alias("low"),
+            F.array_max(left["price"]).alias("high"),
+            dropped_any.alias("dropped_any"),
+            tries.alias("tries"),
+        )
+
+    def step(state: Column, _: Column) -> Column:
+        def advance(left: Column) -> Column:
+            return state_of(left, F.size(left) < F.size(remaining(state)), state["tries"] + 1)
+
+        clipped = let(let(remaining(state), _near_levels), advance)
+        return F.when(state["dropped_any"], clipped).otherwise(state)
+
+    # Every step but the last drops a level, so one step per level is always enough.
+    final = F.aggregate(whole, state_of(whole, F.lit(True), F.lit(0)), step)
+    return (
+        levels.groupBy(*_GROUP)
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.collect_list(F.struct("price", "volume", "orders")).alias("levels"),
+        )
+        .withColumn("final", evaluated_once(final))
+        .withColumn("kept", remaining(F.col("final")))
+        .select(
+            *_GROUP,
+            "order_count",
+            F.aggregate("kept.orders", F.lit(0).cast("bigint"), _add).alias("kept_count"),
+            (F.col("final.tries") - 1).alias("round_count"),
+            _mean_over(kept, lambda price: price).alias("fair_price"),
+            F.col("final.low").alias("low_price"),
+            F.col("final.high").alias("high_price"),
+        )
+    )
+
+
+def _near_levels(levels: Column) -> Column:
+    """One clipping step on an array of price levels."""
+
+    def near(mean: Column) -> Column:
+        return let(
+            F.sqrt(_mean_over(levels, lambda price: (price - mean) * (price - mean))),
+            lambda sigma: F.filter(levels, lambda level: _is_near(level["price"], mean, sigma)),
+        )
+
+    return let(_mean_over(levels, lambda price: price), near)
+
+
+def _mean_over(levels: Column, value: Callable[[Column], Column]) -> Column:
+    """The volume-weighted mean of ``value(price)`` over an array of price levels."""
+    terms = F.transform(levels, lambda one: one["volume"] * value(one["price"].cast("double")))
+    return F.aggregate(terms, F.lit(0.0), _add) / F.aggregate(levels["volume"], F.lit(0.0), _add)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return left + right
 
 
 def _clip_by_aggregation(levels: DataFrame, scratch: Scratch) -> DataFrame:
-    """What remains of a group is always a range of prices, so one row per group is all the state."""
-    price, mean = F.col("price"), F.col("fair_price")
+    """Keep one row per group with the range of prices that remains, and narrow it step by step."""
+    price = F.col("price")
     summary = [
         F.sum("orders").alias("kept_count"),
         weighted_mean(price, F.col("volume")).alias("fair_price"),
@@ -85,10 +120,10 @@ def _clip_by_aggregation(levels: DataFrame, scratch: Scratch) -> DataFrame:
     ]
 
     def is_near(value: Column) -> Column:
-        return F.abs(value.cast("double") - mean) <= DEVIATIONS * F.col("deviation") + SLACK * mean
+        return _is_near(value, F.col("fair_price"), F.col("deviation"))
 
     is_settled = is_near(F.col("low_price")) & is_near(F.col("high_price"))
-    levels = scratch.save(levels.withColumnRenamed("order_count", "orders"))
+    levels = scratch.save(levels)
     whole = levels.groupBy(*_GROUP).agg(F.sum("orders").alias("order_count"), *summary)
     states = [scratch.save(whole.withColumn("round_count", F.lit(0)))]
     while not (unsettled := states[-1].where(~is_settled)).isEmpty():
@@ -99,4 +134,4 @@ def _clip_by_aggregation(levels: DataFrame, scratch: Scratch) -> DataFrame:
             .agg(*summary)
         )
         states.append(scratch.save(narrowed))
-    return reduce(DataFrame.unionByName, states).where(is_settled).select(_RESULT.names)
+    return reduce(DataFrame.unionByName, states).where(is_settled).select(*_GROUP, *_RESULT)

@@ -45,9 +45,10 @@ def market_segments(history: DataFrame, scratch: Scratch, segments: int = 5) ->
     A start that leaves a segment empty is followed by another with a new seed.
     """
     markets = scratch.save(market_features(history))
-    if markets.isEmpty():
+    scaled = _standardised(markets)
+    if not scaled:
         return markets.withColumn("segment", F.lit(0))
-    points = markets.withColumn("features", _standardised(markets))
+    points = markets.withColumn("features", array_to_vector(F.array(*scaled)))
     for seed in range(MAX_STARTS):
         model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
         if all(model.summary.clusterSizes):
@@ -55,10 +56,11 @@ def market_segments(history: DataFrame, scratch: Scratch, segments: int = 5) ->
     return model.transform(points).drop("features")
 
 
-def _standardised(markets: DataFrame) -> Column:
+def _standardised(markets: DataFrame) -> list[Column]:
+    """The features in which the markets differ, scaled to mean 0 and deviation 1."""
     moments = markets.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [
-        (F.col(name) - mean) / deviation if deviation > MIN_DEVIATION else F.lit(0.0)
+    return [
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(FEATURES, moments)
+        if deviation is not None and deviation > MIN_DEVIATION
     ]
-    return array_to_vector(F.array(*scaled))

@@ -9,16 +9,21 @@ from tidebook.functions.prices import is_tradable
 from tidebook.schemas import MARKET
 from tidebook.sources.scratch import Scratch
 
+MAX_BROADCAST_EFFECTS = 500_000
+
 _ITEM = ["type_id"]
 _STATION = ["region_id", "station_id"]
 
 
-def station_price_levels(book: DataFrame, scratch: Scratch, sweeps: int = 10) -> DataFrame:
+def station_price_levels(
+    book: DataFrame, scratch: Scratch, sweeps: int = 10, max_broadcast: int = MAX_BROADCAST_EFFECTS
+) -> DataFrame:
     """Fit ``log(best ask) = item effect + station effect`` and report e to each station's effect.
 
-    A sweep sets the item effects and then the station effects to their mean residuals. Each set of
-    effects is saved, so Spark knows its size: a small one is broadcast and the observations never
-    move, and a large one gets a shuffle join in which hot items and stations are split.
+    A sweep sets the item effects and then the station effects to their mean residuals. The item
+    effects are broadcast if there are at most ``max_broadcast`` items. All other effects are saved,
+    which cuts the lineage and lets Spark choose by their size between a broadcast and a shuffle join
+    that splits hot keys.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1.")
@@ -27,18 +32,18 @@ def station_price_levels(book: DataFrame, scratch: Scratch, sweeps: int = 10) ->
         .groupBy(*MARKET)
         .agg(F.log(F.min("price").cast("double")).alias("log_price"))
     )
+    few_items = observations.select(_ITEM).distinct().count() <= max_broadcast
 
     def fit(explained: DataFrame, key: list[str]) -> DataFrame:
-        residual = F.col("log_price") - F.col("effect")
-        return scratch.save(
-            explained.groupBy(*key).agg(F.count("*").alias("seen"), F.avg(residual).alias("effect"))
-        )
+        effect = F.avg(F.col("log_price") - F.col("effect"))
+        return explained.groupBy(*key).agg(F.count("*").alias("seen"), effect.alias("effect"))
 
-    with_station_effect = observations.withColumn("effect", F.lit(0.0))
+    by_station = observations.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
-        items = fit(with_station_effect, _ITEM)
-        stations = fit(observations.join(items, _ITEM), _STATION)
-        with_station_effect = observations.join(stations, _STATION)
+        items = fit(by_station, _ITEM)
+        by_item = observations.join(F.broadcast(items) if few_items else scratch.save(items), _ITEM)
+        stations = scratch.save(fit(by_item, _STATION))
+        by_station = observations.join(stations, _STATION)
     return stations.select(
         *_STATION, F.col("seen").alias("type_count"), F.exp("effect").alias("price_level")
     )

@@ -53,21 +53,20 @@ def broken_chains(chains: DataFrame) -> DataFrame:
     )
 
 
-def linked_pages(chains: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each page that lies on one of ``chains``, once, with its ``page_no``."""
-    return pages.dropDuplicates(PAGE_KEY).join(chains.select(*PAGE_KEY, "page_no"), PAGE_KEY)
+def linked_pages(places: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each page that has one of ``places`` on a chain, once, with the columns of that place."""
+    # Dropping copies and joining share one shuffle. The hint keeps Spark from broadcasting the
+    # bodies, whose size on disk says little about their size in memory.
+    return pages.dropDuplicates(PAGE_KEY).join(places.hint("merge"), PAGE_KEY)
 
 
 def fetched_items(markers: DataFrame, chains: DataFrame, pages: DataFrame) -> DataFrame:
-    """The typed items of every poll whose chains are all complete, with their arrival order.
+    """The typed items of the ``pages`` that lie on ``chains``, with their arrival order.
 
     An item belongs to the region it was fetched for, whatever it says itself.
     """
-    failed = broken_chains(chains).select("poll_id").distinct()
-    fetched = markers.join(failed, "poll_id", "left_anti").select(*MARKER_KEY, "region_ord")
-    bodies = pages.select(*PAGE_KEY, "body").dropDuplicates(PAGE_KEY)
-    places = chains.select(*PAGE_KEY, "page_no").join(fetched, MARKER_KEY)
-    return typed_items(bodies.join(places, PAGE_KEY))
+    places = chains.join(markers, MARKER_KEY).select(*PAGE_KEY, "region_ord", "page_no")
+    return typed_items(linked_pages(places, pages.select(*PAGE_KEY, "body")))
 
 
 def _walk_by_folding(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.schemas import MARKER_KEY
+from tidebook.sources.scratch import Scratch
 
 
 def key_conflicts(orders: DataFrame, markers: DataFrame, book: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def key_conflicts(orders: DataFrame, markers: DataFrame, book: DataFrame) -> Dat
     )
 
 
-def contested_ids(orders: DataFrame, markers: DataFrame, book: DataFrame) -> DataFrame:
+def contested_ids(
+    orders: DataFrame, markers: DataFrame, book: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Every situation that could be a key conflict when a batch of polls is applied in turn.
 
     A row stands for ids that occur in some region and also elsewhere:
@@ -39,29 +42,28 @@ def contested_ids(orders: DataFrame, markers: DataFrame, book: DataFrame) -> Dat
 
     ``orders`` has an id at most once per poll, so no group or array here outgrows the batch.
     """
-    by_id = Window.partitionBy("id")
+    polls = F.collect_list("poll_id")
     placements = orders.select("id", *MARKER_KEY).unionByName(
         book.select("id", "region_id"), allowMissingColumns=True
     )
-    moving = (
-        placements.withColumn("moves", F.min("region_id").over(by_id) < F.max("region_id").over(by_id))
-        .where("moves")
-        .withColumn("bringing", F.sort_array(F.collect_list("poll_id").over(by_id)))
+    moves = (F.min("region_id") < F.max("region_id")).alias("moves")
+    moving = scratch.save(placements.groupBy("id").agg(moves).where("moves"))
+    holdings = (
+        placements.join(moving, "id", "left_semi")
+        .withColumn("bringing", F.sort_array(polls.over(Window.partitionBy("id"))))
         .groupBy("id", "region_id", "bringing")
         .agg(
             F.bool_or(F.col("poll_id").isNull()).alias("in_book"),
-            F.sort_array(F.collect_list("poll_id")).alias("holding"),
+            F.sort_array(polls).alias("holding"),
         )
     )
-    listings = markers.groupBy("region_id").agg(
-        F.sort_array(F.collect_list("poll_id")).alias("listing")
-    )
-    claiming = F.array_except("bringing", "listing")
-    return (
-        moving.join(listings, "region_id", "left")
+    listings = markers.groupBy("region_id").agg(F.sort_array(polls).alias("listing"))
+    return scratch.save(
+        holdings.join(listings.hint("rebalance"), "region_id", "left")
         .withColumn("listing", F.coalesce("listing", F.array()))
-        .select("in_book", "listing", "holding", claiming.alias("claiming"))
+        .withColumn("claiming", F.array_except("bringing", "listing"))
         .where(F.size("claiming") > 0)
+        .select("in_book", "listing", "holding", "claiming")
         .distinct()
     )
 

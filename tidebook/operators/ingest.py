@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.numbers import any_null, any_of, differs
+from tidebook.functions.numbers import any_null, differs
 from tidebook.functions.prices import is_buy
+from tidebook.operators.keyset import KeySet
 from tidebook.operators.skew import first_rows, salted_join
 from tidebook.schemas import MARKER_KEY, ORDER_BOOK
 from tidebook.sources.scratch import Scratch
@@ -25,8 +26,8 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     return first_rows(rows.where(F.col("id").isNotNull()), ORDER_KEY, *ARRIVAL)
 
 
-def unclean_polls(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Ids of the polls that have a row without id, or a kept row without a required value.
+def unclean_polls(rows: DataFrame, scratch: Scratch) -> KeySet:
+    """The polls that have a row without id, or a kept row without a required value.
 
     Only ids that have such a row somewhere are de-duplicated to see whether that row is the kept
     one, which spares a shuffle of the whole table.
@@ -34,10 +35,8 @@ def unclean_polls(rows: DataFrame, scratch: Scratch) -> DataFrame:
     flagged = rows.select("id", *ROW_KEY, any_null(REQUIRED).alias("defective"))
     suspects = scratch.save(flagged.where("defective").select(*ORDER_KEY).distinct())
     kept = first_occurrences(flagged.join(suspects, ORDER_KEY, "left_semi"))
-    without_id = suspects.where(F.col("id").isNull())
-    return scratch.save(
-        kept.where("defective").select("poll_id").union(without_id.select("poll_id")).distinct()
-    )
+    spoiled = kept.where("defective").select(*ORDER_KEY).union(suspects.where(F.col("id").isNull()))
+    return KeySet(spoiled, "poll_id")
 
 
 def to_storage(orders: DataFrame) -> DataFrame:
@@ -60,10 +59,9 @@ def newest_clean_snapshots(
 
     The regions come from the markers, so one that returned nothing is still among them.
     """
-    clean = markers.join(unclean_polls(rows, scratch), "poll_id", "left_anti")
-    newest = scratch.save(newest_markers(clean))
+    newest = scratch.save(newest_markers(unclean_polls(rows, scratch).exclude(markers)))
     # An id's first row may lie in any region of its poll, so whole polls are de-duplicated.
-    needed = rows.join(newest.select("poll_id").distinct(), "poll_id", "left_semi")
+    needed = KeySet(newest, "poll_id").select(rows)
     return newest, to_storage(first_occurrences(needed).join(newest, MARKER_KEY, "left_semi"))
 
 
@@ -106,28 +104,32 @@ def ingest_audit(markers: DataFrame, rows: DataFrame) -> DataFrame:
     return listed.join(per_poll, "poll_id", "full").fillna(0)
 
 
-def duplicate_disagreements(rows: DataFrame) -> DataFrame:
-    """Per poll and id: how many dropped rows differ from the kept one in region, price or volume."""
+def duplicate_disagreements(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per poll and id: how many dropped rows differ from the kept one in region, price or volume.
+
+    One aggregation finds the few ids whose rows disagree, and only their rows are then compared.
+    """
     compared = {"region": "region_id", "price": "price", "volume": "volume"}
-    distinct = rows.where(F.col("id").isNotNull()).select("id", *ROW_KEY, *compared.values())
-    row = F.struct(*ARRIVAL, *compared.values())
-    repeated = (
-        distinct.groupBy(*ORDER_KEY)
-        .agg(F.min(row).alias("kept"), F.max(row).alias("last"))
-        .where(F.col("kept") != F.col("last"))
-        .drop("last")
+    rows = rows.where(F.col("id").isNotNull()).select("id", *ROW_KEY, *compared.values())
+    values = F.struct(*compared.values())
+    disputed = scratch.save(
+        rows.groupBy(*ORDER_KEY)
+        .agg(
+            F.min_by(values, F.struct(*ARRIVAL)).alias("kept"),
+            (F.min(values) != F.max(values)).alias("disagree"),
+        )
+        .where("disagree")
     )
-    other = {
-        f"other_{label}_count": F.count_if(differs(F.col(name), F.col("kept")[name]))
-        for label, name in compared.items()
-    }
     return (
-        salted_join(distinct.distinct(), repeated, ORDER_KEY, spread_by=ARRIVAL)
+        salted_join(rows, disputed, ORDER_KEY, spread_by=ARRIVAL)
+        .dropDuplicates(ROW_KEY)
         .groupBy("poll_id", "id", F.col("kept.region_id").alias("kept_region_id"))
         .agg(
             (F.count("*") - 1).alias("dropped_count"),
-            *(count.alias(name) for name, count in other.items()),
+            *(
+                F.count_if(differs(F.col(name), F.col("kept")[name])).alias(f"other_{label}_count")
+                for label, name in compared.items()
+            ),
         )
-        .where(any_of(F.col(name) > 0 for name in other))
         .withColumnRenamed("kept_region_id", "region_id")
     )

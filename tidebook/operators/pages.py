@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import feed
+from tidebook.functions.evaluation import evaluated_once
 from tidebook.functions.feed import ITEM_FIELDS
 from tidebook.functions.numbers import any_of
 from tidebook.schemas import PAGE_KEY
@@ -53,13 +54,13 @@ def typed_items(pages: DataFrame) -> DataFrame:
     An item is ``incomplete`` if it lacks a field, and ``unstorable`` if a value breaks a constraint
     of the book.
     """
-    item = F.col("item")
+    text, item = F.col("item_json"), F.col("item")
     problems = (feed.value_problem(field, item, F.col(field.column)) for field in ITEM_FIELDS)
     return (
         page_items(pages)
-        .withColumn("item", _evaluated_once(feed.parse_item(F.col("item_json"))))
-        .withColumn("absent", feed.absent_fields(F.col("item_json"), item))
-        .withColumns({field.column: feed.stored_value(field, item) for field in ITEM_FIELDS})
+        .withColumn("item", evaluated_once(feed.parse_item(text)))
+        .withColumn("absent", feed.absent_fields(text, item))
+        .withColumns({field.column: feed.stored_value(field, text, item) for field in ITEM_FIELDS})
         .withColumn("incomplete", F.size("absent") > 0)
         .withColumn("unstorable", any_of(problem.isNotNull() for problem in problems))
     )
@@ -114,12 +115,4 @@ def field_profile(pages: DataFrame) -> DataFrame:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("page", _evaluated_once(feed.parse_page(F.col("body"))))
-
-
-def _evaluated_once(costly: Column) -> Column:
-    """``costly`` as a one-row generator, so that later filters reuse its value.
-
-    Spark would otherwise copy the expression into each predicate that it pushes down.
-    """
-    return F.explode(F.array(costly))
+    return pages.withColumn("page", evaluated_once(feed.parse_page(F.col("body"))))

@@ -9,16 +9,54 @@ from tidebook.functions.clock import HOUR
 from tidebook.functions.numbers import clamp
 from tidebook.functions.prices import is_quote, mid_price, weighted_mean, weighted_variance
 from tidebook.operators.series import hour_start, quotes
-from tidebook.operators.skew import first_rows
+from tidebook.operators.skew import first_rows, salted_join
 from tidebook.schemas import HISTORY_KEY, MARKET
+from tidebook.sources.scratch import Scratch
 
+_POOL = ["type_id", "region_id", "datetime", "buy"]
 
-def region_pooled_history(history: DataFrame) -> DataFrame:
+
+def region_pooled_history(history: DataFrame, scratch: Scratch) -> DataFrame:
     """Station frames merged into one frame per item, region and side.
 
     A side counts if it has volume and all its prices. The pooled variance is the stations' own
     variance plus the variance between their means, so the orders are not needed.
     """
+    units, mean, variance = F.col("units"), F.col("mean"), F.col("variance")
+    within = F.sum(units * F.col("deviation") * F.col("deviation")) / F.sum(units)
+    summary = {
+        "station_count": F.count("*"),
+        "volume": F.sum(units),
+        "best_price": F.when(F.col("buy"), F.max("best")).otherwise(F.min("best")),
+        "avg_price": weighted_mean(mean, units),
+    }
+    pooled = scratch.save(
+        _station_sides(history.dropDuplicates(HISTORY_KEY))
+        .groupBy(*_POOL)
+        .agg(
+            *(value.alias(name) for name, value in summary.items()),
+            (within + weighted_variance(mean, units)).alias("variance"),
+            (F.max(F.abs(mean)) * (F.max(mean) - F.min(mean))).alias("scale"),
+        )
+    )
+    # One pass errs by about 1e-16 of the scale. That shows only where one station holds nearly all
+    # the volume at a single price; those few pools get a second pass around their known mean.
+    is_doubtful = variance < F.col("scale") * 1e-5
+    precise = pooled.where(~is_doubtful).drop("scale")
+    doubtful = scratch.save(pooled.where(is_doubtful))
+    if not doubtful.isEmpty():
+        between = F.sum(units * F.pow(mean - F.col("avg_price"), 2)) / F.sum(units)
+        precise = precise.union(
+            salted_join(_station_sides(history), doubtful, _POOL, spread_by=["station_id"])
+            .dropDuplicates([*_POOL, "station_id"])
+            .groupBy(*_POOL, *summary)
+            .agg(within + between)
+        )
+    return precise.select(*_POOL, *summary, F.sqrt(variance).alias("price_stddev"))
+
+
+def _station_sides(history: DataFrame) -> DataFrame:
+    """One row per history row and side that has volume and all its prices."""
 
     def side(name: str, best: str) -> Column:
         return F.struct(
@@ -29,23 +67,8 @@ def region_pooled_history(history: DataFrame) -> DataFrame:
             F.col(f"{name}_stddev").cast("double").alias("deviation"),
         )
 
-    units, mean, deviation = F.col("units"), F.col("mean"), F.col("deviation")
-    within = F.sum(units * deviation * deviation) / F.sum(units)
-    return (
-        history.drop("all_volume", "all_avg", "all_count", "buy_count", "sell_count")
-        .dropDuplicates(HISTORY_KEY)
-        .select(*HISTORY_KEY, F.inline(F.array(side("buy", "max_buy"), side("sell", "min_sell"))))
-        .where(units > 0)
-        .dropna(subset=["best", "mean", "deviation"])
-        .groupBy("type_id", "region_id", "datetime", "buy")
-        .agg(
-            F.count("*").alias("station_count"),
-            F.sum(units).alias("volume"),
-            F.when(F.col("buy"), F.max("best")).otherwise(F.min("best")).alias("best_price"),
-            weighted_mean(mean, units).alias("avg_price"),
-            F.sqrt(within + weighted_variance(mean, units)).alias("price_stddev"),
-        )
-    )
+    both = F.inline(F.array(side("buy", "max_buy"), side("sell", "min_sell")))
+    return history.select(*HISTORY_KEY, both).where(F.col("units") > 0).dropna()
 
 
 def region_price_index(history: DataFrame) -> DataFrame:
@@ -86,7 +109,7 @@ def hub_correlation(history: DataFrame, min_pairs: int = 10) -> DataFrame:
     hubs = first_rows(
         mids.groupBy(*MARKET).count(), ["type_id"], F.desc("count"), "region_id", "station_id"
     )
-    hub_mids = mids.join(hubs, MARKET, "left_semi").toDF(
+    hub_mids = salted_join(mids, hubs.drop("count"), MARKET, spread_by=["datetime"]).toDF(
         "type_id", "hub_region_id", "hub_station_id", "datetime", "hub_mid"
     )
     mid, hub_mid = F.col("mid"), F.col("hub_mid")

@@ -6,10 +6,11 @@ which is at most 86,400 distinct rows, and only one summary row per day links th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import DAY, HOUR, POLL_INTERVAL, floor_to, periods_reached, utc_day
+from tidebook.functions.numbers import any_null
 from tidebook.functions.prices import is_quote, mid_price, relative_spread
 from tidebook.functions.text import issue_time
 from tidebook.schemas import HISTORY_KEY, MARKET
@@ -20,7 +21,10 @@ _HALVINGS_TO_ZERO = 1_075
 
 def quotes(history: DataFrame, *extra: str) -> DataFrame:
     """The distinct quotes with their best prices, ``mid`` and any ``extra`` history columns."""
-    rows = history.where(is_quote()).select(*HISTORY_KEY, "max_buy", "min_sell", *extra)
+    # Keys are never null. Saying so here keeps later joins from adding filters of their own, so
+    # that a query which uses the quotes twice shuffles them once.
+    keyed = history.where(is_quote() & ~any_null(HISTORY_KEY))
+    rows = keyed.select(*HISTORY_KEY, "max_buy", "min_sell", *extra)
     return rows.distinct().withColumn("mid", mid_price())
 
 
@@ -179,7 +183,7 @@ def smoothed_mid(history: DataFrame, half_life: int = 1_800) -> DataFrame:
     # Terms are valued as of the period's start. Its first quote has no term: that quote's weight
     # depends on an earlier period and is part of the period's opening value.
     term = (1 - fade(time - F.lag(time).over(period))) * mid / fade(time - start)
-    terms = quotes(history).withColumn("period_start", floor_to(time, length))
+    terms = quotes(history).withColumn("period_start", F.coalesce(floor_to(time, length), F.lit(0)))
     terms = terms.select(*HISTORY_KEY, mid, start, F.coalesce(term, F.lit(0.0)).alias("term"))
 
     across = Window.partitionBy(*MARKET).orderBy(start)
@@ -217,38 +221,37 @@ def smoothed_mid(history: DataFrame, half_life: int = 1_800) -> DataFrame:
 def quotes_at_issue(book: DataFrame, history: DataFrame, max_age: int = HOUR) -> DataFrame:
     """Each order with its market's last frame at most ``max_age`` seconds before it was issued.
 
-    This as-of join gives each frame the span in which it is the latest and matches on market and
-    hour, so an order meets only the frames that are current at some time in its hour of issue.
+    This as-of join pairs nothing up. Frame times and issue times are merged into one row per market
+    and second, and a single pass over each market-day carries the latest frame forward.
     """
-    time, issued, start = F.col("datetime"), F.col("issued"), F.col("hour_start")
-    frames = (
-        history.select(*HISTORY_KEY, "max_buy", "min_sell")
-        .withColumn("hour_start", F.explode(periods_reached(time, HOUR, max_age)))
-        .groupBy(*MARKET, start)
-        .agg(F.collect_set(F.struct(time, "max_buy", "min_sell")).alias("frames"))
-        .hint("rebalance")
+    time, issued, start = F.col("datetime"), F.col("issued"), F.col("day_start")
+    orders = book.withColumn("issued", issue_time(F.col("issued_date")))
+    questions = orders.select(*MARKET, issued.alias("datetime"), issued).dropna()
+    frames = history.select(*HISTORY_KEY, time.alias("framed"), "max_buy", "min_sell")
+    frame = F.when(F.col("framed").isNotNull(), F.struct(time, "max_buy", "min_sell"))
+    so_far = _in_order("day_start").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        frames.unionByName(questions, allowMissingColumns=True)
+        .groupBy(*HISTORY_KEY)
+        .agg(*(F.max(name).alias(name) for name in ("issued", "framed", "max_buy", "min_sell")))
+        .withColumn("day_start", F.explode(periods_reached(time, DAY, max_age)))
+        .withColumn("latest", F.last(frame, ignorenulls=True).over(so_far))
+        .where((issued >= start) & (issued - F.col("latest.datetime") <= max_age))
+        .select(*MARKET, issued, "latest.*")
     )
-    orders = book.withColumn("issued", issue_time(F.col("issued_date"))).withColumn(
-        "hour_start", floor_to(issued, HOUR)
-    )
-    in_reach = F.filter("frames", lambda frame: frame["datetime"].between(issued - max_age, issued))
     best = F.when(F.col("buy"), F.col("max_buy")).otherwise(F.col("min_sell")).cast("double")
-    return (
-        orders.join(frames, [*MARKET, "hour_start"])
-        .select("id", *MARKET, "buy", "price", issued, F.inline(F.slice(F.sort_array(in_reach, False), 1, 1)))
-        .select(
-            "id",
-            *MARKET,
-            "buy",
-            time,
-            (issued - time).alias("age_seconds"),
-            "max_buy",
-            "min_sell",
-            F.when(best > 0, F.col("price").cast("double") / best).alias("price_ratio"),
-        )
+    return orders.join(answers, [*MARKET, "issued"]).select(
+        "id",
+        *MARKET,
+        "buy",
+        time,
+        (issued - time).alias("age_seconds"),
+        "max_buy",
+        "min_sell",
+        F.when(best > 0, F.col("price").cast("double") / best).alias("price_ratio"),
     )
 
 
-def _in_order(period: str) -> Window:
+def _in_order(period: str) -> WindowSpec:
     """A market's rows within one ``period``, oldest first."""
     return Window.partitionBy(*MARKET, period).orderBy("datetime")

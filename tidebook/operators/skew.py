@@ -49,7 +49,8 @@ def running_sums(
     a block, to its end, and over its group.
     """
     keys = [*group, "block"]
-    blocked = rows.withColumn("block", block)
+    # A join key that cannot be null adds no filter, so both uses of the rows can share a shuffle.
+    blocked = rows.withColumn("block", F.coalesce(block, F.lit(0)))
     across = Window.partitionBy(*group).orderBy("block")
     frames = {
         "before": across.rowsBetween(Window.unboundedPreceding, -1),

@@ -81,14 +81,10 @@ def run_number(continues: Column, order: WindowSpec) -> Column:
     return F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def thinned_before(history: DataFrame, cutoff: int, step: int = HOUR) -> DataFrame:
-    """Every distinct row from ``cutoff`` on, and before it each market's last row per ``step``.
-
-    ``cutoff`` must be a multiple of ``step``.
-    """
+def hourly_last_frames(history: DataFrame) -> DataFrame:
+    """Each market's last row of every UTC hour, unchanged."""
     time = F.col("datetime")
-    slot = F.when(time < cutoff, floor_to(time, step)).otherwise(time)
-    return first_rows(history, [*MARKET, slot], F.desc(time))
+    return first_rows(history, [*MARKET, floor_to(time, HOUR)], F.desc(time))
 
 
 def _merge_runs(pieces: DataFrame, max_step: int) -> DataFrame:

@@ -49,17 +49,18 @@ def judge_polls(
     markers = markers.where(F.col("poll_id").isin(poll_ids))
     pages = pages.where(F.col("poll_id").isin(poll_ids))
     chains = scratch.save(page_chains(markers, pages, scratch))
-    orders = scratch.save(_kept_orders(fetched_items(markers, chains, pages)))
+    bad_feed = _polls_where(chains, F.col("chain_status") != "complete")
+    fetched = pages.where(~F.col("poll_id").isin(sorted(bad_feed)))
+    orders = scratch.save(_kept_orders(fetched_items(markers, chains, fetched)))
 
     def frames_and_overflows() -> tuple[DataFrame, set[int]]:
         saved = scratch.save(poll_frames(orders, markers))
         return saved, _polls_where(saved, F.col("overflow"))
 
-    bad_feed, bad_order, contested, (frames, overflow) = run_together(
+    bad_order, contested, (frames, overflow) = run_together(
         markers.sparkSession,
-        lambda: _polls_where(chains, F.col("chain_status") != "complete"),
         lambda: _polls_where(orders, F.col("defective")),
-        lambda: scratch.save(contested_ids(orders, markers, book)),
+        lambda: contested_ids(orders, markers, book, scratch),
         frames_and_overflows,
     )
     conflicts = conflicting_polls(contested, set(poll_ids) - bad_feed - bad_order - overflow)

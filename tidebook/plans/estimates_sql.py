@@ -1,6 +1,6 @@
-"""The iterative estimators, stated in DuckDB SQL. Sketches and models have no exact statement."""
+"""The iterative estimators, and the models' results less their learned column, in DuckDB SQL."""
 
-from tidebook.plans.common_sql import MARKET, TRADABLE
+from tidebook.plans.common_sql import MARKET, QUOTES, SNAPSHOTS, TRADABLE
 
 CLIPPED_FAIR_PRICE = f"""
 WITH RECURSIVE {TRADABLE},
@@ -43,3 +43,34 @@ sweeps AS (
 SELECT region_id, station_id, count(*) AS type_count, exp(any_value(station_effect)) AS price_level
 FROM sweeps WHERE sweep = 10 GROUP BY ALL
 """
+
+FORECAST_EXAMPLES = f"""
+WITH {QUOTES},
+closes AS (SELECT {MARKET}, hour_start, arg_max(mid, datetime) AS mid FROM quotes GROUP BY ALL)
+SELECT {MARKET}, hour_start, previous.mid AS previous_mid, closes.mid AS actual_mid
+FROM closes JOIN (SELECT * REPLACE (hour_start + 3600 AS hour_start) FROM closes) previous
+USING ({MARKET}, hour_start)
+WHERE hour_start >= (SELECT epoch(max(utc_day)) FROM quotes)
+"""
+
+FILL_EXAMPLES = f"""
+WITH {SNAPSHOTS},
+held_out AS (
+    SELECT poll_id FROM raw_polls GROUP BY poll_id
+    QUALIFY row_number() OVER (ORDER BY poll_id DESC) <= ceil(count(*) OVER () / 4)
+)
+SELECT poll_id, id, region_id, coalesce(next_volume < volume, false) AS filled
+FROM snapshots
+SEMI JOIN held_out USING (poll_id)
+SEMI JOIN (SELECT region_id, n - 1 AS n FROM markers) USING (region_id, n)
+LEFT JOIN (SELECT region_id, id, n - 1 AS n, volume AS next_volume FROM snapshots)
+USING (region_id, id, n)
+WHERE price > 0 AND volume > 0
+"""
+
+MARKET_FEATURES = f"""
+WITH {QUOTES}
+SELECT {MARKET}, ln(avg(mid)) AS log_price, avg(spread) AS avg_spread, ln(count(*)) AS log_quotes,
+       count(DISTINCT (max_buy, min_sell)) / count(*) AS variety
+FROM quotes GROUP BY ALL HAVING count(*) >= 10
+"""

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.operators import chains, pages, regions
 from tidebook.operators.ingest import ARRIVAL
+from tidebook.operators.keyset import KeySet
 from tidebook.plans.common import ADDRESS_TEMPLATE, output_folder
 from tidebook.schemas import BIGINT, FEED_POLLS, INT, MARKER_KEY, REGION_CONFIG, STRING, Table
 from tidebook.sources.folder import read_pages, read_table
@@ -62,9 +62,10 @@ def fetch_region_orders(spark: SparkSession, data_dir: str, output: str | None =
     scratch = Scratch(spark)
     walked = scratch.save(chains.page_chains(markers, captured, scratch))
     broken = publish_table(output_folder(spark, output), FAILED_FETCHES, chains.broken_chains(walked))
-    for poll_id, faults in broken.groupBy("poll_id").agg(F.collect_set("chain_status")).toLocalIterator():
-        log.warning("poll %d was not wholly fetched: %s", poll_id, ", ".join(sorted(faults)))
-    items = chains.fetched_items(markers, walked, captured)
+    failed = KeySet(broken, "poll_id")
+    for (poll_id,) in failed.keys.toLocalIterator():
+        log.warning("poll %d was not wholly fetched; see %s", poll_id, FAILED_FETCHES.name)
+    items = chains.fetched_items(markers, walked, failed.exclude(captured))
     return items.select(*MARKER_KEY, *ARRIVAL, *pages.ITEM_COLUMNS)
 
 

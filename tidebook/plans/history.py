@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.operators import regional, series, upkeep
 from tidebook.schemas import MARKET_HISTORY
 from tidebook.sources.folder import read_table
+from tidebook.sources.scratch import Scratch
 
 
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def smoothed_mid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_pooled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station frames merged into regional frames per item and side."""
-    return regional.region_pooled_history(read_table(spark, data_dir, MARKET_HISTORY))
+    history = read_table(spark, data_dir, MARKET_HISTORY)
+    return regional.region_pooled_history(history, Scratch(spark))
 
 
 def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.operators import conflicts, ingest
 from tidebook.schemas import ORDER_BOOK, RAW_ORDERS
 from tidebook.sources.folder import read_raw_polls, read_table
+from tidebook.sources.scratch import Scratch
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the orders whose dropped duplicates had another region, price or volume."""
-    return ingest.duplicate_disagreements(read_table(spark, data_dir, RAW_ORDERS))
+    return ingest.duplicate_disagreements(read_table(spark, data_dir, RAW_ORDERS), Scratch(spark))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tidebook.schemas import FEED_POLLS, MARKET_HISTORY, ORDER_BOOK
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT, POLL_LOG, Environment
 from tidebook.sources.feed import CapturedFeed
 from tidebook.sources.folder import read_pages, read_table, stream_table
+from tidebook.sources.landing_zone import LandingZone
 from tidebook.streaming.drill import published_polls, restart_drill
 from tidebook.streaming.landing import landing_report, start_landing
 from tidebook.streaming.scanner import scan_folder
@@ -52,10 +53,10 @@ def record_poll_history(
 
 def stream_land_polls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land a stream of due polls from the captured feed and report what each region brought."""
-    location = output_folder(spark, output)
+    zone = LandingZone(spark, output_folder(spark, output))
     due, feed = stream_table(spark, data_dir, FEED_POLLS), CapturedFeed(read_pages(spark, data_dir))
-    start_landing(location, due, feed, poll_interval=None).awaitTermination()
-    return landing_report(spark, location)
+    start_landing(zone, due, feed, poll_interval=None).awaitTermination()
+    return landing_report(zone)
 
 
 def stream_current_book(

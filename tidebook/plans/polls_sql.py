@@ -78,11 +78,13 @@ SELECT poll_id, ok, reason, region_count,
 FROM outcomes LEFT JOIN fetched USING (poll_id) GROUP BY poll_id, ok, reason, region_count
 """
 
-REFRESHED_BOOK = f"WITH RECURSIVE {_CYCLE} SELECT * FROM book"
+REFRESH_ORDER_BOOK = f"WITH RECURSIVE {_CYCLE} SELECT * FROM book"
+STREAM_CURRENT_BOOK = REFRESH_ORDER_BOOK
 
-POLLED_FRAMES = f"WITH RECURSIVE {_CYCLE} SELECT * FROM history"
+RECORD_POLL_HISTORY = f"WITH RECURSIVE {_CYCLE} SELECT * FROM history"
+STREAM_HISTORY_FRAMES = RECORD_POLL_HISTORY
 
-PUBLISHED_POLLS = f"""
+SCANNER_RESTART = f"""
 WITH RECURSIVE {_CYCLE}
 SELECT poll_id, region_id, ok, coalesce(frame_rows, 0) AS frame_rows,
        coalesce(framed_orders, 0)::BIGINT AS framed_orders, coalesce(book_rows, 0) AS book_rows
@@ -95,7 +97,7 @@ LEFT JOIN (SELECT poll_id, region_id, count(*) AS book_rows FROM book GROUP BY A
 USING (poll_id, region_id)
 """
 
-LANDED_POLLS = f"""
+STREAM_LAND_POLLS = f"""
 WITH RECURSIVE {CHAINS}
 SELECT poll_id, region_id, floor(frame_time + 0.5)::BIGINT AS datetime, count(status) AS page_count,
        coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes

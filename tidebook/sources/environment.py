@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.clock import utc_day
+from tidebook.functions.clock import HOUR, floor_to, utc_day
 from tidebook.schemas import BIGINT, BOOLEAN, DATE, MARKET_HISTORY, ORDER_BOOK, STRING, Table
 from tidebook.sources.store import Store
 
 DEFAULT_ENVIRONMENT = "production"
+MAX_LOG_PARTS = 32
 
 BOOK = Table(ORDER_BOOK.name, dict(ORDER_BOOK.types, poll_id=BIGINT))
 HISTORY = Table(
@@ -19,6 +21,8 @@ HISTORY = Table(
     dict(MARKET_HISTORY.types, poll_id=BIGINT, utc_day=DATE),
     partition_by=("utc_day",),
 )
+# The old end of the history, once it has been thinned to one frame per market and hour.
+THINNED_HISTORY = replace(HISTORY, name="market_history_thinned")
 BOOKKEEPING_COLUMNS = ("poll_id", "utc_day")
 
 # Which part of BOOK holds each region's current orders.
@@ -68,7 +72,7 @@ class Environment(Store):
 
     def history(self) -> DataFrame:
         """All frames; ``poll_id`` is null for imported rows, and ``utc_day`` prunes folders."""
-        return self.read(HISTORY)
+        return self.read(HISTORY).union(self.read(THINNED_HISTORY))
 
     def reset(self) -> None:
         """Create the book and the history, or empty them along with all logs about them."""
@@ -93,13 +97,20 @@ class Environment(Store):
         """Remove all orders of ``regions``, a frame with a ``region_id`` column."""
         self._index_regions(self._regions_except(regions))
 
-    def append_history(self, frames: DataFrame) -> str:
+    def append_history(self, frames: DataFrame, table: Table = HISTORY) -> str:
         """Add ``frames`` to the history without looking at what it holds; returns the new part."""
-        dated = _with_poll_id(frames).withColumn("utc_day", utc_day(F.col("datetime")))
-        return self.append(HISTORY, dated.hint("rebalance", "utc_day"))
-
-    def replace_history(self, frames: DataFrame) -> None:
-        self.keep_only(HISTORY, [self.append_history(frames)])
+        time = F.col("datetime")
+        dated = _with_poll_id(frames).withColumns(
+            {"utc_day": utc_day(time), "hour": floor_to(time, HOUR)}
+        )
+        # Files then cover few hours each and have an even size, however large a single hour is.
+        return self.append(table, dated.hint("rebalance", "hour"))
+
+    def append_log(self, table: Table, entries: DataFrame) -> None:
+        """Add ``entries`` to a log, which is rewritten now and then to keep its files few."""
+        self.append(table, entries)
+        if len(self.parts(table)) > MAX_LOG_PARTS:
+            self.replace(table, self.read(table).hint("rebalance"))
 
     def _regions_except(self, regions: DataFrame) -> DataFrame:
         listed = regions.select("region_id").distinct()

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidebook.operators.chains import linked_pages, page_chains
-from tidebook.schemas import FEED_PAGES, INT, MARKER_KEY, Table
+from tidebook.operators.keyset import KeySet
+from tidebook.schemas import FEED_PAGES, INT, Table
 from tidebook.sources.scratch import Scratch
 
 FETCHED_PAGES = Table(FEED_PAGES.name, dict(FEED_PAGES.types, page_no=INT))
@@ -40,7 +41,7 @@ class CapturedFeed:
     pages: DataFrame
 
     def fetch(self, markers: DataFrame, scratch: Scratch) -> DataFrame:
-        pages = self.pages.join(markers, MARKER_KEY, "left_semi")
+        pages = KeySet(markers, "poll_id").select(self.pages)
         return linked_pages(page_chains(markers, pages, scratch), pages)
 
 

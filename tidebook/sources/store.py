@@ -16,34 +16,55 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.schemas import STRING, Table
 from tidebook.sources import filesystem
 
-# Per table: all of its parts, and those among them that are new in this version.
-MANIFEST_SCHEMA = "parts MAP<STRING, ARRAY<STRING>>, added MAP<STRING, ARRAY<STRING>>"
-
 
 class ConcurrentPublishError(RuntimeError):
     """Another writer published after this store was opened. Nothing was changed; run again."""
 
 
-class Store:
+class PartFolder:
+    """A folder of tables to which every write adds a new part."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def write_part(
+        self, table: Table, part: str, rows: DataFrame, rows_per_file: int | None = None
+    ) -> None:
+        (
+            rows.to(table.schema)
+            .write.option("maxRecordsPerFile", rows_per_file or 0)
+            .partitionBy(*table.partition_by)
+            .parquet(f"{self.location}/{table.name}/part={part}")
+        )
+
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of ``table``, with each row's part in the column ``part``."""
+        schema = table.schema.add("part", STRING)
+        if not parts:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        folder = f"{self.location}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/part={part}" for part in parts)).select(schema.names)
+
+
+class Store(PartFolder):
     """The tables of a folder as they were published when this object was made.
 
     Changes made through the object are seen only by the object itself until :meth:`publish`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.manifest_folder = f"{self.location}/manifests"
+        super().__init__(spark, location)
         self.version = self._newest_version()
         self._parts: dict[str, list[str]] = {}
         if self.version:
-            manifest = filesystem.read_text(spark, self._manifest_path(self.version))
-            self._parts = json.loads(manifest)["parts"]
+            self._parts = json.loads(filesystem.read_text(spark, self._manifest_path(self.version)))
 
     def tables(self) -> list[str]:
         return sorted(self._parts)
@@ -56,25 +77,10 @@ class Store:
         """The rows of ``table``; none if nothing was ever written to it."""
         return self.read_parts(table, self.parts(table)).drop("part")
 
-    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
-        """The rows of some parts of ``table``, with each row's part in the column ``part``."""
-        schema = table.schema.add("part", STRING)
-        if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        folder = f"{self.location}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/part={part}" for part in parts)).select(schema.names)
-
     def append(self, table: Table, rows: DataFrame, rows_per_file: int | None = None) -> str:
         """Write ``rows`` as a new part of ``table`` and return the part's name."""
-        part = self._new_part_prefix() + uuid.uuid4().hex[:12]
-        (
-            rows.to(table.schema)
-            .write.option("maxRecordsPerFile", rows_per_file or 0)
-            .partitionBy(*table.partition_by)
-            .parquet(f"{self.location}/{table.name}/part={part}")
-        )
+        part = f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self.write_part(table, part, rows, rows_per_file)
         self._parts.setdefault(table.name, []).append(part)
         return part
 
@@ -88,22 +94,15 @@ class Store:
 
     def publish(self) -> None:
         """Show every change made so far to readers, in one step."""
-        added = {
-            table: [part for part in parts if part.startswith(self._new_part_prefix())]
-            for table, parts in self._parts.items()
-        }
-        manifest = json.dumps({"parts": self._parts, "added": added})
+        manifest = json.dumps(self._parts)
         try:
             filesystem.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         except FileExistsError as error:
             raise ConcurrentPublishError(self.location) from error
         self.version += 1
 
-    def _new_part_prefix(self) -> str:
-        return f"v{self.version + 1:010d}-"
-
     def _manifest_path(self, version: int) -> str:
-        return f"{self.manifest_folder}/{version:010d}.json"
+        return f"{self.location}/manifests/{version:010d}.json"
 
     def _newest_version(self) -> int:
         """Versions count from 1 without gaps, so bisection finds the last without a listing."""

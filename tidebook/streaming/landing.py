@@ -3,81 +3,76 @@
 from __future__ import annotations
 
 import time
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import POLL_INTERVAL, nearest_second
-from tidebook.schemas import FEED_POLLS, MARKER_KEY
-from tidebook.sources.feed import FETCHED_PAGES, Feed
+from tidebook.schemas import MARKER_KEY
+from tidebook.sources.feed import Feed
+from tidebook.sources.landing_zone import LandingZone
 from tidebook.sources.scratch import Scratch
-from tidebook.sources.store import Store
 from tidebook.streaming.runner import start_batches
 
+POLLS_PER_LANDING = 64
 
-def land_polls(zone: Store, due: DataFrame, feed: Feed) -> None:
-    """Fetch and store the ``due`` polls that ``zone`` does not hold yet.
 
-    Pages are stored as they came, broken ones too; judging them is the scanner's work. Markers are
-    written after all pages, and both appear together.
+def land_polls(zone: LandingZone, due: DataFrame, feed: Feed) -> None:
+    """Fetch and store, oldest first, the polls of the ``due`` markers that have not landed yet.
+
+    Pages are stored as they came, broken ones too; judging them is the scanner's work.
     """
-    landed = zone.read(FEED_POLLS).select("poll_id").distinct()
     with Scratch(zone.spark) as scratch:
-        markers = scratch.save(due.join(landed, "poll_id", "left_anti"))
-        if markers.isEmpty():
-            return
-        zone.append(FETCHED_PAGES, feed.fetch(markers, scratch))
-        zone.append(FEED_POLLS, markers)
-    zone.publish()
+        due = scratch.save(due)
+        polls = due.select("poll_id").distinct().orderBy("poll_id").toLocalIterator()
+        missing = (poll_id for (poll_id,) in polls if not zone.holds(poll_id))
+        while poll_ids := list(islice(missing, POLLS_PER_LANDING)):
+            markers = due.where(F.col("poll_id").isin(poll_ids))
+            zone.land(poll_ids, markers, feed.fetch(markers, scratch))
 
 
 def start_landing(
-    location: str, due: DataFrame, feed: Feed, poll_interval: float | None = POLL_INTERVAL
+    zone: LandingZone, due: DataFrame, feed: Feed, poll_interval: float | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Land a stream of ``due`` markers, whose batches hold whole polls, at ``location``."""
-
-    def land(batch: DataFrame, _: int) -> None:
-        land_polls(Store(due.sparkSession, location), batch, feed)
-
-    return start_batches(due, land, f"{location}/progress/landing", poll_interval)
+    """Land a stream of ``due`` markers whose batches hold whole polls.
 
+    With ``poll_interval=None`` the query stops once it has caught up.
+    """
 
-def poll_once(location: str, regions: DataFrame, feed: Feed) -> int:
-    """Land one poll of ``regions`` now and return its id, the next after those at ``location``.
+    def land(batch: DataFrame, _: int) -> None:
+        land_polls(zone, batch, feed)
 
-    ``regions`` has ``region_id``, ``region_ord`` and ``start_href``.
-    """
-    zone = Store(regions.sparkSession, location)
-    poll_id = (zone.read(FEED_POLLS).agg(F.max("poll_id")).first()[0] or 0) + 1
-    stamp = {"poll_id": F.lit(poll_id).cast("bigint"), "frame_time": F.lit(time.time())}
-    land_polls(zone, regions.withColumns(stamp), feed)
-    return poll_id
+    return start_batches(due, land, f"{zone.location}/progress/landing", poll_interval)
 
 
 def start_polling(
-    location: str, regions: DataFrame, feed: Feed, poll_interval: float | None = POLL_INTERVAL
+    zone: LandingZone, regions: DataFrame, feed: Feed, poll_interval: float | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Land a poll of ``regions`` every ``poll_interval`` seconds; with ``None``, just one."""
-    ticks = regions.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    """Land a poll of ``regions`` every ``poll_interval`` seconds; with ``None``, just one.
+
+    ``regions`` has ``region_id``, ``region_ord`` and ``start_href``. A poll's time is fixed as it
+    starts and stored with it, and its id is that time in milliseconds.
+    """
+    ticks = zone.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def poll(*_: object) -> None:
-        poll_once(location, regions, feed)
+        now = time.time()
+        stamp = {"poll_id": F.lit(int(now * 1000)), "frame_time": F.lit(now)}
+        land_polls(zone, regions.withColumns(stamp), feed)
 
-    return start_batches(ticks.load(), poll, f"{location}/progress/polling", poll_interval)
+    return start_batches(ticks, poll, f"{zone.location}/progress/polling", poll_interval)
 
 
-def landing_report(spark: SparkSession, location: str) -> DataFrame:
+def landing_report(zone: LandingZone) -> DataFrame:
     """Per landed marker: its time in whole seconds and the number and size of its pages."""
-    zone = Store(spark, location)
-    sizes = (
-        zone.read(FETCHED_PAGES)
-        .groupBy(*MARKER_KEY)
-        .agg(F.count("*").alias("page_count"), F.sum(F.octet_length("body")).alias("body_bytes"))
+    markers, pages = zone.polls(zone.receipts())
+    sizes = pages.groupBy(*MARKER_KEY).agg(
+        F.count("*").alias("page_count"), F.sum(F.octet_length("body")).alias("body_bytes")
     )
     return (
-        zone.read(FEED_POLLS)
-        .select(*MARKER_KEY, nearest_second(F.col("frame_time")).alias("datetime"))
+        markers.select(*MARKER_KEY, nearest_second(F.col("frame_time")).alias("datetime"))
         .join(sizes, MARKER_KEY, "left")
         .fillna(0)
     )

@@ -89,9 +89,8 @@ def late_pages(markers: DataFrame, pages: DataFrame) -> LiveView:
         due = stored.where(F.col("due").isNotNull()).select(*MARKER_KEY, "due")
         landed = stored.where(F.col("due").isNull()).drop("due")
         delay = F.col("landed") - F.col("due")
-        with_pages = landed.join(due, MARKER_KEY, "left")
         return (
-            with_pages.unionByName(due, allowMissingColumns=True)
+            landed.join(due, MARKER_KEY, "full")
             .groupBy(*MARKER_KEY)
             .agg(
                 F.max("due").isNotNull().alias("has_marker"),

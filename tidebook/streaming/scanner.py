@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import POLL_INTERVAL
 from tidebook.jobs.cycle import POLLS_PER_PUBLISH, apply_polls
 from tidebook.schemas import FEED_POLLS
-from tidebook.sources import filesystem
 from tidebook.sources.environment import Environment
-from tidebook.sources.feed import FETCHED_PAGES
 from tidebook.sources.folder import read_pages, stream_table
+from tidebook.sources.landing_zone import LandingZone
 from tidebook.sources.scratch import Scratch
-from tidebook.sources.store import MANIFEST_SCHEMA, Store
 from tidebook.streaming.runner import start_batches
 
 
@@ -42,28 +39,12 @@ def scan_folder(
 
 
 def scan_landing(
-    environment: Environment, location: str, poll_interval: float | None = POLL_INTERVAL
+    environment: Environment, zone: LandingZone, poll_interval: float | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Apply the polls that are landed at ``location``.
+    """Apply the polls that land in ``zone``. A batch reads the files of its own polls only."""
 
-    The stream is that of the landing zone's manifests. Each names the files that one landing added,
-    so a batch never holds part of a poll and reads nothing of earlier ones.
-    """
-    spark = environment.spark
-    zone = Store(spark, location)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        added = batch.select(F.explode("added")).select("key", F.explode("value")).collect()
-        markers, pages = (
-            zone.read_parts(table, [part for name, part in added if name == table.name]).drop("part")
-            for table in (FEED_POLLS, FETCHED_PAGES)
-        )
-        apply_polls(environment.reopened(), markers, pages)
+    def apply(receipts: DataFrame, _: int) -> None:
+        apply_polls(environment.reopened(), *zone.polls(receipts))
 
-    filesystem.make_folder(spark, zone.manifest_folder)
-    manifests = (
-        spark.readStream.schema(MANIFEST_SCHEMA)
-        .option("maxFilesPerTrigger", POLLS_PER_PUBLISH)
-        .json(zone.manifest_folder)
-    )
-    return start_batches(manifests, apply, f"{environment.location}/progress/landing", poll_interval)
+    arrivals = zone.receipt_stream(POLLS_PER_PUBLISH)
+    return start_batches(arrivals, apply, f"{environment.location}/progress/landing", poll_interval)

@@ -15,7 +15,7 @@ from tidebook.schemas import Table
 from tidebook.sources.store import Store
 from tidebook.streaming.runner import start_batches
 
-MAX_UPDATE_PARTS = 32
+MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class LiveView:
 
     def read(self, location: str) -> DataFrame:
         """The view as of the last batch published at ``location``."""
-        rows = self._newest_rows(self._open(location))
+        store = self._open(location)
+        rows = self._newest_rows(store, store.parts(self._table))
         return self.present(rows) if self.present else rows
 
     def catch_up(self, location: str) -> DataFrame:
@@ -61,13 +62,17 @@ class LiveView:
         return Store(self.updates.sparkSession, f"{location}/{self.name}")
 
     def _upsert(self, store: Store, batch: DataFrame) -> None:
+        """Add a batch. Every ``MERGE_EVERY`` parts of like size become one, so that few remain."""
         store.append(self._table, batch)
-        if len(store.parts(self._table)) > MAX_UPDATE_PARTS:
-            store.replace(self._table, self._newest_rows(store))
+        count = store.version + 1
+        while count % MERGE_EVERY == 0:
+            parts = store.parts(self._table)
+            merged = store.append(self._table, self._newest_rows(store, parts[-MERGE_EVERY:]))
+            store.keep_only(self._table, [*parts[:-MERGE_EVERY], merged])
+            count //= MERGE_EVERY
         store.publish()
 
-    def _newest_rows(self, store: Store) -> DataFrame:
-        parts = store.parts(self._table)
+    def _newest_rows(self, store: Store, parts: list[str]) -> DataFrame:
         rows = store.read_parts(self._table, parts)
         if len(parts) > 1:
             rows = first_rows(rows, self.key, F.desc("part"))
