@@ -148,7 +148,8 @@ def _feed(rng):
             pages += chain(poll, region, *lists)
     for poll, body in enumerate(ODD_BODIES, start=20):
         markers += [marker(poll, 1), marker(poll, 2)]
-        pages += [*chain(poll, 1, [item(1_000)]), chain(poll, 2, [], [])[0], page(poll, 2, "p1", body)]
+        leads_on = page(poll, 2, "p0", {"items": [], "next": {"href": "p1"}})
+        pages += [*chain(poll, 1, [item(1_000)]), leads_on, page(poll, 2, "p1", body)]
     markers += [marker(40, 1), marker(41, 1)]
     pages += chain(41, 1, [item(1_001, price=2e11), item(1_002, buy=False)])
     pages += [page(1, 1, "unlinked", {"items": [{}]}), page(50, 1, "p0", {"items": []})]

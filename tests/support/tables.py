@@ -60,7 +60,8 @@ def item(id, without=None, **values):
 def page(poll_id, region_id, href, body, landed=MIDNIGHT):
     """A row of ``feed_pages``; a ``body`` that is not text already is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return dict(poll_id=poll_id, region_id=region_id, href=href, body=text, landed_at=instant(landed))
+    key = dict(poll_id=poll_id, region_id=region_id, href=href)
+    return dict(key, body=text, landed_at=instant(landed))
 
 
 def chain(poll_id, region_id, *item_lists):

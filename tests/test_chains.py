@@ -8,8 +8,8 @@ from tidebook.operators.chains import page_chains
 from tidebook.plans.feed import FAILED_FETCHES, fetch_region_orders
 from tidebook.plans.feed_sql import PAGE_CHAIN
 from tidebook.schemas import FEED_PAGES, FEED_POLLS
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_table
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import Store
 
 

@@ -21,7 +21,8 @@ def environment(spark, output):
 
 def apply(environment, polls, **options):
     feed = feed_of(polls)
-    inputs = (frame(environment.spark, table, feed[table.name]) for table in (FEED_POLLS, FEED_PAGES))
+    spark = environment.spark
+    inputs = (frame(spark, table, feed[table.name]) for table in (FEED_POLLS, FEED_PAGES))
     apply_polls(environment, *inputs, **options)
     return dict(values(environment.read(POLL_LOG), "poll_id", "reason"))
 
@@ -106,7 +107,7 @@ def test_a_repeated_poll_adds_nothing_and_an_overtaken_one_is_logged(environment
     assert environment.history().count() == 1
 
 
-def test_an_error_that_is_not_the_feeds_stops_the_job_and_publishes_nothing(environment, monkeypatch):
+def test_any_other_error_stops_the_job_and_publishes_nothing(environment, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 

@@ -81,7 +81,8 @@ def test_deviation_keeps_its_digits_when_large_prices_lie_close(spark):
     mean = Fraction(sum(price * volume for price, volume in pairs), total)
     exact = math.sqrt(sum(volume * (price - mean) ** 2 for price, volume in pairs) / total)
 
-    assert book.agg(weighted_stddev(book.price, book.volume)).first()[0] == pytest.approx(exact, 1e-8)
+    (deviation,) = book.agg(weighted_stddev(book.price, book.volume)).first()
+    assert deviation == pytest.approx(exact, rel=1e-8)
 
 
 def test_a_frame_is_stored_once_with_decimal_prices(spark, tmp_path, output):

@@ -3,7 +3,15 @@
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records, run_sql, values
-from tests.support.tables import MIDNIGHT, deliver, frame, history_row, marker, raw_order, write_tables
+from tests.support.tables import (
+    MIDNIGHT,
+    deliver,
+    frame,
+    history_row,
+    marker,
+    raw_order,
+    write_tables,
+)
 from tidebook.functions.clock import DAY, HOUR
 from tidebook.jobs.archive import visible_snapshots
 from tidebook.jobs.history import BACKFILL_LOG, append_frames, thin_history

@@ -7,7 +7,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records, run_sql, values
-from tests.support.tables import MIDNIGHT, frame, history_row, marker, order, raw_order, write_tables
+from tests.support.tables import (
+    MIDNIGHT,
+    frame,
+    history_row,
+    marker,
+    order,
+    raw_order,
+    write_tables,
+)
 from tidebook.functions.clock import HOUR
 from tidebook.models.anomalies import order_anomaly_scores
 from tidebook.models.fair_price import clipped_fair_price
@@ -17,8 +25,8 @@ from tidebook.models.segments import FEATURES, market_segments
 from tidebook.models.station_levels import station_price_levels
 from tidebook.plans import estimates, estimates_sql
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK, RAW_ORDERS, RAW_POLLS
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_raw_polls, read_table
-from tidebook.sources.scratch import Scratch
 
 
 def test_clipping_large_groups_by_aggregation_gives_the_same_prices(spark, awkward_dir):
@@ -57,7 +65,7 @@ def test_the_forecast_beats_no_change_on_the_held_out_day(spark, medium_dir):
 def test_forecast_features_ignore_later_quotes(spark, awkward_dir):
     history = read_table(spark, awkward_dir, MARKET_HISTORY)
     full, cut = (
-        records(hourly_features(rows).where(F.col("hour_start") == MIDNIGHT + HOUR).drop("actual_mid"))
+        records(hourly_features(rows).where(f"hour_start = {MIDNIGHT + HOUR}").drop("actual_mid"))
         for rows in (history, history.where(F.col("datetime") < MIDNIGHT + HOUR))
     )
     assert full
@@ -76,7 +84,8 @@ def test_fill_scores_rank_the_held_out_fills_first(spark, medium_dir):
 def test_fill_labels_on_awkward_rows(spark, awkward_dir):
     result = estimates.order_fill_model(spark, awkward_dir)
     assert all(0 <= score <= 1 for score in values(result, "score"))
-    assert_same_rows(records(result.drop("score")), run_sql(awkward_dir, estimates_sql.FILL_EXAMPLES))
+    expected = run_sql(awkward_dir, estimates_sql.FILL_EXAMPLES)
+    assert_same_rows(records(result.drop("score")), expected)
 
 
 def test_fill_features_ignore_later_polls(spark, awkward_dir):

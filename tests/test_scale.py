@@ -10,7 +10,7 @@ from tests.support.compare import values
 from tidebook.functions.prices import price_band
 from tidebook.operators.frames import book_frame
 from tidebook.operators.keyset import KeySet
-from tidebook.operators.skew import running_sums, salted_join
+from tidebook.operators.skew import lookup_join, running_sums, salted_join
 from tidebook.plans import book, flow, history, ingest
 from tidebook.schemas import ORDER_BOOK, RAW_ORDERS
 from tidebook.sources.folder import read_table
@@ -38,7 +38,7 @@ def plan_of(capsys, settings):
 def test_a_frame_takes_one_narrow_scan_and_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(book_frame(read_table(spark, small_dir, ORDER_BOOK), frame_time=0))
 
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
     assert "Join" not in plan and "Python" not in plan
     assert "PushedFilters: [IsNotNull(station_id)]" in plan
     assert re.search("ReadSchema: struct<(.*)>", plan)[1].count(":") == 6
@@ -67,36 +67,50 @@ def test_a_key_set_filters_alike_whether_listed_or_joined(spark, size, max_liste
     assert values(keys.exclude(rows), "id") == list(range(size - 1, 5))
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, settings):
+@pytest.fixture
+def hot_rows(spark):
+    return spark.range(20_000).selectExpr("id", "greatest(id, 19900) key")
+
+
+def test_a_salted_join_spreads_a_hot_key(hot_rows, settings):
     settings(NO_BROADCAST)
-    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") < 19_000, 0).otherwise(F.col("id")))
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
+    joined = salted_join(hot_rows, hot_rows.groupBy("key").count(), ["key"], spread_by=["id"])
 
     sizes = values(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")), "rows")
     assert sum(sizes) == 20_000 and max(sizes) < 8_000
 
 
-def test_a_region_that_holds_most_of_a_poll_is_split(spark, settings, plan_of, tmp_path):
-    settings(NO_BROADCAST)
+def test_spark_can_split_what_salting_leaves_too_large(hot_rows, settings, plan_of):
     settings(
         {
+            **NO_BROADCAST,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(30_000).selectExpr("1L poll_id", "greatest(id, 29900) region_id", "id")
-    rows.write.parquet(f"{tmp_path}/raw_orders.parquet")
-    rows.drop("id").distinct().write.parquet(f"{tmp_path}/raw_polls.parquet")
+    joined = salted_join(hot_rows, hot_rows.groupBy("key").count(), ["key"], ["id"], salts=2)
+    assert "skew=true" in plan_of(joined.groupBy("key").sum())
 
-    assert "skew=true" in plan_of(flow.order_changes(spark, str(tmp_path)))
+
+@pytest.mark.parametrize("limit, strategy", [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_up_to_a_limit(hot_rows, plan_of, monkeypatch, limit, strategy):
+    monkeypatch.setattr("tidebook.operators.skew.MAX_BROADCAST_ROWS", limit)
+    joined = lookup_join(hot_rows, hot_rows.groupBy("key").count(), ["key"], spread_by=["id"])
+
+    assert re.findall(r"\w+Join", plan_of(joined)) == [strategy]
+    assert joined.columns == ["key", "id", "count"] and joined.count() == 20_000
 
 
 def test_running_sums_equal_one_window_over_the_group(spark):
-    rows = spark.range(1, 3_000).selectExpr("if(id < 2500, 0, id % 7) key", "id price", "id % 5 units")
+    columns = ["if(id < 2500, 0, id % 7) key", "id price", "id % 5 units"]
+    rows = spark.range(1, 3_000).selectExpr(*columns)
     group = Window.partitionBy("key")
     expected = rows.withColumns(
-        {"cum_units": F.sum("units").over(group.orderBy("price")), "total_units": F.sum("units").over(group)}
+        {
+            "cum_units": F.sum("units").over(group.orderBy("price")),
+            "total_units": F.sum("units").over(group),
+        }
     )
     found = running_sums(rows, ["key"], F.col("price"), price_band(F.col("price")), ["units"])
     assert values(found, *expected.columns) == values(expected, *expected.columns)

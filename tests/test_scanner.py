@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import values
 from tests.support.tables import MIDNIGHT, deliver, feed_of, frame, item, marker, write_tables
+from tidebook import filesystem
 from tidebook.schemas import FEED_PAGES, FEED_POLLS
-from tidebook.sources import filesystem
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import POLL_LOG, Environment
 from tidebook.sources.feed import CapturedFeed, LiveFeed
 from tidebook.sources.landing_zone import LandingZone
-from tidebook.sources.scratch import Scratch
 from tidebook.streaming.drill import crashing_at
 from tidebook.streaming.landing import land_polls, landing_report
 from tidebook.streaming.scanner import scan_folder, scan_landing
@@ -28,7 +28,8 @@ def test_a_crash_before_publishing_hides_the_poll_until_the_restart(spark, tmp_p
     environment = Environment(spark, output)
 
     with pytest.raises(StreamingQueryException, match="PlannedCrash"):
-        scan_folder(crashing_at(environment, 3), data_dir, None, files_per_batch=1).awaitTermination()
+        crashing = crashing_at(environment, version=3)
+        scan_folder(crashing, data_dir, None, files_per_batch=1).awaitTermination()
     stopped = environment.reopened()
     assert values(stopped.book(), "id", "poll_id") == [("1", 1), ("2", 1), ("3", 1)]
     assert values(stopped.history(), "poll_id") == [1]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import records, run_sql, values
+from tests.support.compare import records, run_sql
 from tidebook.operators import sketches
 from tidebook.plans import estimates
 
@@ -48,7 +48,7 @@ def test_frequent_types(spark, data_dir):
     exact = "SELECT type_id, count(*) AS n FROM raw_orders WHERE type_id IS NOT NULL GROUP BY ALL"
     counts = {row["type_id"]: row["n"] for row in run_sql(data_dir, exact)}
     total = sum(counts.values())
-    found = values(estimates.approx_frequent_types(spark, data_dir), "type_id", "row_estimate", "total_rows")
+    found = estimates.approx_frequent_types(spark, data_dir).collect()
 
     assert {kind for kind in counts if counts[kind] >= total / 100} <= {row[0] for row in found}
     for kind, estimate, reported_total in found:

@@ -16,7 +16,8 @@ STATEMENTS = {
 
 
 def test_only_estimates_lack_a_statement():
-    assert {JOBS[name].__module__ for name in JOBS.keys() - STATEMENTS} == {"tidebook.plans.estimates"}
+    modules = {JOBS[name].__module__ for name in JOBS.keys() - STATEMENTS}
+    assert modules == {"tidebook.plans.estimates"}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])

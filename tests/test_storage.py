@@ -8,8 +8,8 @@ import pytest
 from tests.support.compare import values
 from tests.support.tables import frame, history_row, order
 from tidebook.schemas import BIGINT, MARKET_HISTORY, ORDER_BOOK, Table
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import BOOK, HISTORY, Environment
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import ConcurrentPublishError, Store
 
 NUMBERS = Table("numbers", dict(id=BIGINT))

@@ -1,4 +1,4 @@
-"""A live view ends up equal to its batch statement however its input is split, ordered or replayed."""
+"""A live view ends up equal to its SQL however its input is split, ordered or replayed."""
 
 from pathlib import Path
 

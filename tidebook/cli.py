@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 
 from tidebook.functions.clock import POLL_INTERVAL
 from tidebook.operators.regions import regions_to_poll
-from tidebook.plans import book, estimates, feed, flow, frames, history, ingest, polls, tables, views
+from tidebook.plans import (
+    book,
+    estimates,
+    feed,
+    flow,
+    frames,
+    history,
+    ingest,
+    polls,
+    tables,
+    views,
+)
 from tidebook.schemas import REGION_CONFIG
 from tidebook.session import build_session
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT, Environment

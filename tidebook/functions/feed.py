@@ -157,4 +157,5 @@ def _is_set(field: ItemField, text: Column, value: Column) -> Column:
     is_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) & (
         json_type(item_members(text)[field.name]) == "string"
     )
-    return F.when(value.isin(*_UNSET_VALUES), is_quoted).otherwise(value.isNotNull() & (value != ""))
+    has_content = value.isNotNull() & (value != "")
+    return F.when(value.isin(*_UNSET_VALUES), is_quoted).otherwise(has_content)

@@ -28,7 +28,7 @@ def is_buy() -> Column:
 
 
 def mid_price() -> Column:
-    """Mean of best bid and ask. Stored prices have few enough digits for mids to compare exactly."""
+    """Mean of best bid and ask. Prices have few enough digits for mids to compare exactly."""
     return (F.col("max_buy") + F.col("min_sell")).cast("double") / 2
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
 from tidebook.operators.keyset import KeySet
+from tidebook.operators.skew import lookup_join
 from tidebook.schemas import BIGINT, MARKER_KEY, ORDER_BOOK, STRING, Table
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import Store
 
 ARCHIVE = Table("order_archive", dict(poll_id=BIGINT, **ORDER_BOOK.types))
+ARCHIVED_POLLS = Table("archived_polls", dict(poll_id=BIGINT))
 SNAPSHOTS = Table("snapshots", ARCHIVE.types)
 
 # The polls and regions that readers may see, each with the part of SNAPSHOTS that holds its rows.
@@ -20,13 +22,20 @@ PUBLISHED = Table("published_snapshots", dict(poll_id=BIGINT, region_id=BIGINT,
 
 
 def archive_clean_polls(store: Store, rows: DataFrame, chunk_rows: int | None = None) -> None:
-    """Append the kept rows of all clean polls to ``ARCHIVE`` in storage types.
+    """Append the kept rows of the clean polls that ``ARCHIVE`` lacks to it, in storage types.
 
     No file gets more than ``chunk_rows`` rows; 0 or ``None`` sets no limit.
     """
+    archived = store.read(ARCHIVED_POLLS)
+    rows = KeySet(archived, "poll_id").exclude(rows)
     with Scratch(store.spark) as scratch:
         clean = unclean_polls(rows, scratch).exclude(rows)
-        store.append(ARCHIVE, to_storage(first_occurrences(clean)), rows_per_file=chunk_rows)
+        polls = clean.select("poll_id").union(archived).distinct()
+        run_together(
+            store.spark,
+            lambda: store.append(ARCHIVE, to_storage(first_occurrences(clean)), chunk_rows),
+            lambda: store.replace(ARCHIVED_POLLS, polls),
+        )
     store.publish()
 
 
@@ -52,7 +61,8 @@ def visible_snapshots(store: Store) -> DataFrame:
     """What readers get: the orders of published polls in the regions that those polls list."""
     written = store.read_parts(SNAPSHOTS, store.parts(SNAPSHOTS))
     published = store.read(PUBLISHED).withColumnRenamed("rows_part", "part")
-    return written.join(published, ["part", *MARKER_KEY], "left_semi").select(SNAPSHOTS.columns)
+    visible = lookup_join(written, published, ["part", *MARKER_KEY], spread_by=["id"])
+    return visible.select(SNAPSHOTS.columns)
 
 
 def snapshot_report(store: Store, markers: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.book import apply_changes, book_changes
 from tidebook.operators.ingest import newest_clean_snapshots
+from tidebook.operators.keyset import KeySet
+from tidebook.operators.skew import lookup_join
 from tidebook.schemas import BIGINT, FLOAT, INT, STRING, Table
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
 from tidebook.sources.environment import Environment
-from tidebook.sources.scratch import Scratch
 
 CHANGE_LOG = Table(
     "book_changes",
@@ -33,16 +35,18 @@ def replace_polled_regions(environment: Environment, markers: DataFrame, rows: D
     environment.publish()
 
 
-def merge_polled_regions(environment: Environment, markers: DataFrame, rows: DataFrame) -> DataFrame:
+def merge_polled_regions(
+    environment: Environment, markers: DataFrame, rows: DataFrame
+) -> DataFrame:
     """Reach the same book as :func:`replace_polled_regions` by inserts, updates and deletes.
 
     They are appended to ``CHANGE_LOG`` in the step that publishes the book, and returned.
     """
     with Scratch(environment.spark) as scratch:
         regions, snapshot = newest_clean_snapshots(markers, rows, scratch)
-        stored = environment.book().join(regions, "region_id", "left_semi")
+        stored = KeySet(regions, "region_id").select(environment.book())
         changes = scratch.save(book_changes(stored, snapshot))
-        merged = apply_changes(stored, changes).join(regions, "region_id")
+        merged = lookup_join(apply_changes(stored, changes), regions, ["region_id"], ["id"])
         entries = changes.withColumns(
             {
                 f"{side}_{name}": F.col(side)[name]

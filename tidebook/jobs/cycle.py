@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.ingest import newest_markers
+from tidebook.operators.skew import lookup_join
 from tidebook.operators.verdicts import judge_polls
 from tidebook.schemas import MARKER_KEY
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
 from tidebook.sources.environment import POLL_LOG, REGION_LOG, Environment
-from tidebook.sources.scratch import Scratch
 
 POLLS_PER_PUBLISH = 64
 
@@ -62,7 +63,8 @@ def _skip_overtaken_polls(environment: Environment, markers: DataFrame) -> None:
         return
     log.warning("%s: skipping polls that arrived after poll %d", environment.name, newest)
     outcome = dict(ok=False, reason="out_of_order", kept_count=None, duplicate_count=None)
-    environment.append_log(POLL_LOG, overtaken.withColumns({k: F.lit(v) for k, v in outcome.items()}))
+    entries = overtaken.withColumns({name: F.lit(value) for name, value in outcome.items()})
+    environment.append_log(POLL_LOG, entries)
     environment.publish()
 
 
@@ -78,12 +80,12 @@ def _stage_polls(
         ]
         if len(verdicts.reasons) < len(poll_ids):
             newest = newest_markers(verdicts.markers)
-            current = verdicts.orders.join(newest, MARKER_KEY, "left_semi")
+            current = lookup_join(verdicts.orders, newest, MARKER_KEY, spread_by=["id"])
             writes.append(lambda: environment.replace_regions(newest, current))
             writes.append(lambda: environment.append_history(verdicts.frames))
         run_together(environment.spark, *writes)
     for poll_id in poll_ids:
-        if poll_id in verdicts.reasons:
-            log.warning("%s: skipped poll %d: %s", environment.name, poll_id, verdicts.reasons[poll_id])
+        if reason := verdicts.reasons.get(poll_id):
+            log.warning("%s: skipped poll %d: %s", environment.name, poll_id, reason)
         else:
             log.info("%s: accepted poll %d", environment.name, poll_id)

@@ -14,9 +14,9 @@ from tidebook.operators.keyset import KeySet
 from tidebook.operators.regions import region_lists
 from tidebook.operators.upkeep import hourly_last_frames
 from tidebook.schemas import BIGINT, HISTORY_KEY, MARKET, STRING, Table
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
 from tidebook.sources.environment import HISTORY, THINNED_HISTORY, Environment
-from tidebook.sources.scratch import Scratch
 
 BACKFILL_LOG = Table("backfill_log", dict(poll_id=BIGINT, reason=STRING))
 
@@ -41,7 +41,7 @@ def record_frame(environment: Environment, frame: DataFrame) -> bool:
     """Append the output of ``book_frame``, unless a statistic overflowed; says whether it did."""
     overflowed = frame.where("overflow").select(*MARKET).first()
     if overflowed:
-        log.warning("%s: frame not stored; a price is too large in %s", environment.name, overflowed)
+        log.warning("%s: frame not stored; price too large in %s", environment.name, overflowed)
         return False
     append_frames(environment, frame.drop("overflow"))
     return True
@@ -55,7 +55,7 @@ def record_configured_frames(
     An environment whose list has an unreadable entry is reported and gets nothing. The book is
     aggregated once for all environments.
     """
-    lists = scratch.save(region_lists(config).select("environment", "usable", "region_id").distinct())
+    lists = scratch.save(region_lists(config).drop("entry_id", "region_ord").distinct())
     listed = lists.where("usable").drop("usable")
     frame = book_frame(KeySet(listed, "region_id").select(book), frame_time)
     frames = scratch.save(frame.join(listed, "region_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.prices import is_tradable
 from tidebook.operators.flow import order_life, snapshots
 from tidebook.operators.skew import salted_join
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 # The habits that are measured, each with what an extreme value suggests. Zero is never suspicious.
 HABITS = {
@@ -28,6 +28,8 @@ HABITS = {
     "price_jump": "manipulation",
     "excess_size": "manipulation",
 }
+# Rates are taken over at least this many sightings, so that one event in a short life is no habit.
+MIN_SIGHTINGS = 8
 # Far out, twice as large a log ratio is taken to be 2 to the power of this times as rare.
 TAIL_INDEX = 3
 
@@ -49,6 +51,7 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
         "refill_rate": volume > before(volume),
         "return_rate": F.col("snapshot_no") > before(F.col("snapshot_no")) + 1,
     }
+    sightings = F.greatest(F.count("*"), F.lit(MIN_SIGHTINGS))
     orders = scratch.save(
         snapshots(markers, rows)
         .withColumns({**events, "jump": F.abs(log_price - before(log_price))})
@@ -57,7 +60,7 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
         .agg(
             F.max_by("type_id", "poll_id").alias("type_id"),
             F.count("*").alias("snapshot_count"),
-            *((F.count_if(name) / F.count("*")).alias(name) for name in events),
+            *((F.count_if(name) / sightings).alias(name) for name in events),
             F.coalesce(F.max("jump"), F.lit(0.0)).alias("price_jump"),
             F.min(log_price).alias("low"),
             F.max(log_price).alias("high"),
@@ -108,7 +111,8 @@ def _learn_surprises(habits: DataFrame) -> dict[str, Column]:
     """Each habit's surprise as an expression, fitted by a single aggregation."""
     shown = (F.when(F.col(name) > 0, F.col(name)) for name in HABITS)
     order_count, *fits = habits.agg(
-        F.count("*"), *(F.struct(F.count(value), F.percentile_approx(value, 0.5)) for value in shown)
+        F.count("*"),
+        *(F.struct(F.count(value), F.percentile_approx(value, 0.5)) for value in shown),
     ).first()
 
     def surprise(name: str, showing: int, median: float | None) -> Column:

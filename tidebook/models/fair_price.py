@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.evaluation import evaluated_once, let
 from tidebook.functions.prices import weighted_mean, weighted_stddev
 from tidebook.operators.ladders import price_levels
-from tidebook.operators.skew import salted_join, split_by_size
-from tidebook.sources.scratch import Scratch
+from tidebook.operators.skew import lookup_join, split_by_size
+from tidebook.scratch import Scratch
 
 DEVIATIONS = 3
 # Share of the mean added to the allowed distance, so that rounding noise never drops an order.
@@ -128,7 +128,7 @@ def _clip_by_aggregation(levels: DataFrame, scratch: Scratch) -> DataFrame:
     states = [scratch.save(whole.withColumn("round_count", F.lit(0)))]
     while not (unsettled := states[-1].where(~is_settled)).isEmpty():
         narrowed = (
-            salted_join(levels, unsettled, _GROUP, spread_by=["price"])
+            lookup_join(levels, unsettled, _GROUP, spread_by=["price"])
             .where(price.between(F.col("low_price"), F.col("high_price")) & is_near(price))
             .groupBy(*_GROUP, "order_count", (F.col("round_count") + 1).alias("round_count"))
             .agg(*summary)

@@ -13,7 +13,7 @@ from tidebook.functions.prices import best_first, is_tradable
 from tidebook.operators.flow import in_next, in_previous, order_life, snapshots
 from tidebook.operators.ladders import MARKET_SIDE
 from tidebook.operators.skew import salted_join
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 FEATURES = ["gap", "nearness", "rivals", "alone", "own_fills", "side_fills", "used", "single_unit"]
 # Distances from the best price, as log ratios: that at which nearness has fallen to 1/e, and that
@@ -28,13 +28,13 @@ def order_fill_scores(
 ) -> DataFrame:
     """Learn from the earlier polls and score the orders of the newest ``test_share`` of them.
 
-    ``score`` is a logistic regression's probability that the order's volume is lower in its region's
-    next snapshot, and ``filled`` is what then happened.
+    ``score`` is a logistic regression's probability that the order's volume is lower in its
+    region's next snapshot, and ``filled`` is what then happened.
     """
     examples = scratch.save(fill_examples(markers, rows, scratch))
     is_test = F.col("poll_id") >= _first_test_poll(markers, test_share)
     score = _learn_score(examples.where(~is_test))
-    return examples.where(is_test).select("poll_id", "id", "region_id", "filled", score.alias("score"))
+    return examples.where(is_test).withColumn("score", score).drop(*FEATURES)
 
 
 def fill_examples(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -97,7 +97,7 @@ def _first_test_poll(markers: DataFrame, test_share: float) -> int:
 
 
 def _learn_score(training: DataFrame) -> Column:
-    """The fitted probability as an expression on ``FEATURES``; a base rate if a label is missing."""
+    """The fitted probability as an expression on ``FEATURES``; a base rate without both labels."""
     count, fills = training.agg(F.count("*"), F.count_if("filled")).first()
     if fills in (0, count):
         return F.lit((fills + 1) / (count + 2))

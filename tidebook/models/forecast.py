@@ -11,7 +11,7 @@ from tidebook.functions.clock import DAY, HOUR
 from tidebook.functions.numbers import clamp
 from tidebook.operators.series import hour_start, quotes
 from tidebook.schemas import MARKET
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 # Hours over which the trailing price levels are averaged.
 LEVEL_HOURS = (1, 6, 24)
@@ -81,6 +81,7 @@ def _learn_change(training: DataFrame) -> Column:
     if not label_deviation:
         return F.lit(0.0)
     # Spark divides the penalty by the label's deviation; this keeps it independent of that.
-    regression = LinearRegression(fitIntercept=False, regParam=RIDGE * label_deviation, solver="normal")
-    model = regression.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled))
+    regression = LinearRegression(fitIntercept=False, regParam=RIDGE * label_deviation)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+    model = regression.fit(vectors)
     return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))

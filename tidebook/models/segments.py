@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.prices import relative_spread
 from tidebook.operators.series import quotes
 from tidebook.schemas import MARKET
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 FEATURES = ["log_price", "avg_spread", "log_quotes", "variety"]
 # A feature that deviates less than this differs only by rounding and counts as constant.
@@ -19,7 +19,7 @@ MAX_STARTS = 5
 
 
 def market_features(history: DataFrame, min_quotes: int = 10) -> DataFrame:
-    """``FEATURES`` of each market with enough quotes; ``variety`` is its share of distinct quotes."""
+    """``FEATURES`` of each market with enough quotes; ``variety`` is its share of distinct ones."""
     repeats = F.col("count")
     count = F.sum(repeats)
     return (

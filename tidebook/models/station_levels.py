@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.prices import is_tradable
 from tidebook.schemas import MARKET
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 MAX_BROADCAST_EFFECTS = 500_000
 
@@ -22,8 +22,8 @@ def station_price_levels(
 
     A sweep sets the item effects and then the station effects to their mean residuals. The item
     effects are broadcast if there are at most ``max_broadcast`` items. All other effects are saved,
-    which cuts the lineage and lets Spark choose by their size between a broadcast and a shuffle join
-    that splits hot keys.
+    which cuts the lineage and lets Spark choose by their size between a broadcast and a shuffle
+    join that splits hot keys.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1.")

@@ -31,7 +31,7 @@ def side_stats(book: DataFrame) -> DataFrame:
 
 
 def market_coverage(book: DataFrame) -> DataFrame:
-    """Per region: how much of the book is 'two_sided' and so reaches the history, and what is not."""
+    """Per region: its markets and orders by kind. Only 'two_sided' markets reach the history."""
     kind = (
         F.when(F.col("station_id").isNull(), "no_station")
         .when(F.bool_and("buy"), "buy_only")
@@ -98,7 +98,7 @@ def top_markets(book: DataFrame, per_region: int = 10) -> DataFrame:
     # The total is a separate aggregate. As a second window function it would keep Spark from
     # trimming each region to its leaders before the shuffle.
     totals = markets.groupBy("region_id").agg(F.sum("open_value").alias("region_value"))
-    by_value = Window.partitionBy("region_id").orderBy(F.desc("open_value"), "type_id", "station_id")
+    by_value = Window.partitionBy("region_id").orderBy(F.desc("open_value"), *MARKET)
     return (
         markets.withColumn("rank_no", F.row_number().over(by_value))
         .where(F.col("rank_no") <= per_region)
@@ -121,8 +121,9 @@ def order_expiry(book: DataFrame, now: int) -> DataFrame:
     bucket = F.when(expiry.isNull(), "unreadable")
     for name, days in EXPIRY_HORIZONS.items():
         bucket = bucket.when(expiry <= now + days * DAY, name)
+    lifetime = day_count(F.col("duration")) * DAY
     return (
-        book.withColumn("expiry", issue_time(F.col("issued_date")) + day_count(F.col("duration")) * DAY)
+        book.withColumn("expiry", issue_time(F.col("issued_date")) + lifetime)
         .groupBy("region_id", "buy", bucket.otherwise("later").alias("bucket"))
         .agg(
             F.count("*").alias("order_count"),
@@ -140,7 +141,9 @@ def book_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     key = ["region_id", "id"]
     values = F.struct(*(name for name in ORDER_BOOK.columns if name not in key))
     action = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
     )
     return (
         old.select(*key, values.alias("old"))

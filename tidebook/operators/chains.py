@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.pages import check_pages, typed_items
-from tidebook.operators.skew import salted_join, split_by_size
+from tidebook.operators.skew import lookup_join, salted_join, split_by_size
 from tidebook.schemas import MARKER_KEY, PAGE_KEY
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
-from tidebook.sources.scratch import Scratch
 
 MAX_FOLDED_PAGES = 500
 
@@ -65,7 +65,8 @@ def fetched_items(markers: DataFrame, chains: DataFrame, pages: DataFrame) -> Da
 
     An item belongs to the region it was fetched for, whatever it says itself.
     """
-    places = chains.join(markers, MARKER_KEY).select(*PAGE_KEY, "region_ord", "page_no")
+    regions = markers.select(*MARKER_KEY, "region_ord")
+    places = lookup_join(chains.select(*PAGE_KEY, "page_no"), regions, MARKER_KEY, ["page_no"])
     return typed_items(linked_pages(places, pages.select(*PAGE_KEY, "body")))
 
 
@@ -109,7 +110,7 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame, scratch: Scratch) ->
     Before a pass, ``visited`` holds the first ``stride`` addresses of every chain and ``jumps``
     leads from each address to the one ``stride`` links further on.
     """
-    visited = starts.select(*MARKER_KEY, F.col("start_href").alias("href"), F.lit(0).alias("page_no"))
+    visited = starts.withColumnRenamed("start_href", "href").withColumn("page_no", F.lit(0))
     jumps = links.select(*PAGE_KEY, F.col("next_href").alias("target")).dropna()
     stride = 1
     while not visited.where(F.col("page_no") == stride - 1).isEmpty():

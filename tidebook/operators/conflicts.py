@@ -7,8 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.operators.skew import lookup_join
 from tidebook.schemas import MARKER_KEY
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 
 def key_conflicts(orders: DataFrame, markers: DataFrame, book: DataFrame) -> DataFrame:
@@ -17,15 +18,14 @@ def key_conflicts(orders: DataFrame, markers: DataFrame, book: DataFrame) -> Dat
     Each poll is checked on its own against the book as it is.
     """
     listed = markers.select(*MARKER_KEY)
-    polled = orders.select(*MARKER_KEY, F.col("id").cast("string"))
-    stored = book.select("id", F.col("region_id").alias("stored_region_id"))
+    polled = lookup_join(orders, listed, MARKER_KEY, spread_by=["id"]).select(
+        "poll_id", F.col("id").cast("string"), F.col("region_id").alias("new_region_id")
+    )
     return (
-        polled.join(stored, "id")
-        .where(F.col("region_id") != F.col("stored_region_id"))
-        .join(listed, MARKER_KEY, "left_semi")
-        .withColumnRenamed("region_id", "new_region_id")
-        .join(listed.toDF("poll_id", "stored_region_id"), ["poll_id", "stored_region_id"], "anti")
-        .select("poll_id", "id", "new_region_id", "stored_region_id")
+        polled.join(book.select("id", "region_id"), "id")
+        .where(F.col("region_id") != F.col("new_region_id"))
+        .join(listed, MARKER_KEY, "left_anti")
+        .select("poll_id", "id", "new_region_id", F.col("region_id").alias("stored_region_id"))
     )
 
 

@@ -16,7 +16,7 @@ from tidebook.functions.numbers import differs
 from tidebook.functions.prices import best_first, is_buy, is_tradable
 from tidebook.operators.ingest import first_occurrences
 from tidebook.operators.ladders import MARKET_SIDE
-from tidebook.operators.skew import first_rows
+from tidebook.operators.skew import first_rows, lookup_join
 from tidebook.operators.upkeep import run_number
 from tidebook.schemas import MARKER_KEY
 
@@ -36,7 +36,8 @@ def snapshots(markers: DataFrame, rows: DataFrame) -> DataFrame:
         F.lead("poll_id").over(region).alias("next_poll"),
         F.lead(taken_at).over(region).alias("next_taken_at"),
     )
-    return first_occurrences(rows).withColumn("buy", is_buy()).join(places, MARKER_KEY)
+    orders = first_occurrences(rows).withColumn("buy", is_buy())
+    return lookup_join(orders, places, MARKER_KEY, spread_by=["id"])
 
 
 def order_life() -> WindowSpec:
@@ -91,7 +92,7 @@ def order_changes(markers: DataFrame, rows: DataFrame) -> DataFrame:
 def order_versions(markers: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per unbroken run of snapshots in which an order kept its price and volume.
 
-    It is valid from ``from_poll`` up to but not including ``to_poll``, which is null while it lasts.
+    It holds from ``from_poll`` up to but not including ``to_poll``, which is null while it lasts.
     """
     return (
         _with_runs(snapshots(markers, rows), unchanged=["price", "volume"])
@@ -110,7 +111,7 @@ def order_versions(markers: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def orders_as_of(versions: DataFrame, poll_id: int) -> DataFrame:
-    """The orders that were open once poll ``poll_id`` was in, rebuilt from :func:`order_versions`."""
+    """The orders that were open once ``poll_id`` was in, rebuilt from :func:`order_versions`."""
     not_ended = F.col("to_poll").isNull() | (F.col("to_poll") > poll_id)
     current = versions.where((F.col("from_poll") <= poll_id) & not_ended)
     return current.select("region_id", "id", "price", "volume")
@@ -185,6 +186,7 @@ def order_survival(markers: DataFrame, rows: DataFrame) -> DataFrame:
     )
     longest_first = Window.partitionBy(*group).orderBy(F.desc("length"))
     youngest_first = Window.partitionBy(*group).orderBy(age)
+    hazard = F.col("ended_count") / F.col("at_risk")
     return (
         lengths.withColumns(
             {
@@ -199,7 +201,7 @@ def order_survival(markers: DataFrame, rows: DataFrame) -> DataFrame:
             age,
             "at_risk",
             "ended_count",
-            F.product(1 - F.col("ended_count") / F.col("at_risk")).over(youngest_first).alias("survival"),
+            F.product(1 - hazard).over(youngest_first).alias("survival"),
         )
     )
 

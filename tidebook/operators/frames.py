@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.clock import nearest_second
 from tidebook.functions.numbers import any_of
 from tidebook.functions.prices import weighted_mean, weighted_stddev
+from tidebook.operators.skew import lookup_join
 from tidebook.schemas import MARKER_KEY, MARKET, MARKET_HISTORY, MONEY
 
 _DERIVED_PRICES = ("buy_stddev", "sell_stddev", "all_avg", "buy_avg", "sell_avg")
@@ -27,7 +28,8 @@ def book_frame(book: DataFrame, frame_time: float) -> DataFrame:
 def poll_frames(orders: DataFrame, markers: DataFrame) -> DataFrame:
     """As :func:`book_frame`, for many polls at once: each poll's frame of the regions it lists."""
     times = markers.select(*MARKER_KEY, nearest_second(F.col("frame_time")).alias("datetime"))
-    stamped = _market_statistics(orders, "poll_id").join(times, MARKER_KEY)
+    statistics = _market_statistics(orders, "poll_id")
+    stamped = lookup_join(statistics, times, MARKER_KEY, spread_by=MARKET)
     return stamped.select("poll_id", *MARKET_HISTORY.columns, "overflow")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidebook.functions.numbers import any_null, differs
 from tidebook.functions.prices import is_buy
 from tidebook.operators.keyset import KeySet
-from tidebook.operators.skew import first_rows, salted_join
+from tidebook.operators.skew import first_rows, lookup_join
 from tidebook.schemas import MARKER_KEY, ORDER_BOOK
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 ARRIVAL = ["region_ord", "page_no", "item_pos"]
 ROW_KEY = ["poll_id", *ARRIVAL]
@@ -19,7 +19,7 @@ REQUIRED = ["id", "type_id", "volume", "price", "issued", "duration"]
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """Each poll's first row per id in arrival order, across all regions. Rows without id are left out.
+    """Each poll's first row per non-null id in arrival order, across all its regions.
 
     An order can slide from one page to the next while a poll is being fetched and so be seen twice.
     """
@@ -61,8 +61,8 @@ def newest_clean_snapshots(
     """
     newest = scratch.save(newest_markers(unclean_polls(rows, scratch).exclude(markers)))
     # An id's first row may lie in any region of its poll, so whole polls are de-duplicated.
-    needed = KeySet(newest, "poll_id").select(rows)
-    return newest, to_storage(first_occurrences(needed).join(newest, MARKER_KEY, "left_semi"))
+    kept = first_occurrences(KeySet(newest, "poll_id").select(rows))
+    return newest, to_storage(lookup_join(kept, newest, MARKER_KEY, spread_by=["id"]))
 
 
 def region_counts(markers: DataFrame, rows: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def duplicate_disagreements(rows: DataFrame, scratch: Scratch) -> DataFrame:
         .where("disagree")
     )
     return (
-        salted_join(rows, disputed, ORDER_KEY, spread_by=ARRIVAL)
+        lookup_join(rows, disputed, ORDER_KEY, spread_by=ARRIVAL)
         .dropDuplicates(ROW_KEY)
         .groupBy("poll_id", "id", F.col("kept.region_id").alias("kept_region_id"))
         .agg(

@@ -11,8 +11,8 @@ MAX_LISTED_KEYS = 10_000
 class KeySet:
     """The values of the non-null integer ``column`` in ``source``, such as poll or region ids.
 
-    Up to ``max_listed`` of them become a predicate, which shuffles nothing and lets Parquet skip row
-    groups. More than that are joined instead.
+    Up to ``max_listed`` of them become a predicate, which shuffles nothing and lets Parquet skip
+    row groups. More than that are joined instead.
     """
 
     def __init__(self, source: DataFrame, column: str, max_listed: int = MAX_LISTED_KEYS) -> None:

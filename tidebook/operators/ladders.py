@@ -83,7 +83,7 @@ def fill_cost(book: DataFrame, percent: int = 5) -> DataFrame:
 
 
 def crossed_markets(book: DataFrame) -> DataFrame:
-    """Markets whose bids reach their asks, with the lowest price at which most volume could trade."""
+    """Markets whose bids reach their asks, with the lowest price at which most could trade."""
     price = F.col("price")
     levels = (
         _at_stations(book)
@@ -191,7 +191,8 @@ def _quantiles(
 ) -> DataFrame:
     """Each group's total ``weight`` and exact price quantiles, named ``p05``, ``p50`` and so on."""
     price = F.col("price")
-    targets = {f"p{percent:02d}": percent_of(F.col(f"total_{weight}"), percent) for percent in percents}
+    total = F.col(f"total_{weight}")
+    targets = {f"p{percent:02d}": percent_of(total, percent) for percent in percents}
     holds_a_target = any_of(
         (F.col(f"before_{weight}") < target) & (F.col(f"through_{weight}") >= target)
         for target in targets.values()

@@ -42,7 +42,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item of every readable page: ``item_pos``, ``item_json`` and the page's columns."""
+    """One row per item of a readable page: ``item_pos``, ``item_json`` and the page's columns."""
     carried = [name for name in pages.columns if name != "body"]
     texts = feed.item_texts(F.col("body"), F.col("page"))
     return _parsed(pages).select(*carried, F.posexplode(texts).alias("item_pos", "item_json"))

@@ -9,9 +9,9 @@ from tidebook.functions.clock import HOUR
 from tidebook.functions.numbers import clamp
 from tidebook.functions.prices import is_quote, mid_price, weighted_mean, weighted_variance
 from tidebook.operators.series import hour_start, quotes
-from tidebook.operators.skew import first_rows, salted_join
+from tidebook.operators.skew import first_rows, lookup_join, salted_join
 from tidebook.schemas import HISTORY_KEY, MARKET
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 _POOL = ["type_id", "region_id", "datetime", "buy"]
 
@@ -47,7 +47,7 @@ def region_pooled_history(history: DataFrame, scratch: Scratch) -> DataFrame:
     if not doubtful.isEmpty():
         between = F.sum(units * F.pow(mean - F.col("avg_price"), 2)) / F.sum(units)
         precise = precise.union(
-            salted_join(_station_sides(history), doubtful, _POOL, spread_by=["station_id"])
+            lookup_join(_station_sides(history), doubtful, _POOL, spread_by=["station_id"])
             .dropDuplicates([*_POOL, "station_id"])
             .groupBy(*_POOL, *summary)
             .agg(within + between)

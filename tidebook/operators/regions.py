@@ -43,7 +43,7 @@ def region_lists(config: DataFrame) -> DataFrame:
 
 
 def region_endpoints(config: DataFrame, address_template: str) -> DataFrame:
-    """:func:`region_lists` with ``start_href``: the template with the region id in place of ``{}``."""
+    """:func:`region_lists` with ``start_href``: the template with the region id for ``{}``."""
     if "{}" not in address_template:
         raise ValueError(f"No {{}} for the region id in {address_template!r}.")
     start = F.replace(F.lit(address_template), F.lit("{}"), F.col("region_id").cast("string"))
@@ -57,7 +57,8 @@ def regions_to_poll(config: DataFrame, environment: str, address_template: str)
 
     Raises ``ValueError`` if its list is empty or has an unreadable entry.
     """
-    endpoints = region_endpoints(config.where(F.col("environment") == environment), address_template)
+    own_entries = config.where(F.col("environment") == environment)
+    endpoints = region_endpoints(own_entries, address_template)
     regions = (
         endpoints.where("usable")
         .groupBy("region_id", "start_href")

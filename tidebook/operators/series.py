@@ -6,6 +6,8 @@ which is at most 86,400 distinct rows, and only one summary row per day links th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -88,7 +90,9 @@ def daily_spreads(history: DataFrame, max_weight: int = 2 * POLL_INTERVAL) -> Da
         *MARKET,
         "utc_day",
         total("seconds").alias("covered_seconds"),
-        *((total(name) / total("seconds")).alias(f"avg_{name}") for name in ("bid", "ask", "spread")),
+        (total("bid") / total("seconds")).alias("avg_bid"),
+        (total("ask") / total("seconds")).alias("avg_ask"),
+        (total("spread") / total("seconds")).alias("avg_spread"),
         total("crossed").alias("crossed_seconds"),
     )
 
@@ -97,24 +101,36 @@ def moving_price_bands(history: DataFrame, span: int = HOUR) -> DataFrame:
     """Each quote with the mean and range of its market's mids in the ``span`` seconds before it.
 
     ``breakout`` is 1 above that range, -1 below it, and otherwise 0.
+
+    A sliding frame would go over each window anew, which is slow for a densely quoted market. With
+    time cut into periods of ``span``, a window is the head of the quote's own period plus the tail
+    of the one before, and both of those are running aggregates.
     """
-    time, mid = F.col("datetime"), F.col("mid")
-    trailing = _in_order("day_start").rangeBetween(-span, -1)
+    time, mid, offset = F.col("datetime"), F.col("mid"), F.col("offset")
+    is_own = time >= F.col("period_start")
+    period = Window.partitionBy(*MARKET, "period_start")
+    head = period.orderBy(offset).rangeBetween(Window.unboundedPreceding, -1)
+    tail = period.orderBy(offset.desc()).rangeBetween(Window.unboundedPreceding, 0)
+
+    def halves(aggregate: Callable[[Column], Column]) -> list[Column]:
+        own, lent = F.when(is_own, mid), F.when(~is_own, mid)
+        return [aggregate(own).over(head), aggregate(lent).over(tail)]
+
+    count = sum(halves(F.count))
+    bands = {
+        "window_count": count,
+        "mean_mid": F.try_divide(sum(F.zeroifnull(half) for half in halves(F.sum)), count),
+        "low_mid": F.least(*halves(F.min)),
+        "high_mid": F.greatest(*halves(F.max)),
+    }
     breakout = F.when(mid > F.col("high_mid"), 1).when(mid < F.col("low_mid"), -1).otherwise(0)
     return (
         quotes(history)
-        .select(*HISTORY_KEY, mid, F.explode(periods_reached(time, DAY, span)).alias("day_start"))
-        .withColumns(
-            {
-                "window_count": F.count("*").over(trailing),
-                "mean_mid": F.avg(mid).over(trailing),
-                "low_mid": F.min(mid).over(trailing),
-                "high_mid": F.max(mid).over(trailing),
-            }
-        )
-        .where(time >= F.col("day_start"))
-        .drop("day_start")
-        .withColumn("breakout", breakout)
+        .withColumn("offset", time - floor_to(time, span))
+        .withColumn("period_start", F.explode(periods_reached(time, span, span)))
+        .withColumns(bands)
+        .where(is_own)
+        .select(*HISTORY_KEY, mid, *bands, breakout.alias("breakout"))
     )
 
 
@@ -151,7 +167,7 @@ def resample_quotes(
 ) -> DataFrame:
     """Each market's newest row at every multiple of ``step``, unless it is ``stale_after`` old.
 
-    A row offers itself to the few ticks it could serve, so outages cost nothing and nothing is sorted.
+    A row offers itself to the few ticks it could serve, so there is no grid to fill and no sort.
     """
     time = F.col("datetime")
     first, last = floor_to(time + step - 1, step), floor_to(time + stale_after - 1, step)
@@ -170,8 +186,8 @@ def smoothed_mid(history: DataFrame, half_life: int = 1_800) -> DataFrame:
     """Each quote with its market's mid smoothed exponentially by elapsed time.
 
     The recursion is unrolled into a sum in which every mid enters with its own weight and then
-    fades. Within a period that is a running sum; what earlier periods pass on comes from one summary
-    row each. A period is 48 half-lives, a day by default, which keeps all factors in range.
+    fades. Within a period that is a running sum; what earlier periods pass on comes from one
+    summary row each. A period is 48 half-lives, a day by default, which keeps all factors in range.
     """
     time, mid, start = F.col("datetime"), F.col("mid"), F.col("period_start")
     length = 48 * half_life

@@ -72,7 +72,7 @@ def hourly_market_sketches(history: DataFrame) -> DataFrame:
 
 
 def active_markets(hourly: DataFrame) -> DataFrame:
-    """Estimated markets per region and 'hour', 'day' and 'all' time, from the hourly sketches alone."""
+    """Estimated markets per region and 'hour', 'day' and 'all', from the hourly sketches alone."""
     hour = F.col("hour_start")
     periods = F.create_map(
         F.lit("hour"), hour, F.lit("day"), floor_to(hour, DAY), F.lit("all"), F.lit(0)

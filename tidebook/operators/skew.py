@@ -7,9 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 SALTS = 16
+MAX_BROADCAST_ROWS = 250_000
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``lookup`` that has one row per key and is cheap to count.
+
+    It is broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows, and else goes to a salted join.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup.hint("merge"), keys, spread_by)
 
 
 def salted_join(

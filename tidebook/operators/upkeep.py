@@ -17,10 +17,11 @@ def history_audit(history: DataFrame) -> DataFrame:
         "null_count": any_null(STATISTICS),
         "volume_errors": _misses_total("buy_volume", "sell_volume", "all_volume"),
         "count_errors": _misses_total("buy_count", "sell_count", "all_count"),
-        "price_errors": (F.col("buy_avg") > F.col("max_buy")) | (F.col("sell_avg") < F.col("min_sell")),
+        "price_errors": F.expr("buy_avg > max_buy OR sell_avg < min_sell"),
     }
     distinct = history.groupBy(*HISTORY_KEY).agg(
-        F.count("*").alias("stored"), *(F.bool_or(fault).alias(name) for name, fault in faults.items())
+        F.count("*").alias("stored"),
+        *(F.bool_or(fault).alias(name) for name, fault in faults.items()),
     )
     return distinct.groupBy("region_id", utc_day(F.col("datetime")).alias("utc_day")).agg(
         F.sum("stored").alias("row_count"),
@@ -37,8 +38,9 @@ def history_gaps(history: DataFrame, poll_interval: int = POLL_INTERVAL) -> Data
     slots = history.groupBy("region_id", floor_to(time, shortest)).agg(
         F.min(time).alias("gap_end"), F.max(time).alias("last")
     )
+    in_order = Window.partitionBy("region_id").orderBy(end)
     gaps = (
-        slots.withColumn("gap_start", F.lag("last").over(Window.partitionBy("region_id").orderBy(end)))
+        slots.withColumn("gap_start", F.lag("last").over(in_order))
         .where(end - start >= shortest)
         .select("region_id", start, end, F.explode(F.array(start, end)).alias("datetime"))
     )
@@ -76,7 +78,7 @@ def unchanged_runs(history: DataFrame, max_step: int = 2 * POLL_INTERVAL) -> Dat
 
 
 def run_number(continues: Column, order: WindowSpec) -> Column:
-    """Number of the run that each row lies in, from 1; a run ends where ``continues`` is not true."""
+    """Each row's run, counted from 1; a new run starts wherever ``continues`` is not true."""
     starts = F.when(continues, 0).otherwise(1)
     return F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0))
 

@@ -12,8 +12,8 @@ from tidebook.operators.conflicts import conflicting_polls, contested_ids
 from tidebook.operators.frames import poll_frames
 from tidebook.operators.skew import first_rows
 from tidebook.schemas import MARKER_KEY, ORDER_BOOK
+from tidebook.scratch import Scratch
 from tidebook.session import run_together
-from tidebook.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,23 @@ def judge_polls(
     )
 
 
+def region_health(region_log: DataFrame) -> DataFrame:
+    """Per region: how often it was polled and loaded, how often its fetch broke, and its yield.
+
+    One broken chain cancels a poll for all regions, so ``broken_count`` tells the regions that
+    cause gaps from those that only suffer them. The last three columns cover accepted polls only.
+    """
+    accepted = F.col("kept_count").isNotNull()
+    return region_log.groupBy("region_id").agg(
+        F.count("*").alias("poll_count"),
+        F.count_if(accepted).alias("accepted_count"),
+        F.count_if(F.col("chain_status") != "complete").alias("broken_count"),
+        F.max(F.when(accepted, F.col("poll_id"))).alias("last_poll"),
+        F.sum("kept_count").alias("kept_count"),
+        F.sum("duplicate_count").alias("duplicate_count"),
+    )
+
+
 def _kept_orders(items: DataFrame) -> DataFrame:
     """Each poll's first item per id, marked ``defective`` if it spoils the poll.
 

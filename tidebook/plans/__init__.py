@@ -1,4 +1,4 @@
-"""Ready-made jobs: each takes ``(spark, data_dir)``, reads its tables there and returns a DataFrame.
+"""Ready-made jobs: each takes ``(spark, data_dir)``, reads tables there and returns a DataFrame.
 
 A job that stores tables also takes ``output``, the folder that holds them, and where it applies an
 ``environment``. Without ``output`` it works in a fresh folder under ``spark.checkpoint.dir``.

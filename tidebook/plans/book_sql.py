@@ -86,7 +86,8 @@ FROM levels WINDOW side AS (PARTITION BY {MARKET}, buy ORDER BY if(buy, -price,
 WEIGHTED_PRICE_QUANTILES = f"""
 WITH {TRADABLE},
 ranked AS (
-    SELECT *, 100 * sum(volume) OVER (side ORDER BY price) AS reached, sum(volume) OVER side AS total
+    SELECT *, 100 * sum(volume) OVER (side ORDER BY price) AS reached,
+           sum(volume) OVER side AS total
     FROM tradable WINDOW side AS (PARTITION BY type_id, region_id, buy)
 )
 SELECT type_id, region_id, buy, sum(volume)::BIGINT AS volume,

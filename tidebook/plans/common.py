@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK, Table
+from tidebook.scratch import fresh_location
 from tidebook.session import run_together
 from tidebook.sources.environment import Environment
 from tidebook.sources.folder import read_table
-from tidebook.sources.scratch import fresh_location
 
 # When the given book was taken, unless a job is told otherwise: 2024-03-07 01:00 UTC.
 BOOK_TIME = 1_709_773_200
@@ -22,7 +22,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def open_environment(
     spark: SparkSession, data_dir: str, output: str | None, name: str, *starting_with: Table
 ) -> Environment:
-    """An environment under ``output`` whose tables ``starting_with`` begin as those in ``data_dir``.
+    """An environment under ``output`` whose tables ``starting_with`` begin as in ``data_dir``.
 
     A table that the environment already has is left as it is, so a job can be run again.
     """

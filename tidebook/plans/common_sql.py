@@ -1,7 +1,8 @@
 """Pieces of DuckDB SQL that several of the jobs' SQL statements share."""
 
 MARKET = "type_id, region_id, station_id"
-BOOK_COLUMNS = f"{MARKET}, id, volume_entered, volume, min_volume, buy, price, issued_date, duration"
+BOOK_COLUMNS = f"""
+    {MARKET}, id, volume_entered, volume, min_volume, buy, price, issued_date, duration"""
 STATISTICS = """
     all_volume, buy_volume, sell_volume, max_buy, min_sell, buy_stddev, sell_stddev,
     all_avg, buy_avg, sell_avg, all_count, buy_count, sell_count"""
@@ -55,7 +56,7 @@ snapshots AS (
 
 
 def sides_of(orders: str, key: str) -> str:
-    """SQL for each side's unrounded statistics per ``key``, with the variance taken in two passes."""
+    """SQL for each side's unrounded statistics per ``key``; the variance takes two passes."""
     return f"""
     SELECT {key}, buy, count(*) AS order_count, sum(volume)::BIGINT AS volume,
            CASE WHEN buy THEN max(price) ELSE min(price) END AS best_price, any_value(mean) AS mean,
@@ -79,7 +80,8 @@ def frame_of(orders: str, key: str) -> str:
         SELECT {key}, sum(volume * price::DOUBLE) / nullif(sum(volume), 0) AS mean
         FROM {orders} GROUP BY ALL
     )
-    SELECT {key}, b.volume + s.volume AS all_volume, b.volume AS buy_volume, s.volume AS sell_volume,
+    SELECT {key}, b.volume + s.volume AS all_volume,
+           b.volume AS buy_volume, s.volume AS sell_volume,
            {stored("b.best_price")} AS max_buy,
            {stored("s.best_price")} AS min_sell,
            {stored("b.deviation")}::DOUBLE AS buy_stddev,

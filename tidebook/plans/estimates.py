@@ -8,11 +8,13 @@ from tidebook.models import anomalies, fair_price, fills, forecast, segments, st
 from tidebook.operators import sketches
 from tidebook.plans.common import output_folder
 from tidebook.schemas import BIGINT, BINARY, MARKET_HISTORY, ORDER_BOOK, RAW_ORDERS, Table
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_raw_polls, read_table
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import publish_table
 
-MARKET_SKETCHES = Table("market_sketches", dict(region_id=BIGINT, hour_start=BIGINT, markets=BINARY))
+MARKET_SKETCHES = Table(
+    "market_sketches", dict(region_id=BIGINT, hour_start=BIGINT, markets=BINARY)
+)
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +32,13 @@ def approx_frequent_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_types(read_table(spark, data_dir, RAW_ORDERS))
 
 
-def approx_active_markets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store hourly sketches of each region's markets and count per hour, day and in all from them."""
+def approx_active_markets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store hourly sketches of each region's markets and count them per hour, day and in all."""
     hourly = sketches.hourly_market_sketches(read_table(spark, data_dir, MARKET_HISTORY))
-    return sketches.active_markets(publish_table(output_folder(spark, output), MARKET_SKETCHES, hourly))
+    stored = publish_table(output_folder(spark, output), MARKET_SKETCHES, hourly)
+    return sketches.active_markets(stored)
 
 
 def clipped_fair_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +68,5 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every order by how unusual its behaviour is, and name what the extreme ones look like."""
+    """Score how unusually each order behaves, and name what the extreme ones look like."""
     return anomalies.order_anomaly_scores(*read_raw_polls(spark, data_dir), Scratch(spark))

@@ -11,8 +11,8 @@ from tidebook.operators.ingest import ARRIVAL
 from tidebook.operators.keyset import KeySet
 from tidebook.plans.common import ADDRESS_TEMPLATE, output_folder
 from tidebook.schemas import BIGINT, FEED_POLLS, INT, MARKER_KEY, REGION_CONFIG, STRING, Table
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_pages, read_table
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import publish_table
 
 FAILED_FETCHES = Table(
@@ -42,7 +42,7 @@ def region_endpoints(
 
 
 def page_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every captured response whether it is a page, how many items it has and where it links."""
+    """Say whether each captured response is a page, how many items it has and where it links."""
     return pages.check_pages(read_pages(spark, data_dir))
 
 
@@ -61,7 +61,8 @@ def fetch_region_orders(spark: SparkSession, data_dir: str, output: str | None =
     markers, captured = read_table(spark, data_dir, FEED_POLLS), read_pages(spark, data_dir)
     scratch = Scratch(spark)
     walked = scratch.save(chains.page_chains(markers, captured, scratch))
-    broken = publish_table(output_folder(spark, output), FAILED_FETCHES, chains.broken_chains(walked))
+    location = output_folder(spark, output)
+    broken = publish_table(location, FAILED_FETCHES, chains.broken_chains(walked))
     failed = KeySet(broken, "poll_id")
     for (poll_id,) in failed.keys.toLocalIterator():
         log.warning("poll %d was not wholly fetched; see %s", poll_id, FAILED_FETCHES.name)
@@ -70,7 +71,7 @@ def fetch_region_orders(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def order_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the items that break the book's constraints in ``quarantine`` and list their problems."""
+    """Quarantine the items that break the book's constraints, and list their problems."""
     violations = pages.item_violations(read_pages(spark, data_dir))
     return publish_table(output_folder(spark, output), QUARANTINE, violations).drop("item_json")
 

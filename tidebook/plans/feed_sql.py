@@ -31,7 +31,8 @@ pages AS MATERIALIZED (
                 ELSE 'ok' END AS status,
            CASE WHEN status = 'ok' THEN json_array_length(doc, '$.items')::INT END AS item_count,
            CASE WHEN status <> 'ok' THEN NULL WHEN NOT json_exists(doc, '$.next') THEN 'last'
-                WHEN json_type(doc, '$.next.href') = 'VARCHAR' THEN 'next' ELSE 'broken' END AS link,
+                WHEN json_type(doc, '$.next.href') = 'VARCHAR' THEN 'next'
+                ELSE 'broken' END AS link,
            CASE WHEN link = 'next' THEN doc ->> '$.next.href' END AS next_href
     FROM documents
 )"""
@@ -50,7 +51,8 @@ violations AS (
     SELECT poll_id, region_id, href, item_pos, field_name,
            CASE WHEN NOT coalesce(json_exists(item, '$.' || field_name), false) THEN 'missing'
                 WHEN text IS NULL THEN
-                    if(field_name IN ('stationID', 'volumeEntered', 'minVolume', 'buy'), NULL, 'null')
+                    CASE WHEN field_name NOT IN ('stationID', 'volumeEntered', 'minVolume', 'buy')
+                         THEN 'null' END
                 WHEN field_name = 'id' AND length(text) > 10 THEN 'too_long'
                 WHEN field_name IN ('type', 'volumeEntered', 'volume', 'minVolume')
                      AND {_whole_number("text", "INT")} IS NULL
@@ -91,7 +93,8 @@ fetched AS MATERIALIZED (
            ) AS buy,
            {_price("item ->> '$.price'")} AS price,
            item ->> '$.issued' AS issued_date, item ->> '$.duration' AS duration, href
-    FROM chains JOIN items USING (poll_id, region_id, href) JOIN feed_polls USING (poll_id, region_id)
+    FROM chains JOIN items USING (poll_id, region_id, href)
+    JOIN feed_polls USING (poll_id, region_id)
     WHERE poll_id NOT IN (SELECT poll_id FROM chains WHERE chain_status <> 'complete')
 )"""
 

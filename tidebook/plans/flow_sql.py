@@ -32,7 +32,8 @@ SELECT runs.region_id, id, opening.poll_id AS from_poll, closing.poll_id AS to_p
        opening.taken_at AS valid_from, closing.taken_at AS valid_to, snapshot_count, price, volume
 FROM runs
 JOIN markers opening ON opening.region_id = runs.region_id AND opening.n = began
-LEFT JOIN markers closing ON closing.region_id = runs.region_id AND closing.n = began + snapshot_count
+LEFT JOIN markers closing
+  ON closing.region_id = runs.region_id AND closing.n = began + snapshot_count
 """
 
 INFERRED_TRADES = f"""
@@ -51,7 +52,8 @@ WITH {SNAPSHOTS},
 leaders AS (
     SELECT {MARKET}, buy, n, id, price FROM snapshots
     WHERE price > 0 AND volume > 0 AND type_id IS NOT NULL AND station_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {MARKET}, buy, n ORDER BY if(buy, -price, price), id) = 1
+    WINDOW side AS (PARTITION BY {MARKET}, buy, n ORDER BY if(buy, -price, price), id)
+    QUALIFY row_number() OVER side = 1
 )
 SELECT {MARKET}, buy, count(*) AS snapshot_count, count(DISTINCT newer.id) AS leader_count,
        count(*) FILTER (newer.id <> older.id) AS lead_changes,
@@ -69,8 +71,9 @@ islands AS (
     SELECT *, n - row_number() OVER (PARTITION BY region_id, id ORDER BY n) AS island FROM snapshots
 ),
 spells AS (
-    SELECT region_id, arg_min(buy, n) AS buy, count(*) AS length, max(n) < any_value(last_n) AS ended
-    FROM islands JOIN (SELECT region_id, max(n) AS last_n FROM markers GROUP BY ALL) USING (region_id)
+    SELECT region_id, arg_min(buy, n) AS buy, count(*) AS length, max(n) < max(last_n) AS ended
+    FROM islands
+    JOIN (SELECT region_id, max(n) AS last_n FROM markers GROUP BY ALL) USING (region_id)
     GROUP BY region_id, id, island HAVING min(n) > 1
 ),
 ages AS (
@@ -78,6 +81,7 @@ ages AS (
            count(*) FILTER (ended AND age = length) AS ended_count
     FROM (SELECT *, unnest(range(1, length + 1)) AS age FROM spells) GROUP BY ALL
 )
-SELECT *, product(1 - ended_count / at_risk) OVER (PARTITION BY region_id, buy ORDER BY age) AS survival
+SELECT *, product(1 - ended_count / at_risk) OVER (PARTITION BY region_id, buy ORDER BY age)
+              AS survival
 FROM ages
 """

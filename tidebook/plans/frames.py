@@ -18,9 +18,9 @@ from tidebook.schemas import (
     STATISTIC_TYPES,
     Table,
 )
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT
 from tidebook.sources.folder import read_raw_polls, read_table
-from tidebook.sources.scratch import Scratch
 from tidebook.sources.store import publish_table
 
 COMPACT_HISTORY = Table(
@@ -67,7 +67,7 @@ def backfill_history(
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
-    """Rebuild the frames of all valid archived polls in one run, and log why others were skipped."""
+    """Rebuild the frames of all valid archived polls at once, and log why others were skipped."""
     tables = open_environment(spark, data_dir, output, environment)
     history.backfill(tables, *read_raw_polls(spark, data_dir))
     done = tables.read(history.BACKFILL_LOG).where(F.col("reason").isNull())

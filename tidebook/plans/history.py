@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import regional, series, upkeep
 from tidebook.schemas import MARKET_HISTORY
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_table
-from tidebook.sources.scratch import Scratch
 
 
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:

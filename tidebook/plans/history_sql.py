@@ -119,10 +119,11 @@ HUB_CORRELATION = f"""
 WITH {QUOTES},
 hubs AS (
     SELECT {MARKET} FROM quotes GROUP BY {MARKET}
-    QUALIFY row_number() OVER (PARTITION BY type_id ORDER BY count(*) DESC, region_id, station_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY type_id ORDER BY count(*) DESC, {MARKET}) = 1
 )
 SELECT type_id, own.region_id, own.station_id, hub.region_id AS hub_region_id,
-       hub.station_id AS hub_station_id, count(*) AS pair_count, avg(own.mid / hub.mid) AS mean_ratio,
+       hub.station_id AS hub_station_id, count(*) AS pair_count,
+       avg(own.mid / hub.mid) AS mean_ratio,
        CASE WHEN count(DISTINCT own.mid) > 1 AND count(DISTINCT hub.mid) > 1
             THEN corr(own.mid, hub.mid) END AS correlation
 FROM (FROM quotes ANTI JOIN hubs USING ({MARKET})) own

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import conflicts, ingest
 from tidebook.schemas import ORDER_BOOK, RAW_ORDERS
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_raw_polls, read_table
-from tidebook.sources.scratch import Scratch
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,5 +43,5 @@ WITH {KEPT}
 SELECT poll_id, book.id, listed.region_id AS new_region_id, book.region_id AS stored_region_id
 FROM (FROM kept SEMI JOIN raw_polls USING (poll_id, region_id)) listed
 JOIN order_book book ON book.id = listed.id::VARCHAR
-WHERE NOT EXISTS (FROM raw_polls p WHERE p.poll_id = listed.poll_id AND p.region_id = book.region_id)
+ANTI JOIN raw_polls p ON p.poll_id = listed.poll_id AND p.region_id = book.region_id
 """

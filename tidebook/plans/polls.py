@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.jobs.cycle import apply_polls
+from tidebook.operators import verdicts
 from tidebook.operators.frames import for_analysis
 from tidebook.plans.common import open_environment, output_folder
 from tidebook.schemas import FEED_POLLS, MARKET_HISTORY, ORDER_BOOK
-from tidebook.sources.environment import DEFAULT_ENVIRONMENT, POLL_LOG, Environment
+from tidebook.sources.environment import DEFAULT_ENVIRONMENT, POLL_LOG, REGION_LOG, Environment
 from tidebook.sources.feed import CapturedFeed
 from tidebook.sources.folder import read_pages, read_table, stream_table
 from tidebook.sources.landing_zone import LandingZone
@@ -51,6 +52,17 @@ def record_poll_history(
     return _polled_frames(_applied(tables, data_dir))
 
 
+def region_health(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Load the polls and show per region how fresh it is and how often it made a poll fail."""
+    tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
+    return verdicts.region_health(_applied(tables, data_dir).read(REGION_LOG))
+
+
 def stream_land_polls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land a stream of due polls from the captured feed and report what each region brought."""
     zone = LandingZone(spark, output_folder(spark, output))
@@ -82,7 +94,7 @@ def stream_history_frames(
 
 
 def scanner_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Crash and restart the scanner in an environment of its own, and report what each poll left."""
+    """Crash and restart the scanner in an environment of its own; report what each poll left."""
     tables = open_environment(spark, data_dir, output, "drill", ORDER_BOOK)
     restart_drill(tables, data_dir)
     return published_polls(tables.reopened())

@@ -23,7 +23,8 @@ clashes AS (
         holder: holder,
         clearing: [p FOR p IN coalesce(polls, []) IF p < poll_id AND coalesce(p > holder, true)]
     }}) AS clashes
-    FROM (SELECT poll_id, id FROM kept) JOIN holdings USING (id) LEFT JOIN listings USING (region_id)
+    FROM (SELECT poll_id, id FROM kept) JOIN holdings USING (id)
+    LEFT JOIN listings USING (region_id)
     WHERE coalesce(holder < poll_id, true) AND NOT list_contains(coalesce(polls, []), poll_id)
     GROUP BY poll_id
 ),
@@ -31,7 +32,8 @@ polls AS MATERIALIZED (
     SELECT poll_id, region_count, row_number() OVER (ORDER BY poll_id) AS n, clashes,
            poll_id IN (SELECT poll_id FROM chains WHERE chain_status <> 'complete') AS bad_feed,
            poll_id IN (
-               SELECT poll_id FROM violations SEMI JOIN kept USING (poll_id, region_id, href, item_pos)
+               SELECT poll_id FROM violations
+               SEMI JOIN kept USING (poll_id, region_id, href, item_pos)
                UNION
                SELECT poll_id FROM violations SEMI JOIN chains USING (poll_id, region_id, href)
                WHERE problem = 'missing'
@@ -74,7 +76,8 @@ history AS (
 POLL_OUTCOMES = f"""
 WITH RECURSIVE {_CYCLE}
 SELECT poll_id, ok, reason, region_count,
-       CASE WHEN ok THEN count(DISTINCT id) END AS kept_count, count(id) - kept_count AS duplicate_count
+       CASE WHEN ok THEN count(DISTINCT id) END AS kept_count,
+       count(id) - kept_count AS duplicate_count
 FROM outcomes LEFT JOIN fetched USING (poll_id) GROUP BY poll_id, ok, reason, region_count
 """
 
@@ -84,6 +87,20 @@ STREAM_CURRENT_BOOK = REFRESH_ORDER_BOOK
 RECORD_POLL_HISTORY = f"WITH RECURSIVE {_CYCLE} SELECT * FROM history"
 STREAM_HISTORY_FRAMES = RECORD_POLL_HISTORY
 
+REGION_HEALTH = f"""
+WITH RECURSIVE {_CYCLE},
+yields AS (
+    SELECT poll_id, region_id, count(kept.id) AS orders, count(fetched.id) - orders AS duplicates
+    FROM accepted LEFT JOIN fetched USING (poll_id, region_id)
+    LEFT JOIN kept USING (poll_id, region_id, page_no, item_pos) GROUP BY poll_id, region_id
+)
+SELECT region_id, count(*) AS poll_count, count(orders) AS accepted_count,
+       count(*) FILTER (chain_status <> 'complete') AS broken_count,
+       max(yields.poll_id) AS last_poll, sum(orders)::BIGINT AS kept_count,
+       sum(duplicates)::BIGINT AS duplicate_count
+FROM chains LEFT JOIN yields USING (poll_id, region_id) WHERE page_no = 0 GROUP BY region_id
+"""
+
 SCANNER_RESTART = f"""
 WITH RECURSIVE {_CYCLE}
 SELECT poll_id, region_id, ok, coalesce(frame_rows, 0) AS frame_rows,

@@ -31,7 +31,9 @@ def stream_late_pages(spark: SparkSession, data_dir: str, output: str | None = N
     return order_views.late_pages(markers, pages).catch_up(output_folder(spark, output))
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert arriving frames into a table of each market's latest prices."""
     view = frame_views.latest_quotes(stream_table(spark, data_dir, MARKET_HISTORY))
     return view.catch_up(output_folder(spark, output))
@@ -40,7 +42,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, output: str | None
 def stream_sliding_liquidity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Follow each item's spread and depth in one-hour windows that slide by a quarter of an hour."""
+    """Follow each item's spread and depth in one-hour windows that slide by fifteen minutes."""
     view = frame_views.sliding_liquidity(stream_table(spark, data_dir, MARKET_HISTORY))
     return view.catch_up(output_folder(spark, output))
 

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook import filesystem
 from tidebook.session import is_single_process
-from tidebook.sources import filesystem
 
 
 def fresh_location(spark: SparkSession) -> str:

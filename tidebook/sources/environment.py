@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import HOUR, floor_to, utc_day
-from tidebook.schemas import BIGINT, BOOLEAN, DATE, MARKET_HISTORY, ORDER_BOOK, STRING, Table
+from tidebook.operators.skew import SALTS, lookup_join
+from tidebook.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    MARKET,
+    MARKET_HISTORY,
+    ORDER_BOOK,
+    STRING,
+    Table,
+)
 from tidebook.sources.store import Store
 
 DEFAULT_ENVIRONMENT = "production"
@@ -68,7 +78,8 @@ class Environment(Store):
         """The open orders; ``poll_id`` is the poll that loaded one, null if it was imported."""
         current = self.read(BOOK_REGIONS).withColumnRenamed("book_part", "part")
         written = self.read_parts(BOOK, self.parts(BOOK))
-        return written.join(current, ["part", "region_id"], "left_semi").select(BOOK.columns)
+        orders = lookup_join(written, current, ["part", "region_id"], spread_by=["id"])
+        return orders.select(BOOK.columns)
 
     def history(self) -> DataFrame:
         """All frames; ``poll_id`` is null for imported rows, and ``utc_day`` prunes folders."""
@@ -100,11 +111,14 @@ class Environment(Store):
     def append_history(self, frames: DataFrame, table: Table = HISTORY) -> str:
         """Add ``frames`` to the history without looking at what it holds; returns the new part."""
         time = F.col("datetime")
-        dated = _with_poll_id(frames).withColumns(
-            {"utc_day": utc_day(time), "hour": floor_to(time, HOUR)}
-        )
+        layout = {
+            "utc_day": utc_day(time),
+            "hour": floor_to(time, HOUR),
+            "salt": F.pmod(F.hash(*MARKET), F.lit(SALTS)),
+        }
         # Files then cover few hours each and have an even size, however large a single hour is.
-        return self.append(table, dated.hint("rebalance", "hour"))
+        placed = _with_poll_id(frames).withColumns(layout).hint("rebalance", "hour", "salt")
+        return self.append(table, placed)
 
     def append_log(self, table: Table, entries: DataFrame) -> None:
         """Add ``entries`` to a log, which is rewritten now and then to keep its files few."""

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidebook.operators.chains import linked_pages, page_chains
 from tidebook.operators.keyset import KeySet
 from tidebook.schemas import FEED_PAGES, INT, Table
-from tidebook.sources.scratch import Scratch
+from tidebook.scratch import Scratch
 
 FETCHED_PAGES = Table(FEED_PAGES.name, dict(FEED_PAGES.types, page_no=INT))
 
@@ -77,7 +77,8 @@ class LiveFeed:
         href: str | None = start
         while href is not None and href not in seen and _site(href) == _site(start):
             body = self._download(href)
-            yield dict(href=href, body=body, page_no=len(seen), landed_at=datetime.now(timezone.utc))
+            now = datetime.now(timezone.utc)
+            yield dict(href=href, body=body, page_no=len(seen), landed_at=now)
             seen.add(href)
             href = _link(body)
 

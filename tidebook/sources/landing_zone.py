@@ -8,8 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook import filesystem
 from tidebook.schemas import FEED_POLLS, Table
-from tidebook.sources import filesystem
 from tidebook.sources.feed import FETCHED_PAGES
 from tidebook.sources.store import PartFolder
 

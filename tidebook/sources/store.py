@@ -17,8 +17,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook import filesystem
 from tidebook.schemas import STRING, Table
-from tidebook.sources import filesystem
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -46,7 +46,7 @@ class PartFolder:
         """The rows of some parts of ``table``, with each row's part in the column ``part``."""
         schema = table.schema.add("part", STRING)
         if not parts:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         folder = f"{self.location}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", folder)

@@ -1,4 +1,4 @@
-"""A recovery drill: crash the scanner at the worst moment and check that nothing is lost or doubled.
+"""A recovery drill: crash the scanner at the worst moment and see that nothing is lost or doubled.
 
 Run it once against a new file system or cluster before trusting the scanner to it.
 """
@@ -40,7 +40,8 @@ def restart_drill(environment: Environment, data_dir: str) -> None:
     The earlier polls are published; the crash comes when the next ones are written but not yet
     published. The first restart finishes the work and the second must find none.
     """
-    poll_count = read_table(environment.spark, data_dir, FEED_POLLS).select("poll_id").distinct().count()
+    markers = read_table(environment.spark, data_dir, FEED_POLLS)
+    poll_count = markers.select("poll_id").distinct().count()
     if not poll_count:
         return
     step = min(math.ceil(poll_count / 2), POLLS_PER_PUBLISH)
@@ -56,13 +57,13 @@ def restart_drill(environment: Environment, data_dir: str) -> None:
         if PlannedCrash.__name__ not in str(error):
             raise
     if environment.reopened().version != last_good:
-        raise RuntimeError("Readers did not see the last published state while the scanner was down.")
+        raise RuntimeError("Readers did not see the last published state during the stop.")
     if scan(environment) != scan(environment):
         raise RuntimeError("A restart without new input changed the tables.")
 
 
 def published_polls(environment: Environment) -> DataFrame:
-    """Per logged poll and region: its verdict and what the published history and book hold of it."""
+    """Per logged poll and region: its verdict and what the history and the book hold of it."""
     framed = environment.history().groupBy(*MARKER_KEY).agg(
         F.count("*").alias("frame_rows"), F.sum("all_count").alias("framed_orders")
     )

@@ -18,7 +18,7 @@ _STRETCH_KEY = [*MARKET, "stretch_start"]
 
 
 def latest_quotes(frames: DataFrame) -> LiveView:
-    """Each market's newest best prices, volumes and spread. An older frame never overwrites them."""
+    """Each market's newest best prices, volumes and spread; an older frame never replaces them."""
     newest = frames.groupBy(*MARKET).agg(
         F.max("datetime").alias("datetime"),
         *(
@@ -31,7 +31,10 @@ def latest_quotes(frames: DataFrame) -> LiveView:
 
 
 def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR // 4) -> LiveView:
-    """Each item's mean spread and peak volume in windows of ``span`` seconds, one every ``slide``."""
+    """Each item's mean spread and peak volume in windows that start every ``slide`` seconds.
+
+    Their length ``span`` must be a multiple of ``slide``.
+    """
     time = F.col("datetime")
     starts = periods_reached(time - span + slide, slide, span - slide)
     key = ["type_id", "window_start"]
@@ -50,15 +53,18 @@ def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR //
     return LiveView("sliding_liquidity", key, windows)
 
 
-def price_alerts(frames: DataFrame, percent: int = 10, max_step: int = 3 * POLL_INTERVAL) -> LiveView:
-    """Quotes whose mid is more than ``percent`` off that of a predecessor within ``max_step`` seconds.
+def price_alerts(
+    frames: DataFrame, percent: int = 10, max_step: int = 3 * POLL_INTERVAL
+) -> LiveView:
+    """Quotes whose mid moved by more than ``percent`` since one at most ``max_step`` seconds old.
 
-    A stretch's alerts are stored as one row, so a late quote adds or cancels alerts by replacing it.
+    A stretch's alerts are one stored row, so a late quote adds or cancels alerts by replacing it.
     """
     quote = F.struct("datetime", (F.col("max_buy") + F.col("min_sell")).alias("twice_mid"))
+    reached = periods_reached(F.col("datetime"), STRETCH, max_step)
     stretches = (
         frames.where(is_quote())
-        .withColumn("stretch_start", F.explode(periods_reached(F.col("datetime"), STRETCH, max_step)))
+        .withColumn("stretch_start", F.explode(reached))
         .groupBy(*_STRETCH_KEY)
         .agg(F.sort_array(F.collect_set(quote)).alias("series"))
     )
@@ -84,7 +90,8 @@ def price_alerts(frames: DataFrame, percent: int = 10, max_step: int = 3 * POLL_
         )
 
     steps = F.transform(
-        "series", lambda new, place: F.struct(F.get("series", place - 1).alias("old"), new.alias("new"))
+        "series",
+        lambda new, place: F.struct(F.get("series", place - 1).alias("old"), new.alias("new")),
     )
     updates = stretches.select(*_STRETCH_KEY, F.filter(steps, is_alert).alias("alerts"))
     return LiveView("price_alerts", _STRETCH_KEY, updates, alerts)
@@ -96,7 +103,8 @@ def market_sessions(frames: DataFrame, max_step: int = 3 * POLL_INTERVAL) -> Liv
     The stream finds the sessions within each stretch, where a late frame may join two of them.
     Reading links those that continue from one stretch into the next.
     """
-    stretches = frames.groupBy(*MARKET, floor_to(F.col("datetime"), STRETCH).alias("stretch_start")).agg(
+    stretch_start = floor_to(F.col("datetime"), STRETCH).alias("stretch_start")
+    stretches = frames.groupBy(*MARKET, stretch_start).agg(
         F.sort_array(F.collect_set(F.struct("datetime", "all_count"))).alias("series")
     )
 

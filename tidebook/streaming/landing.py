@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import POLL_INTERVAL, nearest_second
 from tidebook.schemas import MARKER_KEY
+from tidebook.scratch import Scratch
 from tidebook.sources.feed import Feed
 from tidebook.sources.landing_zone import LandingZone
-from tidebook.sources.scratch import Scratch
 from tidebook.streaming.runner import start_batches
 
 POLLS_PER_LANDING = 64

@@ -40,13 +40,14 @@ def order_records(rows: DataFrame) -> LiveView:
     """
     key = ["id", "poll_block"]
     values = ["region_id", "price", "volume"]
+    newest_first = F.bitwise_not("poll_id").alias("newest_first")
     blocks = (
         rows.where(F.col("id").isNotNull())
         .groupBy("id", F.shiftright("poll_id", 6).alias("poll_block"))
         .agg(
             F.bit_or(F.expr("shiftleft(1L, int(poll_id & 63))")).alias("polls"),
             F.min(F.struct(*ROW_KEY, *values)).alias("first"),
-            F.min(F.struct(F.bitwise_not("poll_id").alias("recency"), *ROW_KEY, *values)).alias("last"),
+            F.min(F.struct(newest_first, *ROW_KEY, *values)).alias("last"),
         )
     )
 

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidebook.functions.clock import POLL_INTERVAL
 from tidebook.jobs.cycle import POLLS_PER_PUBLISH, apply_polls
 from tidebook.schemas import FEED_POLLS
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import Environment
 from tidebook.sources.folder import read_pages, stream_table
 from tidebook.sources.landing_zone import LandingZone
-from tidebook.sources.scratch import Scratch
 from tidebook.streaming.runner import start_batches
 
 
