@@ -1,6 +1,7 @@
 """Landing polls and scanning them as a stream, with stops and restarts."""
 
 import json
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tidebook.sources.environment import POLL_LOG, Environment
 from tidebook.sources.feed import CapturedFeed, LiveFeed
 from tidebook.sources.landing_zone import LandingZone
 from tidebook.streaming.drill import crashing_at
-from tidebook.streaming.landing import land_polls, landing_report
+from tidebook.streaming.landing import land_polls, landing_report, start_polling
 from tidebook.streaming.scanner import scan_folder, scan_landing
 
 MARKET = [item(1), item(2, buy=False)]
@@ -90,3 +91,22 @@ def test_the_live_feed_stops_at_failures_cycles_and_foreign_links(spark, tmp_pat
         (2, 0, *fetched("c0")),
         (3, 0, *fetched("d0")),
     ]
+
+
+def test_polling_and_scanning_keep_running_side_by_side(spark, tmp_path, output):
+    (tmp_path / "start").write_text(json.dumps({"items": MARKET}))
+    listed = frame(spark, FEED_POLLS, [marker(0, 1, start_href=(tmp_path / "start").as_uri())])
+    environment, zone = Environment(spark, output), LandingZone(spark, f"{output}/landing")
+    queries = [start_polling(zone, listed, LiveFeed(), 3), scan_landing(environment, zone, 0.5)]
+    deadline = time.monotonic() + 180
+    try:
+        while environment.reopened().version < 2:
+            assert all(query.isActive for query in queries) and time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+
+    finished = environment.reopened()
+    polls = values(finished.read(POLL_LOG).where("ok"), "poll_id")
+    assert len(polls) >= 2 and values(finished.history(), "poll_id") == polls

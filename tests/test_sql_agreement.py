@@ -1,5 +1,6 @@
 """Every job with an exact result gives the same rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,10 +21,32 @@ def test_only_estimates_lack_a_statement():
     assert modules == {"tidebook.plans.estimates"}
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' jobs, running a few at a time; on tiny tables each mostly waits."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+
+    def run(name, data_dir):
+        return records(JOBS[name](spark, data_dir))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected or tables == "small_dir", "the awkward tables should exercise every job"
-    assert_same_rows(records(JOBS[name](spark, data_dir)), expected)
+def test_job_agrees_with_its_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
+    assert expected or tables != "awkward_dir", "the awkward tables should exercise every job"
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS))
+def test_estimate_of_nothing_is_empty(results, name, tables):
+    assert results[name, tables].result() == []

@@ -10,7 +10,7 @@ from tests.support.tables import frame, history_row, order
 from tidebook.schemas import BIGINT, MARKET_HISTORY, ORDER_BOOK, Table
 from tidebook.scratch import Scratch
 from tidebook.sources.environment import BOOK, HISTORY, Environment
-from tidebook.sources.store import ConcurrentPublishError, Store
+from tidebook.sources.store import ConcurrentPublishError, Store, publish_table
 
 NUMBERS = Table("numbers", dict(id=BIGINT))
 
@@ -40,11 +40,22 @@ def test_a_reader_keeps_the_version_it_opened(spark, output):
     assert values(Store(spark, output).read(NUMBERS), "id") == [1]
 
 
-def test_the_second_of_two_rival_writers_is_refused(spark, output):
+@pytest.mark.parametrize("first_change", [Store.append, Store.replace])
+@pytest.mark.parametrize("second_change", [Store.append, Store.replace])
+def test_rival_writers_succeed_only_if_just_one_appends(spark, output, first_change, second_change):
+    publish_table(output, NUMBERS, spark.range(1))
     first, second = Store(spark, output), Store(spark, output)
+    first_change(first, NUMBERS, spark.range(1, 2))
+    second_change(second, NUMBERS, spark.range(2, 3))
     first.publish()
-    with pytest.raises(ConcurrentPublishError):
+
+    if first_change is second_change:
+        with pytest.raises(ConcurrentPublishError):
+            second.publish()
+        assert Store(spark, output).parts(NUMBERS) == first.parts(NUMBERS)
+    else:
         second.publish()
+        assert values(Store(spark, output).read(NUMBERS), "id") == [1, 2]
 
 
 def test_the_newest_version_is_found_whatever_its_number(spark, output):

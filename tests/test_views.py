@@ -74,3 +74,11 @@ def test_merging_parts_keeps_each_keys_newest_row(spark, tmp_path, output, monke
 
     assert values(result, "type_id", "datetime") == [(1, 9), (2, 7), (3, 4)]
     assert len({Path(name).parent for name in result.inputFiles()}) == 2
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, awkward_dir, output):
+    before = spark.conf.getAll
+    views.stream_latest_quotes(spark, awkward_dir, output)
+
+    assert list(Path(output).rglob("*.changelog"))
+    assert spark.conf.getAll == before

@@ -57,8 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """Name the ready-made jobs and say what each does."""
-    for name, job in ready_made_jobs().items():
-        print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = ready_made_jobs().items()
+    lines = (f"{name:26}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs)
+    print("".join(lines), end="")
 
 
 def _run(arguments: argparse.Namespace) -> None:

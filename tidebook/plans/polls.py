@@ -77,7 +77,10 @@ def stream_current_book(
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
-    """Run the continuous scanner until it has caught up, and return the book."""
+    """Run the continuous scanner until it has caught up, and return the book.
+
+    To keep it running at a poll interval instead, call ``streaming.scanner.scan_folder``.
+    """
     tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
     return _scanned(tables, data_dir).book()
 
@@ -88,7 +91,10 @@ def stream_history_frames(
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
-    """Run the continuous scanner until it has caught up, and return the frames it recorded."""
+    """Run the continuous scanner until it has caught up, and return the frames it recorded.
+
+    To keep it running at a poll interval instead, call ``streaming.scanner.scan_folder``.
+    """
     tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
     return _polled_frames(_scanned(tables, data_dir))
 

@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
+from copy import deepcopy
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +25,7 @@ from tidebook.schemas import STRING, Table
 
 
 class ConcurrentPublishError(RuntimeError):
-    """Another writer published after this store was opened. Nothing was changed; run again."""
+    """Another writer changed the same table in a way that clashes. Nothing changed; run again."""
 
 
 class PartFolder:
@@ -61,10 +64,8 @@ class Store(PartFolder):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.version = self._newest_version()
-        self._parts: dict[str, list[str]] = {}
-        if self.version:
-            self._parts = json.loads(filesystem.read_text(spark, self._manifest_path(self.version)))
+        self.version, self._published = self._newest_manifest()
+        self._parts = deepcopy(self._published)
 
     def tables(self) -> list[str]:
         return sorted(self._parts)
@@ -93,29 +94,47 @@ class Store(PartFolder):
         self._parts[table.name] = sorted(parts)
 
     def publish(self) -> None:
-        """Show every change made so far to readers, in one step."""
-        manifest = json.dumps(self._parts)
+        """Show every change made so far to readers, in one step.
+
+        What others have published meanwhile is kept, so upkeep can run beside a scanner.
+        """
+        version, theirs = self._newest_manifest()
+        states = (self._published, self._parts, theirs)
+        parts = {
+            name: _combined(name, *(set(state.get(name, ())) for state in states))
+            for name in {*self._parts, *theirs}
+        }
         try:
-            filesystem.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
+            filesystem.create_text(self.spark, self._manifest_path(version + 1), json.dumps(parts))
         except FileExistsError as error:
             raise ConcurrentPublishError(self.location) from error
-        self.version += 1
+        self.version, self._published, self._parts = version + 1, parts, deepcopy(parts)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/manifests/{version:010d}.json"
 
-    def _newest_version(self) -> int:
+    def _newest_manifest(self) -> tuple[int, dict[str, list[str]]]:
         """Versions count from 1 without gaps, so bisection finds the last without a listing."""
-        known, beyond = 0, 1
-        while filesystem.exists(self.spark, self._manifest_path(beyond)):
-            known, beyond = beyond, 2 * beyond
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            if filesystem.exists(self.spark, self._manifest_path(middle)):
-                known = middle
-            else:
-                beyond = middle
-        return known
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        if not version:
+            return 0, {}
+        return version, json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+
+
+def _combined(table_name: str, base: set[str], ours: set[str], theirs: set[str]) -> list[str]:
+    """A table's parts after two writers' changes to ``base``.
+
+    One may append while the other rewrites older parts. Two appends could store the same rows
+    twice, and so could two rewrites.
+    """
+    if ours != base and theirs != base and (ours > base) == (theirs > base):
+        raise ConcurrentPublishError(table_name)
+    return sorted((ours & theirs) | ((ours | theirs) - base))
 
 
 def publish_table(location: str, table: Table, rows: DataFrame) -> DataFrame:
