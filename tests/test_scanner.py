@@ -1,9 +1,12 @@
 """Landing polls and scanning them as a stream, with stops and restarts."""
 
 import json
+import subprocess
+import sys
 import time
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import values
@@ -11,6 +14,7 @@ from tests.support.tables import MIDNIGHT, deliver, feed_of, frame, item, marker
 from tidebook import filesystem
 from tidebook.schemas import FEED_PAGES, FEED_POLLS
 from tidebook.scratch import Scratch
+from tidebook.sources.crawler import Crawler
 from tidebook.sources.environment import POLL_LOG, Environment
 from tidebook.sources.feed import CapturedFeed, LiveFeed
 from tidebook.sources.landing_zone import LandingZone
@@ -77,7 +81,8 @@ def test_the_live_feed_stops_at_failures_cycles_and_foreign_links(spark, tmp_pat
     (tmp_path / "d0").write_text('{"items": [{"note": "Zölvra')
     starts = [marker(1, n, start_href=address(f"{name}0")) for n, name in enumerate("abcd")]
 
-    pages = LiveFeed(retry_pause=0).fetch(frame(spark, FEED_POLLS, starts), Scratch(spark))
+    feed = LiveFeed(Crawler(retry_pause=0))
+    pages = feed.fetch(frame(spark, FEED_POLLS, starts), Scratch(spark))
 
     def fetched(name):
         path = tmp_path / name
@@ -93,6 +98,15 @@ def test_the_live_feed_stops_at_failures_cycles_and_foreign_links(spark, tmp_pat
     ]
 
 
+def test_the_fetching_task_loads_where_the_package_is_absent(spark, monkeypatch):
+    markers = frame(spark, FEED_POLLS, [])
+    monkeypatch.setattr(type(markers), "mapInArrow", lambda _, task, schema: task)
+    task = LiveFeed().fetch(markers, Scratch(spark))
+
+    load = "import pickle, sys; sys.modules['tidebook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task), check=True)
+
+
 def test_polling_and_scanning_keep_running_side_by_side(spark, tmp_path, output):
     (tmp_path / "start").write_text(json.dumps({"items": MARKET}))
     listed = frame(spark, FEED_POLLS, [marker(0, 1, start_href=(tmp_path / "start").as_uri())])

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import http.client
-import json
-import sys
-import time
-import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from typing import Protocol
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,12 +14,10 @@ from tidebook.operators.chains import linked_pages, page_chains
 from tidebook.operators.keyset import KeySet
 from tidebook.schemas import FEED_PAGES, INT, Table
 from tidebook.scratch import Scratch
+from tidebook.sources.crawler import Crawler
 
 FETCHED_PAGES = Table(FEED_PAGES.name, dict(FEED_PAGES.types, page_no=INT))
 
-# The fetching code travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Feed(Protocol):
     def fetch(self, markers: DataFrame, scratch: Scratch) -> DataFrame:
@@ -54,58 +44,17 @@ class LiveFeed:
     as it arrives and never holds a whole region.
     """
 
-    timeout: float = 30.0
-    attempts: int = 3
-    retry_pause: float = 1.0
+    crawler: Crawler = Crawler()
     connections: int | None = None
 
     def fetch(self, markers: DataFrame, scratch: Scratch) -> DataFrame:
-        schema = to_arrow_schema(FETCHED_PAGES.schema)
+        crawler, schema = self.crawler, to_arrow_schema(FETCHED_PAGES.schema)
 
         def fetch_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for marker in batch.to_pylist():
-                    for page in self._follow(marker["start_href"]):
+                    for page in crawler.follow(marker["start_href"]):
                         yield pa.RecordBatch.from_pylist([{**marker, **page}], schema)
 
         tasks = self.connections or markers.sparkSession.sparkContext.defaultParallelism
         return markers.repartition(tasks).mapInArrow(fetch_chains, FETCHED_PAGES.schema)
-
-    def _follow(self, start: str) -> Iterator[dict]:
-        """The pages of one chain. A link back into the chain or away from its site ends it."""
-        seen: set[str] = set()
-        href: str | None = start
-        while href is not None and href not in seen and _site(href) == _site(start):
-            body = self._download(href)
-            now = datetime.now(timezone.utc)
-            yield dict(href=href, body=body, page_no=len(seen), landed_at=now)
-            seen.add(href)
-            href = _link(body)
-
-    def _download(self, href: str) -> str | None:
-        """The response's text, or ``None`` if every attempt fails."""
-        for attempt in range(self.attempts):
-            time.sleep(self.retry_pause * attempt)
-            try:
-                with urllib.request.urlopen(href, timeout=self.timeout) as response:
-                    return response.read().decode(errors="replace")
-            except (OSError, ValueError, http.client.HTTPException):
-                continue
-        return None
-
-
-def _site(href: str) -> tuple[str, str] | None:
-    try:
-        return urlsplit(href)[:2]
-    except ValueError:
-        return None
-
-
-def _link(body: str | None) -> str | None:
-    """The address to fetch after ``body``, if it is a page that has one."""
-    try:
-        page = json.loads(body)
-        items, href = page["items"], page["next"]["href"]
-    except (TypeError, ValueError, KeyError, RecursionError):
-        return None
-    return href if isinstance(items, list) and isinstance(href, str) else None
