@@ -6,12 +6,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, records, run_sql, values
 from tidebook.functions.prices import price_band
 from tidebook.operators.frames import book_frame
 from tidebook.operators.keyset import KeySet
 from tidebook.operators.skew import lookup_join, running_sums, salted_join
-from tidebook.plans import book, flow, history, ingest
+from tidebook.plans import (
+    book,
+    flow,
+    flow_sql,
+    frames,
+    frames_sql,
+    history,
+    ingest,
+    polls,
+    polls_sql,
+)
 from tidebook.schemas import ORDER_BOOK, RAW_ORDERS
 from tidebook.sources.folder import read_table
 
@@ -114,3 +124,20 @@ def test_running_sums_equal_one_window_over_the_group(spark):
     )
     found = running_sums(rows, ["key"], F.col("price"), price_band(F.col("price")), ["units"])
     assert values(found, *expected.columns) == values(expected, *expected.columns)
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (polls.refresh_order_book, polls_sql.REFRESH_ORDER_BOOK),
+        (frames.history_append, frames_sql.HISTORY_APPEND),
+        (flow.order_changes, flow_sql.ORDER_CHANGES),
+    ],
+    ids=["refresh_order_book", "history_append", "order_changes"],
+)
+def test_results_are_the_same_when_no_lookup_is_small(
+    spark, awkward_dir, settings, monkeypatch, job, statement
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tidebook.operators.skew.MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(records(job(spark, awkward_dir)), run_sql(awkward_dir, statement))

@@ -12,6 +12,7 @@ from tidebook.operators.frames import book_frame, poll_frames
 from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
 from tidebook.operators.keyset import KeySet
 from tidebook.operators.regions import region_lists
+from tidebook.operators.skew import lookup_join
 from tidebook.operators.upkeep import hourly_last_frames
 from tidebook.schemas import BIGINT, HISTORY_KEY, MARKET, STRING, Table
 from tidebook.scratch import Scratch
@@ -33,7 +34,7 @@ def append_frames(environment: Environment, frames: DataFrame) -> None:
     stored = _stored_frames(environment, like=frames)
     if not frames.select(_FRAME_KEY).distinct().join(stored, _FRAME_KEY, "left_anti").isEmpty():
         distinct = frames.dropDuplicates(HISTORY_KEY)
-        environment.append_history(distinct.join(stored.hint("rebalance"), _FRAME_KEY, "left_anti"))
+        environment.append_history(_without(distinct, stored))
         environment.publish()
 
 
@@ -58,7 +59,7 @@ def record_configured_frames(
     lists = scratch.save(region_lists(config).drop("entry_id", "region_ord").distinct())
     listed = lists.where("usable").drop("usable")
     frame = book_frame(KeySet(listed, "region_id").select(book), frame_time)
-    frames = scratch.save(frame.join(listed, "region_id"))
+    frames = scratch.save(lookup_join(frame, listed, ["region_id"], spread_by=MARKET))
     for name, usable in lists.select("environment", "usable").distinct().toLocalIterator():
         if usable:
             own = frames.where(F.col("environment") == name).drop("environment")
@@ -84,11 +85,11 @@ def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> N
         frames = scratch.save(poll_frames(orders, markers))
         outcomes = scratch.save(_backfill_outcomes(markers, rows, unclean.select(markers), frames))
         good = KeySet(outcomes.where(succeeded), "poll_id").select(frames)
-        stored = _stored_frames(environment, like=good).hint("rebalance")
+        missing = _without(good, _stored_frames(environment, like=good))
         logged = earlier.join(outcomes, "poll_id", "left_anti").unionByName(outcomes)
         run_together(
             environment.spark,
-            lambda: environment.append_history(good.join(stored, _FRAME_KEY, "left_anti")),
+            lambda: environment.append_history(missing),
             lambda: environment.replace(BACKFILL_LOG, logged),
         )
     environment.publish()
@@ -138,6 +139,10 @@ def _stored_frames(environment: Environment, like: DataFrame) -> DataFrame:
     return stored.select(_FRAME_KEY).distinct()
 
 
+def _without(frames: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup_join(frames, stored, _FRAME_KEY, spread_by=MARKET, how="left_anti")
+
+
 def _backfill_outcomes(
     markers: DataFrame, rows: DataFrame, unclean: DataFrame, frames: DataFrame
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.operators.skew import lookup_join
+
 MAX_LISTED_KEYS = 10_000
 
 
@@ -36,5 +38,5 @@ class KeySet:
         return rows.where(~self._is_member)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        # Without the hint, later steps could stay partitioned by this coarse key.
-        return rows.join(self.keys, self.column, how).hint("rebalance").select(rows.columns)
+        joined = lookup_join(rows, self.keys, [self.column], spread_by=rows.columns, how=how)
+        return joined.select(rows.columns)

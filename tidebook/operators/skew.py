@@ -14,15 +14,19 @@ MAX_BROADCAST_ROWS = 250_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` that has one row per key and is cheap to count.
+    """Join ``rows`` to a narrow ``lookup`` that is cheap to count.
 
     It is broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows, and else goes to a salted join.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return salted_join(rows, lookup.hint("merge"), keys, spread_by)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
 
 
 def salted_join(
@@ -30,18 +34,24 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
+    how: str = "inner",
     salts: int = SALTS,
 ) -> DataFrame:
-    """Join ``rows`` to a much smaller ``lookup`` that has one row per key.
+    """Join ``rows`` to a much smaller ``lookup``; ``how`` is inner or any left join.
 
     A key's rows are dealt over ``salts`` partitions by a hash of ``spread_by``, which a retried
     task repeats exactly. The salt also gives both inputs a shuffle of their own and keeps later
     steps from inheriting the key's partitioning. Adaptive execution needs both in order to split a
     partition that is still too large, and it broadcasts ``lookup`` if that is measured to be small.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("salt", salt(spread_by, salts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
+    """A number below ``salts`` that depends only on ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
 def running_sums(

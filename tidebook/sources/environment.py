@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import HOUR, floor_to, utc_day
-from tidebook.operators.skew import SALTS, lookup_join
+from tidebook.operators.skew import lookup_join, salt
 from tidebook.schemas import (
     BIGINT,
     BOOLEAN,
@@ -87,7 +87,9 @@ class Environment(Store):
 
     def reset(self) -> None:
         """Create the book and the history, or empty them along with all logs about them."""
-        self._parts = {name: [] for name in (BOOK.name, HISTORY.name, *self.tables())}
+        self.clear()
+        for table in (BOOK, HISTORY):
+            self.keep_only(table, [])
 
     def load_book(self, orders: DataFrame) -> None:
         """Let ``orders`` be the whole book. Loading :meth:`book` itself compacts it."""
@@ -105,17 +107,13 @@ class Environment(Store):
         self._index_regions(self._regions_except(regions).unionByName(moved))
 
     def delete_regions(self, regions: DataFrame) -> None:
-        """Remove all orders of ``regions``, a frame with a ``region_id`` column."""
+        """Remove all orders of ``regions``, a DataFrame with a ``region_id`` column."""
         self._index_regions(self._regions_except(regions))
 
     def append_history(self, frames: DataFrame, table: Table = HISTORY) -> str:
         """Add ``frames`` to the history without looking at what it holds; returns the new part."""
         time = F.col("datetime")
-        layout = {
-            "utc_day": utc_day(time),
-            "hour": floor_to(time, HOUR),
-            "salt": F.pmod(F.hash(*MARKET), F.lit(SALTS)),
-        }
+        layout = {"utc_day": utc_day(time), "hour": floor_to(time, HOUR), "salt": salt(MARKET)}
         # Files then cover few hours each and have an even size, however large a single hour is.
         placed = _with_poll_id(frames).withColumns(layout).hint("rebalance", "hour", "salt")
         return self.append(table, placed)

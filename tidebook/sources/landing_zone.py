@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import filesystem
-from tidebook.schemas import FEED_POLLS, Table
+from tidebook.operators.skew import lookup_join
+from tidebook.schemas import FEED_POLLS, MARKER_KEY, PAGE_KEY, Table
 from tidebook.sources.feed import FETCHED_PAGES
 from tidebook.sources.store import PartFolder
 
@@ -51,11 +52,11 @@ class LandingZone(PartFolder):
         """The markers and the pages of the polls of ``receipts``; no other part is even listed."""
         parts = [row.part for row in receipts.select("part").distinct().collect()]
 
-        def landed(table: Table) -> DataFrame:
+        def landed(table: Table, spread_by: list[str]) -> DataFrame:
             rows = self.read_parts(table, parts)
-            return rows.join(receipts, ["poll_id", "part"], "left_semi").drop("part")
+            return lookup_join(rows, receipts, ["poll_id", "part"], spread_by).drop("part")
 
-        return landed(FEED_POLLS), landed(FETCHED_PAGES)
+        return landed(FEED_POLLS, MARKER_KEY), landed(FETCHED_PAGES, PAGE_KEY)
 
     def _receipt_path(self, poll_id: int) -> str:
         return f"{self._receipts}/{poll_id:020d}.json"

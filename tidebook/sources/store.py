@@ -93,6 +93,10 @@ class Store(PartFolder):
         """Let ``parts`` be all of ``table``. With none, the table exists and is empty."""
         self._parts[table.name] = sorted(parts)
 
+    def clear(self) -> None:
+        """Empty every table."""
+        self._parts = {name: [] for name in self._parts}
+
     def publish(self) -> None:
         """Show every change made so far to readers, in one step.
 
