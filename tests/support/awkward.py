@@ -115,7 +115,19 @@ def _market_history(rng):
             row = history_row(time, bid, round(bid + 2, 4), sell_volume=volume, buy_stddev=1, **key)
             if rng.random() < 0.85:
                 rows.append(_with_nulls(rng, row, ["max_buy", "all_volume", "all_count"], 0.06))
-    return _with_copies(rng, rows)
+    return _with_copies(rng, rows + _short_series_around_midnight(rng))
+
+
+def _short_series_around_midnight(rng):
+    """So many markets with a few frames each that every pattern at the edge of a day occurs."""
+    rows = []
+    for type_id in range(100, 250):
+        time = MIDNIGHT - rng.choice([0, 1, 600, 900, 1_800])
+        for step in rng.choices([1, 300, 300, 300, 600, 601, 900, 901], k=rng.randint(1, 7)):
+            mid = rng.choice([10, 10, 11, 12.1])
+            rows.append(history_row(time, mid, mid, type_id=type_id, region_id=100 + type_id // 2))
+            time += step
+    return rows
 
 
 def _raw_polls(rng):

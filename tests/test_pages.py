@@ -30,6 +30,8 @@ def test_bodies_are_classified_strictly(spark):
         '{"items": []}, {"items": []}': ("not_json", None),
         '{"items": [], "next": {"href": NaN}}': ("not_json", None),
         '{"items": [], "next": {"href": "a"': ("not_json", None),
+        '{"items": [], "next": [tre]}': ("not_json", None),
+        '{"items": []}]}': ("not_json", None),
         '{"Items": []}': ("no_items", None),
         '{"items": "[]"}': ("no_items", None),
         '\n{"cache": {"next": 1},\n "items": []}\n': ("ok", "last"),

@@ -18,6 +18,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Items are taken as JSON text, so that one of the wrong shape cannot spoil its page. The link is a
 # variant, which tells a null link (broken) from an absent one (last page).
 PAGE_SCHEMA = T.StructType().add("items", T.ArrayType(STRING)).add("next", T.VariantType())
+_ENVELOPE_SCHEMA = (
+    T.StructType()
+    .add("pages", T.ArrayType(PAGE_SCHEMA))
+    .add("end_of_envelope", BOOLEAN)
+    .add("unread", STRING)
+)
 
 
 @dataclass(frozen=True)
@@ -56,23 +62,29 @@ _UNSET_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_page(body: Column) -> Column:
-    """A body as a ``PAGE_SCHEMA`` struct; null unless it is exactly one JSON object."""
-    # from_json ignores whatever follows the first value. Parsing the body as the first of two array
-    # elements makes the parser read past its end, so trailing text is noticed.
-    padded = F.concat(F.lit("["), body, F.lit(",null]"))
-    return let(
-        F.from_json(padded, T.ArrayType(PAGE_SCHEMA), _STRICT_JSON),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
-    )
+    """A body as a ``PAGE_SCHEMA`` struct plus ``intact``; null if it is not one JSON object.
+
+    ``from_json`` is lenient in two ways. It ignores whatever follows the first value, so the body
+    is parsed inside an envelope whose end must be reached. And it skips members that it cannot
+    read, in which case ``intact`` is false.
+    """
+    wrapped = F.concat(F.lit('{"pages": ['), body, F.lit('], "end_of_envelope": true}'))
+
+    def unwrap(envelope: Column) -> Column:
+        page = F.get(envelope["pages"], 0).withField("intact", envelope["unread"].isNull())
+        return F.when(envelope["end_of_envelope"] & (F.size(envelope["pages"]) == 1), page)
+
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unread"}
+    return let(F.from_json(wrapped, _ENVELOPE_SCHEMA, options), unwrap)
 
 
 def page_status(body: Column, page: Column) -> Column:
     """'ok' for a page with an items array, else 'no_body', 'not_json' or 'no_items'."""
     return (
         F.when(body.isNull(), "no_body")
-        .when(page["items"].isNotNull(), "ok")
-        .when(page.isNull() | F.try_parse_json(body).isNull(), "not_json")
-        .otherwise("no_items")
+        .when(page["intact"] & page["items"].isNotNull(), "ok")
+        .when(page["intact"] | (page.isNotNull() & F.try_parse_json(body).isNotNull()), "no_items")
+        .otherwise("not_json")
     )
 
 
@@ -92,7 +104,8 @@ def item_texts(body: Column, page: Column) -> Column:
         F.coalesce(typed, F.array()),
         lambda text, item: F.when(~json_type(item).eqNullSafe("string"), text),
     )
-    return F.when(body.contains('"{'), without_strings).otherwise(page["items"])
+    texts = F.when(body.contains('"{'), without_strings).otherwise(page["items"])
+    return F.when(page["intact"], texts)
 
 
 def parse_item(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.evaluation import evaluated_once, let
+from tidebook.functions.numbers import clamp
 from tidebook.functions.prices import weighted_mean, weighted_stddev
 from tidebook.operators.ladders import price_levels
 from tidebook.operators.skew import lookup_join, split_by_size
@@ -66,6 +67,7 @@ def _clip_by_folding(levels: DataFrame) -> DataFrame:
 
     # Every step but the last drops a level, so one step per level is always enough.
     final = F.aggregate(whole, state_of(whole, F.lit(True), F.lit(0)), step)
+    mean = _mean_over(kept, lambda price: price)
     return (
         levels.groupBy(*_GROUP)
         .agg(
@@ -79,7 +81,7 @@ def _clip_by_folding(levels: DataFrame) -> DataFrame:
             "order_count",
             F.aggregate("kept.orders", F.lit(0).cast("bigint"), _add).alias("kept_count"),
             (F.col("final.tries") - 1).alias("round_count"),
-            _mean_over(kept, lambda price: price).alias("fair_price"),
+            clamp(mean, F.col("final.low"), F.col("final.high")).alias("fair_price"),
             F.col("final.low").alias("low_price"),
             F.col("final.high").alias("high_price"),
         )

@@ -23,7 +23,7 @@ def region_pooled_history(history: DataFrame, scratch: Scratch) -> DataFrame:
     variance plus the variance between their means, so the orders are not needed.
     """
     units, mean, variance = F.col("units"), F.col("mean"), F.col("variance")
-    within = F.sum(units * F.col("deviation") * F.col("deviation")) / F.sum(units)
+    within = weighted_mean(F.col("deviation") * F.col("deviation"), units)
     summary = {
         "station_count": F.count("*"),
         "volume": F.sum(units),

@@ -1,7 +1,7 @@
 """Each market's prices over time.
 
-No window here spans a market's whole history row by row. Rows are sorted one market-day at a time,
-which is at most 86,400 distinct rows, and only one summary row per day links the days.
+No window here spans a market's whole history row by row. Rows are sorted at most a market-day at a
+time, which is at most 86,400 distinct rows, and only one summary row per day links the days.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tidebook.functions.prices import is_quote, mid_price, relative_spread
 from tidebook.functions.text import issue_time
 from tidebook.schemas import HISTORY_KEY, MARKET
 
-# A double halved this many times is zero, whatever a stored price can make it.
+# One halved this many times is zero in double precision, so nothing older has any effect.
 _HALVINGS_TO_ZERO = 1_075
 
 
@@ -185,52 +185,51 @@ def resample_quotes(
 def smoothed_mid(history: DataFrame, half_life: int = 1_800) -> DataFrame:
     """Each quote with its market's mid smoothed exponentially by elapsed time.
 
-    The recursion is unrolled into a sum in which every mid enters with its own weight and then
-    fades. Within a period that is a running sum; what earlier periods pass on comes from one
-    summary row each. A period is 48 half-lives, a day by default, which keeps all factors in range.
+    Unrolled, the recursion says that the smoothed value trails the mid by the sum of all its moves
+    so far, each faded by the time since the quote it started from. Within a period that is a
+    running sum; what earlier periods pass on comes from one summary row each. Moves are valued as
+    of their period's start, and a period is 48 half-lives, which keeps all factors in range.
     """
     time, mid, start = F.col("datetime"), F.col("mid"), F.col("period_start")
-    length = 48 * half_life
-    period = _in_order("period_start")
+    within, across = _in_order("period_start"), Window.partitionBy(*MARKET).orderBy(start)
 
     def fade(seconds: Column) -> Column:
         return F.pow(F.lit(0.5), seconds / half_life)
 
-    # Terms are valued as of the period's start. Its first quote has no term: that quote's weight
-    # depends on an earlier period and is part of the period's opening value.
-    term = (1 - fade(time - F.lag(time).over(period))) * mid / fade(time - start)
-    terms = quotes(history).withColumn("period_start", F.coalesce(floor_to(time, length), F.lit(0)))
-    terms = terms.select(*HISTORY_KEY, mid, start, F.coalesce(term, F.lit(0.0)).alias("term"))
+    def move(new_mid: Column, old_mid: Column, old_time: Column) -> Column:
+        return F.zeroifnull((new_mid - old_mid) * fade(start - old_time))
 
-    across = Window.partitionBy(*MARKET).orderBy(start)
-    opened = F.col("opened")
-    first_weight = 1 - F.coalesce(fade(opened - F.lag("closed").over(across)), F.lit(0.0))
+    moves = (
+        quotes(history)
+        .withColumn("period_start", F.zeroifnull(floor_to(time, 48 * half_life)))
+        .withColumn("move", move(mid, F.lag(mid).over(within), F.lag(time).over(within)))
+    )
+    first_move = move(F.col("open"), F.lag("close").over(across), F.lag("closed").over(across))
     still_felt = across.rangeBetween(-_HALVINGS_TO_ZERO * half_life, -1)
-    earlier = F.collect_list(F.struct(start, "whole_sum")).over(still_felt)
     inherited = F.aggregate(
         "earlier",
         F.lit(0.0),
-        lambda total, past: total + past["whole_sum"] * fade(start - past["period_start"]),
+        lambda total, past: total + past["all_moves"] * fade(start - past["period_start"]),
     )
     openings = (
-        terms.groupBy(*MARKET, start)
+        moves.groupBy(*MARKET, start)
         .agg(
-            F.min(time).alias("opened"),
+            F.min_by(mid, time).alias("open"),
+            F.max_by(mid, time).alias("close"),
             F.max(time).alias("closed"),
-            F.min_by(mid, time).alias("first_mid"),
-            F.sum("term").alias("later_terms"),
+            F.sum("move").alias("later_moves"),
         )
-        .withColumn("first_term", first_weight * F.col("first_mid") / fade(opened - start))
-        .withColumn("whole_sum", F.col("first_term") + F.col("later_terms"))
-        .withColumn("earlier", earlier)
-        .select(*MARKET, start, (inherited + F.col("first_term")).alias("opening"))
+        .withColumn("first_move", first_move)
+        .withColumn("all_moves", F.col("first_move") + F.col("later_moves"))
+        .withColumn("earlier", F.collect_list(F.struct(start, "all_moves")).over(still_felt))
+        .select(*MARKET, start, (inherited + F.col("first_move")).alias("opening"))
     )
-    so_far = F.sum("term").over(period.rowsBetween(Window.unboundedPreceding, 0))
-    smoothed = (F.col("opening") + F.col("so_far")) * fade(time - start)
+    so_far = F.sum("move").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    trail = (F.col("opening") + F.col("so_far")) * fade(time - start)
     return (
-        terms.withColumn("so_far", so_far)
+        moves.withColumn("so_far", so_far)
         .join(openings, [*MARKET, "period_start"])
-        .select(*HISTORY_KEY, mid, smoothed.alias("smoothed"))
+        .select(*HISTORY_KEY, mid, (mid - trail).alias("smoothed"))
     )
 
 

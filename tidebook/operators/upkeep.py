@@ -63,7 +63,8 @@ def unchanged_runs(history: DataFrame, max_step: int = 2 * POLL_INTERVAL) -> Dat
     day, so just those meet in the pass that joins runs across midnight.
     """
     time, run = F.col("datetime"), F.col("run")
-    frames = history.dropDuplicates(HISTORY_KEY).select(
+    distinct = history.select(*HISTORY_KEY, *STATISTICS).distinct()
+    frames = distinct.select(
         *MARKET,
         floor_to(time, DAY).alias("lane"),
         time.alias("first_datetime"),
@@ -71,10 +72,10 @@ def unchanged_runs(history: DataFrame, max_step: int = 2 * POLL_INTERVAL) -> Dat
         F.lit(1).alias("frame_count"),
         *STATISTICS,
     )
-    daily = _merge_runs(frames, max_step)
+    daily = _merge_runs(frames, max_step, may_continue=F.lit(True))
     is_inner = (run > 1) & (run < F.max(run).over(Window.partitionBy(*MARKET, "lane")))
     lanes = daily.withColumn("lane", F.when(is_inner, F.col("first_datetime")))
-    return _merge_runs(lanes, max_step).drop("lane", "run")
+    return _merge_runs(lanes, max_step, may_continue=run == 1).drop("lane", "run")
 
 
 def run_number(continues: Column, order: WindowSpec) -> Column:
@@ -89,13 +90,14 @@ def hourly_last_frames(history: DataFrame) -> DataFrame:
     return first_rows(history, [*MARKET, floor_to(time, HOUR)], F.desc(time))
 
 
-def _merge_runs(pieces: DataFrame, max_step: int) -> DataFrame:
-    """Join neighbouring pieces of one market and ``lane`` that have equal statistics."""
+def _merge_runs(pieces: DataFrame, max_step: int, may_continue: Column) -> DataFrame:
+    """Join each piece that ``may_continue`` to an equal one just before it in its ``lane``."""
     order = Window.partitionBy(*MARKET, "lane").orderBy("first_datetime")
     values = F.struct(*STATISTICS)
     step = F.col("first_datetime") - F.lag("last_datetime").over(order)
+    continues = may_continue & (step <= max_step) & (values == F.lag(values).over(order))
     return (
-        pieces.withColumn("continues", (step <= max_step) & (values == F.lag(values).over(order)))
+        pieces.withColumn("continues", continues)
         .withColumn("run", run_number(F.col("continues"), order))
         .groupBy(*MARKET, "lane", "run")
         .agg(

@@ -72,7 +72,7 @@ def frame_of(orders: str, key: str) -> str:
     """SQL for the thirteen statistics and ``overflow`` per ``key``, as a join of the two sides."""
 
     def stored(price: str) -> str:
-        return f"try_cast(({price})::DOUBLE::DECIMAL(38, 12) AS DECIMAL(15, 4))"
+        return f"try_cast(try_cast({price}::DOUBLE AS DECIMAL(38, 12)) AS DECIMAL(15, 4))"
 
     return f"""
     WITH sides AS ({sides_of(orders, key)}),
