@@ -16,14 +16,16 @@ def test_list_describes_every_job(capsys):
 
 
 def test_run_saves_a_result(spark, awkward_dir, output):
-    main(["run", "top_markets", "--data", awkward_dir, "--save", output])
-    assert max(values(spark.read.parquet(output), "rank_no")) == 10
+    main(["run", "history_frame", "--data", awkward_dir, "--set", "frame_time=7", "--save", output])
+    assert set(values(spark.read.parquet(output), "datetime")) == {7}
 
 
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
-        (["run", "side_stats"], "side_stats takes no --output"),
+        (["run", "side_stats"], "side_stats takes no output"),
+        (["run", "bulk_append", "--set", "rows=1"], "it takes ['output', 'chunk_rows']"),
+        (["run", "bulk_append", "--set", "chunk_rows"], "NAME=VALUE"),
         (["scan", "--address-template", "file:///feed"], "No {} for the region id"),
         (["scan", "--address-template", "{}", "--environment", "draft"], "unreadable entry"),
     ],

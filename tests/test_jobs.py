@@ -118,4 +118,5 @@ def test_versions_rebuild_the_orders_at_any_poll(spark, awkward_dir):
             SELECT region_id, max(poll_id) AS poll_id FROM raw_polls WHERE poll_id <= {poll}
             GROUP BY region_id
         ) USING (region_id, poll_id)"""
-        assert_same_rows(records(orders_as_of(versions, poll)), run_sql(awkward_dir, expected))
+        rebuilt = orders_as_of(versions, poll).drop("valid_from")
+        assert_same_rows(records(rebuilt), run_sql(awkward_dir, expected))

@@ -65,10 +65,13 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job and show or save its result."""
     job = ready_made_jobs()[arguments.job]
-    given = {name: vars(arguments)[name] for name in ("output", "environment")}
-    options = {name: value for name, value in given.items() if value is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise argparse.ArgumentError(None, f"{arguments.job} takes no --{name}")
+    places = {name: vars(arguments)[name] for name in ("output", "environment")}
+    options = {name: value for name, value in places.items() if value is not None}
+    options.update(arguments.set)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(options.keys() - accepted):
+        message = f"{arguments.job} takes no {unknown[0]}; it takes {accepted or 'no options'}"
+        raise argparse.ArgumentError(None, message)
     result = job(build_session(), arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -103,6 +106,13 @@ def _reset(arguments: argparse.Namespace) -> None:
     environment.publish()
 
 
+def _option(text: str) -> tuple[str, int | str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, int(value) if value.isdecimal() else value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,6 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder of the tables that the job stores")
     run.add_argument("--environment", help="environment whose tables the job changes")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="another argument of the job, such as frame_time=1709773200",
+    )
     run.add_argument("--save", help="new folder to write the result to, as Parquet")
 
     scan = command("scan", _scan)

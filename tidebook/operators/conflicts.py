@@ -7,7 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.skew import lookup_join
+from tidebook.operators.keyset import KeySet
+from tidebook.operators.skew import lookup_join, salted_join
 from tidebook.schemas import MARKER_KEY
 from tidebook.scratch import Scratch
 
@@ -30,9 +31,9 @@ def key_conflicts(orders: DataFrame, markers: DataFrame, book: DataFrame) -> Dat
 
 
 def contested_ids(
-    orders: DataFrame, markers: DataFrame, book: DataFrame, scratch: Scratch
+    orders: DataFrame, markers: DataFrame, book: DataFrame, poll_count: int, scratch: Scratch
 ) -> DataFrame:
-    """Every situation that could be a key conflict when a batch of polls is applied in turn.
+    """Every situation that could be a key conflict when ``poll_count`` polls are applied in turn.
 
     A row stands for ids that occur in some region and also elsewhere:
 
@@ -40,11 +41,14 @@ def contested_ids(
     * ``listing``: the polls that list the region, and ``holding``: those that put the ids in it;
     * ``claiming``: the polls that bring the ids without listing the region.
 
-    ``orders`` has an id at most once per poll, so no group or array here outgrows the batch.
+    ``orders`` has an id at most once per poll, so no group or array here outgrows their number.
     """
     polls = F.collect_list("poll_id")
+    listings = markers.groupBy("region_id").agg(F.sort_array(polls).alias("listing"))
+    # Stored orders of a region that every poll replaces are in nobody's way.
+    replaced = KeySet(listings.where(F.size("listing") == poll_count), "region_id")
     placements = orders.select("id", *MARKER_KEY).unionByName(
-        book.select("id", "region_id"), allowMissingColumns=True
+        replaced.exclude(book.select("id", "region_id")), allowMissingColumns=True
     )
     moves = (F.min("region_id") < F.max("region_id")).alias("moves")
     moving = scratch.save(placements.groupBy("id").agg(moves).where("moves"))
@@ -57,9 +61,8 @@ def contested_ids(
             F.sort_array(polls).alias("holding"),
         )
     )
-    listings = markers.groupBy("region_id").agg(F.sort_array(polls).alias("listing"))
     return scratch.save(
-        holdings.join(listings.hint("rebalance"), "region_id", "left")
+        salted_join(holdings, listings, ["region_id"], spread_by=["id"], how="left")
         .withColumn("listing", F.coalesce("listing", F.array()))
         .withColumn("claiming", F.array_except("bringing", "listing"))
         .where(F.size("claiming") > 0)

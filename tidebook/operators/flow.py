@@ -110,11 +110,15 @@ def order_versions(markers: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def orders_as_of(versions: DataFrame, poll_id: int) -> DataFrame:
-    """The orders that were open once ``poll_id`` was in, rebuilt from :func:`order_versions`."""
-    not_ended = F.col("to_poll").isNull() | (F.col("to_poll") > poll_id)
-    current = versions.where((F.col("from_poll") <= poll_id) & not_ended)
-    return current.select("region_id", "id", "price", "volume")
+def orders_as_of(versions: DataFrame, poll_id: int | None = None) -> DataFrame:
+    """The orders open after ``poll_id``, or after all polls, rebuilt from :func:`order_versions`.
+
+    ``valid_from`` says since when an order had held that price and volume.
+    """
+    holds = F.col("to_poll").isNull()
+    if poll_id is not None:
+        holds = (F.col("from_poll") <= poll_id) & (holds | (F.col("to_poll") > poll_id))
+    return versions.where(holds).select("region_id", "id", "price", "volume", "valid_from")
 
 
 def inferred_trades(markers: DataFrame, rows: DataFrame) -> DataFrame:

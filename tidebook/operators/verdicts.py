@@ -60,16 +60,12 @@ def judge_polls(
     bad_order, contested, (frames, overflow) = run_together(
         markers.sparkSession,
         lambda: _polls_where(orders, F.col("defective")),
-        lambda: contested_ids(orders, markers, book, scratch),
+        lambda: contested_ids(orders, markers, book, len(poll_ids), scratch),
         frames_and_overflows,
     )
     conflicts = conflicting_polls(contested, set(poll_ids) - bad_feed - bad_order - overflow)
     faults = dict(bad_feed=bad_feed, bad_order=bad_order, key_conflict=conflicts, overflow=overflow)
-    reasons: dict[int, str] = {}
-    for reason, failed in faults.items():
-        for poll_id in failed:
-            reasons.setdefault(poll_id, reason)
-
+    reasons = {poll: reason for reason, failed in reversed(faults.items()) for poll in failed}
     accepted = ~F.col("poll_id").isin(sorted(reasons))
     region_log = _region_log(chains, orders, accepted)
     return Verdicts(

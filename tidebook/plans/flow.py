@@ -37,6 +37,11 @@ def order_versions(spark: SparkSession, data_dir: str, output: str | None = None
     return publish_table(output_folder(spark, output), ORDER_VERSIONS, versions)
 
 
+def book_at_poll(spark: SparkSession, data_dir: str, poll_id: int | None = None) -> DataFrame:
+    """The orders open after a poll, by default the newest, and since when each was unchanged."""
+    return flow.orders_as_of(flow.order_versions(*read_raw_polls(spark, data_dir)), poll_id)
+
+
 def inferred_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded volume and turnover per market side, which the feed itself does not report."""
     return flow.inferred_trades(*read_raw_polls(spark, data_dir))

@@ -36,6 +36,10 @@ LEFT JOIN markers closing
   ON closing.region_id = runs.region_id AND closing.n = began + snapshot_count
 """
 
+BOOK_AT_POLL = f"""
+SELECT region_id, id, price, volume, valid_from FROM ({ORDER_VERSIONS}) WHERE to_poll IS NULL
+"""
+
 INFERRED_TRADES = f"""
 WITH {SNAPSHOTS},
 trades AS (
