@@ -34,7 +34,7 @@ def unclean_polls(rows: DataFrame, scratch: Scratch) -> KeySet:
     """
     flagged = rows.select("id", *ROW_KEY, any_null(REQUIRED).alias("defective"))
     suspects = scratch.save(flagged.where("defective").select(*ORDER_KEY).distinct())
-    kept = first_occurrences(flagged.join(suspects, ORDER_KEY, "left_semi"))
+    kept = first_occurrences(lookup_join(flagged, suspects, ORDER_KEY, spread_by=ARRIVAL))
     spoiled = kept.where("defective").select(*ORDER_KEY).union(suspects.where(F.col("id").isNull()))
     return KeySet(spoiled, "poll_id")
 

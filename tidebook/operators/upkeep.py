@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.clock import DAY, HOUR, POLL_INTERVAL, floor_to, utc_day
 from tidebook.functions.numbers import any_null, quotient
-from tidebook.operators.skew import first_rows
+from tidebook.operators.skew import first_rows, lookup_join
 from tidebook.schemas import HISTORY_KEY, MARKET, STATISTICS
+from tidebook.scratch import Scratch
 
 
 def history_audit(history: DataFrame) -> DataFrame:
@@ -30,7 +31,9 @@ def history_audit(history: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(history: DataFrame, poll_interval: int = POLL_INTERVAL) -> DataFrame:
+def history_gaps(
+    history: DataFrame, scratch: Scratch, poll_interval: int = POLL_INTERVAL
+) -> DataFrame:
     """Each stretch in which a region missed a poll, with the number of markets at both its ends."""
     time, start, end = F.col("datetime"), F.col("gap_start"), F.col("gap_end")
     shortest = 2 * poll_interval
@@ -39,13 +42,13 @@ def history_gaps(history: DataFrame, poll_interval: int = POLL_INTERVAL) -> Data
         F.min(time).alias("gap_end"), F.max(time).alias("last")
     )
     in_order = Window.partitionBy("region_id").orderBy(end)
-    gaps = (
+    gaps = scratch.save(
         slots.withColumn("gap_start", F.lag("last").over(in_order))
         .where(end - start >= shortest)
         .select("region_id", start, end, F.explode(F.array(start, end)).alias("datetime"))
     )
     return (
-        history.join(gaps, ["region_id", "datetime"])
+        lookup_join(history, gaps, ["region_id", "datetime"], spread_by=MARKET)
         .groupBy(*MARKET, start, end)
         .agg((F.min(time) < F.max(time)).alias("at_both_ends"))
         .groupBy("region_id", start, end)

@@ -58,7 +58,7 @@ def hub_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes that failed polls and outages left in each region's history."""
-    return upkeep.history_gaps(read_table(spark, data_dir, MARKET_HISTORY))
+    return upkeep.history_gaps(read_table(spark, data_dir, MARKET_HISTORY), Scratch(spark))
 
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.clock import HOUR, POLL_INTERVAL, floor_to, periods_reached
 from tidebook.functions.prices import is_quote, relative_spread
 from tidebook.operators.upkeep import run_number
-from tidebook.schemas import HISTORY_KEY, MARKET
+from tidebook.schemas import MARKET
 from tidebook.streaming.views import LiveView
 
 # A market's series is kept in state rows that each cover this many seconds. That bounds a row's
@@ -33,24 +33,37 @@ def latest_quotes(frames: DataFrame) -> LiveView:
 def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR // 4) -> LiveView:
     """Each item's mean spread and peak volume in windows that start every ``slide`` seconds.
 
-    Their length ``span`` must be a multiple of ``slide``.
+    Their length ``span`` must be a multiple of ``slide``. The stream sums up each market's distinct
+    quotes per *pane* of ``slide`` seconds, and a window is the sum of its panes. Unlike a streaming
+    ``dropDuplicates``, this merges repeated rows before they are shuffled.
     """
-    time = F.col("datetime")
-    starts = periods_reached(time - span + slide, slide, span - slide)
-    key = ["type_id", "window_start"]
-    windows = (
+    key, pane_start = [*MARKET, "pane_start"], F.col("pane_start")
+    quote = F.struct("datetime", "all_volume", relative_spread().alias("spread"))
+    panes = (
         frames.where(is_quote())
-        .select(*HISTORY_KEY, "all_volume", relative_spread().alias("spread"))
-        .dropDuplicates(HISTORY_KEY)
-        .withColumn("window_start", F.explode(starts))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("quote_count"),
-            F.avg("spread").alias("avg_spread"),
-            F.max("all_volume").alias("peak_volume"),
+        .groupBy(*MARKET, floor_to(F.col("datetime"), slide).alias("pane_start"))
+        .agg(F.collect_set(quote).alias("quotes"))
+        .select(
+            *key,
+            F.size("quotes").alias("count"),
+            F.aggregate("quotes.spread", F.lit(0.0), lambda a, b: a + b).alias("spread_sum"),
+            F.array_max("quotes.all_volume").alias("peak"),
         )
     )
-    return LiveView("sliding_liquidity", key, windows)
+
+    def windows(stored: DataFrame) -> DataFrame:
+        starts = F.sequence(pane_start - span + slide, pane_start, F.lit(slide))
+        return (
+            stored.withColumn("window_start", F.explode(starts))
+            .groupBy("type_id", "window_start")
+            .agg(
+                F.sum("count").alias("quote_count"),
+                (F.sum("spread_sum") / F.sum("count")).alias("avg_spread"),
+                F.max("peak").alias("peak_volume"),
+            )
+        )
+
+    return LiveView("sliding_liquidity", key, panes, windows)
 
 
 def price_alerts(

@@ -70,35 +70,30 @@ def order_records(rows: DataFrame) -> LiveView:
 def late_pages(markers: DataFrame, pages: DataFrame) -> LiveView:
     """Per poll and region: whether it has a marker, and how many pages came after its frame time.
 
-    Either stream may be ahead by any amount. So they are not joined in state, which would also put
-    all pages of a region in one task; pages are tallied per second of landing next to the markers.
+    Either stream may be ahead by any amount. A stream-stream join would keep all pages of a region
+    in one task, so both streams feed one aggregate instead, with a row per page and per marker.
     """
-    key = [*MARKER_KEY, "landed"]
-    arrivals = (
-        pages.select(*PAGE_KEY, F.unix_seconds("landed_at").alias("landed"))
-        .dropDuplicates(PAGE_KEY)
-        .select(*key)
-    )
-    deadlines = markers.select(*MARKER_KEY, F.floor("frame_time").alias("due"))
-    tallies = (
+    arrivals = pages.select(*PAGE_KEY, F.unix_seconds("landed_at").alias("second"))
+    deadlines = markers.select(*MARKER_KEY, F.floor("frame_time").alias("second"))
+    seen = (
         arrivals.unionByName(deadlines, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.count("landed").alias("pages"), F.max("due").alias("due"))
+        .groupBy(*PAGE_KEY)
+        .agg(F.max("second").alias("second"))
     )
 
     def delays(stored: DataFrame) -> DataFrame:
-        due = stored.where(F.col("due").isNotNull()).select(*MARKER_KEY, "due")
-        landed = stored.where(F.col("due").isNull()).drop("due")
-        delay = F.col("landed") - F.col("due")
+        is_marker, delay = F.col("href").isNull(), F.col("second") - F.col("due")
+        due = stored.where(is_marker).select(*MARKER_KEY, F.col("second").alias("due"))
+        landed = stored.where(~is_marker).groupBy(*MARKER_KEY, "second").count()
         return (
             landed.join(due, MARKER_KEY, "full")
             .groupBy(*MARKER_KEY)
             .agg(
                 F.max("due").isNotNull().alias("has_marker"),
-                F.coalesce(F.sum("pages"), F.lit(0)).alias("page_count"),
-                F.sum(F.when(delay > 0, F.col("pages")).otherwise(0)).alias("late_count"),
+                F.zeroifnull(F.sum("count")).alias("page_count"),
+                F.sum(F.when(delay > 0, F.col("count")).otherwise(0)).alias("late_count"),
                 F.max(delay).alias("max_delay"),
             )
         )
 
-    return LiveView("late_pages", key, tallies, delays)
+    return LiveView("late_pages", PAGE_KEY, seen, delays)
