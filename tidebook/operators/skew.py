@@ -11,6 +11,13 @@ from tidebook.scratch import Scratch
 
 SALTS = 16
 MAX_BROADCAST_ROWS = 250_000
+HEAVY_ROWS = 1000
+MAX_HEAVY_KEYS = 10_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow, saved table for broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def lookup_join(
@@ -49,6 +56,55 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a narrow, saved ``lookup`` that may be about as long as they are.
+
+    It is broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows; else heavy keys are split.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return split_join(rows, lookup, keys, spread_by, how)
+
+
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that salts only the keys that are heavy in ``rows``.
+
+    The keys of ``rows`` are counted first. A heavy key is dealt over as many partitions as its
+    count calls for, and only its rows of ``lookup`` are copied. At most ``MAX_HEAVY_KEYS`` are
+    treated so, which bounds their broadcast and leaves any other key a tiny share of the rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.least(F.ceil(F.col("count") / HEAVY_ROWS), F.lit(partitions))
+    heavy = F.broadcast(
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > HEAVY_ROWS)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HEAVY_KEYS)
+        .select(*keys, ways.alias("salt"))
+    )
+    salts = F.coalesce("salt", F.lit(1))
+    salted = rows.join(heavy, list(keys), "left").withColumn(
+        "salt", F.pmod(F.xxhash64(*spread_by), salts)
+    )
+    copies = lookup.join(heavy, list(keys), "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
     """A number below ``salts`` that depends only on ``columns``."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
