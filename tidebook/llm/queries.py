@@ -8,20 +8,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.llm.fingerprints import edit_trial
+from tidebook.llm.language import identify_languages, learn_profiles
 from tidebook.llm.mixing import cyclic_weights, mix_sources
+from tidebook.llm.near_duplicates import Similarity, find_near_duplicates
+from tidebook.llm.neighbours import build_index
 from tidebook.llm.pattern_packing import pack_by_patterns
+from tidebook.llm.quality import fit_quality_model, score_quality
+from tidebook.llm.repeats import remove_repeats
 from tidebook.llm.sharding import shard_by_bytes, text_size
+from tidebook.llm.tasks import held_out
 from tidebook.llm.token_matrices import pack_token_matrices, write_token_matrices
 from tidebook.llm.tokens import Vocabulary, token_pieces
 from tidebook.scratch import fresh_location
 
 SEQUENCE_TOKENS = 4096
+GOOD_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles overlap by 80 %, and keep one of each group."""
+    return find_near_duplicates(read_table(spark, data_dir), Similarity(words=4, percent=80))
+
+
 def token_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as packed rows of byte-level BPE ids, and return what was written."""
     vocabulary = Vocabulary.named("byte_bpe_50k.json", end_id=50256)
@@ -48,11 +61,63 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text's quality, having learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every text, and compare it with an edited version and with the next text."""
+    return edit_trial(read_table(spark, data_dir)).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
 def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences, and list each piece's place and checksum."""
     return packing_list(read_table(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 largest inner products for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every text's language, having learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir)
+    profiles = learn_profiles(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all but the first occurrence of every 100-byte string, and report what went."""
+    n_bytes = F.length(_text_bytes()).cast("long")
+    return remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), 100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packing_list(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` goes. A checksum stands for its ids, which need not be moved."""
     pieces = token_pieces(docs, Vocabulary.named("word_bpe_49k.json", end_id=1), SEQUENCE_TOKENS)
