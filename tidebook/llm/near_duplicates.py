@@ -32,7 +32,7 @@ from tidebook.llm.hyperminhash import (
     rows_per_band,
     shingle_sets,
 )
-from tidebook.llm.tasks import Columns, map_groups, map_texts, whole_row
+from tidebook.llm.tasks import Columns, map_groups, map_texts, whole_row, workspace
 from tidebook.operators.skew import balanced_join, broadcast_if_small, first_rows
 from tidebook.scratch import Scratch
 
@@ -69,7 +69,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     results = Scratch(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with Scratch(docs.sparkSession) as scratch:
+    with workspace(docs.sparkSession) as scratch:
         banded = scratch.save(_band(texts, similarity))
         copies, originals = _split_off_copies(banded, scratch)
         roots = _components(texts, originals, copies, similarity, scratch)

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from tidebook.llm.arrays import WINDOWS_PER_STEP, flat_bytes, window_argmin, window_hashes
 from tidebook.llm.suffix_array import maximal_repeats
-from tidebook.llm.tasks import Columns, map_batches, map_texts, whole_row, with_text
+from tidebook.llm.tasks import Columns, map_batches, map_texts, whole_row, with_text, workspace
 from tidebook.operators.skew import balanced_join, split_join
 from tidebook.scratch import Scratch
 
@@ -269,7 +269,7 @@ def _repeats_at_anchor(rows: list[tuple], min_length: int) -> Iterator[tuple]:
 
 def _cut(docs: DataFrame, min_length: int, max_fragments: int, whole_characters: bool) -> DataFrame:
     """Each whole ``row`` with its ``kept`` bytes and ``removed`` runs."""
-    with Scratch(docs.sparkSession) as scratch:
+    with workspace(docs.sparkSession) as scratch:
         repeats = find_repeats(docs, scratch, min_length, max_fragments)
         spans = Scratch(docs.sparkSession).save(repeats.later_spans())
 

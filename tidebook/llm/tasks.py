@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -16,13 +17,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidebook.llm.arrays import run_starts
+from tidebook.scratch import Scratch
 
 SLICE_BYTES = 1 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Sequence[Any]
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch tables for a job of many steps, whose shuffle files go as soon as each step is saved.
+
+    Spark would otherwise keep them until some later garbage collection, and the job would need the
+    disk of all its steps together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
