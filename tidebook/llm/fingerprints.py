@@ -47,13 +47,15 @@ def edit_trial(docs: DataFrame) -> DataFrame:
     Rows that share an id follow each other by descending text. No rows give none.
     """
     text = F.col("text")
-    ring = _ring(docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")))
+    # Fingerprints are made before the exchange, since Spark forgets its layout after a Python step.
+    texts = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    ring = _ring(texts.withColumn("fingerprint", fingerprint(text)))
+    lent = ("text", "fingerprint")
     in_turn = Window.partitionBy("arc").orderBy("is_guest", F.desc("doc_id"), F.desc(text))
     third = F.floor(F.length(text) / 3).cast("int")
     edited = F.concat(F.left(text, F.length(text) - third), F.left("next_text", third))
     return (
-        ring.withColumn("fingerprint", fingerprint(text))
-        .withColumns({f"next_{name}": F.lead(name).over(in_turn) for name in ("text", "fingerprint")})
+        ring.withColumns({f"next_{name}": F.lead(name).over(in_turn) for name in lent})
         .where(~F.col("is_guest"))
         .select("doc_id", "text", edited.alias("edited"), "fingerprint", "next_fingerprint")
         .withColumn("edited_fingerprint", fingerprint("edited"))
@@ -79,6 +81,6 @@ def _ring(docs: DataFrame) -> DataFrame:
     seats = F.when(doc_id == constant_array(tops)[F.col("own")], F.array(own, guest))
     return (
         docs.withColumn("own", count_below(doc_id, tops))
-        .select("doc_id", "text", F.inline(seats.otherwise(F.array(own))))
+        .select(*docs.columns, F.inline(seats.otherwise(F.array(own))))
         .repartitionById(len(tops), "arc")
     )
