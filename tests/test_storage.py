@@ -101,7 +101,7 @@ def test_changing_regions_rewrites_no_other_region(spark, output):
 
 
 def test_a_long_log_is_rewritten_without_losing_entries(spark, output, monkeypatch):
-    monkeypatch.setattr("tidebook.sources.environment.MAX_LOG_PARTS", 2)
+    monkeypatch.setattr("tidebook.sources.store.MAX_LOG_PARTS", 2)
     environment = Environment(spark, output)
     for entry in range(4):
         environment.append_log(NUMBERS, spark.range(entry, entry + 1))

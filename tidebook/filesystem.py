@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from typing import Any
@@ -34,14 +35,42 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files under a folder."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last changed, in epoch seconds."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.getFileStatus(target).getModificationTime() / 1000
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if there is no such folder."""
+    filesystem, folder = resolve(spark, path)
+    entries = filesystem.listStatus(folder) if filesystem.exists(folder) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear with all of its content at once; never replace an existing one."""
+    """Make a new file appear with all of its content at once; of rival writers only one succeeds.
+
+    That holds on HDFS, whose rename refuses an existing target, and on local and NFS folders, where
+    a hard link does. An object store that renames by copying needs a single writer at a time.
+    """
     filesystem, target = resolve(spark, path)
-    _, hidden = resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
-    stream = filesystem.create(hidden, False)
+    _, draft = resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(hidden, target):
-        raise FileExistsError(path)
+    try:
+        if filesystem.getUri().getScheme() == "file":
+            os.link(*(filesystem.makeQualified(one).toUri().getPath() for one in (draft, target)))
+        elif filesystem.exists(target) or not filesystem.rename(draft, target):
+            raise FileExistsError(path)
+    finally:
+        filesystem.delete(draft, False)

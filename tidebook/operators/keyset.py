@@ -21,10 +21,13 @@ class KeySet:
         self.column = column
         self.keys = source.select(column).distinct()
         listed = [str(key) for (key,) in self.keys.take(max_listed + 1)]
-        self._is_member = None
+        self._is_empty, self._is_member = not listed, None
         if len(listed) <= max_listed:
             self._is_member = F.expr(f"{column} IN ({', '.join(listed)})" if listed else "false")
 
+    def __bool__(self) -> bool:
+        return not self._is_empty
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the set."""
         if self._is_member is None:

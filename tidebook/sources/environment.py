@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import HOUR, floor_to, utc_day
+from tidebook.operators.keyset import KeySet
 from tidebook.operators.skew import lookup_join, salt
 from tidebook.schemas import (
     BIGINT,
@@ -20,10 +21,9 @@ from tidebook.schemas import (
     STRING,
     Table,
 )
-from tidebook.sources.store import Store
+from tidebook.sources.poll_store import PollStore
 
 DEFAULT_ENVIRONMENT = "production"
-MAX_LOG_PARTS = 32
 
 BOOK = Table(ORDER_BOOK.name, dict(ORDER_BOOK.types, poll_id=BIGINT))
 HISTORY = Table(
@@ -58,11 +58,12 @@ REGION_LOG = Table(
         fetched_count=BIGINT,
         kept_count=BIGINT,
         duplicate_count=BIGINT,
+        replaced=BOOLEAN,
     ),
 )
 
 
-class Environment(Store):
+class Environment(PollStore):
     """The tables of one named environment under ``root``. Changes show after :meth:`publish`."""
 
     def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_ENVIRONMENT) -> None:
@@ -118,11 +119,10 @@ class Environment(Store):
         placed = _with_poll_id(frames).withColumns(layout).hint("rebalance", "hour", "salt")
         return self.append(table, placed)
 
-    def append_log(self, table: Table, entries: DataFrame) -> None:
-        """Add ``entries`` to a log, which is rewritten now and then to keep its files few."""
-        self.append(table, entries)
-        if len(self.parts(table)) > MAX_LOG_PARTS:
-            self.replace(table, self.read(table).hint("rebalance"))
+    def withdraw_frames(self, polls: KeySet) -> None:
+        """Take the frames of ``polls`` out of the history, leaving all files as they are."""
+        for table in (HISTORY, THINNED_HISTORY):
+            self.withdraw(table, polls)
 
     def _regions_except(self, regions: DataFrame) -> DataFrame:
         listed = regions.select("region_id").distinct()

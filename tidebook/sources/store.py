@@ -6,23 +6,35 @@ Every write goes to a new *part* folder, and a numbered manifest says which part
     <location>/manifests/<version>.json
 
 Creating the next manifest is the only step that readers can notice, so a job that stops half-way
-changes nothing. Files are never altered or deleted.
+changes nothing. Files are never altered, and only the run that wrote a part ever deletes it.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from copy import deepcopy
 from itertools import count
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import filesystem
 from tidebook.schemas import STRING, Table
 
+MAX_LOG_PARTS = 32
+PUBLISH_ATTEMPTS = 5
+# How long a replaced part stays by default, for the readers that opened it.
+GRACE_SECONDS = 3_600
+
+# The folders of the parts that this process has written and finished with, by location and name.
+_OWN_PARTS: dict[str, dict[str, str]] = {}
+
+Result = TypeVar("Result")
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another writer changed the same table in a way that clashes. Nothing changed; run again."""
@@ -42,9 +54,17 @@ class PartFolder:
             rows.to(table.schema)
             .write.option("maxRecordsPerFile", rows_per_file or 0)
             .partitionBy(*table.partition_by)
-            .parquet(f"{self.location}/{table.name}/part={part}")
+            .parquet(self.part_path(table, part))
         )
 
+    def part_path(self, table: Table, part: str) -> str:
+        return f"{self.location}/{table.name}/part={part}"
+
+    def parts_in_storage(self, table: Table) -> list[str]:
+        """Every part of ``table`` that has a folder, whether or not it counts."""
+        names = filesystem.names_in(self.spark, f"{self.location}/{table.name}")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
     def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
         """The rows of some parts of ``table``, with each row's part in the column ``part``."""
         schema = table.schema.add("part", STRING)
@@ -53,7 +73,7 @@ class PartFolder:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         folder = f"{self.location}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/part={part}" for part in parts)).select(schema.names)
+        return reader.parquet(*(self.part_path(table, part) for part in parts)).select(schema.names)
 
 
 class Store(PartFolder):
@@ -64,8 +84,12 @@ class Store(PartFolder):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.version, self._published = self._newest_manifest()
-        self._parts = deepcopy(self._published)
+        self._written: dict[str, str] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Give up all unpublished changes and see what readers see now."""
+        self._move_to(*self._newest_manifest())
 
     def tables(self) -> list[str]:
         return sorted(self._parts)
@@ -82,9 +106,16 @@ class Store(PartFolder):
         """Write ``rows`` as a new part of ``table`` and return the part's name."""
         part = f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         self.write_part(table, part, rows, rows_per_file)
+        self._written[part] = self.part_path(table, part)
         self._parts.setdefault(table.name, []).append(part)
         return part
 
+    def append_log(self, table: Table, entries: DataFrame) -> None:
+        """Add ``entries`` to a log, which is rewritten now and then to keep its files few."""
+        self.append(table, entries)
+        if len(self.parts(table)) > MAX_LOG_PARTS:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Let ``rows``, which may be computed from ``table`` itself, be all of ``table``."""
         self.keep_only(table, [self.append(table, rows)])
@@ -97,22 +128,70 @@ class Store(PartFolder):
         """Empty every table."""
         self._parts = {name: [] for name in self._parts}
 
+    def has_changed(self, table: Table) -> bool:
+        """Whether ``table`` has changes that are not published yet."""
+        return self.parts(table) != self._published.get(table.name, [])
+
     def publish(self) -> None:
         """Show every change made so far to readers, in one step.
 
         What others have published meanwhile is kept, so upkeep can run beside a scanner.
         """
         version, theirs = self._newest_manifest()
-        states = (self._published, self._parts, theirs)
-        parts = {
-            name: _combined(name, *(set(state.get(name, ())) for state in states))
-            for name in {*self._parts, *theirs}
-        }
+        parts = self._combined_with(theirs)
         try:
             filesystem.create_text(self.spark, self._manifest_path(version + 1), json.dumps(parts))
         except FileExistsError as error:
             raise ConcurrentPublishError(self.location) from error
-        self.version, self._published, self._parts = version + 1, parts, deepcopy(parts)
+        self._move_to(version + 1, parts)
+
+    def retrying(self, job: Callable[[], Result]) -> Result:
+        """Run a ``job`` that publishes, again from the newest state if another writer clashes."""
+        for _ in range(PUBLISH_ATTEMPTS - 1):
+            try:
+                return job()
+            except ConcurrentPublishError:
+                self.refresh()
+        return job()
+
+    def parts_in_use(self, grace: float = GRACE_SECONDS) -> set[str]:
+        """The parts that a reader who opened the tables in the last ``grace`` seconds may need."""
+        horizon = time.time() - grace
+        version, tables = self._newest_manifest()
+        used = set().union(*tables.values())
+        while version > 1 and filesystem.modified_at(self.spark, self._manifest_path(version)) > horizon:
+            version -= 1
+            used.update(*self._manifest(version).values())
+        return used
+
+    def expire(self, grace: float = GRACE_SECONDS) -> None:
+        """Delete the parts that this process wrote and that fell out of use ``grace`` seconds ago.
+
+        Nothing else is ever deleted: no input, no write in progress and no part of another run.
+        """
+        own = _OWN_PARTS.get(self.location, {})
+        # Taken before the manifests are read, so that a part published in between is not among them.
+        finished = set(own)
+        for part in finished - self.parts_in_use(grace):
+            if folder := own.pop(part, None):
+                system, own_folder = filesystem.resolve(self.spark, folder)
+                system.delete(own_folder, True)
+
+    def _move_to(self, version: int, parts: dict[str, list[str]]) -> None:
+        self.version, self._published, self._parts = version, parts, deepcopy(parts)
+        if self._written:
+            _OWN_PARTS.setdefault(self.location, {}).update(self._written)
+            self._written = {}
+
+    def _combined_with(self, theirs: dict[str, list[str]]) -> dict[str, list[str]]:
+        states = (self._published, self._parts, theirs)
+        return {
+            name: _combined(name, *(set(state.get(name, ())) for state in states))
+            for name in {*self._parts, *theirs}
+        }
+
+    def _manifest(self, version: int) -> dict[str, list[str]]:
+        return json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/manifests/{version:010d}.json"
@@ -125,9 +204,7 @@ class Store(PartFolder):
 
         beyond = next(2**power for power in count() if is_missing(2**power))
         version = bisect_left(range(1, beyond), True, key=is_missing)
-        if not version:
-            return 0, {}
-        return version, json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+        return version, self._manifest(version) if version else {}
 
 
 def _combined(table_name: str, base: set[str], ours: set[str], theirs: set[str]) -> list[str]:
