@@ -9,7 +9,7 @@ from tidebook.functions.clock import HOUR
 from tidebook.functions.numbers import clamp
 from tidebook.functions.prices import is_quote, mid_price, weighted_mean, weighted_variance
 from tidebook.operators.series import hour_start, quotes
-from tidebook.operators.skew import first_rows, lookup_join, salted_join
+from tidebook.operators.skew import first_rows, lookup_join, salted_join, split_join
 from tidebook.schemas import HISTORY_KEY, MARKET
 from tidebook.scratch import Scratch
 
@@ -119,7 +119,7 @@ def hub_correlation(history: DataFrame, min_pairs: int = 10) -> DataFrame:
     both_move = (F.min(mid) < F.max(mid)) & (F.min(hub_mid) < F.max(hub_mid))
     pearson = F.try_divide(F.covar_pop(mid, hub_mid), F.stddev_pop(mid) * F.stddev_pop(hub_mid))
     return (
-        mids.join(hub_mids, ["type_id", "datetime"])
+        split_join(mids, hub_mids, ["type_id", "datetime"], spread_by=MARKET)
         .where(~is_hub)
         .groupBy(*MARKET, "hub_region_id", "hub_station_id")
         .agg(

@@ -15,6 +15,7 @@ from tidebook.functions.clock import DAY, HOUR, POLL_INTERVAL, floor_to, periods
 from tidebook.functions.numbers import any_null
 from tidebook.functions.prices import is_quote, mid_price, relative_spread
 from tidebook.functions.text import issue_time
+from tidebook.operators.skew import split_join
 from tidebook.schemas import HISTORY_KEY, MARKET
 
 # One halved this many times is zero in double precision, so nothing older has any effect.
@@ -255,7 +256,7 @@ def quotes_at_issue(book: DataFrame, history: DataFrame, max_age: int = HOUR) ->
         .select(*MARKET, issued, "latest.*")
     )
     best = F.when(F.col("buy"), F.col("max_buy")).otherwise(F.col("min_sell")).cast("double")
-    return orders.join(answers, [*MARKET, "issued"]).select(
+    return split_join(orders, answers, [*MARKET, "issued"], spread_by=["id"]).select(
         "id",
         *MARKET,
         "buy",
