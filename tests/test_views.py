@@ -11,7 +11,7 @@ from tidebook.plans import views, views_sql
 from tidebook.schemas import INPUT_TABLES, MARKET_HISTORY
 from tidebook.sources.folder import stream_table
 from tidebook.sources.store import Store
-from tidebook.streaming.frame_views import latest_quotes
+from tidebook.streaming.frame_views import PERIOD, latest_quotes
 
 VIEWS = [name for name in vars(views) if hasattr(views_sql, name.upper()) and "stream" in name]
 
@@ -49,6 +49,18 @@ def test_a_late_frame_joins_two_sessions(spark, tmp_path, output):
     assert values(views.stream_market_sessions(spark, data_dir, output), "frame_count") == [3]
 
 
+def test_a_delivery_rewrites_only_the_periods_it_touches(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, market_history=[history_row(n * PERIOD) for n in range(9)])
+    views.stream_market_sessions(spark, data_dir, output)
+    deliver(data_dir, MARKET_HISTORY, [history_row(PERIOD + 1)])
+    sessions = views.stream_market_sessions(spark, data_dir, output)
+
+    assert values(sessions, "frame_count") == [1] * 8 + [2]
+    for table, sizes in (("rows", [2, 9]), ("results", [1, 9])):
+        written = spark.read.parquet(f"{output}/market_sessions/{table}")
+        assert values(written.groupBy("part").count(), "count") == sizes
+
+
 def test_a_batch_replayed_after_it_was_published_counts_once(spark, tmp_path, output, monkeypatch):
     data_dir = write_tables(tmp_path, market_history=[history_row(0), history_row(1)])
     publish = Store.publish

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import HOUR, POLL_INTERVAL, floor_to, periods_reached
 from tidebook.functions.prices import is_quote, relative_spread
 from tidebook.operators.upkeep import run_number
-from tidebook.schemas import MARKET
-from tidebook.streaming.views import LiveView
+from tidebook.schemas import HISTORY_KEY, MARKET
+from tidebook.streaming.views import LiveView, PeriodView
 
-# A market's series is kept in state rows that each cover this many seconds. That bounds a row's
-# size, spreads a busy market over tasks, and limits what a late frame makes a view work out again.
-STRETCH = 4 * HOUR
-_STRETCH_KEY = [*MARKET, "stretch_start"]
+# Series are worked on in periods of this many seconds. That spreads a busy market over tasks, and
+# limits what a late frame makes a view work out again.
+PERIOD = 4 * HOUR
 
 
 def latest_quotes(frames: DataFrame) -> LiveView:
@@ -30,125 +29,93 @@ def latest_quotes(frames: DataFrame) -> LiveView:
     return LiveView("latest_quotes", MARKET, newest.withColumn("spread", spread))
 
 
-def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR // 4) -> LiveView:
+def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR // 4) -> PeriodView:
     """Each item's mean spread and peak volume in windows that start every ``slide`` seconds.
 
-    Their length ``span`` must be a multiple of ``slide``. The stream sums up each market's distinct
-    quotes per *pane* of ``slide`` seconds, and a window is the sum of its panes. Unlike a streaming
-    ``dropDuplicates``, this merges repeated rows before they are shuffled.
+    Their length ``span`` must be a multiple of ``slide``. Quotes are summed up per *pane* of
+    ``slide`` seconds, and a window is the sum of its panes. It belongs to the period it starts in.
     """
-    key, pane_start = [*MARKET, "pane_start"], F.col("pane_start")
-    quote = F.struct("datetime", "all_volume", relative_spread().alias("spread"))
-    panes = (
-        frames.where(is_quote())
-        .groupBy(*MARKET, floor_to(F.col("datetime"), slide).alias("pane_start"))
-        .agg(F.collect_set(quote).alias("quotes"))
-        .select(
-            *key,
-            F.size("quotes").alias("count"),
-            F.aggregate("quotes.spread", F.lit(0.0), lambda a, b: a + b).alias("spread_sum"),
-            F.array_max("quotes.all_volume").alias("peak"),
-        )
+    pane, start = F.col("pane"), F.col("window_start")
+    first_window = floor_to(F.col("datetime"), slide) - span + slide
+    quotes = frames.where(is_quote()).select(
+        *HISTORY_KEY,
+        "all_volume",
+        relative_spread().alias("spread"),
+        F.explode(periods_reached(first_window, PERIOD, span - slide)).alias("period"),
     )
 
-    def windows(stored: DataFrame) -> DataFrame:
-        starts = F.sequence(pane_start - span + slide, pane_start, F.lit(slide))
+    def windows(rows: DataFrame) -> DataFrame:
         return (
-            stored.withColumn("window_start", F.explode(starts))
-            .groupBy("type_id", "window_start")
+            rows.groupBy("period", "type_id", floor_to(F.col("datetime"), slide).alias("pane"))
+            .agg(
+                F.count("*").alias("count"),
+                F.sum("spread").alias("spread"),
+                F.max("all_volume").alias("peak"),
+            )
+            .withColumn("window_start", F.explode(F.sequence(pane - span + slide, pane, F.lit(slide))))
+            .where(floor_to(start, PERIOD) == F.col("period"))
+            .groupBy("period", "type_id", start)
             .agg(
                 F.sum("count").alias("quote_count"),
-                (F.sum("spread_sum") / F.sum("count")).alias("avg_spread"),
+                (F.sum("spread") / F.sum("count")).alias("avg_spread"),
                 F.max("peak").alias("peak_volume"),
             )
         )
 
-    return LiveView("sliding_liquidity", key, panes, windows)
+    return PeriodView("sliding_liquidity", quotes, _distinct, windows)
 
 
 def price_alerts(
     frames: DataFrame, percent: int = 10, max_step: int = 3 * POLL_INTERVAL
-) -> LiveView:
+) -> PeriodView:
     """Quotes whose mid moved by more than ``percent`` since one at most ``max_step`` seconds old.
 
-    A stretch's alerts are one stored row, so a late quote adds or cancels alerts by replacing it.
+    A late quote adds or cancels alerts, since those of its period are all found again.
     """
-    quote = F.struct("datetime", (F.col("max_buy") + F.col("min_sell")).alias("twice_mid"))
-    reached = periods_reached(F.col("datetime"), STRETCH, max_step)
-    stretches = (
-        frames.where(is_quote())
-        .withColumn("stretch_start", F.explode(reached))
-        .groupBy(*_STRETCH_KEY)
-        .agg(F.sort_array(F.collect_set(quote)).alias("series"))
+    time, new, old = F.col("datetime"), F.col("twice_mid"), F.col("twice_previous")
+    quotes = frames.where(is_quote()).select(
+        *HISTORY_KEY,
+        (F.col("max_buy") + F.col("min_sell")).alias("twice_mid"),
+        F.explode(periods_reached(time, PERIOD, max_step)).alias("period"),
     )
 
-    def is_alert(step: Column) -> Column:
-        old, new = step["old"], step["new"]
-        jump = F.abs(new["twice_mid"] - old["twice_mid"])
+    def alerts(rows: DataFrame) -> DataFrame:
+        series = Window.partitionBy(*MARKET, "period").orderBy(time)
+        mid, previous = (twice.cast("double") / 2 for twice in (new, old))
         return (
-            (new["datetime"] >= F.col("stretch_start"))
-            & (new["datetime"] - old["datetime"] <= max_step)
-            & (jump * 100 > old["twice_mid"] * percent)
-        )
-
-    def alerts(stored: DataFrame) -> DataFrame:
-        mid, previous = (F.col(side)["twice_mid"].cast("double") / 2 for side in ("new", "old"))
-        return stored.select(*MARKET, F.inline("alerts")).select(
-            *MARKET,
-            "new.datetime",
-            F.col("old.datetime").alias("previous_datetime"),
-            mid.alias("mid"),
-            previous.alias("previous_mid"),
-            (mid / previous).alias("price_ratio"),
+            rows.withColumn("previous_datetime", F.lag(time).over(series))
+            .withColumn("twice_previous", F.lag(new).over(series))
+            .where((time >= F.col("period")) & (time - F.col("previous_datetime") <= max_step))
+            .where(F.abs(new - old) * 100 > old * percent)
+            .select(
+                "period",
+                *HISTORY_KEY,
+                "previous_datetime",
+                mid.alias("mid"),
+                previous.alias("previous_mid"),
+                (mid / previous).alias("price_ratio"),
+            )
         )
 
-    steps = F.transform(
-        "series",
-        lambda new, place: F.struct(F.get("series", place - 1).alias("old"), new.alias("new")),
-    )
-    updates = stretches.select(*_STRETCH_KEY, F.filter(steps, is_alert).alias("alerts"))
-    return LiveView("price_alerts", _STRETCH_KEY, updates, alerts)
+    return PeriodView("price_alerts", quotes, _distinct, alerts)
 
 
-def market_sessions(frames: DataFrame, max_step: int = 3 * POLL_INTERVAL) -> LiveView:
+def market_sessions(frames: DataFrame, max_step: int = 3 * POLL_INTERVAL) -> PeriodView:
     """The spells in which a market's frames follow each other within ``max_step`` seconds.
 
-    The stream finds the sessions within each stretch, where a late frame may join two of them.
-    Reading links those that continue from one stretch into the next.
+    The sessions within each period are stored, and a late frame may join two of them. Reading links
+    those that continue from one period into the next.
     """
-    stretch_start = floor_to(F.col("datetime"), STRETCH).alias("stretch_start")
-    stretches = frames.groupBy(*MARKET, stretch_start).agg(
-        F.sort_array(F.collect_set(F.struct("datetime", "all_count"))).alias("series")
-    )
+    time = F.col("datetime")
+    rows = frames.select(*HISTORY_KEY, "all_count", floor_to(time, PERIOD).alias("period"))
 
-    def time_at(place: Column) -> Column:
-        return F.get("series", place)["datetime"]
-
-    def is_border(place: Column) -> Column:
-        return F.coalesce(time_at(place) - time_at(place - 1) > max_step, F.lit(True))
-
-    def session(begin: Column, end: Column) -> Column:
-        return F.struct(
-            time_at(begin).alias("first_datetime"),
-            time_at(end - 1).alias("last_datetime"),
-            (end - begin).alias("frame_count"),
-            F.array_max(F.slice("series.all_count", begin + 1, end - begin)).alias("peak_count"),
-        )
-
-    count = F.size("borders") - 1
-    sessions = F.zip_with(F.slice("borders", 1, count), F.slice("borders", 2, count), session)
-    updates = stretches.withColumn(
-        "borders", F.filter(F.sequence(F.lit(0), F.size("series")), is_border)
-    ).select(*_STRETCH_KEY, sessions.alias("sessions"))
-
-    def linked(stored: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*MARKET).orderBy("first_datetime")
+    def linked(spells: DataFrame, *within: str) -> DataFrame:
+        order = Window.partitionBy(*within, *MARKET).orderBy("first_datetime")
         step = F.col("first_datetime") - F.lag("last_datetime").over(order)
         return (
-            stored.select(*MARKET, F.inline("sessions"))
-            .withColumn("continues", step <= max_step)
+            spells.withColumn("continues", step <= max_step)
             .withColumn("run", run_number(F.col("continues"), order))
-            .groupBy(*MARKET, "run")
+            .groupBy(*within, *MARKET, "run")
             .agg(
                 F.min("first_datetime").alias("first_datetime"),
                 F.max("last_datetime").alias("last_datetime"),
@@ -158,4 +125,12 @@ def market_sessions(frames: DataFrame, max_step: int = 3 * POLL_INTERVAL) -> Liv
             .drop("run")
         )
 
-    return LiveView("market_sessions", _STRETCH_KEY, updates, linked)
+    def sessions(stored: DataFrame) -> DataFrame:
+        alone = dict(first_datetime=time, last_datetime=time, frame_count=F.lit(1))
+        return linked(stored.withColumns({**alone, "peak_count": F.col("all_count")}), "period")
+
+    return PeriodView("market_sessions", rows, _distinct, sessions, linked)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

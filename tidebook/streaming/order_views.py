@@ -5,31 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.ingest import ARRIVAL, ORDER_KEY, ROW_KEY
+from tidebook.operators.ingest import ROW_KEY, first_occurrences
 from tidebook.schemas import MARKER_KEY, PAGE_KEY
-from tidebook.streaming.views import LiveView
+from tidebook.streaming.views import LiveView, PeriodView
 
 
-def kept_orders(rows: DataFrame) -> LiveView:
+def kept_orders(rows: DataFrame) -> PeriodView:
     """Orders, buy orders and volume per poll and region, after first-wins de-duplication.
 
-    The state is the best row so far per poll and id, which a late but earlier row replaces.
+    A poll is a period. Its best row so far per id is stored, and a late but earlier row replaces it.
     """
-    winners = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy(*ORDER_KEY)
-        .agg(F.min(F.struct(*ARRIVAL, "region_id", "buy", "volume")).alias("first"))
-        .select(*ORDER_KEY, "first.region_id", "first.buy", "first.volume")
-    )
+    needed = rows.select("id", *ROW_KEY, "region_id", "buy", "volume")
 
     def totals(kept: DataFrame) -> DataFrame:
-        return kept.groupBy(*MARKER_KEY).agg(
+        return kept.groupBy("period", *MARKER_KEY).agg(
             F.count("*").alias("order_count"),
             F.count_if("buy").alias("buy_count"),
             F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
         )
 
-    return LiveView("kept_orders", ORDER_KEY, winners, totals)
+    by_poll = needed.withColumn("period", F.col("poll_id"))
+    return PeriodView("kept_orders", by_poll, first_occurrences, totals)
 
 
 def order_records(rows: DataFrame) -> LiveView:

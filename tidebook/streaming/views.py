@@ -1,7 +1,8 @@
-"""Live views: streaming aggregates kept in a table that readers can query at any time."""
+"""Live views: results of a stream, kept in a table that readers can query at any time."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,58 +11,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import POLL_INTERVAL
-from tidebook.operators.skew import first_rows
-from tidebook.schemas import Table
+from tidebook.operators.keyset import KeySet
+from tidebook.operators.skew import first_rows, lookup_join
+from tidebook.schemas import BIGINT, STRING, Table
 from tidebook.sources.store import Store
 from tidebook.streaming.runner import start_batches
 
 MERGE_EVERY = 16
 
+# Which parts of a period view hold each period's rows and its results.
+PERIODS = Table("periods", dict(period=BIGINT, rows=STRING, results=STRING))
 
-@dataclass(frozen=True)
-class LiveView:
-    """A streaming aggregate ``updates`` with one row per ``key``, upserted into the table ``name``.
-
-    A batch writes only the rows it changed, and readers take each key's newest row, so a replayed
-    batch changes nothing. ``present`` turns the stored rows into what readers want to see.
 
-    No view has a watermark: a row counts however late it comes. State therefore grows with the keys
-    and is kept on the executors' disks.
-    """
+class View(ABC):
+    """A table ``name`` that follows the stream ``updates``. A row counts however late it comes."""
 
     name: str
-    key: Sequence[str]
     updates: DataFrame
-    present: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, location: str, interval: float | None = POLL_INTERVAL) -> StreamingQuery:
-        """Keep the view at ``location`` up to date, resuming from its saved progress and state."""
-        return start_batches(
-            self.updates,
-            lambda batch, _: self._upsert(self._open(location), batch),
-            f"{location}/{self.name}/progress",
-            interval,
-        )
+        """Keep the view at ``location`` up to date, resuming from its saved progress."""
 
-    def read(self, location: str) -> DataFrame:
-        """The view as of the last batch published at ``location``."""
-        store = self._open(location)
-        rows = self._newest_rows(store, store.parts(self._table))
-        return self.present(rows) if self.present else rows
+        def absorb(batch: DataFrame, _: int) -> None:
+            store = self._open(location)
+            self._absorb(store, batch)
+            store.publish()
+            store.expire()
+
+        return start_batches(self.updates, absorb, f"{location}/{self.name}/progress", interval)
 
     def catch_up(self, location: str) -> DataFrame:
         """Work off everything that has arrived, stop, and return the view."""
         self.start(location, interval=None).awaitTermination()
         return self.read(location)
 
-    @property
-    def _table(self) -> Table:
-        return Table("rows", {field.name: field.dataType for field in self.updates.schema})
+    @abstractmethod
+    def read(self, location: str) -> DataFrame:
+        """The view as of the last batch published at ``location``."""
+
+    @abstractmethod
+    def _absorb(self, store: Store, batch: DataFrame) -> None:
+        """Write what a batch changes. A batch that is replayed must change nothing more."""
 
     def _open(self, location: str) -> Store:
         return Store(self.updates.sparkSession, f"{location}/{self.name}")
 
-    def _upsert(self, store: Store, batch: DataFrame) -> None:
+
+@dataclass(frozen=True)
+class LiveView(View):
+    """A streaming aggregate ``updates`` with one row per ``key``, whose state does not grow per key.
+
+    A batch writes only the rows it changed, and readers take each key's newest row. ``present``
+    turns the stored rows into what readers want to see.
+    """
+
+    name: str
+    key: Sequence[str]
+    updates: DataFrame
+    present: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, location: str) -> DataFrame:
+        store = self._open(location)
+        rows = self._newest_rows(store, store.parts(self._table))
+        return self.present(rows) if self.present else rows
+
+    @property
+    def _table(self) -> Table:
+        return _table_for("rows", self.updates)
+
+    def _absorb(self, store: Store, batch: DataFrame) -> None:
         """Add a batch. Every ``MERGE_EVERY`` parts of like size become one, so that few remain."""
         store.append(self._table, batch)
         count = store.version + 1
@@ -70,10 +88,62 @@ class LiveView:
             merged = store.append(self._table, self._newest_rows(store, parts[-MERGE_EVERY:]))
             store.keep_only(self._table, [*parts[:-MERGE_EVERY], merged])
             count //= MERGE_EVERY
-        store.publish()
 
     def _newest_rows(self, store: Store, parts: list[str]) -> DataFrame:
         rows = store.read_parts(self._table, parts)
         if len(parts) > 1:
             rows = first_rows(rows, self.key, F.desc("part"))
         return rows.drop("part")
+
+
+@dataclass(frozen=True)
+class PeriodView(View):
+    """Results that need all the rows of a ``period``, a column of ``updates``, to absorb a late one.
+
+    The stream has no state. The rows lie in a table, and a batch reads and rewrites only those of
+    the periods it touches: ``distinct`` drops the repeats among them, and ``compute`` turns them
+    into the periods' finished results. ``present`` may link those across periods for readers.
+    """
+
+    name: str
+    updates: DataFrame
+    distinct: Callable[[DataFrame], DataFrame]
+    compute: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, location: str) -> DataFrame:
+        store = self._open(location)
+        results = self._tables(store)[1]
+        rows = _current(store, results, store.read(PERIODS)).drop("period")
+        return self.present(rows) if self.present else rows
+
+    def _tables(self, store: Store) -> tuple[Table, Table]:
+        rows = _table_for("rows", self.updates)
+        return rows, _table_for("results", self.compute(store.read_parts(rows, []).drop("part")))
+
+    def _absorb(self, store: Store, batch: DataFrame) -> None:
+        (rows, results), index = self._tables(store), store.read(PERIODS)
+        touched = KeySet(batch, "period")
+        merged = self.distinct(batch.unionByName(_current(store, rows, touched.select(index))))
+        rows_part = store.append(rows, merged.sortWithinPartitions("period"))
+        stored = store.read_parts(rows, [rows_part]).drop("part")
+        results_part = store.append(results, self.compute(stored))
+        moved = stored.select("period", F.lit(rows_part), F.lit(results_part)).distinct()
+        store.replace(PERIODS, touched.exclude(index).union(moved))
+        for table in (rows, results):
+            store.keep_only(table, _parts_named(store.read(PERIODS), table))
+
+
+def _table_for(name: str, rows: DataFrame) -> Table:
+    return Table(name, {field.name: field.dataType for field in rows.schema})
+
+
+def _parts_named(index: DataFrame, table: Table) -> list[str]:
+    return [part for (part,) in index.select(table.name).distinct().collect()]
+
+
+def _current(store: Store, table: Table, index: DataFrame) -> DataFrame:
+    """The rows of the periods in ``index``; only the parts that it names are opened."""
+    places = index.select("period", F.col(table.name).alias("part"))
+    rows = KeySet(index, "period").select(store.read_parts(table, _parts_named(index, table)))
+    return lookup_join(rows, places, places.columns, table.columns).select(table.columns)
