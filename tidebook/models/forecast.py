@@ -16,23 +16,25 @@ from tidebook.scratch import Scratch
 # Hours over which the trailing price levels are averaged.
 LEVEL_HOURS = (1, 6, 24)
 FEATURES = ["to_open", *(f"to_level_{hours}" for hours in LEVEL_HOURS)]
-# Ridge penalty on standardised features, and the largest log change that is ever forecast.
+# Ridge penalty on standardised features.
 RIDGE = 0.02
-MAX_LOG_CHANGE = 2.0
 
 
-def mid_price_forecast(history: DataFrame, scratch: Scratch) -> DataFrame:
+def mid_price_forecast(
+    history: DataFrame, scratch: Scratch, max_log_change: float = 2.0
+) -> DataFrame:
     """Learn from all days but the last, and forecast every hourly close of the last.
 
     Prices that jump tend to fall back. So one ridge regression for all markets predicts the next
     hour's log change from how far the close is from its hour's open and from its recent levels.
+    No change beyond ``max_log_change`` either way is forecast.
     """
     hours = scratch.save(hourly_features(history))
     last_hour = hours.agg(F.max("known_hour")).first()[0] or 0
     is_test = F.col("hour_start") >= last_hour // DAY * DAY
     examples = hours.where(F.col("actual_mid").isNotNull())
     change = _learn_change(examples.where(~is_test))
-    bounded = clamp(change, F.lit(-MAX_LOG_CHANGE), F.lit(MAX_LOG_CHANGE))
+    bounded = clamp(change, F.lit(-max_log_change), F.lit(max_log_change))
     return examples.where(is_test).select(
         *MARKET,
         "hour_start",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ from tidebook.scratch import Scratch
 FEATURES = ["log_price", "avg_spread", "log_quotes", "variety"]
 # A feature that deviates less than this differs only by rounding and counts as constant.
 MIN_DEVIATION = 1e-12
-MAX_STARTS = 5
+
+log = logging.getLogger(__name__)
 
 
 def market_features(history: DataFrame, min_quotes: int = 10) -> DataFrame:
@@ -39,20 +42,27 @@ def market_features(history: DataFrame, min_quotes: int = 10) -> DataFrame:
     )
 
 
-def market_segments(history: DataFrame, scratch: Scratch, segments: int = 5) -> DataFrame:
+def market_segments(
+    history: DataFrame, scratch: Scratch, segments: int = 5, max_starts: int = 5
+) -> DataFrame:
     """:func:`market_features` with a ``segment`` found by k-means on the standardised features.
 
-    A start that leaves a segment empty is followed by another with a new seed.
+    A start that leaves a segment empty is followed by another with a new seed. If all ``max_starts``
+    do, as they must with fewer different markets than segments, that is reported.
     """
     markets = scratch.save(market_features(history))
     scaled = _standardised(markets)
     if not scaled:
+        log.warning("the markets do not differ, so they form one segment")
         return markets.withColumn("segment", F.lit(0))
     points = markets.withColumn("features", array_to_vector(F.array(*scaled)))
-    for seed in range(MAX_STARTS):
+    for seed in range(max_starts):
         model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
         if all(model.summary.clusterSizes):
             break
+    else:
+        filled = sum(map(bool, model.summary.clusterSizes))
+        log.warning("only %d of %d segments have markets", filled, segments)
     return model.transform(points).drop("features")
 
 
