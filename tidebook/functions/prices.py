@@ -70,7 +70,8 @@ def weighted_variance(price: Column, volume: Column) -> Column:
         sum(v * (p - mean)^2) = n * (cov(v * p, p) - mean * cov(v, p))
 
     instead: Spark accumulates covariances around running means, which keeps the digits and still
-    needs only one pass.
+    needs only one pass. Some are lost where nearly all the volume lies at one large price; see
+    :func:`centred_variance`.
     """
     price = price.cast("double")
     weight = F.when(volume != 0, volume.cast("double"))
@@ -86,6 +87,14 @@ def weighted_stddev(price: Column, volume: Column) -> Column:
     return F.sqrt(weighted_variance(price, volume))
 
 
+def centred_variance(price: Column, volume: Column, centre: Column) -> Column:
+    """:func:`weighted_variance` with all its digits, given a ``centre`` close to the mean."""
+    gap = price.cast("double") - centre
+    shift, square = (F.try_divide(F.sum(volume * term), F.sum(volume)) for term in (gap, gap * gap))
+    variance = square - shift * shift
+    return F.when(variance < 0, 0.0).otherwise(variance)
+
+
 def _only_price(price: Column, volume: Column) -> Column:
     """The price at which all the volume lies, or null if there are several."""
     held = F.when(volume != 0, price)

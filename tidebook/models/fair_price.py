@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.evaluation import evaluated_once, let
 from tidebook.functions.numbers import clamp
-from tidebook.functions.prices import weighted_mean, weighted_stddev
+from tidebook.functions.prices import centred_variance, weighted_mean
 from tidebook.operators.ladders import price_levels
 from tidebook.operators.skew import lookup_join, split_by_size
 from tidebook.scratch import Scratch
@@ -31,7 +31,7 @@ def clipped_fair_price(
 
     Far-off orders are dropped together and the mean is taken again until none is left to drop;
     ``round_count`` says how often that was. A group of at most ``max_levels`` different prices is
-    gathered and finished at once. Larger groups stay spread out and take one aggregation per step.
+    gathered and finished at once. Larger groups stay spread out and take two aggregations a step.
     """
     levels = scratch.save(price_levels(book, _GROUP).withColumnRenamed("order_count", "orders"))
     small, large = split_by_size(levels, _GROUP, max_levels, scratch)
@@ -112,28 +112,31 @@ def _add(left: Column, right: Column) -> Column:
 
 def _clip_by_aggregation(levels: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep one row per group with the range of prices that remains, and narrow it step by step."""
-    price = F.col("price")
-    summary = [
-        F.sum("orders").alias("kept_count"),
-        weighted_mean(price, F.col("volume")).alias("fair_price"),
-        weighted_stddev(price, F.col("volume")).alias("deviation"),
-        F.min(price).alias("low_price"),
-        F.max(price).alias("high_price"),
-    ]
+    price, volume = F.col("price"), F.col("volume")
+
+    def summarised(left: DataFrame, order_count: Column, round_count: int) -> DataFrame:
+        """As in a fold, the deviation is taken around the mean once that is known."""
+        means = left.groupBy(*_GROUP).agg(
+            order_count.alias("order_count"),
+            F.lit(round_count).alias("round_count"),
+            F.sum("orders").alias("kept_count"),
+            weighted_mean(price, volume).alias("fair_price"),
+            F.min(price).alias("low_price"),
+            F.max(price).alias("high_price"),
+        )
+        around = lookup_join(left.select(levels.columns), scratch.save(means), _GROUP, ["price"])
+        deviation = F.sqrt(centred_variance(price, volume, F.col("fair_price")))
+        return scratch.save(around.groupBy(means.columns).agg(deviation.alias("deviation")))
 
     def is_near(value: Column) -> Column:
         return _is_near(value, F.col("fair_price"), F.col("deviation"))
 
     is_settled = is_near(F.col("low_price")) & is_near(F.col("high_price"))
     levels = scratch.save(levels)
-    whole = levels.groupBy(*_GROUP).agg(F.sum("orders").alias("order_count"), *summary)
-    states = [scratch.save(whole.withColumn("round_count", F.lit(0)))]
+    states = [summarised(levels, F.sum("orders"), 0)]
     while not (unsettled := states[-1].where(~is_settled)).isEmpty():
-        narrowed = (
-            lookup_join(levels, unsettled, _GROUP, spread_by=["price"])
-            .where(price.between(F.col("low_price"), F.col("high_price")) & is_near(price))
-            .groupBy(*_GROUP, "order_count", (F.col("round_count") + 1).alias("round_count"))
-            .agg(*summary)
+        narrowed = lookup_join(levels, unsettled, _GROUP, spread_by=["price"]).where(
+            price.between(F.col("low_price"), F.col("high_price")) & is_near(price)
         )
-        states.append(scratch.save(narrowed))
+        states.append(summarised(narrowed, F.max("order_count"), len(states)))
     return reduce(DataFrame.unionByName, states).where(is_settled).select(*_GROUP, *_RESULT)
