@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, records, run_sql, values
 from tests.support.tables import chain, frame, marker, page
 from tidebook.operators.chains import page_chains
+from tidebook.operators.pages import check_pages
 from tidebook.plans.feed import FAILED_FETCHES, fetch_region_orders
 from tidebook.plans.feed_sql import PAGE_CHAIN
 from tidebook.schemas import FEED_PAGES, FEED_POLLS
@@ -16,8 +17,8 @@ from tidebook.sources.store import Store
 @pytest.mark.parametrize("max_folded", [0, 2])
 def test_pointer_jumping_finds_the_same_chains(spark, awkward_dir, max_folded):
     markers, pages = (read_table(spark, awkward_dir, table) for table in (FEED_POLLS, FEED_PAGES))
-    walked = page_chains(markers, pages, Scratch(spark), max_folded).drop("item_count")
-    assert_same_rows(records(walked), run_sql(awkward_dir, PAGE_CHAIN))
+    walked = page_chains(markers, check_pages(pages), Scratch(spark), max_folded)
+    assert_same_rows(records(walked.drop("item_count")), run_sql(awkward_dir, PAGE_CHAIN))
 
 
 def test_a_long_chain_that_runs_into_itself_is_walked_once(spark):
@@ -27,7 +28,7 @@ def test_a_long_chain_that_runs_into_itself_is_walked_once(spark):
     pages.append(page(1, 1, "side entrance", {"items": [], "next": {"href": "p5"}}))
     markers = frame(spark, FEED_POLLS, [marker(1, 1)])
 
-    walked = page_chains(markers, frame(spark, FEED_PAGES, pages), Scratch(spark))
+    walked = page_chains(markers, check_pages(frame(spark, FEED_PAGES, pages)), Scratch(spark))
 
     expected = [(n, f"p{n}", "cycle") for n in range(length)]
     assert values(walked, "page_no", "href", "chain_status") == expected

@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import values
 from tests.support.tables import item, write_tables
 from tidebook.cli import main
-from tidebook.sources.environment import POLL_LOG, Environment
+from tidebook.sources.environment import HISTORY, POLL_LOG, Environment
 
 
 def test_list_describes_every_job(capsys):
@@ -57,5 +57,20 @@ def test_scanning_follows_a_changing_feed_until_reset(spark, tmp_path, output):
     assert values(environment.book(), "id", "region_id") == [("1", 8), ("2", 8), ("3", 7)]
     assert values(environment.history(), "min_sell") == [11, 12]
 
+    def report(name, *columns):
+        saved = str(tmp_path / name)
+        main(["run", name, "--data", output, "--environment", "dev", "--save", saved])
+        return values(spark.read.parquet(saved), *columns)
+
+    sides = report("side_stats", "region_id", "buy", "best_price")
+    assert sides == [(7, True, 10), (8, False, 11), (8, True, 10)]
+    candles = report("hourly_candles", "hour_start", "open_mid", "close_mid")
+    assert (candles[0][1], candles[-1][2]) == (11, 10.5)
+
+    main(["frame", "--time", "7", *place])
+    main(["vacuum", "--grace", "0", *place])
+    assert values(environment.reopened().history(), "min_sell") == [11, 11, 12]
+    assert len(environment.parts_in_storage(HISTORY)) == 1
+
     main(["reset", *place])
     assert environment.reopened().book().isEmpty()

@@ -95,14 +95,14 @@ def test_conflicts_cascade_as_if_polls_were_applied_singly(environment, seed, po
     assert values(environment.book(), "id", "region_id") == sorted(book.items())
 
 
-def test_a_repeated_poll_adds_nothing_and_an_overtaken_one_is_logged(environment):
+def test_a_repeated_poll_adds_nothing_and_an_overtaken_one_leaves_the_book(environment):
     newer = {5: {1: [item(1), item(2, buy=False)]}}
     apply(environment, newer)
     version = environment.version
     apply(environment, newer)
     assert environment.version == version
 
-    assert apply(environment, {4: {1: []}, **newer}) == {4: "out_of_order", 5: None}
+    assert apply(environment, {4: {1: []}, **newer}) == {4: None, 5: None}
     assert values(environment.book().where("region_id = 1"), "id") == ["1", "2"]
     assert environment.history().count() == 1
 

@@ -5,19 +5,22 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tests.support.compare import records, values
 from tests.support.tables import frame, marker, order, raw_order, write_tables
 from tidebook.functions.prices import weighted_stddev
+from tidebook.operators.book import side_stats
 from tidebook.operators.frames import book_frame
 from tidebook.plans import frames
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import Environment
 
 
 def frame_of(spark, orders):
-    return book_frame(frame(spark, ORDER_BOOK, orders), frame_time=0)
+    return book_frame(frame(spark, ORDER_BOOK, orders), 0, Scratch(spark))
 
 
 def test_worked_example_from_polled_rows_to_frame(spark, tmp_path):
@@ -85,6 +88,29 @@ def test_deviation_keeps_its_digits_when_large_prices_lie_close(spark):
     assert deviation == pytest.approx(exact, rel=1e-8)
 
 
+def test_one_unit_beside_two_billion_still_gives_a_deviation(spark):
+    asks = [(1e10, 2_000_000_000), (1e10 + 1024, 1)]
+    orders = [order(n, buy=False, price=price, volume=units) for n, (price, units) in enumerate(asks)]
+    result = frame_of(spark, [*orders, order(9)])
+    assert values(result, "sell_stddev", "buy_stddev") == [(Decimal("0.0229"), 0)]
+
+
+def test_deviations_of_lopsided_sides_match_exact_arithmetic(spark):
+    rng, orders, expected = random.Random(2), [], []
+    for kind in range(2_000):
+        base, reach = 10 ** rng.uniform(-2, 10.9), 10 ** rng.uniform(-7.5, -1)
+        prices = [float(np.float32(base * (1 + reach * rng.random()))) for _ in range(4)]
+        pairs = [(price, rng.choice([1, 7, int(2e9 ** rng.random()), 2 * 10**9])) for price in prices]
+        total = sum(volume for _, volume in pairs)
+        mean = sum(Fraction(price) * volume for price, volume in pairs) / total
+        expected.append(math.sqrt(sum(v * (Fraction(p) - mean) ** 2 for p, v in pairs) / total))
+        orders += [order(0, type_id=kind, station_id=None, price=p, volume=v) for p, v in pairs]
+
+    sides = side_stats(frame(spark, ORDER_BOOK, orders).repartition(3), Scratch(spark))
+    found = [deviation for _, deviation in values(sides, "type_id", "price_stddev")]
+    assert found == pytest.approx(expected, rel=0, abs=0.000052)
+
+
 def test_a_frame_is_stored_once_with_decimal_prices(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, order_book=[order(1), order(2, buy=False)])
     for frame_time in (100, 100, 399.5):

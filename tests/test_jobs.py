@@ -14,7 +14,8 @@ from tests.support.tables import (
 )
 from tidebook.functions.clock import DAY, HOUR
 from tidebook.jobs.archive import visible_snapshots
-from tidebook.jobs.history import BACKFILL_LOG, append_frames, thin_history
+from tidebook.jobs.backfill import BACKFILL_LOG
+from tidebook.jobs.history import append_frames, thin_history
 from tidebook.operators.flow import orders_as_of
 from tidebook.plans import flow, frames, tables, tables_sql
 from tidebook.plans.common_sql import KEPT

@@ -4,14 +4,26 @@ import json
 
 from tests.support.compare import values
 from tests.support.tables import frame, item, page
-from tidebook.operators.pages import check_pages, field_profile, item_violations, typed_items
+from tidebook.operators.pages import (
+    check_pages,
+    decode_pages,
+    field_profile,
+    item_violations,
+    typed_items,
+)
 from tidebook.schemas import FEED_PAGES
+from tidebook.scratch import Scratch
 
 
 def page_of(spark, items, copies=1):
     return frame(spark, FEED_PAGES, [page(1, 1, "p0", {"items": items})] * copies)
 
 
+def written(spark, *items):
+    """A page whose items are given as JSON text."""
+    return frame(spark, FEED_PAGES, [page(1, 1, "p0", f'{{"items": [{", ".join(items)}]}}')])
+
+
 def decoded(spark, items, column):
     return [value for _, value in values(typed_items(page_of(spark, items)), "item_pos", column)]
 
@@ -32,6 +44,15 @@ def test_bodies_are_classified_strictly(spark):
         '{"items": [], "next": {"href": "a"': ("not_json", None),
         '{"items": [], "next": [tre]}': ("not_json", None),
         '{"items": []}]}': ("not_json", None),
+        '{"items":[]}], "x": [1': ("not_json", None),
+        '{"items":[]}], "pages": [{"items":[]}': ("not_json", None),
+        '{"items": [tru], "z": 1}': ("not_json", None),
+        '{"items": [], "next": {"href": tru}}': ("not_json", None),
+        '""': ("not_json", None),
+        '{"items": 1, "a": 1, "a": 2}': ("no_items", None),
+        '{"items": [], "next": {"href": "a", "rel": 1, "rel": 2}}': ("ok", "next"),
+        '{"items": [], "next": {"href": {"a": 1, "a": 2}}}': ("ok", "broken"),
+        '{"items": [], "\\u006Eext": null}': ("ok", "broken"),
         '{"Items": []}': ("no_items", None),
         '{"items": "[]"}': ("no_items", None),
         '\n{"cache": {"next": 1},\n "items": []}\n': ("ok", "last"),
@@ -44,8 +65,9 @@ def test_bodies_are_classified_strictly(spark):
     }
     bodies = list(expected)
     pages = frame(spark, FEED_PAGES, [page(n, 1, "p0", body) for n, body in enumerate(bodies)])
-    found = values(check_pages(pages), "poll_id", "status", "link")
-    assert {bodies[n]: (status, link) for n, status, link in found} == expected
+    for checked in (check_pages(pages), decode_pages(pages, Scratch(spark))[0]):
+        found = values(checked, "poll_id", "status", "link")
+        assert {bodies[n]: (status, link) for n, status, link in found} == expected
 
 
 def test_only_empty_and_unquoted_false_values_mean_sell(spark):
@@ -102,3 +124,33 @@ def test_profile_counts_top_level_members_of_each_page_once(spark):
         ("id", "number", True, 2),
         ("id", "string", True, 1),
     ]
+
+
+def test_unquoted_numbers_stay_as_written_and_prices_are_rounded_once(spark):
+    items = written(
+        spark,
+        '{"id":1.50000000000,"duration":1e2,"price":16777217.0000000001,"issued":"\\"id\\":1.0}"}',
+        '{"\\u0069d" : 12345678.5 , "duration": -0, "price": 16777217, "issued": 1E+400}',
+    )
+    assert values(typed_items(items), "id", "duration", "price", "issued_date") == [
+        ("1.50000000000", "1e2", 16777218, '"id":1.0}'),
+        ("12345678.5", "-0", 16777216, "1E+400"),
+    ]
+    assert values(item_violations(items).where("problem = 'too_long'"), "item_pos") == [0]
+
+
+def test_a_repeated_key_in_an_ignored_member_changes_nothing(spark):
+    extra = '{"buy": "false", "extra": {"a": 1, "a": 2}}'
+    items = written(spark, extra, '{"zz": "x", "{": [], "zz": 1e400}', json.dumps(extra))
+    assert values(typed_items(items), "item_pos", "buy") == [(0, True), (1, False), (2, False)]
+    assert values(field_profile(items), "field_name", "json_type", "item_count") == [
+        ("buy", "string", 1),
+        ("extra", "object", 1),
+        ("zz", "number", 1),
+        ("{", "array", 1),
+    ]
+
+
+def test_very_long_strings_and_arrays_are_read(spark):
+    items = page_of(spark, [item(1, note='{"\n' * 100_000, more=["{"] + [1.5] * 100_000)])
+    assert values(typed_items(items), "id") == ["1"] and field_profile(items).count() == 12

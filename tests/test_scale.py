@@ -7,10 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records, run_sql, values
+from tests.support.tables import MIDNIGHT, frame, history_row, order
 from tidebook.functions.prices import price_band
-from tidebook.operators.frames import book_frame
+from tidebook.operators.frames import market_aggregates
 from tidebook.operators.keyset import KeySet
-from tidebook.operators.skew import lookup_join, running_sums, salted_join
+from tidebook.operators.regional import hub_correlation
+from tidebook.operators.series import quotes_at_issue
+from tidebook.operators.skew import lookup_join, running_sums, salted_join, split_join
 from tidebook.plans import (
     book,
     flow,
@@ -22,7 +25,8 @@ from tidebook.plans import (
     polls,
     polls_sql,
 )
-from tidebook.schemas import ORDER_BOOK, RAW_ORDERS
+from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK, RAW_ORDERS, RAW_POLLS
+from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_table
 
 NO_BROADCAST = {
@@ -46,7 +50,7 @@ def plan_of(capsys, settings):
 
 
 def test_a_frame_takes_one_narrow_scan_and_one_shuffle(spark, small_dir, plan_of):
-    plan = plan_of(book_frame(read_table(spark, small_dir, ORDER_BOOK), frame_time=0))
+    plan = plan_of(market_aggregates(read_table(spark, small_dir, ORDER_BOOK)))
 
     assert [plan.count(node) for node in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
     assert "Join" not in plan and "Python" not in plan
@@ -90,6 +94,55 @@ def test_a_salted_join_spreads_a_hot_key(hot_rows, settings):
     assert sum(sizes) == 20_000 and max(sizes) < 8_000
 
 
+@pytest.mark.parametrize("how, rows", [("inner", 19_950), ("left", 20_000), ("left_anti", 50)])
+def test_a_split_join_spreads_a_hot_key_and_keeps_the_rows(hot_rows, settings, how, rows):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    lookup = hot_rows.where("key < 19950").select("key").distinct()
+    joined = split_join(hot_rows, lookup, ["key"], ["id"], how)
+
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == rows and max(sizes) < 8_000
+
+
+def test_orders_issued_in_one_market_and_second_are_matched_in_many_tasks(spark, settings):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    ids = F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<string>"))
+    orders = frame(spark, ORDER_BOOK, [order(0)]).withColumn("id", ids)
+    matched = quotes_at_issue(orders, frame(spark, MARKET_HISTORY, [history_row(MIDNIGHT)]))
+
+    sizes = values(matched.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 20_000 and max(sizes) < 8_000
+
+
+def test_an_item_quoted_in_thousands_of_markets_is_salted_against_its_hub(spark, settings, plan_of):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    quotes = frame(spark, MARKET_HISTORY, [history_row(time, 1 + time) for time in range(10)])
+    stations = F.explode(F.sequence(F.lit(0), F.lit(3_000)))
+    result = hub_correlation(quotes.withColumn("station_id", stations))
+
+    assert re.search(r"SortMergeJoin \[type_id\S+ datetime\S+ salt", plan_of(result))
+    assert values(result, "pair_count", "mean_ratio") == [(10, 1)] * 3_000
+
+
+def test_the_poll_cycle_scans_bodies_once_and_never_shuffles_them(spark, awkward_dir, monkeypatch, capsys):
+    save, scans = Scratch.save, []
+
+    def watch(scratch, rows):
+        if any("feed_pages" in name for name in rows.inputFiles()):
+            rows.explain()
+            scans.append(capsys.readouterr().out)
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", watch)
+    polls.poll_outcomes(spark, awkward_dir)
+    assert len(scans) == 1 and not re.search("hashpartitioning|Sort|Join", scans[0])
+
+
+def test_the_book_at_a_poll_reads_no_later_poll(spark, small_dir, plan_of):
+    poll_id = values(read_table(spark, small_dir, RAW_POLLS).select("poll_id").distinct(), "poll_id")[9]
+    assert f"LessThanOrEqual(poll_id,{poll_id})" in plan_of(flow.book_at_poll(spark, small_dir, poll_id))
+
+
 def test_spark_can_split_what_salting_leaves_too_large(hot_rows, settings, plan_of):
     settings(
         {

@@ -15,12 +15,13 @@ from tidebook import filesystem
 from tidebook.schemas import FEED_PAGES, FEED_POLLS
 from tidebook.scratch import Scratch
 from tidebook.sources.crawler import Crawler
-from tidebook.sources.environment import POLL_LOG, Environment
+from tidebook.sources.environment import BOOK, POLL_LOG, Environment
 from tidebook.sources.feed import CapturedFeed, LiveFeed
 from tidebook.sources.landing_zone import LandingZone
-from tidebook.streaming.drill import crashing_at
+from tidebook.sources.store import Store
+from tidebook.streaming.drill import crashing, restart_drill
 from tidebook.streaming.landing import land_polls, landing_report, start_polling
-from tidebook.streaming.scanner import scan_folder, scan_landing
+from tidebook.streaming.scanner import pages_of, scan_folder, scan_landing
 
 MARKET = [item(1), item(2, buy=False)]
 FEED = feed_of({1: {1: MARKET, 2: [item(3)]}, 2: {1: None}, 3: {1: [*MARKET, item(4)], 2: []}})
@@ -33,8 +34,8 @@ def test_a_crash_before_publishing_hides_the_poll_until_the_restart(spark, tmp_p
     environment = Environment(spark, output)
 
     with pytest.raises(StreamingQueryException, match="PlannedCrash"):
-        crashing = crashing_at(environment, version=3)
-        scan_folder(crashing, data_dir, None, files_per_batch=1).awaitTermination()
+        doomed = crashing(environment, from_version=2)
+        scan_folder(doomed, data_dir, None, files_per_batch=1).awaitTermination()
     stopped = environment.reopened()
     assert values(stopped.book(), "id", "poll_id") == [("1", 1), ("2", 1), ("3", 1)]
     assert values(stopped.history(), "poll_id") == [1]
@@ -51,14 +52,15 @@ def test_a_landing_stopped_between_polls_resumes_and_feeds_the_scanner(spark, ou
     due = frame(spark, FEED_POLLS, FEED["feed_polls"])
     feed = CapturedFeed(frame(spark, FEED_PAGES, FEED["feed_pages"]))
     create_text = filesystem.create_text
+    monkeypatch.setattr("tidebook.streaming.landing.POLLS_PER_LANDING", 1)
 
-    def stop_at_second_receipt(session, path, text):
-        if zone.holds(1):
+    def stop_at_second_poll(session, path, text):
+        if zone.newest_poll() and "receipts" not in path:
             raise OSError("stopped")
         create_text(session, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(filesystem, "create_text", stop_at_second_receipt)
+        patch.setattr(filesystem, "create_text", stop_at_second_poll)
         land_polls(zone, due, feed)
     assert values(landing_report(zone), "poll_id") == [1, 1]
 
@@ -79,7 +81,8 @@ def test_the_live_feed_stops_at_failures_cycles_and_foreign_links(spark, tmp_pat
     for name, href in {**links, "c0": "https://elsewhere.example/"}.items():
         (tmp_path / name).write_text(json.dumps({"items": [], "next": {"href": href}}))
     (tmp_path / "d0").write_text('{"items": [{"note": "Zölvra')
-    starts = [marker(1, n, start_href=address(f"{name}0")) for n, name in enumerate("abcd")]
+    (tmp_path / "e0").write_bytes(b'{"items": ["\xff"]}')
+    starts = [marker(1, n, start_href=address(f"{name}0")) for n, name in enumerate("abcde")]
 
     feed = LiveFeed(Crawler(retry_pause=0))
     pages = feed.fetch(frame(spark, FEED_POLLS, starts), Scratch(spark))
@@ -94,8 +97,36 @@ def test_the_live_feed_stops_at_failures_cycles_and_foreign_links(spark, tmp_pat
         (1, 0, *fetched("b0")),
         (1, 1, *fetched("absent")),
         (2, 0, *fetched("c0")),
+        (2, 1, "https://elsewhere.example/", None),
         (3, 0, *fetched("d0")),
+        (4, 0, address("e0"), None),
     ]
+    failures = values(pages.where("body IS NULL"), "region_id", "failure")
+    assert failures == [(1, "unreachable"), (2, "site_not_allowed"), (4, "not_utf8")]
+
+
+def test_a_link_to_an_allowed_site_is_followed(tmp_path):
+    last = '{"items":[]}'
+    (tmp_path / "start").write_text(json.dumps({"items": [], "next": {"href": f"data:,{last}"}}))
+    pages = Crawler(allowed_sites=("data:",)).follow((tmp_path / "start").as_uri())
+    assert [page["body"] for page in pages][1:] == [last]
+
+
+def test_a_batch_opens_only_the_page_files_of_its_polls(spark, tmp_path, output):
+    data_dir = str(tmp_path / "with space")
+    for poll in (1, 2):
+        deliver(data_dir, FEED_PAGES, [row for row in FEED["feed_pages"] if row["poll_id"] == poll])
+        pages = pages_of(frame(spark, FEED_POLLS, [marker(poll, 1)]), data_dir, Store(spark, output))
+        assert len(pages.inputFiles()) == 1 and set(values(pages, "poll_id")) == {poll}
+
+
+def test_the_drill_stops_with_an_accepted_poll_unpublished(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, **feed_of({1: {1: MARKET}, 2: {1: None}}))
+    environment = Environment(spark, output)
+
+    assert restart_drill(environment, data_dir)
+    assert len(environment.parts_in_storage(BOOK)) == 2
+    assert values(environment.reopened().history(), "poll_id") == [1]
 
 
 def test_the_fetching_task_loads_where_the_package_is_absent(spark, monkeypatch):

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tidebook.functions.clock import POLL_INTERVAL
+from tidebook.jobs.history import record_book
+from tidebook.jobs.vacuum import vacuum
 from tidebook.operators.regions import regions_to_poll
 from tidebook.plans import (
     book,
@@ -25,10 +27,12 @@ from tidebook.plans import (
 )
 from tidebook.schemas import REGION_CONFIG
 from tidebook.session import build_session
+from tidebook.sources.crawler import Crawler
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT, Environment
 from tidebook.sources.feed import LiveFeed
 from tidebook.sources.folder import read_table
 from tidebook.sources.landing_zone import LandingZone
+from tidebook.sources.store import GRACE_SECONDS
 from tidebook.streaming.landing import start_polling
 from tidebook.streaming.scanner import scan_landing
 
@@ -89,11 +93,12 @@ def _scan(arguments: argparse.Namespace) -> None:
         raise argparse.ArgumentError(None, str(error)) from error
     environment = Environment(spark, arguments.output, arguments.environment)
     zone = LandingZone(spark, f"{environment.location}/landing")
+    live = LiveFeed(Crawler(allowed_sites=tuple(arguments.allow_site)))
     if arguments.once:
-        start_polling(zone, regions, LiveFeed(), poll_interval=None).awaitTermination()
+        start_polling(zone, regions, live, poll_interval=None).awaitTermination()
         scan_landing(environment, zone, poll_interval=None).awaitTermination()
     else:
-        start_polling(zone, regions, LiveFeed(), arguments.interval)
+        start_polling(zone, regions, live, arguments.interval)
         # Looking for landed polls often keeps a poll from waiting a whole interval to be applied.
         scan_landing(environment, zone, arguments.interval / 20)
         spark.streams.awaitAnyTermination()
@@ -106,6 +111,18 @@ def _reset(arguments: argparse.Namespace) -> None:
     environment.publish()
 
 
+def _frame(arguments: argparse.Namespace) -> None:
+    """Append a frame of an environment's stored book to its history, and say what became of it."""
+    environment = Environment(build_session(), arguments.output, arguments.environment)
+    print(*record_book(environment, arguments.time))
+
+
+def _vacuum(arguments: argparse.Namespace) -> None:
+    """Merge an environment's small files, and list the folders that no reader needs any more."""
+    environment = Environment(build_session(), arguments.output, arguments.environment)
+    print("".join(f"{folder}\n" for folder in vacuum(environment, arguments.grace)), end="")
+
+
 def _option(text: str) -> tuple[str, int | str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -146,8 +163,22 @@ def _parser() -> argparse.ArgumentParser:
     scan.add_argument("--address-template", required=True, help="with {} for the region id")
     scan.add_argument("--interval", type=float, default=POLL_INTERVAL, help="seconds between polls")
     scan.add_argument("--once", action="store_true", help="poll once and stop")
+    scan.add_argument(
+        "--allow-site",
+        action="append",
+        default=[],
+        metavar="ADDRESS",
+        help="another site that pages may link to, such as https://cdn.example",
+    )
 
     reset = command("reset", _reset)
-    reset.add_argument("--output", required=True, help="folder of the environments")
-    reset.add_argument("--environment", required=True)
+    frame = command("frame", _frame)
+    upkeep = command("vacuum", _vacuum)
+    for subparser in (reset, frame, upkeep):
+        subparser.add_argument("--output", required=True, help="folder of the environments")
+        subparser.add_argument("--environment", required=True)
+    frame.add_argument("--time", type=int, help="in epoch seconds; by default the present")
+    upkeep.add_argument(
+        "--grace", type=float, default=GRACE_SECONDS, help="seconds for which readers are protected"
+    )
     return parser

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ HOUR = 3_600
 DAY = 86_400
 
 
+def present_second() -> int:
+    """The present time in whole epoch seconds, halves going up."""
+    return math.floor(time.time() + 0.5)
+
+
 def floor_to(seconds: Column, step: int) -> Column:
     """The greatest multiple of ``step`` at or before ``seconds``."""
     return seconds - F.pmod(seconds, F.lit(step))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -15,16 +16,21 @@ from tidebook.schemas import BOOLEAN, FLOAT, ORDER_BOOK, STRING
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Items are taken as JSON text, so that one of the wrong shape cannot spoil its page. The link is a
-# variant, which tells a null link (broken) from an absent one (last page).
-PAGE_SCHEMA = T.StructType().add("items", T.ArrayType(STRING)).add("next", T.VariantType())
-_ENVELOPE_SCHEMA = (
+# Items are taken as JSON text, so that one of the wrong shape cannot spoil its page. The address is
+# a variant, which tells a string from a number.
+PAGE_SCHEMA = (
     T.StructType()
-    .add("pages", T.ArrayType(PAGE_SCHEMA))
-    .add("end_of_envelope", BOOLEAN)
-    .add("unread", STRING)
+    .add("items", T.ArrayType(STRING))
+    .add("next", T.StructType().add("href", T.VariantType()))
 )
 
+# Member names for the envelope in which a body is parsed. No body can know them.
+_BODY, _END, _UNREAD = (f"{name}_{uuid.uuid4().hex}" for name in ("body", "end", "unread"))
+
+# JSON's grammar for the rest of a string, and for the numbers that a parser may write differently.
+_STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_INEXACT_NUMBER = r"-0|-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 
 @dataclass(frozen=True)
 class ItemField:
@@ -62,50 +68,63 @@ _UNSET_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_page(body: Column) -> Column:
-    """A body as a ``PAGE_SCHEMA`` struct plus ``intact``; null if it is not one JSON object.
+    """A body as a ``PAGE_SCHEMA`` struct; null if it is not one JSON object.
 
     ``from_json`` is lenient in two ways. It ignores whatever follows the first value, so the body
-    is parsed inside an envelope whose end must be reached. And it skips members that it cannot
-    read, in which case ``intact`` is false.
+    is parsed inside an envelope whose end must be reached. And it passes over a member that it
+    cannot read, whether of the wrong type or malformed. Only then is the body parsed once more,
+    without reading any member, to tell which it was.
     """
-    wrapped = F.concat(F.lit('{"pages": ['), body, F.lit('], "end_of_envelope": true}'))
 
-    def unwrap(envelope: Column) -> Column:
-        page = F.get(envelope["pages"], 0).withField("intact", envelope["unread"].isNull())
-        return F.when(envelope["end_of_envelope"] & (F.size(envelope["pages"]) == 1), page)
+    def strictly(envelope: Column) -> Column:
+        is_json = envelope[_UNREAD].isNull() | let(_in_envelope(body, T.StructType()), _is_sealed)
+        return F.when(_is_sealed(envelope) & is_json, F.get(envelope[_BODY], 0).dropFields(_END))
 
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unread"}
-    return let(F.from_json(wrapped, _ENVELOPE_SCHEMA, options), unwrap)
+    return let(_in_envelope(body, PAGE_SCHEMA), strictly)
 
 
 def page_status(body: Column, page: Column) -> Column:
     """'ok' for a page with an items array, else 'no_body', 'not_json' or 'no_items'."""
     return (
         F.when(body.isNull(), "no_body")
-        .when(page["intact"] & page["items"].isNotNull(), "ok")
-        .when(page["intact"] | (page.isNotNull() & F.try_parse_json(body).isNotNull()), "no_items")
-        .otherwise("not_json")
+        .when(page.isNull(), "not_json")
+        .when(page["items"].isNull(), "no_items")
+        .otherwise("ok")
     )
 
 
 def next_href(page: Column) -> Column:
     """The address a page links to; null unless ``next.href`` is a JSON string."""
-    href = F.try_variant_get(page["next"], "$.href", "variant")
-    return F.when(json_type(href) == "string", href.try_cast("string"))
-
-
-def item_texts(body: Column, page: Column) -> Column:
-    """A page's items as JSON text; exactly the objects among them begin with a brace."""
-    # A string item loses its quotes as text. Only if some string opens with a brace could it pass
-    # for an object, and only then is the body parsed again to find the strings.
-    typed = F.from_json(body, "items ARRAY<VARIANT>", _STRICT_JSON)["items"]
-    without_strings = F.zip_with(
-        page["items"],
-        F.coalesce(typed, F.array()),
-        lambda text, item: F.when(~json_type(item).eqNullSafe("string"), text),
-    )
-    texts = F.when(body.contains('"{'), without_strings).otherwise(page["items"])
-    return F.when(page["intact"], texts)
+    href = page["next"]["href"]
+    return F.when(_is_string(href), href.try_cast("string"))
+
+
+def has_next(body: Column, page: Column) -> Column:
+    """Whether a page has a ``next`` member, even a null one. Few bodies need a second look."""
+    name = _spellings("next")
+    is_listed = body.rlike(f'"{name}"') & F.array_contains(F.json_object_keys(body), "next")
+    return page["next"].isNotNull() | is_listed
+
+
+def with_text_protected(body: Column) -> Column:
+    """A body changed so that parsing keeps what matters of its items; it stays as valid as it was.
+
+    Numbers in the fields whose text counts are put in quotes, or ``1e2`` would come out as
+    ``100.0``. An item that is a string loses its quotes as text, so one that opens with a brace
+    gets a space before that and cannot pass for an object.
+    """
+    names = "|".join(_spellings(f.name) for f in ITEM_FIELDS if f.kind in (STRING, FLOAT))
+    number = rf'("(?:{names})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
+    brace = rf'([\[,]\s*+")(?=(?:\{{|\\u007[bB]){_STRING_REST}\s*+[,\]])'
+    has_brace = body.contains('"{') | body.contains(r'"\u007')
+    unbraced = F.when(has_brace, F.regexp_replace(body, brace, "$1 ")).otherwise(body)
+    return F.regexp_replace(unbraced, number, '$1"$2"')
+
+
+def with_strings_emptied(body: Column) -> Column:
+    """A body in which every string but the member names is empty; it stays as valid as it was."""
+    up_to_value = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+)"{_STRING_REST}'
+    return F.regexp_replace(body, up_to_value, '$1""')
 
 
 def parse_item(text: Column) -> Column:
@@ -114,8 +133,19 @@ def parse_item(text: Column) -> Column:
 
 
 def item_members(text: Column) -> Column:
-    """All top-level members of an item as a map to variants; null if it is no object."""
-    return F.from_json(_if_object(text), "MAP<STRING, VARIANT>", _STRICT_JSON)
+    """An item's top-level members as ``key`` and ``value`` text; of a repeated key, the last."""
+
+    def last_of_each(members: Column) -> Column:
+        keys, count = members["key"], F.size(members)
+
+        def is_last(member: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, place + 2, count), member["key"])
+
+        has_repeats = F.size(F.array_distinct(keys)) < count
+        return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+
+    parsed = F.from_json(_if_object(text), "MAP<STRING, STRING>", _STRICT_JSON)
+    return let(F.map_entries(parsed), last_of_each)
 
 
 def absent_fields(text: Column, item: Column) -> Column:
@@ -147,19 +177,40 @@ def value_problem(field: ItemField, item: Column, stored: Column) -> Column:
     return problem.when(stored.isNull(), "unconvertible")
 
 
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    kind = F.schema_of_variant(value)
+def json_type(text: Column) -> Column:
+    """The JSON type of a value from a body :func:`with_strings_emptied`, given its text."""
     return (
-        F.when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "STRING", "string")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.isNotNull(), "number")
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
+        .otherwise("number")
     )
 
 
+def _in_envelope(body: Column, members: T.StructType) -> Column:
+    element = T.StructType([*members, T.StructField(_END, BOOLEAN)])
+    schema = T.StructType().add(_BODY, T.ArrayType(element)).add(_UNREAD, STRING)
+    wrapped = F.concat(F.lit(f'{{"{_BODY}": ['), body, F.lit(f', {{"{_END}": true}}]}}'))
+    return F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNREAD})
+
+
+def _is_sealed(envelope: Column) -> Column:
+    """Whether an envelope holds just one object and then its own end."""
+    held = envelope[_BODY]
+    return (F.size(held) == 2) & F.get(held, 0).isNotNull() & F.get(held, 1)[_END]
+
+
+def _spellings(name: str) -> str:
+    """A pattern for ``name``, any letter of which JSON may also write as an escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
 def _if_object(text: Column) -> Column:
     return F.when(text.startswith("{"), text)
 
@@ -167,8 +218,7 @@ def _if_object(text: Column) -> Column:
 def _is_set(field: ItemField, text: Column, value: Column) -> Column:
     """False for an absent, null or empty value and for an unquoted false or zero; else true."""
     # The item is parsed again for the value's JSON type only if that value occurs in quotes.
-    is_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) & (
-        json_type(item_members(text)[field.name]) == "string"
-    )
+    typed = F.from_json(text, f"{field.name} VARIANT", _STRICT_JSON)[field.name]
+    is_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) & _is_string(typed)
     has_content = value.isNotNull() & (value != "")
     return F.when(value.isin(*_UNSET_VALUES), is_quoted).otherwise(has_content)

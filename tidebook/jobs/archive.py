@@ -2,59 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
-from tidebook.operators.keyset import KeySet
+from tidebook.jobs.intake import Intake
 from tidebook.operators.skew import lookup_join
 from tidebook.schemas import BIGINT, MARKER_KEY, ORDER_BOOK, STRING, Table
-from tidebook.scratch import Scratch
-from tidebook.session import run_together
+from tidebook.sources.poll_store import PollStore
 from tidebook.sources.store import Store
 
 ARCHIVE = Table("order_archive", dict(poll_id=BIGINT, **ORDER_BOOK.types))
-ARCHIVED_POLLS = Table("archived_polls", dict(poll_id=BIGINT))
 SNAPSHOTS = Table("snapshots", ARCHIVE.types)
 
 # The polls and regions that readers may see, each with the part of SNAPSHOTS that holds its rows.
 PUBLISHED = Table("published_snapshots", dict(poll_id=BIGINT, region_id=BIGINT, rows_part=STRING))
 
 
-def archive_clean_polls(store: Store, rows: DataFrame, chunk_rows: int | None = None) -> None:
-    """Append the kept rows of the clean polls that ``ARCHIVE`` lacks to it, in storage types.
+def archive_clean_polls(store: PollStore, rows: DataFrame, chunk_rows: int | None = None) -> None:
+    """Bring ``ARCHIVE`` up to date with a delivery: the kept rows of all clean polls so far.
 
-    No file gets more than ``chunk_rows`` rows; 0 or ``None`` sets no limit.
+    A poll that late rows change is written afresh, or withdrawn if they spoil it. No file gets more
+    than ``chunk_rows`` rows; 0 or ``None`` sets no limit.
     """
-    archived = store.read(ARCHIVED_POLLS)
-    rows = KeySet(archived, "poll_id").exclude(rows)
-    with Scratch(store.spark) as scratch:
-        clean = unclean_polls(rows, scratch).exclude(rows)
-        polls = clean.select("poll_id").union(archived).distinct()
-        run_together(
-            store.spark,
-            lambda: store.append(ARCHIVE, to_storage(first_occurrences(clean)), chunk_rows),
-            lambda: store.replace(ARCHIVED_POLLS, polls),
-        )
-    store.publish()
+    if changed := Intake(store, "archive", chunk_rows).take(rows):
+        store.withdraw(ARCHIVE, changed.polls)
+        store.append(ARCHIVE, changed.unclean.exclude(changed.orders), chunk_rows)
+        store.publish()
 
 
 def publish_snapshots(store: Store, markers: DataFrame, rows: DataFrame) -> None:
-    """Write the kept rows of all unpublished polls, then publish the clean ones that have markers.
+    """Write the kept rows of the polls that a delivery changes, then publish the finished ones.
 
-    The rows of the others stay on disk for inspection. Such a poll is written afresh by the next
-    run, so one that was only half stored is published once it is complete.
+    Those are the clean polls that have markers; the rows of the others stay on disk for inspection.
+    Late rows replace a published poll in one step, or hide it again if they spoil it.
     """
-    done = KeySet(store.read(PUBLISHED), "poll_id")
-    markers, rows = done.exclude(markers), done.exclude(rows)
-    with Scratch(store.spark) as scratch:
-        part, unclean = run_together(
-            store.spark,
-            lambda: store.append(SNAPSHOTS, to_storage(first_occurrences(rows))),
-            lambda: unclean_polls(rows, scratch),
-        )
-        store.append(PUBLISHED, unclean.exclude(markers).withColumn("rows_part", F.lit(part)))
-    store.publish()
+    if changed := Intake(store, "snapshot").take(rows, markers):
+        part = store.append(SNAPSHOTS, changed.orders)
+        finished = changed.unclean.exclude(changed.markers).select(*MARKER_KEY, F.lit(part))
+        store.replace(PUBLISHED, changed.polls.exclude(store.read(PUBLISHED)).union(finished))
+        store.publish()
 
 
 def visible_snapshots(store: Store) -> DataFrame:
@@ -67,12 +53,14 @@ def visible_snapshots(store: Store) -> DataFrame:
 
 def snapshot_report(store: Store, markers: DataFrame) -> DataFrame:
     """Per poll and region: whether it is published, its rows as last written, and those visible."""
+    newest = F.col("part") == F.max("part").over(Window.partitionBy("poll_id"))
     written = (
         store.read_parts(SNAPSHOTS, store.parts(SNAPSHOTS))
         .groupBy("part", *MARKER_KEY)
         .count()
-        .groupBy(*MARKER_KEY)
-        .agg(F.max_by("count", "part").alias("written_count"))
+        .withColumn("is_newest", newest)
+        .where("is_newest")
+        .select(*MARKER_KEY, F.col("count").alias("written_count"))
     )
     visible = visible_snapshots(store).groupBy(*MARKER_KEY).agg(F.count("*").alias("visible_count"))
     published = store.read(PUBLISHED).select(*MARKER_KEY, F.lit(True).alias("published"))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.ingest import newest_markers
+from tidebook.operators.keyset import KeySet
 from tidebook.operators.skew import lookup_join
-from tidebook.operators.verdicts import judge_polls
+from tidebook.operators.verdicts import Verdicts, judge_polls
 from tidebook.schemas import MARKER_KEY
 from tidebook.scratch import Scratch
 from tidebook.session import run_together
 from tidebook.sources.environment import POLL_LOG, REGION_LOG, Environment
 
-POLLS_PER_PUBLISH = 64
+POLLS_PER_PASS = 64
 
 log = logging.getLogger(__name__)
 
@@ -24,66 +26,122 @@ def apply_polls(
     environment: Environment,
     markers: DataFrame,
     pages: DataFrame,
-    polls_per_publish: int = POLLS_PER_PUBLISH,
+    polls_per_publish: int = POLLS_PER_PASS,
 ) -> None:
     """Apply the polls that the environment has not seen yet, in ``poll_id`` order.
 
-    An accepted poll replaces the orders of the regions it lists and appends their frame. A poll
-    with a feed or data fault is logged and changes nothing; any other error stops the job.
+    An accepted poll appends the frame of the regions it lists. It also replaces their orders, but
+    for regions that a newer poll has loaded already. A poll with a feed or data fault is logged and
+    changes nothing; any other error stops the job. A poll that turns up again with more regions is
+    judged again as a whole.
 
-    Up to ``polls_per_publish`` polls are worked on together. Their book, frames and log rows appear
-    in one step, so the log says exactly which polls took effect and a second run adds nothing.
+    Up to ``POLLS_PER_PASS`` polls are judged together. The book, frames and log rows of up to
+    ``polls_per_publish`` accepted ones appear in one step, so the log says exactly which polls took
+    effect and a second run adds nothing.
     """
     if polls_per_publish < 1:
         raise ValueError("polls_per_publish must be at least 1.")
-    _skip_overtaken_polls(environment, markers)
-    while poll_ids := _next_polls(environment, markers, polls_per_publish):
-        _stage_polls(environment, poll_ids, markers, pages)
-        environment.publish()
-        if len(poll_ids) < polls_per_publish:
-            break
-
-
-def _unseen(environment: Environment, markers: DataFrame) -> DataFrame:
-    polls = markers.groupBy("poll_id").agg(F.count("*").alias("region_count"))
-    return polls.join(environment.read(POLL_LOG), "poll_id", "left_anti")
-
-
-def _next_polls(environment: Environment, markers: DataFrame, limit: int) -> list[int]:
-    return [row.poll_id for row in _unseen(environment, markers).orderBy("poll_id").take(limit)]
-
-
-def _skip_overtaken_polls(environment: Environment, markers: DataFrame) -> None:
-    """Log polls older than an accepted one as 'out_of_order'; they would turn the book back."""
-    if not environment.parts(POLL_LOG):
-        return
-    newest = environment.read(POLL_LOG).where("ok").agg(F.max("poll_id")).first()[0]
-    overtaken = _unseen(environment, markers).where(F.col("poll_id") < F.lit(newest))
-    if overtaken.isEmpty():
-        return
-    log.warning("%s: skipping polls that arrived after poll %d", environment.name, newest)
-    outcome = dict(ok=False, reason="out_of_order", kept_count=None, duplicate_count=None)
-    entries = overtaken.withColumns({name: F.lit(value) for name, value in outcome.items()})
-    environment.append_log(POLL_LOG, entries)
-    environment.publish()
-
 
-def _stage_polls(
-    environment: Environment, poll_ids: list[int], markers: DataFrame, pages: DataFrame
-) -> None:
-    """Write everything that ``poll_ids`` change, without publishing it."""
+    def apply_next() -> int:
+        return _apply_next_polls(environment, markers, pages, polls_per_publish)
+
+    while environment.retrying(apply_next) == POLLS_PER_PASS:
+        pass
+
+
+def arrival_batches(markers: DataFrame, pages: DataFrame) -> Iterator[list[int]]:
+    """The polls in the order in which their last pages landed, in runs of ascending ids."""
+    complete = pages.groupBy("poll_id").agg(F.max("landed_at").alias("complete_at"))
+    polls = markers.select("poll_id").distinct().join(complete, "poll_id", "left")
+    batch: list[int] = []
+    for (poll_id,) in polls.orderBy("complete_at", "poll_id").select("poll_id").toLocalIterator():
+        if batch and (poll_id < batch[-1] or len(batch) == POLLS_PER_PASS):
+            yield batch
+            batch = []
+        batch.append(poll_id)
+    if batch:
+        yield batch
+
+
+def published_polls(environment: Environment) -> DataFrame:
+    """Per logged poll and region: its verdict and what the history and the book hold of it."""
+    framed = environment.history().groupBy(*MARKER_KEY).agg(
+        F.count("*").alias("frame_rows"), F.sum("all_count").alias("framed_orders")
+    )
+    stored = environment.book().groupBy(*MARKER_KEY).agg(F.count("*").alias("book_rows"))
+    return (
+        environment.read(REGION_LOG)
+        .select(*MARKER_KEY, "replaced")
+        .join(environment.read(POLL_LOG).select("poll_id", "ok", "reason"), "poll_id")
+        .join(framed, MARKER_KEY, "left")
+        .join(stored, MARKER_KEY, "left")
+        .fillna(0)
+    )
+
+
+def _apply_next_polls(
+    environment: Environment, markers: DataFrame, pages: DataFrame, polls_per_publish: int
+) -> int:
+    """Judge and publish the oldest polls that are due, and say how many those were."""
+    known = environment.read(POLL_LOG).select("poll_id", "region_count")
+    due = (
+        markers.groupBy("poll_id")
+        .count()
+        .join(known, "poll_id", "left")
+        .where(F.col("count") > F.coalesce("region_count", F.lit(0)))
+        .orderBy("poll_id")
+        .take(POLLS_PER_PASS)
+    )
+    if not due:
+        return 0
+    poll_ids, grown = [row.poll_id for row in due], {row.poll_id for row in due if row.region_count}
     with Scratch(environment.spark) as scratch:
-        verdicts = judge_polls(poll_ids, markers, pages, environment.book(), scratch)
-        writes = [
-            lambda: environment.append_log(POLL_LOG, verdicts.poll_log),
-            lambda: environment.append_log(REGION_LOG, verdicts.region_log),
-        ]
-        if len(verdicts.reasons) < len(poll_ids):
-            newest = newest_markers(verdicts.markers)
-            current = lookup_join(verdicts.orders, newest, MARKER_KEY, spread_by=["id"])
-            writes.append(lambda: environment.replace_regions(newest, current))
-            writes.append(lambda: environment.append_history(verdicts.frames))
-        run_together(environment.spark, *writes)
+        overtaken = _overtaken(environment, markers, poll_ids, scratch)
+        verdicts = judge_polls(poll_ids, markers, pages, environment.book(), scratch, overtaken)
+        accepted = [at for at, poll in enumerate(poll_ids) if poll not in verdicts.reasons]
+        cuts = accepted[polls_per_publish::polls_per_publish]
+        for start, end in zip([0, *cuts], [*cuts, None]):
+            if again := grown.intersection(poll_ids[start:end]):
+                _forget(environment, sorted(again))
+            _publish(environment, verdicts, poll_ids[start:end])
+    return len(due)
+
+
+def _overtaken(
+    environment: Environment, markers: DataFrame, poll_ids: list[int], scratch: Scratch
+) -> DataFrame | None:
+    """The markers of ``poll_ids`` whose region a newer accepted poll lists, if any poll is late."""
+    accepted = F.col("kept_count").isNotNull()
+    newer = environment.read(REGION_LOG).where(accepted & (F.col("poll_id") > poll_ids[0]))
+    if newer.isEmpty():
+        return None
+    loaded = newest_markers(newer).withColumnRenamed("poll_id", "newest")
+    late = markers.where(F.col("poll_id").isin(poll_ids)).join(loaded, "region_id")
+    return scratch.save(late.where(F.col("poll_id") < F.col("newest")).select(MARKER_KEY))
+
+
+def _forget(environment: Environment, poll_ids: list[int]) -> None:
+    """Take back the frames and log rows of polls that were judged before they were whole."""
+    chosen = F.col("poll_id").isin(poll_ids)
+    environment.withdraw_frames(KeySet(environment.read(POLL_LOG).where(chosen), "poll_id"))
+    for table in (POLL_LOG, REGION_LOG):
+        environment.replace(table, environment.read(table).where(~chosen))
+
+
+def _publish(environment: Environment, verdicts: Verdicts, poll_ids: list[int]) -> None:
+    """Write everything that ``poll_ids`` change, and then show it in one step."""
+    chosen = F.col("poll_id").isin(poll_ids)
+    writes = [
+        lambda: environment.append_log(POLL_LOG, verdicts.poll_log.where(chosen)),
+        lambda: environment.append_log(REGION_LOG, verdicts.region_log.where(chosen)),
+    ]
+    if set(poll_ids) - verdicts.reasons.keys():
+        newest = newest_markers(verdicts.markers.where(chosen))
+        current = lookup_join(verdicts.orders, newest, MARKER_KEY, spread_by=["id"])
+        writes.append(lambda: environment.replace_regions(newest, current))
+        writes.append(lambda: environment.append_history(verdicts.frames.where(chosen)))
+    run_together(environment.spark, *writes)
+    environment.publish()
     for poll_id in poll_ids:
         if reason := verdicts.reasons.get(poll_id):
             log.warning("%s: skipped poll %d: %s", environment.name, poll_id, reason)

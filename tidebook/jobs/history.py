@@ -3,49 +3,71 @@
 from __future__ import annotations
 
 import logging
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.clock import DAY, HOUR, floor_to, utc_day
-from tidebook.operators.frames import book_frame, poll_frames
-from tidebook.operators.ingest import first_occurrences, to_storage, unclean_polls
+from tidebook.functions.clock import DAY, HOUR, floor_to, present_second, utc_day
+from tidebook.operators.frames import book_frame
 from tidebook.operators.keyset import KeySet
 from tidebook.operators.regions import region_lists
 from tidebook.operators.skew import lookup_join
 from tidebook.operators.upkeep import hourly_last_frames
-from tidebook.schemas import BIGINT, HISTORY_KEY, MARKET, STRING, Table
+from tidebook.schemas import HISTORY_KEY, MARKET
 from tidebook.scratch import Scratch
 from tidebook.session import run_together
 from tidebook.sources.environment import HISTORY, THINNED_HISTORY, Environment
 
-BACKFILL_LOG = Table("backfill_log", dict(poll_id=BIGINT, reason=STRING))
+FRAME_KEY = ["region_id", "datetime"]
 
-_FRAME_KEY = ["region_id", "datetime"]
+Outcome = Literal["stored", "already_stored", "no_markets", "overflow"]
 
 log = logging.getLogger(__name__)
 
 
-def append_frames(environment: Environment, frames: DataFrame) -> None:
-    """Add the frames that the history lacks, however old they are; a replay adds nothing.
+def append_frames(environment: Environment, frames: DataFrame) -> bool:
+    """Add the frames that the history lacks, however old they are; says whether there were any.
 
     ``frames`` must hold whole frames of each region. Repeated rows are stored once.
     """
     stored = _stored_frames(environment, like=frames)
-    if not frames.select(_FRAME_KEY).distinct().join(stored, _FRAME_KEY, "left_anti").isEmpty():
-        distinct = frames.dropDuplicates(HISTORY_KEY)
-        environment.append_history(_without(distinct, stored))
-        environment.publish()
+    if frames.select(FRAME_KEY).distinct().join(stored, FRAME_KEY, "left_anti").isEmpty():
+        return False
+    environment.append_history(without_frames(frames.dropDuplicates(HISTORY_KEY), stored))
+    environment.publish()
+    return True
+
+
+def missing_frames(environment: Environment, frames: DataFrame) -> DataFrame:
+    """Those of ``frames`` whose region and time the history does not have."""
+    return without_frames(frames, _stored_frames(environment, like=frames))
+
+
+def without_frames(frames: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``frames`` whose region and time are not among ``keys``."""
+    return lookup_join(frames, keys, FRAME_KEY, spread_by=MARKET, how="left_anti")
 
 
-def record_frame(environment: Environment, frame: DataFrame) -> bool:
-    """Append the output of ``book_frame``, unless a statistic overflowed; says whether it did."""
-    overflowed = frame.where("overflow").select(*MARKET).first()
-    if overflowed:
+def record_frame(environment: Environment, frame: DataFrame) -> Outcome:
+    """Append the output of ``book_frame``. If it is skipped, the reason is logged and returned."""
+    if overflowed := frame.where("overflow").select(*MARKET).first():
         log.warning("%s: frame not stored; price too large in %s", environment.name, overflowed)
-        return False
-    append_frames(environment, frame.drop("overflow"))
-    return True
+        return "overflow"
+    if append_frames(environment, frame.drop("overflow")):
+        log.info("%s: frame stored", environment.name)
+        return "stored"
+    outcome = "no_markets" if frame.isEmpty() else "already_stored"
+    log.warning("%s: frame not stored: %s", environment.name, outcome)
+    return outcome
+
+
+def record_book(environment: Environment, frame_time: int | None = None) -> tuple[int, Outcome]:
+    """Append a frame of the whole stored book, by default at the present time; also returns that."""
+    frame_time = present_second() if frame_time is None else frame_time
+    with Scratch(environment.spark) as scratch:
+        frame = book_frame(environment.book(), frame_time, scratch)
+        return frame_time, record_frame(environment, frame)
 
 
 def record_configured_frames(
@@ -58,7 +80,7 @@ def record_configured_frames(
     """
     lists = scratch.save(region_lists(config).drop("entry_id", "region_ord").distinct())
     listed = lists.where("usable").drop("usable")
-    frame = book_frame(KeySet(listed, "region_id").select(book), frame_time)
+    frame = book_frame(KeySet(listed, "region_id").select(book), frame_time, scratch)
     frames = scratch.save(lookup_join(frame, listed, ["region_id"], spread_by=MARKET))
     for name, usable in lists.select("environment", "usable").distinct().toLocalIterator():
         if usable:
@@ -69,32 +91,6 @@ def record_configured_frames(
     return frames
 
 
-def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> None:
-    """Rebuild the frames of archived polls, all in one pass. The book is not consulted.
-
-    ``BACKFILL_LOG`` gets a row per poll: a null reason if it is done, else 'no_marker', 'bad_order'
-    or 'overflow'. A later run leaves the finished polls alone and tries the skipped ones again.
-    """
-    earlier = environment.read(BACKFILL_LOG)
-    succeeded = F.col("reason").isNull()
-    finished = KeySet(earlier.where(succeeded), "poll_id")
-    markers, rows = finished.exclude(markers), finished.exclude(rows)
-    with Scratch(environment.spark) as scratch:
-        unclean = unclean_polls(rows, scratch)
-        orders = to_storage(first_occurrences(unclean.exclude(rows)))
-        frames = scratch.save(poll_frames(orders, markers))
-        outcomes = scratch.save(_backfill_outcomes(markers, rows, unclean.select(markers), frames))
-        good = KeySet(outcomes.where(succeeded), "poll_id").select(frames)
-        missing = _without(good, _stored_frames(environment, like=good))
-        logged = earlier.join(outcomes, "poll_id", "left_anti").unionByName(outcomes)
-        run_together(
-            environment.spark,
-            lambda: environment.append_history(missing),
-            lambda: environment.replace(BACKFILL_LOG, logged),
-        )
-    environment.publish()
-
-
 def thin_history(environment: Environment, keep_full: int = DAY) -> None:
     """Keep the newest ``keep_full`` seconds whole, and each market's last frame per hour before.
 
@@ -136,32 +132,4 @@ def _stored_frames(environment: Environment, like: DataFrame) -> DataFrame:
     if environment.parts(HISTORY):
         first, last = like.agg(F.min("datetime"), F.max("datetime")).first()
         stored = _between(stored, first or 0, last or 0)
-    return stored.select(_FRAME_KEY).distinct()
-
-
-def _without(frames: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup_join(frames, stored, _FRAME_KEY, spread_by=MARKET, how="left_anti")
-
-
-def _backfill_outcomes(
-    markers: DataFrame, rows: DataFrame, unclean: DataFrame, frames: DataFrame
-) -> DataFrame:
-    def polls(table: DataFrame, finding: str) -> DataFrame:
-        return table.select("poll_id", F.lit(finding).alias("finding"))
-
-    def found(finding: str) -> Column:
-        return F.bool_or(F.col("finding") == finding)
-
-    reason = (
-        F.when(~found("marker"), "no_marker")
-        .when(found("bad_order"), "bad_order")
-        .when(found("overflow"), "overflow")
-    )
-    return (
-        polls(rows, "row")
-        .union(polls(markers, "marker"))
-        .union(polls(unclean, "bad_order"))
-        .union(polls(frames.where("overflow"), "overflow"))
-        .groupBy("poll_id")
-        .agg(reason.alias("reason"))
-    )
+    return stored.select(FRAME_KEY).distinct()

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from tidebook.functions.clock import utc_day
+from tidebook.jobs.history import FRAME_KEY, without_frames
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK
+from tidebook.scratch import Scratch
 from tidebook.sources.database import Database
 from tidebook.sources.environment import Environment
 
 
 def mirror(environment: Environment, database: Database) -> None:
-    """Replace the database's book by the environment's, and add the frames newer than its own.
+    """Replace the database's book by the environment's, and add the frames it lacks, however old.
 
     Each table changes in one transaction, and running it again adds nothing. The tables must exist;
     see ``Database.create``.
     """
     database.replace(ORDER_BOOK, environment.book())
-    frames, newest = environment.history(), database.newest_frame_time()
-    if newest is not None:
-        in_days = F.col("utc_day") >= utc_day(F.lit(newest))
-        frames = frames.where(in_days & (F.col("datetime") > newest))
-    database.insert(MARKET_HISTORY, frames)
+    with Scratch(environment.spark) as scratch:
+        stored = scratch.save(database.read(MARKET_HISTORY, distinct=FRAME_KEY))
+        database.insert(MARKET_HISTORY, without_frames(environment.history(), stored))

@@ -7,27 +7,58 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.clock import DAY
 from tidebook.functions.numbers import differs
-from tidebook.functions.prices import best_first, is_tradable, weighted_mean, weighted_stddev
+from tidebook.functions.prices import best_first, is_quote, is_tradable, mid_price, weighted_mean
 from tidebook.functions.text import day_count, issue_time
+from tidebook.operators.dispersion import Deviations
 from tidebook.schemas import MARKET, MONEY, ORDER_BOOK
+from tidebook.scratch import Scratch
 
 # Expiry buckets, each with the most days from now that it covers.
 EXPIRY_HORIZONS = {"expired": 0, "day": 1, "week": 7, "month": 30}
 
 
-def side_stats(book: DataFrame) -> DataFrame:
+def side_stats(book: DataFrame, scratch: Scratch) -> DataFrame:
     """Volume, best price, weighted mean and deviation of each side of every market.
 
     Unlike a frame it includes one-sided markets and orders without a station.
     """
     price, volume = F.col("price"), F.col("volume")
-    return book.groupBy(*MARKET, "buy").agg(
+    deviations = Deviations([*MARKET, "buy"], {"price_stddev": volume})
+    sides = book.groupBy(*deviations.keys).agg(
         F.count("*").alias("order_count"),
         F.sum(volume).alias("volume"),
         best_first(F.min(best_first(price))).alias("best_price"),
-        F.round(weighted_mean(price, volume), MONEY.scale).alias("avg_price"),
-        F.round(weighted_stddev(price, volume), MONEY.scale).alias("price_stddev"),
+        weighted_mean(price, volume).alias("avg_price"),
+        *deviations.first_pass(),
     )
+    rounded = {name: F.round(name, MONEY.scale) for name in ("avg_price", "price_stddev")}
+    return deviations.settle(sides, book, scratch).withColumns(rounded)
+
+
+def market_report(book: DataFrame, history: DataFrame) -> DataFrame:
+    """Each market's open orders and best prices beside the span and price range of its history."""
+    buy, time, mid = F.col("buy"), F.col("datetime"), F.when(is_quote(), mid_price())
+    current = book.groupBy(*MARKET).agg(
+        F.count("*").alias("order_count"),
+        F.max(F.when(buy, F.col("price"))).alias("best_bid"),
+        F.min(F.when(~buy, F.col("price"))).alias("best_ask"),
+    )
+    quoted_at = F.when(F.col("low").isNotNull(), time)
+    past = (
+        history.groupBy(*MARKET, time)
+        .agg(F.min(mid).alias("low"), F.max(mid).alias("high"))
+        .groupBy(*MARKET)
+        .agg(
+            F.count("*").alias("frame_count"),
+            F.max(time).alias("last_datetime"),
+            F.min_by("low", quoted_at).alias("open_mid"),
+            F.max("high").alias("high_mid"),
+            F.min("low").alias("low_mid"),
+            F.max_by("low", quoted_at).alias("close_mid"),
+        )
+    )
+    both = current.join(past, MARKET, "full").where(F.col("station_id").isNotNull())
+    return both.fillna(0, ["order_count", "frame_count"])
 
 
 def market_coverage(book: DataFrame) -> DataFrame:

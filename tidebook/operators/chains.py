@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.pages import check_pages, typed_items
-from tidebook.operators.skew import lookup_join, salted_join, split_by_size
+from tidebook.operators.pages import decode_pages
+from tidebook.operators.skew import broadcast_if_small, lookup_join, salted_join, split_by_size
 from tidebook.schemas import MARKER_KEY, PAGE_KEY
 from tidebook.scratch import Scratch
 from tidebook.session import run_together
@@ -15,15 +15,15 @@ MAX_FOLDED_PAGES = 500
 
 
 def page_chains(
-    markers: DataFrame, pages: DataFrame, scratch: Scratch, max_folded: int = MAX_FOLDED_PAGES
+    markers: DataFrame, checked: DataFrame, scratch: Scratch, max_folded: int = MAX_FOLDED_PAGES
 ) -> DataFrame:
     """One row per address visited for a marker, with its ``page_no`` from 0 and ``item_count``.
 
     ``chain_status`` says how the whole walk ended: 'complete', 'missing_page', 'bad_page',
     'bad_link' or 'cycle'. The last address is included even if no page has it.
 
-    The walk touches links only, never bodies. A region with at most ``max_folded`` pages in a poll
-    is walked in a single step; larger ones are walked by joins, however long their chains are.
+    The walk needs only the ``checked`` pages, not bodies. A region with at most ``max_folded`` pages
+    in a poll is walked in a single step; larger ones by joins, however long their chains are.
     """
     ending = (
         F.when(F.col("status") != "ok", "bad_page")
@@ -32,7 +32,7 @@ def page_chains(
         .otherwise("cycle")
     )
     links = scratch.save(
-        check_pages(pages).select(*PAGE_KEY, "next_href", "item_count", ending.alias("ending"))
+        checked.select(*PAGE_KEY, "next_href", "item_count", ending.alias("ending"))
     )
     starts = markers.select(*MARKER_KEY, "start_href")
     few, many = split_by_size(links, MARKER_KEY, max_folded, scratch)
@@ -60,14 +60,19 @@ def linked_pages(places: DataFrame, pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY).join(places.hint("merge"), PAGE_KEY)
 
 
-def fetched_items(markers: DataFrame, chains: DataFrame, pages: DataFrame) -> DataFrame:
-    """The typed items of the ``pages`` that lie on ``chains``, with their arrival order.
+def fetch_items(
+    markers: DataFrame, pages: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`page_chains` of the markers, and the typed items on them with their arrival order.
 
     An item belongs to the region it was fetched for, whatever it says itself.
     """
+    checked, items = decode_pages(pages, scratch)
+    chains = scratch.save(page_chains(markers, checked, scratch))
     regions = markers.select(*MARKER_KEY, "region_ord")
-    places = lookup_join(chains.select(*PAGE_KEY, "page_no"), regions, MARKER_KEY, ["page_no"])
-    return typed_items(linked_pages(places, pages.select(*PAGE_KEY, "body")))
+    places = lookup_join(chains.join(checked, PAGE_KEY), regions, MARKER_KEY, ["page_no"])
+    places = scratch.save(places.select("page_id", "region_id", "region_ord", "page_no"))
+    return chains, items.join(broadcast_if_small(places), "page_id").drop("page_id")
 
 
 def _walk_by_folding(starts: DataFrame, links: DataFrame) -> DataFrame:

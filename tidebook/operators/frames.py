@@ -7,28 +7,31 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.clock import nearest_second
 from tidebook.functions.numbers import any_of
-from tidebook.functions.prices import weighted_mean, weighted_stddev
+from tidebook.functions.prices import weighted_mean
+from tidebook.operators.dispersion import Deviations
 from tidebook.operators.skew import lookup_join
 from tidebook.schemas import MARKER_KEY, MARKET, MARKET_HISTORY, MONEY
+from tidebook.scratch import Scratch
 
 _DERIVED_PRICES = ("buy_stddev", "sell_stddev", "all_avg", "buy_avg", "sell_avg")
 _PRICES = ("max_buy", "min_sell", *_DERIVED_PRICES)
 
 
-def book_frame(book: DataFrame, frame_time: float) -> DataFrame:
+def book_frame(book: DataFrame, frame_time: float, scratch: Scratch) -> DataFrame:
     """The frame of a book, stamped with ``frame_time`` in epoch seconds.
 
     Besides the history's columns it has ``overflow``, true where a price statistic is null because
     it is too large for the history.
     """
-    stamped = _market_statistics(book).withColumn("datetime", nearest_second(F.lit(frame_time)))
+    time = nearest_second(F.lit(frame_time))
+    stamped = _market_statistics(book, scratch).withColumn("datetime", time)
     return stamped.select(*MARKET_HISTORY.columns, "overflow")
 
 
-def poll_frames(orders: DataFrame, markers: DataFrame) -> DataFrame:
+def poll_frames(orders: DataFrame, markers: DataFrame, scratch: Scratch) -> DataFrame:
     """As :func:`book_frame`, for many polls at once: each poll's frame of the regions it lists."""
     times = markers.select(*MARKER_KEY, nearest_second(F.col("frame_time")).alias("datetime"))
-    statistics = _market_statistics(orders, "poll_id")
+    statistics = _market_statistics(orders, scratch, "poll_id")
     stamped = lookup_join(statistics, times, MARKER_KEY, spread_by=MARKET)
     return stamped.select("poll_id", *MARKET_HISTORY.columns, "overflow")
 
@@ -39,7 +42,7 @@ def for_analysis(frames: DataFrame, *leading: str) -> DataFrame:
     return frames.select(*leading, *MARKET_HISTORY.columns).withColumns(doubles)
 
 
-def _market_statistics(orders: DataFrame, *by: str) -> DataFrame:
+def market_aggregates(orders: DataFrame, *by: str) -> DataFrame:
     """Both sides and their totals from one scan and one shuffle, by conditional aggregation.
 
     Every order counts, even an expired one or one without volume. Orders without a station belong
@@ -47,7 +50,7 @@ def _market_statistics(orders: DataFrame, *by: str) -> DataFrame:
     """
     buy, price, volume = F.col("buy"), F.col("price").cast("double"), F.col("volume")
     bought, sold = F.when(buy, volume), F.when(~buy, volume)
-    exact = (
+    return (
         orders.where(F.col("station_id").isNotNull())
         .groupBy(*by, *MARKET)
         .agg(
@@ -56,8 +59,7 @@ def _market_statistics(orders: DataFrame, *by: str) -> DataFrame:
             F.sum(sold).alias("sell_volume"),
             F.max(F.when(buy, price)).alias("max_buy"),
             F.min(F.when(~buy, price)).alias("min_sell"),
-            weighted_stddev(price, bought).alias("buy_stddev"),
-            weighted_stddev(price, sold).alias("sell_stddev"),
+            *_deviations(*by).first_pass(),
             weighted_mean(price, volume).alias("all_avg"),
             weighted_mean(price, bought).alias("buy_avg"),
             weighted_mean(price, sold).alias("sell_avg"),
@@ -67,6 +69,17 @@ def _market_statistics(orders: DataFrame, *by: str) -> DataFrame:
         )
         .where((F.col("buy_count") > 0) & (F.col("sell_count") > 0))
     )
+
+
+def _deviations(*by: str) -> Deviations:
+    buy, volume = F.col("buy"), F.col("volume")
+    sides = {"buy_stddev": F.when(buy, volume), "sell_stddev": F.when(~buy, volume)}
+    return Deviations([*by, *MARKET], sides)
+
+
+def _market_statistics(orders: DataFrame, scratch: Scratch, *by: str) -> DataFrame:
+    """:func:`market_aggregates`, saved, with prices as the history stores them."""
+    exact = _deviations(*by).settle(market_aggregates(orders, *by), orders, scratch)
     stored = {name: F.col(name).try_cast(MONEY) for name in _PRICES}
     overflow = any_of(F.col(name).isNotNull() & stored[name].isNull() for name in _PRICES)
     return exact.withColumns({"overflow": overflow, **stored})

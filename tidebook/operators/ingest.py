@@ -65,6 +65,26 @@ def newest_clean_snapshots(
     return newest, to_storage(lookup_join(kept, newest, MARKER_KEY, spread_by=["id"]))
 
 
+def book_as_of(
+    book: DataFrame, markers: DataFrame, rows: DataFrame, poll_id: int, scratch: Scratch
+) -> DataFrame:
+    """``book`` as it stood after ``poll_id``; the rows of later polls are not read.
+
+    ``poll_id`` in the result is the poll that loaded an order, null for those left from ``book``.
+    """
+    by_then = F.col("poll_id") <= poll_id
+    regions, orders = newest_clean_snapshots(markers.where(by_then), rows.where(by_then), scratch)
+    return KeySet(regions, "region_id").exclude(book).unionByName(orders, allowMissingColumns=True)
+
+
+def split_late_rows(markers: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that landed by the second of their marker's time or have none, and the later ones."""
+    due = markers.select(*MARKER_KEY, F.floor("frame_time").alias("due"))
+    timed = lookup_join(rows, due, MARKER_KEY, spread_by=ARRIVAL, how="left")
+    late = F.coalesce(F.unix_seconds("landed_at") > F.col("due"), F.lit(False))
+    return timed.where(~late).select(rows.columns), timed.where(late).select(rows.columns)
+
+
 def region_counts(markers: DataFrame, rows: DataFrame) -> DataFrame:
     """Per marker: rows fetched before de-duplication, pages, late rows, and the change in rows."""
     arrivals = (

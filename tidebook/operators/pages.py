@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions import feed
-from tidebook.functions.evaluation import evaluated_once
+from tidebook.functions.evaluation import evaluated_once, let
 from tidebook.functions.feed import ITEM_FIELDS
 from tidebook.functions.numbers import any_of
 from tidebook.schemas import PAGE_KEY
+from tidebook.scratch import Scratch
 
 ITEM_COLUMNS = [field.column for field in ITEM_FIELDS]
 
@@ -20,50 +21,35 @@ def check_pages(pages: DataFrame) -> DataFrame:
     ``link`` is 'last' without a ``next`` member, 'next' with a text address, and else 'broken'.
     Copies are dropped after parsing, so no body is shuffled.
     """
-    page, ok = F.col("page"), F.col("status") == "ok"
-    link = (
-        F.when(page["next"].isNull(), "last")
-        .when(F.col("next_href").isNotNull(), "next")
-        .otherwise("broken")
-    )
-    return (
-        _parsed(pages)
-        .withColumn("status", feed.page_status(F.col("body"), page))
-        .withColumn("next_href", F.when(ok, feed.next_href(page)))
-        .select(
-            *PAGE_KEY,
-            "status",
-            F.when(ok, F.size(page["items"])).alias("item_count"),
-            F.when(ok, link).alias("link"),
-            "next_href",
-        )
-        .distinct()
-    )
+    return _parsed(pages, F.col("body")).select(*PAGE_KEY, *_page_facts()).distinct()
+
 
+def decode_pages(pages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """:func:`check_pages` and :func:`typed_items` from a single parse, saved where it is done.
 
-def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item of a readable page: ``item_pos``, ``item_json`` and the page's columns."""
-    carried = [name for name in pages.columns if name != "body"]
-    texts = feed.item_texts(F.col("body"), F.col("page"))
-    return _parsed(pages).select(*carried, F.posexplode(texts).alias("item_pos", "item_json"))
+    Both have a ``page_id``. Items are there for every copy of a page, but the checked row has the
+    id of just one copy, so joining on it drops the others and no body is ever shuffled.
+    """
+    numbered = pages.select(*PAGE_KEY, "body", F.monotonically_increasing_id().alias("page_id"))
+    described = _parsed(numbered, feed.with_text_protected(F.col("body"))).select(
+        "page_id", "poll_id", "page", F.struct(*PAGE_KEY, *_page_facts()).alias("facts")
+    )
+    rows = described.select("*", F.posexplode_outer("page.items").alias("item_pos", "item_json"))
+    item = ["page_id", "poll_id", "item_pos", *ITEM_COLUMNS, "incomplete", "unstorable"]
+    facts = F.when(F.coalesce("item_pos", F.lit(0)) == 0, F.col("facts")).alias("facts")
+    saved = scratch.save(_typed(rows).select(*item, facts))
+    copies = saved.where(F.col("facts").isNotNull()).select("page_id", "facts.*")
+    checked = copies.groupBy(copies.columns[1:]).agg(F.min("page_id").alias("page_id"))
+    return checked, saved.where(F.col("item_pos").isNotNull()).select(item)
 
 
 def typed_items(pages: DataFrame) -> DataFrame:
-    """:func:`page_items` with the ten order fields in their storage types, and two verdicts.
+    """One row per item of a readable page, with the ten order fields in their storage types.
 
     An item is ``incomplete`` if it lacks a field, and ``unstorable`` if a value breaks a constraint
     of the book.
     """
-    text, item = F.col("item_json"), F.col("item")
-    problems = (feed.value_problem(field, item, F.col(field.column)) for field in ITEM_FIELDS)
-    return (
-        page_items(pages)
-        .withColumn("item", evaluated_once(feed.parse_item(text)))
-        .withColumn("absent", feed.absent_fields(text, item))
-        .withColumns({field.column: feed.stored_value(field, text, item) for field in ITEM_FIELDS})
-        .withColumn("incomplete", F.size("absent") > 0)
-        .withColumn("unstorable", any_of(problem.isNotNull() for problem in problems))
-    )
+    return _typed(_items(pages, feed.with_text_protected(F.col("body"))))
 
 
 def item_violations(pages: DataFrame) -> DataFrame:
@@ -93,8 +79,8 @@ def item_violations(pages: DataFrame) -> DataFrame:
 
 def field_profile(pages: DataFrame) -> DataFrame:
     """Which members the items have, with which JSON types, how often and in which polls."""
-    members = page_items(pages).select(
-        *PAGE_KEY, F.explode(feed.item_members(F.col("item_json"))).alias("field_name", "value")
+    members = _items(pages, feed.with_strings_emptied(F.col("body"))).select(
+        *PAGE_KEY, F.inline(feed.item_members(F.col("item_json"))).alias("field_name", "value")
     )
     per_page = members.groupBy(
         *PAGE_KEY, "field_name", feed.json_type(F.col("value")).alias("json_type")
@@ -114,5 +100,34 @@ def field_profile(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("page", evaluated_once(feed.parse_page(F.col("body"))))
+def _parsed(pages: DataFrame, body: Column) -> DataFrame:
+    return pages.withColumn("page", evaluated_once(let(body, feed.parse_page)))
+
+
+def _page_facts() -> list[Column]:
+    body, page = F.col("body"), F.col("page")
+    ok, next_href = page["items"].isNotNull(), feed.next_href(page)
+    link = F.when(next_href.isNotNull(), "next").when(feed.has_next(body, page), "broken")
+    return [
+        feed.page_status(body, page).alias("status"),
+        F.when(ok, F.size(page["items"])).alias("item_count"),
+        F.when(ok, link.otherwise("last")).alias("link"),
+        F.when(ok, next_href).alias("next_href"),
+    ]
+
+
+def _items(pages: DataFrame, body: Column) -> DataFrame:
+    items = F.posexplode("page.items").alias("item_pos", "item_json")
+    return _parsed(pages, body).select(*pages.drop("body").columns, items)
+
+
+def _typed(items: DataFrame) -> DataFrame:
+    text, item = F.col("item_json"), F.col("item")
+    problems = (feed.value_problem(field, item, F.col(field.column)) for field in ITEM_FIELDS)
+    return (
+        items.withColumn("item", evaluated_once(feed.parse_item(text)))
+        .withColumn("absent", feed.absent_fields(text, item))
+        .withColumns({field.column: feed.stored_value(field, text, item) for field in ITEM_FIELDS})
+        .withColumn("incomplete", F.size("absent") > 0)
+        .withColumn("unstorable", any_of(problem.isNotNull() for problem in problems))
+    )

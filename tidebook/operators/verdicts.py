@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.chains import fetched_items, page_chains
+from tidebook.operators.chains import fetch_items
 from tidebook.operators.conflicts import conflicting_polls, contested_ids
 from tidebook.operators.frames import poll_frames
-from tidebook.operators.skew import first_rows
+from tidebook.operators.skew import first_rows, lookup_join
 from tidebook.schemas import MARKER_KEY, ORDER_BOOK
 from tidebook.scratch import Scratch
 from tidebook.session import run_together
@@ -21,7 +21,8 @@ class Verdicts:
     """What a batch of polls amounts to.
 
     ``reasons`` says why each skipped poll failed. ``markers``, ``orders`` and ``frames`` hold the
-    accepted polls only, while ``poll_log`` and ``region_log`` account for all.
+    accepted polls only, the first two just the regions that those polls replace. ``poll_log`` and
+    ``region_log`` account for all.
     """
 
     reasons: dict[int, str]
@@ -33,45 +34,54 @@ class Verdicts:
 
 
 def judge_polls(
-    poll_ids: list[int], markers: DataFrame, pages: DataFrame, book: DataFrame, scratch: Scratch
+    poll_ids: list[int],
+    markers: DataFrame,
+    pages: DataFrame,
+    book: DataFrame,
+    scratch: Scratch,
+    overtaken: DataFrame | None = None,
 ) -> Verdicts:
     """Decide which of ``poll_ids`` may be applied to ``book``, taking them in ascending order.
 
-    A poll is skipped whole, for the first of these reasons that applies:
+    A poll replaces the regions it lists, except for the ``overtaken`` markers, whose region a newer
+    poll has loaded. Its frame covers them all. It is skipped whole, for the first of these reasons:
 
     * 'bad_feed': a region's page chain is not complete;
     * 'bad_order': an item lacks a field, or a kept item has a value the book cannot store;
-    * 'key_conflict': a kept id is by then stored under a region that the poll does not list;
+    * 'key_conflict': a kept id is by then stored under a region that the poll does not replace;
     * 'overflow': a price statistic of its frame is too large for the history.
 
     All polls share each pass over the data, and only poll ids are collected.
     """
     markers = markers.where(F.col("poll_id").isin(poll_ids))
     pages = pages.where(F.col("poll_id").isin(poll_ids))
-    chains = scratch.save(page_chains(markers, pages, scratch))
+    chains, items = fetch_items(markers, pages, scratch)
     bad_feed = _polls_where(chains, F.col("chain_status") != "complete")
-    fetched = pages.where(~F.col("poll_id").isin(sorted(bad_feed)))
-    orders = scratch.save(_kept_orders(fetched_items(markers, chains, fetched)))
+    orders = scratch.save(_kept_orders(items.where(~F.col("poll_id").isin(sorted(bad_feed)))))
+    fresh_markers, fresh_orders = markers, orders
+    if overtaken is not None:
+        fresh_markers = markers.join(overtaken, MARKER_KEY, "left_anti")
+        fresh_orders = lookup_join(orders, overtaken, MARKER_KEY, ["id"], "left_anti")
 
     def frames_and_overflows() -> tuple[DataFrame, set[int]]:
-        saved = scratch.save(poll_frames(orders, markers))
+        saved = poll_frames(orders, markers, scratch)
         return saved, _polls_where(saved, F.col("overflow"))
 
     bad_order, contested, (frames, overflow) = run_together(
         markers.sparkSession,
         lambda: _polls_where(orders, F.col("defective")),
-        lambda: contested_ids(orders, markers, book, len(poll_ids), scratch),
+        lambda: contested_ids(fresh_orders, fresh_markers, book, len(poll_ids), scratch),
         frames_and_overflows,
     )
     conflicts = conflicting_polls(contested, set(poll_ids) - bad_feed - bad_order - overflow)
     faults = dict(bad_feed=bad_feed, bad_order=bad_order, key_conflict=conflicts, overflow=overflow)
     reasons = {poll: reason for reason, failed in reversed(faults.items()) for poll in failed}
     accepted = ~F.col("poll_id").isin(sorted(reasons))
-    region_log = _region_log(chains, orders, accepted)
+    region_log = _region_log(chains, orders, fresh_markers, accepted)
     return Verdicts(
         reasons=reasons,
-        markers=markers.where(accepted),
-        orders=orders.where(accepted).drop("defective"),
+        markers=fresh_markers.where(accepted),
+        orders=fresh_orders.where(accepted).drop("defective"),
         frames=frames.where(accepted).drop("overflow"),
         poll_log=_poll_log(region_log, faults),
         region_log=region_log,
@@ -110,7 +120,9 @@ def _polls_where(rows: DataFrame, condition: Column) -> set[int]:
     return {row.poll_id for row in rows.where(condition).select("poll_id").distinct().collect()}
 
 
-def _region_log(chains: DataFrame, orders: DataFrame, accepted: Column) -> DataFrame:
+def _region_log(
+    chains: DataFrame, orders: DataFrame, fresh: DataFrame, accepted: Column
+) -> DataFrame:
     fetched = chains.groupBy(*MARKER_KEY, "chain_status").agg(
         F.coalesce(F.sum("item_count"), F.lit(0)).alias("fetched_count")
     )
@@ -119,6 +131,8 @@ def _region_log(chains: DataFrame, orders: DataFrame, accepted: Column) -> DataF
         .withColumn("kept_count", F.when(accepted, F.coalesce("count", F.lit(0))))
         .withColumn("duplicate_count", F.col("fetched_count") - F.col("kept_count"))
         .drop("count")
+        .join(fresh.select(*MARKER_KEY, accepted.alias("replaced")), MARKER_KEY, "left")
+        .fillna({"replaced": False})
     )
 
 

@@ -3,6 +3,9 @@
 A job that stores tables also takes ``output``, the folder that holds them, and where it applies an
 ``environment``. Without ``output`` it works in a fresh folder under ``spark.checkpoint.dir``.
 
+A report on the book or the history that is given an ``environment`` reads that environment's stored
+tables; ``data_dir`` is then the folder that holds it.
+
 Beside each module lies a ``*_sql`` module that states the same results in plain DuckDB SQL. It is
 written for clarity rather than scale, and the tests compare the jobs with it.
 """

@@ -4,68 +4,88 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.functions.clock import present_second
 from tidebook.operators import book, ladders, series
-from tidebook.plans.common import BOOK_TIME
+from tidebook.plans.common import read_book, report_inputs
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK
-from tidebook.sources.folder import read_table
+from tidebook.scratch import Scratch
 
 
-def side_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def side_stats(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Volume, best price, weighted mean and deviation of each side of every market."""
-    return book.side_stats(read_table(spark, data_dir, ORDER_BOOK))
+    return book.side_stats(read_book(spark, data_dir, environment), Scratch(spark))
 
 
-def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_coverage(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """How much of each region's book reaches the history, and why the rest does not."""
-    return book.market_coverage(read_table(spark, data_dir, ORDER_BOOK))
+    return book.market_coverage(read_book(spark, data_dir, environment))
 
 
-def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rollup(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Each item's volumes, best prices, spread and mean price by station, by region and overall."""
-    return book.market_rollup(read_table(spark, data_dir, ORDER_BOOK))
+    return book.market_rollup(read_book(spark, data_dir, environment))
 
 
-def top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_markets(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Each region's ten largest markets by the value of their open orders."""
-    return book.top_markets(read_table(spark, data_dir, ORDER_BOOK))
+    return book.top_markets(read_book(spark, data_dir, environment))
 
 
-def order_expiry(spark: SparkSession, data_dir: str, now: int = BOOK_TIME) -> DataFrame:
+def order_expiry(
+    spark: SparkSession, data_dir: str, environment: str | None = None, now: int | None = None
+) -> DataFrame:
     """How much of each region's book has expired, or will within a day, a week or a month."""
-    return book.order_expiry(read_table(spark, data_dir, ORDER_BOOK), now)
+    now = present_second() if now is None else now
+    return book.order_expiry(read_book(spark, data_dir, environment), now)
 
 
-def depth_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def depth_ladder(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Every market's price levels with cumulative volume and value from the best price outwards."""
-    return ladders.depth_ladder(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.depth_ladder(read_book(spark, data_dir, environment))
 
 
-def weighted_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_price_quantiles(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Exact volume-weighted price quantiles per item, region and side."""
-    return ladders.weighted_price_quantiles(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.weighted_price_quantiles(read_book(spark, data_dir, environment))
 
 
-def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_cost(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """The prices met by a trade for the best five percent of an item's volume in a region."""
-    return ladders.fill_cost(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.fill_cost(read_book(spark, data_dir, environment))
 
 
-def crossed_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossed_markets(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Markets whose bids reach their asks, and the price at which most volume could trade."""
-    return ladders.crossed_markets(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.crossed_markets(read_book(spark, data_dir, environment))
 
 
-def station_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_arbitrage(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """For each market's best bid, the cheapest other station that sells the item for less."""
-    return ladders.station_arbitrage(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.station_arbitrage(read_book(spark, data_dir, environment))
 
 
-def far_off_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def far_off_orders(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Bait and mistyped orders: those over five times above or below their item's median price."""
-    return ladders.far_off_orders(read_table(spark, data_dir, ORDER_BOOK))
+    return ladders.far_off_orders(read_book(spark, data_dir, environment))
 
 
-def quotes_at_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_at_issue(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Each open order with its market's best prices just before it was issued."""
-    orders, history = (read_table(spark, data_dir, table) for table in (ORDER_BOOK, MARKET_HISTORY))
+    orders, history = report_inputs(spark, data_dir, environment, ORDER_BOOK, MARKET_HISTORY)
     return series.quotes_at_issue(orders, history)
+
+
+def market_report(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
+    """Each market's current best prices beside the span and price range of its history."""
+    orders, history = report_inputs(spark, data_dir, environment, ORDER_BOOK, MARKET_HISTORY)
+    return book.market_report(orders, history)

@@ -1,7 +1,7 @@
 """The reports on the open orders, stated in DuckDB SQL."""
 
-from tidebook.plans.common import BOOK_TIME
 from tidebook.plans.common_sql import FRAMES, MARKET, TRADABLE, sides_of
+from tidebook.plans.snapshot import BOOK_TIME
 
 _DATED = """
 dated AS (
@@ -165,3 +165,24 @@ FROM dated JOIN frames USING ({MARKET})
 WHERE issued - datetime BETWEEN 0 AND 3600
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY datetime DESC) = 1
 """
+
+MARKET_REPORT = f"""
+WITH present AS (
+    SELECT {MARKET}, count(*) AS orders, max(price) FILTER (buy) AS best_bid,
+           min(price) FILTER (NOT buy) AS best_ask
+    FROM order_book GROUP BY ALL
+),
+mids AS (
+    SELECT *, CASE WHEN max_buy > 0 AND min_sell > 0 THEN (max_buy + min_sell)::DOUBLE / 2 END AS mid
+    FROM market_history
+),
+past AS (
+    SELECT {MARKET}, count(DISTINCT datetime) AS times, max(datetime) AS last_datetime,
+           any_value(mid ORDER BY datetime, mid) AS open_mid, max(mid) AS high_mid,
+           min(mid) AS low_mid, any_value(mid ORDER BY datetime DESC, mid) AS close_mid
+    FROM mids GROUP BY ALL
+)
+SELECT {MARKET}, coalesce(orders, 0) AS order_count, best_bid, best_ask,
+       coalesce(times, 0) AS frame_count, last_datetime, open_mid, high_mid, low_mid, close_mid
+FROM present FULL JOIN past USING ({MARKET}) WHERE station_id IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK, Table
 from tidebook.scratch import fresh_location
@@ -10,8 +10,6 @@ from tidebook.session import run_together
 from tidebook.sources.environment import Environment
 from tidebook.sources.folder import read_table
 
-# When the given book was taken, unless a job is told otherwise: 2024-03-07 01:00 UTC.
-BOOK_TIME = 1_709_773_200
 ADDRESS_TEMPLATE = "https://feed.example/v2/market/{}/orders/all/"
 
 
@@ -19,6 +17,31 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or fresh_location(spark)
 
 
+def report_inputs(
+    spark: SparkSession, data_dir: str, environment: str | None, *tables: Table
+) -> list[DataFrame]:
+    """The book or the history for a report, from the input folder or from a stored ``environment``.
+
+    With an environment, ``data_dir`` is the folder it was stored in, and all tables are as of the
+    same published poll.
+    """
+    if environment is None:
+        return [read_table(spark, data_dir, table) for table in tables]
+    stored = Environment(spark, data_dir, environment)
+    if not stored.version:
+        raise ValueError(f"There is no environment {environment!r} in {data_dir}.")
+    readers = {ORDER_BOOK.name: stored.book, MARKET_HISTORY.name: stored.history}
+    return [readers[table.name]().select(table.columns) for table in tables]
+
+
+def read_book(spark: SparkSession, data_dir: str, environment: str | None) -> DataFrame:
+    return report_inputs(spark, data_dir, environment, ORDER_BOOK)[0]
+
+
+def read_history(spark: SparkSession, data_dir: str, environment: str | None) -> DataFrame:
+    return report_inputs(spark, data_dir, environment, MARKET_HISTORY)[0]
+
+
 def open_environment(
     spark: SparkSession, data_dir: str, output: str | None, name: str, *starting_with: Table
 ) -> Environment:

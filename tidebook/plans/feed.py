@@ -49,7 +49,7 @@ def page_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each region's pages by following their links, and say how each chain ends."""
     markers = read_table(spark, data_dir, FEED_POLLS)
-    walked = chains.page_chains(markers, read_pages(spark, data_dir), Scratch(spark))
+    walked = chains.page_chains(markers, page_check(spark, data_dir), Scratch(spark))
     return walked.drop("item_count")
 
 
@@ -59,15 +59,13 @@ def fetch_region_orders(spark: SparkSession, data_dir: str, output: str | None =
     The other polls yield nothing; where their chains broke is stored in ``failed_fetches``.
     """
     markers, captured = read_table(spark, data_dir, FEED_POLLS), read_pages(spark, data_dir)
-    scratch = Scratch(spark)
-    walked = scratch.save(chains.page_chains(markers, captured, scratch))
+    walked, items = chains.fetch_items(markers, captured, Scratch(spark))
     location = output_folder(spark, output)
     broken = publish_table(location, FAILED_FETCHES, chains.broken_chains(walked))
     failed = KeySet(broken, "poll_id")
     for (poll_id,) in failed.keys.toLocalIterator():
         log.warning("poll %d was not wholly fetched; see %s", poll_id, FAILED_FETCHES.name)
-    items = chains.fetched_items(markers, walked, failed.exclude(captured))
-    return items.select(*MARKER_KEY, *ARRIVAL, *pages.ITEM_COLUMNS)
+    return failed.exclude(items).select(*MARKER_KEY, *ARRIVAL, *pages.ITEM_COLUMNS)
 
 
 def order_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidebook.functions.clock import HOUR
 from tidebook.operators import flow
+from tidebook.operators.ingest import book_as_of
 from tidebook.plans.common import output_folder
-from tidebook.schemas import BIGINT, DOUBLE, INT, Table
-from tidebook.sources.folder import read_raw_polls
+from tidebook.schemas import BIGINT, DOUBLE, INT, ORDER_BOOK, Table
+from tidebook.scratch import Scratch
+from tidebook.sources.folder import read_raw_polls, read_table
 from tidebook.sources.store import publish_table
 
 ORDER_VERSIONS = Table(
@@ -37,9 +41,21 @@ def order_versions(spark: SparkSession, data_dir: str, output: str | None = None
     return publish_table(output_folder(spark, output), ORDER_VERSIONS, versions)
 
 
-def book_at_poll(spark: SparkSession, data_dir: str, poll_id: int | None = None) -> DataFrame:
-    """The orders open after a poll, by default the newest, and since when each was unchanged."""
-    return flow.orders_as_of(flow.order_versions(*read_raw_polls(spark, data_dir)), poll_id)
+def book_at_poll(
+    spark: SparkSession, data_dir: str, poll_id: int | None = None, seconds_back: int = HOUR
+) -> DataFrame:
+    """The whole book as it stood after a past poll.
+
+    Without a ``poll_id`` that is the last poll at least ``seconds_back`` before the newest one, or
+    the first poll if there is none so old.
+    """
+    markers, rows = read_raw_polls(spark, data_dir)
+    if poll_id is None:
+        newest = markers.agg(F.max("frame_time")).first()[0] or 0
+        old_enough = F.when(F.col("frame_time") <= newest - seconds_back, F.col("poll_id"))
+        poll_id = markers.agg(F.coalesce(F.max(old_enough), F.min("poll_id"))).first()[0] or 0
+    book = read_table(spark, data_dir, ORDER_BOOK)
+    return book_as_of(book, markers, rows, poll_id, Scratch(spark))
 
 
 def inferred_trades(spark: SparkSession, data_dir: str) -> DataFrame:

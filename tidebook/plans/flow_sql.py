@@ -1,6 +1,7 @@
 """The reports on how orders change, stated in DuckDB SQL."""
 
 from tidebook.plans.common_sql import MARKET, SNAPSHOTS
+from tidebook.plans.tables_sql import REGION_REPLACE
 
 ORDER_CHANGES = f"""
 WITH {SNAPSHOTS},
@@ -37,7 +38,13 @@ LEFT JOIN markers closing
 """
 
 BOOK_AT_POLL = f"""
-SELECT region_id, id, price, volume, valid_from FROM ({ORDER_VERSIONS}) WHERE to_poll IS NULL
+WITH past AS (
+    FROM raw_polls WHERE poll_id <= (
+        SELECT coalesce(max(poll_id) FILTER (frame_time <= newest - 3600), min(poll_id))
+        FROM (SELECT *, max(frame_time) OVER () AS newest FROM raw_polls)
+    )
+)
+FROM (WITH raw_polls AS (FROM past) FROM ({REGION_REPLACE}))
 """
 
 INFERRED_TRADES = f"""

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.clock import present_second
 from tidebook.jobs import history
+from tidebook.jobs.backfill import BACKFILL_LOG, backfill, net_corrections
+from tidebook.jobs.book import replace_polled_regions
 from tidebook.operators.frames import book_frame, for_analysis
+from tidebook.operators.ingest import split_late_rows
 from tidebook.operators.upkeep import unchanged_runs
-from tidebook.plans.common import BOOK_TIME, open_environment, output_folder
+from tidebook.plans.common import open_environment, output_folder
 from tidebook.schemas import (
     BIGINT,
+    HISTORY_KEY,
     MARKET_HISTORY,
     MARKET_TYPES,
     ORDER_BOOK,
@@ -21,7 +28,7 @@ from tidebook.schemas import (
 from tidebook.scratch import Scratch
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT
 from tidebook.sources.folder import read_raw_polls, read_table
-from tidebook.sources.store import publish_table
+from tidebook.sources.store import GRACE_SECONDS, publish_table
 
 COMPACT_HISTORY = Table(
     "compact_history",
@@ -40,27 +47,55 @@ def history_frame(
     data_dir: str,
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
-    frame_time: float = BOOK_TIME,
+    frame_time: float | None = None,
 ) -> DataFrame:
     """Compute the statistics of every two-sided market of the book and append them to the history.
 
-    If a statistic is too large to store, it is null in the result and nothing is appended.
+    The frame is stamped with the present time unless it is given one. If a statistic is too large
+    to store, it is null in the result and nothing is appended. A skipped frame is reported.
     """
-    frame = Scratch(spark).save(book_frame(read_table(spark, data_dir, ORDER_BOOK), frame_time))
+    frame_time = present_second() if frame_time is None else frame_time
+    frame = book_frame(read_table(spark, data_dir, ORDER_BOOK), frame_time, Scratch(spark))
     history.record_frame(open_environment(spark, data_dir, output, environment), frame)
     return for_analysis(frame)
 
 
 def configured_frames(
-    spark: SparkSession, data_dir: str, output: str | None = None, frame_time: float = BOOK_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, frame_time: float | None = None
 ) -> DataFrame:
     """Append to each environment's history the frame of just the regions that it lists."""
     config, book = (read_table(spark, data_dir, table) for table in (REGION_CONFIG, ORDER_BOOK))
     root = output_folder(spark, output)
+    frame_time = present_second() if frame_time is None else frame_time
     frames = history.record_configured_frames(root, config, book, frame_time, Scratch(spark))
     return for_analysis(frames, "environment")
 
 
+def frame_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Record the stored book at the present time, before and after the newest snapshots go in.
+
+    The second run is then repeated for its own time, as after a lost reply, which adds nothing.
+    """
+    tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
+    first, _ = history.record_book(tables)
+    replace_polled_regions(tables, *read_raw_polls(spark, data_dir))
+    while present_second() <= first:
+        time.sleep(0.1)
+    second, _ = history.record_book(tables)
+    history.record_book(tables, second)
+    run_no = F.array_position(F.lit([first, second]), F.col("datetime")).cast("int")
+    return (
+        tables.history()
+        .where(F.col("datetime").isin(first, second))
+        .select(run_no.alias("run_no"), *HISTORY_KEY, "all_count", "all_volume", "max_buy", "min_sell")
+    )
+
+
 def backfill_history(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +104,25 @@ def backfill_history(
 ) -> DataFrame:
     """Rebuild the frames of all valid archived polls at once, and log why others were skipped."""
     tables = open_environment(spark, data_dir, output, environment)
-    history.backfill(tables, *read_raw_polls(spark, data_dir))
-    done = tables.read(history.BACKFILL_LOG).where(F.col("reason").isNull())
+    backfill(tables, *read_raw_polls(spark, data_dir))
+    done = tables.read(BACKFILL_LOG).where(F.col("reason").isNull())
     return for_analysis(tables.history().join(done, "poll_id", "left_semi"), "poll_id")
 
 
+def history_restate(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Frame the polls from the rows that landed on time, add the late ones, and list corrections."""
+    tables = open_environment(spark, data_dir, output, environment)
+    markers, rows = read_raw_polls(spark, data_dir)
+    for delivery in split_late_rows(markers, rows):
+        backfill(tables, markers, delivery)
+    return net_corrections(tables)
+
+
 def history_append(
     spark: SparkSession,
     data_dir: str,
@@ -114,8 +163,13 @@ def history_retention(
     data_dir: str,
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
+    grace: float = GRACE_SECONDS,
 ) -> DataFrame:
-    """Keep the history's last day in full and one frame per market and hour before it."""
+    """Keep the history's last day in full and one frame per market and hour before it.
+
+    Files that this run wrote and that were replaced over ``grace`` seconds ago are deleted.
+    """
     tables = open_environment(spark, data_dir, output, environment, MARKET_HISTORY)
-    history.thin_history(tables)
+    tables.retrying(lambda: history.thin_history(tables))
+    tables.expire(grace)
     return tables.history().select(MARKET_HISTORY.columns)

@@ -1,8 +1,8 @@
 """The jobs that compute and keep history frames, stated in DuckDB SQL."""
 
-from tidebook.plans.common import BOOK_TIME
 from tidebook.plans.common_sql import CLEAN, FRAMES, MARKET, STATISTICS, frame_of
 from tidebook.plans.feed_sql import REGION_ENDPOINTS
+from tidebook.plans.snapshot import BOOK_TIME
 
 HISTORY_FRAME = f"""
 SELECT {MARKET}, {BOOK_TIME}::BIGINT AS datetime, {STATISTICS}
@@ -22,6 +22,25 @@ FROM ({frame_of("clean_orders", f"poll_id, {MARKET}")}) JOIN raw_polls USING (po
 QUALIFY NOT bool_or(overflow) OVER (PARTITION BY poll_id)
 """
 
+HISTORY_RESTATE = f"""
+WITH on_time AS (
+    SELECT raw_orders.* FROM raw_orders LEFT JOIN raw_polls USING (poll_id, region_id)
+    WHERE coalesce(floor(epoch(landed_at)) <= floor(frame_time), true)
+),
+was AS (WITH raw_orders AS (FROM on_time) FROM ({BACKFILL_HISTORY})),
+now AS ({BACKFILL_HISTORY})
+SELECT poll_id, {MARKET},
+       CASE WHEN was.all_count IS NULL THEN 'insert' WHEN now.all_count IS NULL THEN 'delete'
+            ELSE 'update' END AS action,
+       was.all_count AS old_all_count, now.all_count AS new_all_count,
+       was.all_volume AS old_all_volume, now.all_volume AS new_all_volume,
+       was.max_buy AS old_max_buy, now.max_buy AS new_max_buy,
+       was.min_sell AS old_min_sell, now.min_sell AS new_min_sell
+FROM was FULL JOIN now USING (poll_id, {MARKET})
+WHERE (was.all_count, was.all_volume, was.max_buy, was.min_sell)
+      IS DISTINCT FROM (now.all_count, now.all_volume, now.max_buy, now.min_sell)
+"""
+
 HISTORY_APPEND = f"""
 WITH {FRAMES}
 SELECT region_id, datetime, count(*) AS row_count, sum(all_volume)::BIGINT AS all_volume,

@@ -5,62 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import regional, series, upkeep
-from tidebook.schemas import MARKET_HISTORY
+from tidebook.plans.common import read_history
 from tidebook.scratch import Scratch
-from tidebook.sources.folder import read_table
 
 
-def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_candles(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Hourly open, high, low and close mid prices per market."""
-    return series.hourly_candles(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.hourly_candles(read_history(spark, data_dir, environment))
 
 
-def daily_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_spreads(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Each market's daily time-weighted bid, ask and spread."""
-    return series.daily_spreads(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.daily_spreads(read_history(spark, data_dir, environment))
 
 
-def moving_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_price_bands(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Each quote with its market's trailing one-hour mean and range, and whether it broke out."""
-    return series.moving_price_bands(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.moving_price_bands(read_history(spark, data_dir, environment))
 
 
-def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volatility(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Each market's daily price change, realised volatility and deepest fall."""
-    return series.daily_volatility(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.daily_volatility(read_history(spark, data_dir, environment))
 
 
-def resample_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_quotes(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """The history on a regular five-minute grid, with no prices invented during outages."""
-    return series.resample_quotes(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.resample_quotes(read_history(spark, data_dir, environment))
 
 
-def smoothed_mid(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_mid(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Each market's mid smoothed exponentially, with a half-life of thirty minutes."""
-    return series.smoothed_mid(read_table(spark, data_dir, MARKET_HISTORY))
+    return series.smoothed_mid(read_history(spark, data_dir, environment))
 
 
-def region_pooled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_pooled_history(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """Station frames merged into regional frames per item and side."""
-    history = read_table(spark, data_dir, MARKET_HISTORY)
+    history = read_history(spark, data_dir, environment)
     return regional.region_pooled_history(history, Scratch(spark))
 
 
-def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_price_index(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """An hourly chained price index per region."""
-    return regional.region_price_index(read_table(spark, data_dir, MARKET_HISTORY))
+    return regional.region_price_index(read_history(spark, data_dir, environment))
 
 
-def hub_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_correlation(
+    spark: SparkSession, data_dir: str, environment: str | None = None
+) -> DataFrame:
     """How closely each market's price follows the main market of the same item."""
-    return regional.hub_correlation(read_table(spark, data_dir, MARKET_HISTORY))
+    return regional.hub_correlation(read_history(spark, data_dir, environment))
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_gaps(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """The holes that failed polls and outages left in each region's history."""
-    return upkeep.history_gaps(read_table(spark, data_dir, MARKET_HISTORY), Scratch(spark))
+    return upkeep.history_gaps(read_history(spark, data_dir, environment), Scratch(spark))
 
 
-def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_audit(spark: SparkSession, data_dir: str, environment: str | None = None) -> DataFrame:
     """Repeated rows, missing statistics and broken arithmetic per region and day."""
-    return upkeep.history_audit(read_table(spark, data_dir, MARKET_HISTORY))
+    return upkeep.history_audit(read_history(spark, data_dir, environment))

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.jobs.cycle import apply_polls
+from tidebook.functions.clock import POLL_INTERVAL
+from tidebook.jobs.cycle import POLLS_PER_PASS, apply_polls, arrival_batches, published_polls
+from tidebook.jobs.vacuum import readable_rows, stored_rows, vacuum
 from tidebook.operators import verdicts
 from tidebook.operators.frames import for_analysis
+from tidebook.plans import book
 from tidebook.plans.common import open_environment, output_folder
-from tidebook.schemas import FEED_POLLS, MARKET_HISTORY, ORDER_BOOK
+from tidebook.schemas import FEED_POLLS, MARKER_KEY, MARKET_HISTORY, ORDER_BOOK
+from tidebook.scratch import Scratch
 from tidebook.sources.environment import DEFAULT_ENVIRONMENT, POLL_LOG, REGION_LOG, Environment
 from tidebook.sources.feed import CapturedFeed
 from tidebook.sources.folder import read_pages, read_table, stream_table
 from tidebook.sources.landing_zone import LandingZone
-from tidebook.streaming.drill import published_polls, restart_drill
+from tidebook.streaming.drill import restart_drill
 from tidebook.streaming.landing import landing_report, start_landing
 from tidebook.streaming.scanner import scan_folder
 
@@ -63,11 +67,71 @@ def region_health(
     return verdicts.region_health(_applied(tables, data_dir).read(REGION_LOG))
 
 
-def stream_land_polls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land a stream of due polls from the captured feed and report what each region brought."""
+def late_poll_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Load the polls in the order in which they completed, and report what each one left.
+
+    A valid late poll gets its frame, but never overwrites a region that a newer poll has loaded.
+    """
+    tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
+    markers, pages = read_table(spark, data_dir, FEED_POLLS), read_pages(spark, data_dir)
+    for poll_ids in arrival_batches(markers, pages):
+        apply_polls(tables, markers.where(F.col("poll_id").isin(poll_ids)), pages)
+    left = published_polls(tables.reopened())
+    return left.select(*MARKER_KEY, "reason", "replaced", "frame_rows", "book_rows")
+
+
+def stored_market_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Load the polls, then run ``market_report`` on the book and the history that were stored."""
+    tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK, MARKET_HISTORY)
+    return book.market_report(spark, _applied(tables, data_dir).root, environment)
+
+
+def storage_vacuum(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+    grace: float = 0,
+) -> DataFrame:
+    """Publish the polls one by one, vacuum, and count the rows that are read and that are stored."""
+    tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK, MARKET_HISTORY)
+    tables = _applied(tables, data_dir, polls_per_publish=1)
+    before = Scratch(spark).save(readable_rows(tables))
+    vacuum(tables, grace)
+    key, counts = ["table_name", "region_id"], ["rows_before", "rows_after", "stored_rows"]
+    return (
+        before.select(*key, F.col("row_count").alias("rows_before"))
+        .join(readable_rows(tables).withColumnRenamed("row_count", "rows_after"), key, "full")
+        .join(stored_rows(tables).select(*key, F.col("row_count").alias("stored_rows")), key, "full")
+        .fillna(0, counts)
+        .select(*key, *counts, "volume_sum")
+    )
+
+
+def stream_land_polls(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    poll_interval: float = POLL_INTERVAL,
+    keep_running: bool = False,
+) -> DataFrame:
+    """Land a stream of due polls from the captured feed and report what each region brought.
+
+    With ``keep_running`` it looks for more every ``poll_interval`` seconds until it is stopped.
+    """
     zone = LandingZone(spark, output_folder(spark, output))
     due, feed = stream_table(spark, data_dir, FEED_POLLS), CapturedFeed(read_pages(spark, data_dir))
-    start_landing(zone, due, feed, poll_interval=None).awaitTermination()
+    start_landing(zone, due, feed, poll_interval if keep_running else None).awaitTermination()
     return landing_report(zone)
 
 
@@ -76,13 +140,15 @@ def stream_current_book(
     data_dir: str,
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
+    poll_interval: float = POLL_INTERVAL,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Run the continuous scanner until it has caught up, and return the book.
 
-    To keep it running at a poll interval instead, call ``streaming.scanner.scan_folder``.
+    With ``keep_running`` it looks for more every ``poll_interval`` seconds until it is stopped.
     """
     tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
-    return _scanned(tables, data_dir).book()
+    return _scanned(tables, data_dir, poll_interval if keep_running else None).book()
 
 
 def stream_history_frames(
@@ -90,30 +156,35 @@ def stream_history_frames(
     data_dir: str,
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
+    poll_interval: float = POLL_INTERVAL,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Run the continuous scanner until it has caught up, and return the frames it recorded.
 
-    To keep it running at a poll interval instead, call ``streaming.scanner.scan_folder``.
+    With ``keep_running`` it looks for more every ``poll_interval`` seconds until it is stopped.
     """
     tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK)
-    return _polled_frames(_scanned(tables, data_dir))
+    return _polled_frames(_scanned(tables, data_dir, poll_interval if keep_running else None))
 
 
 def scanner_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Crash and restart the scanner in an environment of its own; report what each poll left."""
     tables = open_environment(spark, data_dir, output, "drill", ORDER_BOOK)
     restart_drill(tables, data_dir)
-    return published_polls(tables.reopened())
+    left = published_polls(tables.reopened())
+    return left.select(*MARKER_KEY, "ok", "frame_rows", "framed_orders", "book_rows")
 
 
-def _applied(tables: Environment, data_dir: str) -> Environment:
-    spark = tables.spark
-    apply_polls(tables, read_table(spark, data_dir, FEED_POLLS), read_pages(spark, data_dir))
+def _applied(
+    tables: Environment, data_dir: str, polls_per_publish: int = POLLS_PER_PASS
+) -> Environment:
+    markers = read_table(tables.spark, data_dir, FEED_POLLS)
+    apply_polls(tables, markers, read_pages(tables.spark, data_dir), polls_per_publish)
     return tables.reopened()
 
 
-def _scanned(tables: Environment, data_dir: str) -> Environment:
-    scan_folder(tables, data_dir, poll_interval=None).awaitTermination()
+def _scanned(tables: Environment, data_dir: str, poll_interval: float | None) -> Environment:
+    scan_folder(tables, data_dir, poll_interval).awaitTermination()
     return tables.reopened()
 
 

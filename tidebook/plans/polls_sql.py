@@ -1,5 +1,6 @@
 """The poll cycle, stated in DuckDB SQL as a recursion that applies one poll at a time."""
 
+from tidebook.plans.book_sql import MARKET_REPORT
 from tidebook.plans.common_sql import BOOK_COLUMNS, MARKET, STATISTICS, frame_of
 from tidebook.plans.feed_sql import CHAINS, FETCHED
 
@@ -114,6 +115,30 @@ LEFT JOIN (SELECT poll_id, region_id, count(*) AS book_rows FROM book GROUP BY A
 USING (poll_id, region_id)
 """
 
+_STORED = f"""{_CYCLE},
+whole_history AS (
+    SELECT {MARKET}, datetime, all_volume, max_buy, min_sell FROM market_history
+    UNION ALL
+    SELECT {MARKET}, datetime, all_volume, max_buy, min_sell FROM history
+)"""
+
+STORED_MARKET_REPORT = f"""
+WITH RECURSIVE {_STORED}
+FROM (WITH order_book AS (FROM book), market_history AS (FROM whole_history) FROM ({MARKET_REPORT}))
+"""
+
+STORAGE_VACUUM = f"""
+WITH RECURSIVE {_STORED}
+SELECT table_name, region_id, count(*) AS rows_before, count(*) AS rows_after,
+       count(*) AS stored_rows, sum(volume)::BIGINT AS volume_sum
+FROM (
+    SELECT 'order_book' AS table_name, region_id, volume FROM book
+    UNION ALL
+    SELECT 'market_history', region_id, all_volume FROM whole_history
+)
+GROUP BY ALL
+"""
+
 STREAM_LAND_POLLS = f"""
 WITH RECURSIVE {CHAINS}
 SELECT poll_id, region_id, floor(frame_time + 0.5)::BIGINT AS datetime, count(status) AS page_count,

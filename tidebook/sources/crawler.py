@@ -22,33 +22,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Crawler:
-    """Fetches pages with ``timeout`` seconds per attempt and a growing pause between attempts."""
+    """Fetches pages with ``timeout`` seconds per attempt and a growing pause between attempts.
+
+    A chain may link within the site it starts at, and to ``allowed_sites``, which are written like
+    ``https://cdn.example``.
+    """
 
     timeout: float = 30.0
     attempts: int = 3
     retry_pause: float = 1.0
+    allowed_sites: tuple[str, ...] = ()
 
     def follow(self, start: str) -> Iterator[dict]:
-        """The pages of one chain. A link back into the chain or away from its site ends it."""
+        """The pages of one chain, which a link back into it ends.
+
+        A page without a body has the reason in ``failure``: 'site_not_allowed', 'unreachable' or
+        'not_utf8'.
+        """
+        sites = {_site(address) for address in (start, *self.allowed_sites)}
         seen: set[str] = set()
         href: str | None = start
-        while href is not None and href not in seen and _site(href) == _site(start):
-            body = self._download(href)
+        while href is not None and href not in seen:
+            allowed = _site(href) in sites
+            body, failure = self._download(href) if allowed else (None, "site_not_allowed")
             now = datetime.now(timezone.utc)
-            yield dict(href=href, body=body, page_no=len(seen), landed_at=now)
+            yield dict(href=href, body=body, page_no=len(seen), landed_at=now, failure=failure)
             seen.add(href)
             href = _link(body)
 
-    def _download(self, href: str) -> str | None:
-        """The response's text, or ``None`` if every attempt fails."""
+    def _download(self, href: str) -> tuple[str | None, str | None]:
+        """The response's text, or else why the last attempt failed."""
+        failure = None
         for attempt in range(self.attempts):
             time.sleep(self.retry_pause * attempt)
             try:
                 with urllib.request.urlopen(href, timeout=self.timeout) as response:
-                    return response.read().decode(errors="replace")
+                    return response.read().decode(), None
+            except UnicodeDecodeError:
+                failure = "not_utf8"
             except (OSError, ValueError, http.client.HTTPException):
-                continue
-        return None
+                failure = "unreachable"
+        return None, failure
 
 
 def _site(href: str) -> tuple[str, str] | None:

@@ -8,15 +8,17 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidebook.operators.chains import linked_pages, page_chains
 from tidebook.operators.keyset import KeySet
-from tidebook.schemas import FEED_PAGES, INT, Table
+from tidebook.operators.pages import check_pages
+from tidebook.schemas import FEED_PAGES, INT, STRING, Table
 from tidebook.scratch import Scratch
 from tidebook.sources.crawler import Crawler
 
-FETCHED_PAGES = Table(FEED_PAGES.name, dict(FEED_PAGES.types, page_no=INT))
+FETCHED_PAGES = Table(FEED_PAGES.name, dict(FEED_PAGES.types, page_no=INT, failure=STRING))
 
 
 class Feed(Protocol):
@@ -32,7 +34,8 @@ class CapturedFeed:
 
     def fetch(self, markers: DataFrame, scratch: Scratch) -> DataFrame:
         pages = KeySet(markers, "poll_id").select(self.pages)
-        return linked_pages(page_chains(markers, pages, scratch), pages)
+        chains = page_chains(markers, check_pages(pages), scratch)
+        return linked_pages(chains, pages).withColumn("failure", F.lit(None).cast(STRING))
 
 
 @dataclass(frozen=True)

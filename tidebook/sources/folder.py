@@ -18,13 +18,16 @@ def read_raw_polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the captured pages in at least as many tasks as there are cores.
+    """Scan the captured pages in at least as many tasks as there are cores."""
+    return spread_over_cores(read_table(spark, data_dir, FEED_PAGES))
+
+
+def spread_over_cores(pages: DataFrame) -> DataFrame:
+    """Deal out pages that would leave cores idle; input that fills them is not shuffled.
 
     JSON compresses so well that a few small files can hold enough parsing for the whole cluster.
-    Input that already fills the cores is not shuffled.
     """
-    pages = read_table(spark, data_dir, FEED_PAGES)
-    cores = spark.sparkContext.defaultParallelism
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
 
 

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook import filesystem
-from tidebook.operators.skew import lookup_join
-from tidebook.schemas import FEED_POLLS, MARKER_KEY, PAGE_KEY, Table
+from tidebook.operators.keyset import KeySet
+from tidebook.schemas import BIGINT, FEED_POLLS, MARKER_KEY, STRING, Table
 from tidebook.sources.feed import FETCHED_PAGES
-from tidebook.sources.store import PartFolder
+from tidebook.sources.store import PartFolder, Store
 
-RECEIPT_SCHEMA = "poll_id BIGINT, part STRING"
+LANDED = Table(
+    "landed_markers", dict(FEED_POLLS.types, page_count=BIGINT, body_bytes=BIGINT, pages_part=STRING)
+)
+RECEIPT_SCHEMA = "poll_id BIGINT"
 
 
 class LandingZone(PartFolder):
-    """Pages and markers, plus one small *receipt* file per poll that names the part holding it.
+    """Pages, a log of the markers whose pages are all there, and a *receipt* file per whole poll.
 
-    A poll has landed once its receipt exists. Receipts are written last and appear whole, so a
-    stream of them is a stream of complete polls.
+    Receipts are written last and appear at once, so a stream of them is a stream of complete polls.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -29,34 +31,42 @@ class LandingZone(PartFolder):
         self._receipts = f"{self.location}/receipts"
         filesystem.make_folder(spark, self._receipts)
 
-    def holds(self, poll_id: int) -> bool:
-        return filesystem.exists(self.spark, self._receipt_path(poll_id))
+    def markers(self) -> DataFrame:
+        """The markers that have landed, with the number and size of their pages."""
+        return Store(self.spark, self.location).read(LANDED)
 
-    def land(self, poll_ids: Iterable[int], markers: DataFrame, pages: DataFrame) -> None:
-        """Store some polls: all their pages, then their markers, then their receipts in order."""
-        part = f"landing-{uuid.uuid4().hex}"
+    def land(self, markers: DataFrame, pages: DataFrame) -> None:
+        """Store all the pages of some markers, and then the markers in one step."""
+        part, store = f"landing-{uuid.uuid4().hex}", Store(self.spark, self.location)
         self.write_part(FETCHED_PAGES, part, pages)
-        self.write_part(FEED_POLLS, part, markers)
-        for poll_id in sorted(poll_ids):
-            receipt = json.dumps({"poll_id": poll_id, "part": part})
-            filesystem.create_text(self.spark, self._receipt_path(poll_id), receipt)
-
-    def receipts(self) -> DataFrame:
-        return self.spark.read.schema(RECEIPT_SCHEMA).json(self._receipts)
+        sizes = self.read_parts(FETCHED_PAGES, [part]).groupBy(*MARKER_KEY).agg(
+            F.count("*").alias("page_count"), F.sum(F.octet_length("body")).alias("body_bytes")
+        )
+        landed = markers.join(sizes, MARKER_KEY, "left").fillna(0)
+        store.append_log(LANDED, landed.withColumn("pages_part", F.lit(part)))
+        store.publish()
+        store.expire()
+
+    def announce(self, poll_ids: list[int]) -> None:
+        """Declare these polls whole. One that has gained regions since is announced again."""
+        sizes = self.markers().where(F.col("poll_id").isin(poll_ids)).groupBy("poll_id").count()
+        for poll_id, regions in sorted(sizes.collect()):
+            path = f"{self._receipts}/{poll_id:020d}-{regions}.json"
+            if not filesystem.exists(self.spark, path):
+                filesystem.create_text(self.spark, path, json.dumps({"poll_id": poll_id}))
+
+    def newest_poll(self) -> list[int]:
+        """The greatest poll id that has landed, if there is one."""
+        return [row.poll_id for row in self.markers().orderBy(F.desc("poll_id")).take(1)]
 
     def receipt_stream(self, polls_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(RECEIPT_SCHEMA)
         return reader.option("maxFilesPerTrigger", polls_per_batch).json(self._receipts)
 
     def polls(self, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The markers and the pages of the polls of ``receipts``; no other part is even listed."""
-        parts = [row.part for row in receipts.select("part").distinct().collect()]
-
-        def landed(table: Table, spread_by: list[str]) -> DataFrame:
-            rows = self.read_parts(table, parts)
-            return lookup_join(rows, receipts, ["poll_id", "part"], spread_by).drop("part")
-
-        return landed(FEED_POLLS, MARKER_KEY), landed(FETCHED_PAGES, PAGE_KEY)
-
-    def _receipt_path(self, poll_id: int) -> str:
-        return f"{self._receipts}/{poll_id:020d}.json"
+        """The markers and the pages of a batch of ``receipts``; no other part is even listed."""
+        polls = KeySet(receipts, "poll_id")
+        markers = polls.select(self.markers())
+        parts = [row.pages_part for row in markers.select("pages_part").distinct().collect()]
+        pages = polls.select(self.read_parts(FETCHED_PAGES, parts))
+        return markers.select(FEED_POLLS.columns), pages.drop("part")

@@ -5,16 +5,9 @@ Run it once against a new file system or cluster before trusting the scanner to
 
 from __future__ import annotations
 
-import math
-
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidebook.jobs.cycle import POLLS_PER_PUBLISH
-from tidebook.schemas import FEED_POLLS, MARKER_KEY
-from tidebook.sources.environment import POLL_LOG, REGION_LOG, Environment
-from tidebook.sources.folder import read_table
+from tidebook.sources.environment import BOOK_REGIONS, HISTORY, Environment
 from tidebook.streaming.scanner import scan_folder
 
 
@@ -22,57 +15,42 @@ class PlannedCrash(RuntimeError):
     """The stop that the drill causes."""
 
 
-def crashing_at(environment: Environment, version: int) -> Environment:
-    """``environment`` changed so that it writes the data of ``version`` but fails to publish it."""
+def crashing(environment: Environment, from_version: int = 0) -> Environment:
+    """``environment`` changed so that it writes an accepted poll's data but fails to publish it.
+
+    Versions before ``from_version``, and those that only log skipped polls, are published as usual.
+    """
 
     class Crashing(Environment):
         def publish(self) -> None:
-            if self.version + 1 == version:
-                raise PlannedCrash(f"stopped before publishing version {version}")
+            if self.has_changed(BOOK_REGIONS) and self.version + 1 >= from_version:
+                raise PlannedCrash(f"stopped before publishing version {self.version + 1}")
             super().publish()
 
     return Crashing(environment.spark, environment.root, environment.name)
 
 
-def restart_drill(environment: Environment, data_dir: str) -> None:
+def restart_drill(environment: Environment, data_dir: str) -> bool:
     """Scan ``data_dir`` into a fresh environment with one crash and two restarts.
 
-    The earlier polls are published; the crash comes when the next ones are written but not yet
-    published. The first restart finishes the work and the second must find none.
+    The crash comes when the first accepted polls are written but not yet published. The first
+    restart finishes the work and the second must find none. Says whether there was a crash, which
+    there is unless every poll is skipped.
     """
-    markers = read_table(environment.spark, data_dir, FEED_POLLS)
-    poll_count = markers.select("poll_id").distinct().count()
-    if not poll_count:
-        return
-    step = min(math.ceil(poll_count / 2), POLLS_PER_PUBLISH)
-    last_good = environment.version + (1 if poll_count > step else 0)
 
     def scan(target: Environment) -> int:
-        scan_folder(target, data_dir, None, polls_per_publish=step).awaitTermination()
+        scan_folder(target, data_dir, None).awaitTermination()
         return environment.reopened().version
 
     try:
-        scan(crashing_at(environment, last_good + 1))
+        scan(crashing(environment))
+        return False
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
-    if environment.reopened().version != last_good:
+    stopped = environment.reopened()
+    if any(stopped.parts(table) != environment.parts(table) for table in (BOOK_REGIONS, HISTORY)):
         raise RuntimeError("Readers did not see the last published state during the stop.")
     if scan(environment) != scan(environment):
         raise RuntimeError("A restart without new input changed the tables.")
-
-
-def published_polls(environment: Environment) -> DataFrame:
-    """Per logged poll and region: its verdict and what the history and the book hold of it."""
-    framed = environment.history().groupBy(*MARKER_KEY).agg(
-        F.count("*").alias("frame_rows"), F.sum("all_count").alias("framed_orders")
-    )
-    stored = environment.book().groupBy(*MARKER_KEY).agg(F.count("*").alias("book_rows"))
-    return (
-        environment.read(REGION_LOG)
-        .select(*MARKER_KEY)
-        .join(environment.read(POLL_LOG).select("poll_id", "ok"), "poll_id")
-        .join(framed, MARKER_KEY, "left")
-        .join(stored, MARKER_KEY, "left")
-        .fillna(0)
-    )
+    return True

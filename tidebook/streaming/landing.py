@@ -19,32 +19,51 @@ from tidebook.streaming.runner import start_batches
 POLLS_PER_LANDING = 64
 
 
-def land_polls(zone: LandingZone, due: DataFrame, feed: Feed) -> None:
-    """Fetch and store, oldest first, the polls of the ``due`` markers that have not landed yet.
+def land_polls(zone: LandingZone, due: DataFrame, feed: Feed, more_to_come: bool = False) -> None:
+    """Fetch and store, oldest first, the ``due`` markers that have not landed yet.
 
-    Pages are stored as they came, broken ones too; judging them is the scanner's work.
+    Pages are stored as they came, broken ones too; judging them is the scanner's work. If there are
+    ``more_to_come``, the newest poll may still lack markers, and is kept from the scanners until a
+    newer one is due.
     """
+    poll_id = F.col("poll_id")
     with Scratch(zone.spark) as scratch:
-        due = scratch.save(due)
-        polls = due.select("poll_id").distinct().orderBy("poll_id").toLocalIterator()
-        missing = (poll_id for (poll_id,) in polls if not zone.holds(poll_id))
-        while poll_ids := list(islice(missing, POLLS_PER_LANDING)):
-            markers = due.where(F.col("poll_id").isin(poll_ids))
-            zone.land(poll_ids, markers, feed.fetch(markers, scratch))
+        due, waiting = scratch.save(due), zone.newest_poll()
+        last_due = [row.poll_id for row in due.orderBy(poll_id.desc()).take(1)]
+        newest = max(waiting + last_due, default=None)
+
+        def announce(poll_ids: list[int]) -> None:
+            zone.announce([poll for poll in poll_ids if poll != newest or not more_to_come])
+
+        # This comes first because a repeat of the batch would no longer know which poll was waiting.
+        if waiting and due.where(poll_id.isin(waiting)).isEmpty():
+            announce(waiting)
+        polls = due.select(poll_id).distinct().orderBy(poll_id).toLocalIterator()
+        while poll_ids := [row.poll_id for row in islice(polls, POLLS_PER_LANDING)]:
+            chosen = poll_id.isin(poll_ids)
+            markers = due.where(chosen).join(zone.markers().where(chosen), MARKER_KEY, "left_anti")
+            if not markers.isEmpty():
+                zone.land(markers, feed.fetch(markers, scratch))
+            announce(poll_ids)
 
 
 def start_landing(
     zone: LandingZone, due: DataFrame, feed: Feed, poll_interval: float | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Land a stream of ``due`` markers whose batches hold whole polls.
+    """Land a stream of ``due`` markers, however its batches divide the polls.
 
-    With ``poll_interval=None`` the query stops once it has caught up.
+    With ``poll_interval=None`` this works off the markers that are there, takes the last poll to be
+    whole as well, and returns the finished query.
     """
 
     def land(batch: DataFrame, _: int) -> None:
-        land_polls(zone, batch, feed)
+        land_polls(zone, batch, feed, more_to_come=True)
 
-    return start_batches(due, land, f"{zone.location}/progress/landing", poll_interval)
+    query = start_batches(due, land, f"{zone.location}/progress/landing", poll_interval)
+    if poll_interval is None:
+        query.awaitTermination()
+        zone.announce(zone.newest_poll())
+    return query
 
 
 def start_polling(
@@ -67,12 +86,5 @@ def start_polling(
 
 def landing_report(zone: LandingZone) -> DataFrame:
     """Per landed marker: its time in whole seconds and the number and size of its pages."""
-    markers, pages = zone.polls(zone.receipts())
-    sizes = pages.groupBy(*MARKER_KEY).agg(
-        F.count("*").alias("page_count"), F.sum(F.octet_length("body")).alias("body_bytes")
-    )
-    return (
-        markers.select(*MARKER_KEY, nearest_second(F.col("frame_time")).alias("datetime"))
-        .join(sizes, MARKER_KEY, "left")
-        .fillna(0)
-    )
+    datetime = nearest_second(F.col("frame_time")).alias("datetime")
+    return zone.markers().select(*MARKER_KEY, datetime, "page_count", "body_bytes")

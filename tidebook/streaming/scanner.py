@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.functions.clock import POLL_INTERVAL
-from tidebook.jobs.cycle import POLLS_PER_PUBLISH, apply_polls
-from tidebook.schemas import FEED_POLLS
+from tidebook.jobs.cycle import POLLS_PER_PASS, apply_polls
+from tidebook.jobs.vacuum import tidy
+from tidebook.operators.keyset import KeySet
+from tidebook.schemas import BIGINT, FEED_PAGES, FEED_POLLS, STRING, Table
 from tidebook.scratch import Scratch
 from tidebook.sources.environment import Environment
-from tidebook.sources.folder import read_pages, stream_table
+from tidebook.sources.folder import spread_over_cores, stream_table
 from tidebook.sources.landing_zone import LandingZone
+from tidebook.sources.store import Store
 from tidebook.streaming.runner import start_batches
 
+PAGE_FILES = Table("page_files", dict(poll_id=BIGINT, file=STRING))
+
 
 def scan_folder(
     environment: Environment,
     data_dir: str,
     poll_interval: float | None = POLL_INTERVAL,
     files_per_batch: int | None = None,
-    polls_per_publish: int = POLLS_PER_PUBLISH,
 ) -> StreamingQuery:
     """Apply the polls whose markers arrive in ``data_dir``, which also holds their pages.
 
-    A poll's markers must arrive together and after its pages. With ``poll_interval=None`` the
-    scanner stops once it has caught up.
+    A poll's markers must arrive together and after its pages. A batch opens only the page files
+    that hold its own polls. With ``poll_interval=None`` the scanner stops once it has caught up.
     """
     spark = environment.spark
 
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(spark) as scratch:
-            markers, pages = scratch.save(batch), read_pages(spark, data_dir)
-            apply_polls(environment.reopened(), markers, pages, polls_per_publish)
+            markers = scratch.save(batch)
+            index = Store(spark, f"{environment.location}/page_index")
+            _apply(environment.reopened(), markers, pages_of(markers, data_dir, index))
 
     arrivals = stream_table(spark, data_dir, FEED_POLLS, files_per_batch)
     return start_batches(arrivals, apply, f"{environment.location}/progress/folder", poll_interval)
@@ -44,7 +53,30 @@ def scan_landing(
     """Apply the polls that land in ``zone``. A batch reads the files of its own polls only."""
 
     def apply(receipts: DataFrame, _: int) -> None:
-        apply_polls(environment.reopened(), *zone.polls(receipts))
+        _apply(environment.reopened(), *zone.polls(receipts))
 
-    arrivals = zone.receipt_stream(POLLS_PER_PUBLISH)
+    arrivals = zone.receipt_stream(POLLS_PER_PASS)
     return start_batches(arrivals, apply, f"{environment.location}/progress/landing", poll_interval)
+
+
+def pages_of(markers: DataFrame, data_dir: str, index: Store) -> DataFrame:
+    """A scan of just the files with pages of these polls. ``index`` opens each new file once."""
+    spark = index.spark
+
+    def note(batch: DataFrame, _: int) -> None:
+        index.append_log(PAGE_FILES, batch.distinct())
+        index.publish()
+        index.expire()
+
+    new = stream_table(spark, data_dir, FEED_PAGES)
+    located = new.select("poll_id", F.col("_metadata.file_path").alias("file"))
+    start_batches(located, note, f"{index.location}/progress", None).awaitTermination()
+    found = KeySet(markers, "poll_id").select(index.read(PAGE_FILES)).select("file").distinct()
+    # The reader takes paths as glob patterns.
+    files = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.file)) for row in found.collect()]
+    return spread_over_cores(spark.read.schema(FEED_PAGES.schema).parquet(*files))
+
+
+def _apply(environment: Environment, markers: DataFrame, pages: DataFrame) -> None:
+    apply_polls(environment, markers, pages)
+    tidy(environment)
