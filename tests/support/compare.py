@@ -7,6 +7,8 @@ import duckdb
 
 from tidebook.schemas import INPUT_TABLES
 
+_ROUNDED = "all_avg buy_avg sell_avg buy_stddev sell_stddev avg_price price_stddev".split()
+
 
 def run_sql(data_dir, sql):
     """The result of ``sql`` as a list of dictionaries."""
@@ -33,7 +35,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
         assert list(got) == list(wanted)
-        assert all(_is_close(got[name], wanted[name]) for name in got), f"{got} is not {wanted}"
+        assert all(_is_close(name, got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
 def _nulls_first(row):
@@ -44,9 +46,9 @@ def _exact_part(row):
     return _nulls_first(None if isinstance(value, float) else value for value in row.values())
 
 
-def _is_close(got, wanted):
+def _is_close(name, got, wanted):
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return got == wanted
-    # Two values that were both rounded to four places may have fallen on either side of a tie.
-    were_rounded = round(got, 4) == got and round(wanted, 4) == wanted
+    # Two means or deviations that were rounded to four places may have fallen either side of a tie.
+    were_rounded = name in _ROUNDED and round(got, 4) == got and round(wanted, 4) == wanted
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1.01e-4 if were_rounded else 1e-12)
