@@ -173,15 +173,18 @@ def _components(
 
 def _neighbourhoods(originals: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document once for every ``pivot`` with which it shares a bucket."""
-    weight = (F.col("n_shingles") + SKETCH_WEIGHT).alias("weight")
-    entries = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = scratch.save(
         entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where(F.col("pivot") < F.col("last"))
     )
-    members = balanced_join(entries, shared, ["bucket"], ["doc_id"])
-    return scratch.save(members.select("pivot", "doc_id", "weight").distinct())
+    # Most shared buckets hold a pair, which is known by now. Only larger ones are joined back.
+    ends = shared.select("pivot", F.explode(F.array("pivot", "last")).alias("doc_id"))
+    others = balanced_join(entries, shared.where(F.col("n") > 2), ["bucket"], ["doc_id"])
+    members = ends.union(others.select(ends.columns)).distinct()
+    weights = originals.select("doc_id", (F.col("n_shingles") + SKETCH_WEIGHT).alias("weight"))
+    return scratch.save(members.join(weights.distinct(), "doc_id"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -195,7 +198,7 @@ def _block(blocks: Column) -> Column:
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """One tile for each block. The pivot is in all of them, to tie a group of near copies together."""
+    """One tile for each block. The pivot is in all of them, to tie near copies together."""
     blocks = F.coalesce("blocks", F.lit(1))
     is_pivot = F.col("doc_id") == F.col("pivot")
     own = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
