@@ -71,19 +71,33 @@ def test_no_documents_lose_nothing(spark):
     assert remove_repeats(table(spark, [])).isEmpty()
 
 
-def test_a_group_lists_every_occurrence_and_marks_the_earliest(spark):
+def groups_of(spark, texts):
+    """Each repeat's text with its sorted occurrences."""
+    scratch, groups = Scratch(spark), defaultdict(list)
+    found = find_repeats(table(spark, numbered(texts)), scratch).groups(scratch)
+    for doc_id, start, length, is_first in values(found, "doc_id", "start", "length", "is_first"):
+        groups[texts[doc_id][start : start + length]].append((doc_id, start, is_first))
+    return groups
+
+
+def test_a_long_passage_is_one_maximal_group(spark):
+    passage = prose("passage", 300)
+    texts = [f"a{passage}b", f"ac{passage}d{passage}", passage]
+    places = [(0, 1, True), (1, 2, False), (1, 3 + len(passage), False), (2, 0, False)]
+    assert groups_of(spark, texts) == {passage: places}
+
+
+def test_nested_groups_list_every_occurrence_and_mark_the_earliest(spark):
     passage = prose("passage", 50)
     texts = [f"{n}{passage[n:]}{n}{passage[: 110 + n]}" for n in (5, 0, 9)] + [passage] * 2
-    groups = defaultdict(list)
-    for row in records(find_repeats(table(spark, numbered(texts)), Scratch(spark)).groups()):
-        groups[row["repeat_id"], row["length"]].append((row["doc_id"], row["start"], row["is_first"]))
-
-    assert groups
-    for (_, length), members in groups.items():
-        repeat = texts[members[0][0]][members[0][1] :][:length]
-        places = [(n, at.start()) for n, text in enumerate(texts) for at in re.finditer(repeat, text)]
-        assert len(places) > 1 and length >= 100
-        assert sorted(members) == [(*place, place == places[0]) for place in places]
+    groups = groups_of(spark, texts)
+
+    assert len(groups) > 3
+    for repeat, members in groups.items():
+        matches = (re.finditer(repeat, text) for text in texts)
+        places = [(n, match.start()) for n, found in enumerate(matches) for match in found]
+        assert len(places) > 1 and len(repeat) >= 100
+        assert members == [(*place, place == places[0]) for place in places]
 
 
 def test_the_stack_scan_gives_the_interval_tree():

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ from tidebook.llm.arrays import WINDOWS_PER_STEP, flat_bytes, window_argmin, win
 from tidebook.llm.suffix_array import maximal_repeats
 from tidebook.llm.tasks import Columns, map_batches, map_texts, whole_row, with_text, workspace
 from tidebook.operators.skew import balanced_join, split_join
+from tidebook.operators.upkeep import run_number
 from tidebook.scratch import Scratch
 
 # A document is its id and a hash of its text, which tells apart rows that wrongly share an id.
@@ -59,19 +60,39 @@ class Repeats:
 
     placed: DataFrame
 
-    def groups(self) -> DataFrame:
+    def groups(self, scratch: Scratch) -> DataFrame:
         """One row for every occurrence in the corpus of every repeat.
 
         The columns are ``repeat_id``, ``length``, ``doc_id``, ``start`` and ``is_first``, which
-        marks a repeat's earliest occurrence. Repeats are maximal within their fragments: a longer
-        one is reported as overlapping parts, each with all its occurrences.
+        marks a repeat's earliest occurrence. A long repeat is found as overlapping parts, one per
+        fragment, and parts that occur at the very same places are joined again here. It stays in
+        several groups only where a stretch of it also occurs elsewhere and so is a group itself.
         """
-        return self.placed.select("*", F.inline("repeats")).select(
-            "repeat_id",
-            "length",
-            "doc_id",
-            (F.col("start") + F.col("offset")).alias("start"),
-            (F.col("is_first") & F.col("earliest")).alias("is_first"),
+        start, place = F.col("start"), F.struct(*DOCUMENT, "start")
+        inlined = self.placed.select("*", F.inline("repeats"))
+        moved = inlined.withColumn("start", start + F.col("offset"))
+        parts = scratch.save(moved.select("repeat_id", "length", *DOCUMENT, start).distinct())
+        firsts = parts.groupBy("repeat_id").agg(F.min(place).alias("first"))
+        pattern = F.bit_xor(F.xxhash64(*DOCUMENT, start - F.col("first.start")))
+        along = Window.partitionBy("pattern", *DOCUMENT).orderBy(start, "repeat_id")
+        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        joined = (
+            split_join(parts, firsts, ["repeat_id"], DOCUMENT)
+            .groupBy("repeat_id", "length", "first")
+            .agg(pattern.alias("pattern"))
+            .select("*", "first.*", (F.col("first.start") + F.col("length")).alias("end"))
+            .withColumn("continues", start <= reached)
+            .withColumn("run", run_number(F.col("continues"), along))
+            .groupBy("pattern", *DOCUMENT, "run")
+            .agg(
+                F.min_by("repeat_id", F.struct(start, "repeat_id")).alias("repeat_id"),
+                (F.max("end") - F.min(start)).alias("length"),
+                F.min("first").alias("first"),
+            )
+            .select("repeat_id", "length", "first")
+        )
+        return split_join(parts.drop("length"), joined, ["repeat_id"], DOCUMENT).select(
+            "repeat_id", "length", "doc_id", start, (place == F.col("first")).alias("is_first")
         )
 
     def later_spans(self) -> DataFrame:
