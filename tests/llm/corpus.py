@@ -61,7 +61,7 @@ def odd_documents():
         document(1003, ""),
         document(1004, " \t\n\x0b\x0c\r"),
         document(1005, prose("long", 60_000), source="books"),
-        document(1006, "Zölvra É é 日本語 🙂 a b \x00 it's  12\n\n<|endoftext|>" * 4, lang=None),
+        document(1006, "Zölvra É é 日本語 🙂 a b \x00 it's  12\n\n<|endoftext|>" * 4),
         document(1007, prose("nowhere", 40), lang=None, source=None),
         document(1008, prose("repeated", 50)),
         document(1008, prose("repeated", 50)),

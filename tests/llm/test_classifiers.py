@@ -62,11 +62,12 @@ def test_the_distance_sums_how_far_ngrams_are_out_of_place(spark):
 
 
 def test_odd_rows_are_kept_if_they_have_a_known_language(spark):
-    docs = table(spark, [*odd_documents(), document(5, "это не тот язык", lang=None)], clashing=True)
+    foreign = document(5, "это не тот язык", lang=None)
+    docs = table(spark, [*odd_documents(), foreign], clashing=True)
     kept = keep_languages(docs, learn_profiles(docs))
 
     assert kept.columns == docs.columns
-    assert values(docs.exceptAll(kept), "doc_id") == [5, 1002, 1003, 1004, 1006]
+    assert values(docs.exceptAll(kept), "doc_id") == [5, 1002, 1003, 1004]
 
 
 def test_without_examples_nothing_is_determined(spark):
@@ -121,7 +122,8 @@ def test_odd_rows_and_labels_give_every_row_a_probability(spark):
     rows = [*numbered(texts), *odd_documents()]
     labels = [*((n, n % 2) for n in range(20)), (1, 1), (None, 0), (1001, None), (1002, 7), (77, 0)]
     docs = table(spark, rows, clashing=True).withColumn("quality", F.lit("theirs"))
-    found = records(score_quality(docs, fit_quality_model(docs, spark.createDataFrame(labels, LABELS))))
+    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    found = records(score_quality(docs, model))
     scores = {row["doc_id"]: row["score"] for row in found}
 
     assert len(found) == len(rows) and all(0 <= score <= 1 for score in scores.values())

@@ -26,7 +26,8 @@ def test_sliding_entropy_equals_that_of_each_window():
     data = (prose(0, 80) + "-" * 40 + "".join(map(chr, range(200)))).encode()
     windows = (Counter(data[at : at + 32]).values() for at in range(len(data) - 31))
     expected = [-200 * sum(n / 32 * math.log2(n / 32) for n in counts) for counts in windows]
-    assert digest.window_entropies(np.frombuffer(data, np.uint8)) == pytest.approx(expected, abs=1.01)
+    found = digest.window_entropies(np.frombuffer(data, np.uint8))
+    assert found == pytest.approx(expected, abs=1.01)
 
 
 def test_a_long_text_fills_a_chain_that_does_not_depend_on_the_step(monkeypatch):

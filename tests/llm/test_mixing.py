@@ -89,7 +89,7 @@ def test_odd_rows_come_back_once_for_each_use(spark):
 
 
 def test_a_source_without_weight_or_words_gives_nothing(spark):
-    rows = [document(1, "a b"), document(2, "c " * 9, source="other"), document(3, "", source="void")]
+    rows = [document(1, "a b"), document(2, "c " * 9, source="x"), document(3, "", source="void")]
     weights = spark.createDataFrame([("web", 1), ("void", 5)], "source string, weight int")
     usage = mix_sources(table(spark, rows), weights).usage()
     assert values(usage, "doc_id", "target", "taken") == [(1, 6, 6), (2, 0, 0), (3, 0, 0)]

@@ -82,8 +82,9 @@ def test_a_long_shuffled_chain_and_a_hub_become_stars(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 140)), (7, 7)]
     root = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(spark.createDataFrame(links, "node long, other long"), Scratch(spark))
-    assert values(found, "node", "other") == sorted(pair for pair in root.items() if len({*pair}) > 1)
+    edges = spark.createDataFrame(links, "node long, other long")
+    expected = sorted((node, least) for node, least in root.items() if node != least)
+    assert values(connected_components(edges, Scratch(spark)), "node", "other") == expected
 
 
 def test_a_register_holds_leading_zeros_and_mantissa_of_the_least_hash():
@@ -106,4 +107,5 @@ def test_the_correction_equals_the_collisions_of_unrelated_sets():
     sets = [np.sort(rng.integers(2**64, size=2_000, dtype=np.uint64)) for _ in range(400)]
     sketches = hyperminhash.registers(sets)
     seen = np.mean([((one == other) & (one > 0)).sum() for one, other in combinations(sketches, 2)])
-    assert hyperminhash.expected_collisions(2_000, np.array([2_000])) == pytest.approx(seen, rel=0.1)
+    (expected,) = hyperminhash.expected_collisions(2_000, np.array([2_000]))
+    assert seen == pytest.approx(expected, rel=0.1)

@@ -29,7 +29,8 @@ def test_recall_with_a_tight_cluster_and_a_group_of_copies(spark, length_spread)
     vectors = vectors.astype(np.float32).astype(float)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, shard_rows=3_000)
-    found = values(index.search(table.where("vec_id % 20 = 0")), "query_id", "rank", "vec_id", "score")
+    result = index.search(table.where("vec_id % 20 = 0"))
+    found = values(result, "query_id", "rank", "vec_id", "score")
 
     assert values(index.nodes.select(F.explode("vec_ids")), "col") == list(range(6_000))
     hits = 0

@@ -28,7 +28,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def expected_pieces(rows, vocabulary, capacity):
     tokenizer, pieces = Tokenizer.from_file(vocabulary.path), Counter()
     for row in rows:
-        ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, vocabulary.end_id]
+        ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+        ids.append(vocabulary.end_id)
         for start in range(0, len(ids), capacity):
             pieces[row["doc_id"], start, tuple(ids[start : start + capacity])] += 1
     return pieces
@@ -83,7 +84,8 @@ def test_written_matrices_hold_every_id(spark, output, pad_id, id_bytes):
         )
         segments, padding = list(pairwise(row["cu_seqlens"])), 256 - row["n_tokens"]
         assert ids[row["n_tokens"] :] == [pad_id] * padding
-        assert positions == [n for begin, end in segments for n in range(end - begin)] + [0] * padding
+        restarting = [n for begin, end in segments for n in range(end - begin)]
+        assert positions == restarting + [0] * padding
         for doc_id, start, (begin, end) in zip(row["doc_ids"], row["doc_starts"], segments):
             found[doc_id, start, tuple(ids[begin:end])] += 1
 

@@ -44,11 +44,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     pieces = records(corpus_pipeline.run(spark, str(tmp_path)))
 
     raw, known, distinct, trimmed, mixed = (Counter(r["doc_id"] for r in rows) for rows in inputs)
-    assert set(raw - known) == {40, 1002, 1003, 1004, 1006}
+    assert set(raw - known) == {40, 1002, 1003, 1004}
     assert known - distinct == Counter([41, 42, 1008, 1009, 2**63 - 1])
     assert trimmed == distinct
-    changed = [(row["doc_id"], row["text"]) for row in inputs[3] if row not in inputs[2]]
-    assert changed == [(44, f"[] {prose(44, 90)}")]
+    changed = {row["doc_id"]: row["text"] for row in inputs[3] if row not in inputs[2]}
+    assert changed.keys() == {44, 1006} and changed[44] == f"[] {prose(44, 90)}"
     assert mixed[0] == mixed[44] == 3 and mixed[1005] == 1
     assert Counter(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == mixed
 

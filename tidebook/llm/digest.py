@@ -48,7 +48,8 @@ def digests(texts: pa.Array) -> list[bytes]:
     first_filter = bounds_of(-(-counts // FEATURES_PER_FILTER))
     place = np.arange(counts.sum()) - np.repeat(bounds_of(counts)[:-1], counts)
     target = np.repeat(first_filter[:-1], counts) + place // FEATURES_PER_FILTER
-    hashes, bits = scramble(np.concatenate(features)), np.zeros((first_filter[-1], FILTER_BITS), bool)
+    hashes = scramble(np.concatenate(features))
+    bits = np.zeros((first_filter[-1], FILTER_BITS), bool)
     for _ in range(BITS_PER_FEATURE):
         hashes, bit = np.divmod(hashes, FILTER_BITS)
         bits[target, bit] = True
@@ -64,7 +65,7 @@ def likeness(first: bytes, second: bytes) -> float:
     """
     if first == second or not first or not second:
         return float(first == second)
-    ours, theirs = (np.frombuffer(chain, "u8").reshape(-1, FILTER_BITS // 64) for chain in (first, second))
+    ours, theirs = (np.frombuffer(one, (np.uint64, FILTER_BITS // 64)) for one in (first, second))
     our_bits, their_bits = (np.bitwise_count(chain).sum(axis=1) for chain in (ours, theirs))
     our_best, their_best = np.zeros(len(ours)), np.zeros(len(theirs))
     step = max(1, FILTER_PAIRS_PER_STEP // len(theirs))

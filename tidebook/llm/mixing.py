@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.numbers import quotient
 from tidebook.llm.tasks import WORD, shuffle_partitions, whole_row, with_text, word_count
 from tidebook.operators.skew import balanced_join, broadcast_if_small, running_sums
 from tidebook.scratch import Scratch
@@ -131,7 +132,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: in
     before = by_filling.rowsBetween(Window.unboundedPreceding, -1)
     onwards = Window.orderBy(F.desc_nulls_first(limit / weight), F.desc("source_key"))
     every = Window.partitionBy()
-    left = F.sum("source_size").over(every) * share - F.coalesce(F.sum(limit).over(before), F.lit(0))
+    left = F.sum("source_size").over(every) * share - F.zeroifnull(F.sum(limit).over(before))
     target = F.least(limit, F.coalesce(weight * F.max("level").over(every), F.lit(0.0)))
     return (
         sizes.groupBy("source_key")
@@ -167,10 +168,12 @@ def _schedule(sources: DataFrame) -> DataFrame:
     bits = max(1, (total - 1).bit_length())
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
     points = sources.sparkSession.range(1 << bits).select(
-        F.col("id").alias("slot"), point.alias("point"), _whole(point, POINTS_PER_CELL).alias("cell")
+        F.col("id").alias("slot"),
+        point.alias("point"),
+        quotient(point, POINTS_PER_CELL).alias("cell"),
     )
     first, last = F.col("first_point"), F.col("end_point") - 1
-    covered = F.sequence(_whole(first, POINTS_PER_CELL), _whole(last, POINTS_PER_CELL))
+    covered = F.sequence(quotient(first, POINTS_PER_CELL), quotient(last, POINTS_PER_CELL))
     cells = sources.where(first <= last).select(
         "source_no", "first_point", "end_point", F.explode(covered).alias("cell")
     )
@@ -196,10 +199,11 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
     stretch_bits = (16 * shuffle_partitions(documents.sparkSession)).bit_length()
     stretch = F.shiftright("draw", 64 - stretch_bits)
-    laid = running_sums(visits, ["source_no", "pass"], F.struct("draw", *DOCUMENT), stretch, ["size"])
+    shuffled = F.struct("draw", *DOCUMENT)
+    laid = running_sums(visits, ["source_no", "pass"], shuffled, stretch, ["size"])
     start = F.col("pass") * F.col("source_size") + F.col("cum_size") - size
     end = F.least(start + size, quota)
-    turns = F.sequence(_whole(start, block_words), _whole(end - 1, block_words))
+    turns = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
     block_start = F.col("turn") * block_words
     begin = F.greatest(start, block_start)
     return (
@@ -213,7 +217,3 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
             }
         )
     )
-
-
-def _whole(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))

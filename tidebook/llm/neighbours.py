@@ -20,7 +20,8 @@ from tidebook.llm.vamana import BATCH, ENTRY_POINTS, Graph, directions
 from tidebook.scratch import Scratch
 
 NODES = (
-    "dimension int, shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
+    "dimension int, shard int, node int, "
+    "vec_ids array<long>, vector array<double>, edges array<int>"
 )
 MATCHES = "query_id long, vec_id long, score double"
 
@@ -59,7 +60,8 @@ class GraphIndex:
             .cogroup(asked.groupBy(*keys))
             .applyInArrow(search_shard, MATCHES)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        by_nearness = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_nearness)
         return (
             found.repartition("query_id")
             .groupBy("query_id", "vec_id")
@@ -141,7 +143,8 @@ def _nearest(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[np.nda
     degrees, copies = lists.value_lengths().to_numpy(), members.value_lengths().to_numpy()
     edges = np.full((len(nodes), max(1, degrees.max())), -1, np.int32)
     edges[np.arange(edges.shape[1]) < degrees[:, None]] = lists.flatten().to_numpy()
-    graph, ids, first_id = Graph(_in_unit_ball(vectors), edges), members.flatten(), bounds_of(copies)
+    graph = Graph(_in_unit_ball(vectors), edges)
+    ids, first_id = members.flatten().to_numpy(), bounds_of(copies)
     aims = directions(queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
     # A shard that fits into the beam is entered everywhere.
     entries, matches = beam if len(nodes) <= beam else ENTRY_POINTS, []
@@ -152,7 +155,7 @@ def _nearest(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[np.nda
         score = sum(ours[query] * theirs[node] for ours, theirs in zip(queries.T, vectors.T))
         # Only the smallest ids of equal vectors can win, and one of them may be the query's own.
         taken = np.minimum(copies[node], k + 1)
-        vec_id = ids.to_numpy()[ranges(first_id[node], taken)]
+        vec_id = ids[ranges(first_id[node], taken)]
         matches.append(_best(query_ids[query.repeat(taken)], vec_id, score.repeat(taken), k))
     return [np.concatenate(column) for column in zip(*matches)]
 

@@ -54,12 +54,12 @@ def pack_by_patterns(
 
     ranked = scratch.save(_rank_within_size(sized))
     # At most three rows for each pattern in use, and those are no more than the classes.
-    seating = F.broadcast(spark.range(1).select(F.inline(constant_array(seats, f"struct<{SEATS}>"))))
+    seating = spark.range(1).select(F.inline(constant_array(seats, f"struct<{SEATS}>")))
     rank = F.col("rank")
     copy = F.expr("(rank - first_rank) div per_sequence")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     patterned = (
-        ranked.join(seating, "size")
+        ranked.join(F.broadcast(seating), "size")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.col("first_sequence") + copy)
         .withColumn("offset", F.sum("row.length").over(before) - F.col("row.length"))
@@ -164,7 +164,7 @@ def _pieces_per_size(sizes: np.ndarray, copies: np.ndarray) -> Counter:
 
 
 def _seats(plan: list[tuple[Counter, int]], classes: int) -> tuple[list[dict], np.ndarray, int]:
-    """``SEATS`` rows for a plan, how many pieces of each size they seat, and in how many sequences."""
+    """A plan's ``SEATS`` rows, the pieces of each size that they seat, and its sequence count."""
     seats, seated, sequences = [], np.zeros(classes + 1, np.int64), 0
     for pattern, repeats in plan:
         for size, each in pattern.items():
