@@ -31,12 +31,15 @@ class Scratch:
 
     A saved table cuts lineage, outlives the executors that computed it, and has a measured size on
     which Spark can base its choice of join. Leaving a ``with`` block removes the folder; without
-    one it stays, for results that are read later.
+    one it stays until the application ends, for results that are read later.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = fresh_location(spark)
+        self._system, self._own_folder = filesystem.resolve(spark, self._folder)
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return a scan of the result."""
@@ -48,5 +51,5 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        system, own_folder = filesystem.resolve(self._spark, self._folder)
-        system.delete(own_folder, True)
+        self._system.delete(self._own_folder, True)
+        self._system.cancelDeleteOnExit(self._own_folder)
