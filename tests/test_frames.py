@@ -90,7 +90,7 @@ def test_deviation_keeps_its_digits_when_large_prices_lie_close(spark):
 
 def test_one_unit_beside_two_billion_still_gives_a_deviation(spark):
     asks = [(1e10, 2_000_000_000), (1e10 + 1024, 1)]
-    orders = [order(n, buy=False, price=price, volume=units) for n, (price, units) in enumerate(asks)]
+    orders = [order(n, buy=False, price=p, volume=v) for n, (p, v) in enumerate(asks)]
     result = frame_of(spark, [*orders, order(9)])
     assert values(result, "sell_stddev", "buy_stddev") == [(Decimal("0.0229"), 0)]
 
@@ -100,7 +100,7 @@ def test_deviations_of_lopsided_sides_match_exact_arithmetic(spark):
     for kind in range(2_000):
         base, reach = 10 ** rng.uniform(-2, 10.9), 10 ** rng.uniform(-7.5, -1)
         prices = [float(np.float32(base * (1 + reach * rng.random()))) for _ in range(4)]
-        pairs = [(price, rng.choice([1, 7, int(2e9 ** rng.random()), 2 * 10**9])) for price in prices]
+        pairs = [(p, rng.choice([1, 7, int(2e9 ** rng.random()), 2 * 10**9])) for p in prices]
         total = sum(volume for _, volume in pairs)
         mean = sum(Fraction(price) * volume for price, volume in pairs) / total
         expected.append(math.sqrt(sum(v * (Fraction(p) - mean) ** 2 for p, v in pairs) / total))

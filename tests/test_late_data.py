@@ -72,7 +72,8 @@ def test_late_rows_restate_only_their_polls(spark, tmp_path, output):
     environment = Environment(spark, output)
     assert environment.version == 2
     assert values(environment.history(), "poll_id", "max_buy") == [(1, 11), (3, 10), (4, 10)]
-    assert values(environment.read(BACKFILL_LOG).dropna(), "poll_id", "reason") == [(2, "bad_order")]
+    skipped = environment.read(BACKFILL_LOG).dropna()
+    assert values(skipped, "poll_id", "reason") == [(2, "bad_order")]
 
 
 def test_a_poll_whose_markers_are_split_lands_and_is_applied_whole(spark, tmp_path, output):

@@ -124,7 +124,7 @@ def test_an_item_quoted_in_thousands_of_markets_is_salted_against_its_hub(spark,
     assert values(result, "pair_count", "mean_ratio") == [(10, 1)] * 3_000
 
 
-def test_the_poll_cycle_scans_bodies_once_and_never_shuffles_them(spark, awkward_dir, monkeypatch, capsys):
+def test_page_bodies_are_scanned_once_and_never_shuffled(spark, awkward_dir, monkeypatch, capsys):
     save, scans = Scratch.save, []
 
     def watch(scratch, rows):
@@ -139,8 +139,9 @@ def test_the_poll_cycle_scans_bodies_once_and_never_shuffles_them(spark, awkward
 
 
 def test_the_book_at_a_poll_reads_no_later_poll(spark, small_dir, plan_of):
-    poll_id = values(read_table(spark, small_dir, RAW_POLLS).select("poll_id").distinct(), "poll_id")[9]
-    assert f"LessThanOrEqual(poll_id,{poll_id})" in plan_of(flow.book_at_poll(spark, small_dir, poll_id))
+    poll_id = sorted(set(values(read_table(spark, small_dir, RAW_POLLS), "poll_id")))[9]
+    plan = plan_of(flow.book_at_poll(spark, small_dir, poll_id))
+    assert f"LessThanOrEqual(poll_id,{poll_id})" in plan
 
 
 def test_spark_can_split_what_salting_leaves_too_large(hot_rows, settings, plan_of):

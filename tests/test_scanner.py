@@ -116,7 +116,8 @@ def test_a_batch_opens_only_the_page_files_of_its_polls(spark, tmp_path, output)
     data_dir = str(tmp_path / "with space")
     for poll in (1, 2):
         deliver(data_dir, FEED_PAGES, [row for row in FEED["feed_pages"] if row["poll_id"] == poll])
-        pages = pages_of(frame(spark, FEED_POLLS, [marker(poll, 1)]), data_dir, Store(spark, output))
+        markers = frame(spark, FEED_POLLS, [marker(poll, 1)])
+        pages = pages_of(markers, data_dir, Store(spark, output))
         assert len(pages.inputFiles()) == 1 and set(values(pages, "poll_id")) == {poll}
 
 

@@ -49,7 +49,7 @@ def test_a_reader_keeps_its_rows_for_the_grace_period_and_then_they_are_freed(en
     ]
 
 
-def test_neither_a_write_in_progress_nor_a_poll_published_meanwhile_is_lost(environment, monkeypatch):
+def test_a_write_in_progress_and_a_poll_published_meanwhile_are_kept(environment, monkeypatch):
     scanner, publish = environment.reopened(), environment.publish
     stage_poll(scanner, 3)
     environment.expire(grace=0)

@@ -81,7 +81,8 @@ def test_region_counts(check):
 
 
 def test_ingest_audit(check):
-    columns = "poll_id region_count landed_count copy_count null_id_count order_count duplicate_count"
+    counts = ("region", "landed", "copy", "null_id", "order", "duplicate")
+    columns = " ".join(["poll_id", *(f"{name}_count" for name in counts)])
     expected = [(1, 2, 7, 1, 1, 2, 3), (4, 1, 0, 0, 0, 0, 0), (9, 0, 1, 0, 0, 1, 0)]
     check(ingest.ingest_audit, columns, expected, **ARRIVALS)
 
@@ -109,14 +110,19 @@ def test_key_conflicts(check):
         "poll_id id new_region_id stored_region_id",
         [(1, "2", 1, 3)],
         raw_polls=[marker(1, 1), marker(1, 2)],
-        raw_orders=[*(raw_order(1, id, id) for id in (1, 2, 3, 4)), raw_order(1, 4, 0, region_id=0)],
+        raw_orders=[*(raw_order(1, n, n) for n in (1, 2, 3, 4)), raw_order(1, 4, 0, region_id=0)],
         order_book=[order(id, region_id=r) for id, r in {1: 2, 2: 3, "03": 3, 4: 3}.items()],
     )
 
 
 def test_region_health(check):
-    fetched = {1: {1: [item(1), item(1)], 2: [item(1), item(2)]}, 2: {1: [], 2: None, 3: []}, 3: {1: []}}
-    columns = "region_id poll_count accepted_count broken_count last_poll kept_count duplicate_count"
+    fetched = {
+        1: {1: [item(1), item(1)], 2: [item(1), item(2)]},
+        2: {1: [], 2: None, 3: []},
+        3: {1: []},
+    }
+    polled = "poll_count accepted_count broken_count"
+    columns = f"region_id {polled} last_poll kept_count duplicate_count"
     expected = [(1, 3, 2, 0, 3, 1, 1), (2, 2, 1, 1, 1, 1, 1), (3, 1, 0, 0, None, None, None)]
     check(polls.region_health, columns, expected, **feed_of(fetched))
 
@@ -141,7 +147,11 @@ STATIONS = [
 
 
 def test_market_coverage(check):
-    expected = [("buy_only", 1, 1, 6, 0.25), ("no_station", 1, 1, 0, 0.25), ("two_sided", 1, 2, 2, 0.5)]
+    expected = [
+        ("buy_only", 1, 1, 6, 0.25),
+        ("no_station", 1, 1, 0, 0.25),
+        ("two_sided", 1, 2, 2, 0.5),
+    ]
     columns = "kind market_count order_count volume order_share"
     check(book.market_coverage, columns, expected, order_book=STATIONS)
 
@@ -161,7 +171,8 @@ def test_market_rollup(check):
 def test_top_markets(check):
     tied = [order(n, type_id=n % 2, station_id=n) for n in range(11)]
     others = [order(11, type_id=9, station_id=11, volume=9), order(12, station_id=None, volume=99)]
-    expected = [(1, 11, 0.45), *((n, at, 0.05) for n, at in enumerate([0, 2, 4, 6, 8, 10, 1, 3, 5], 2))]
+    by_type_and_station = enumerate([0, 2, 4, 6, 8, 10, 1, 3, 5], 2)
+    expected = [(1, 11, 0.45), *((rank, station, 0.05) for rank, station in by_type_and_station)]
     check(book.top_markets, "rank_no station_id value_share", expected, order_book=tied + others)
 
 
@@ -189,7 +200,12 @@ def test_depth_ladder(check):
     check(
         book.depth_ladder,
         "buy level_no price order_count cum_volume cum_value",
-        [(False, 1, 5, 1, 4, 20), (False, 2, 7, 1, 5, 27), (True, 1, 8, 2, 5, 40), (True, 2, 2, 1, 6, 42)],
+        [
+            (False, 1, 5, 1, 4, 20),
+            (False, 2, 7, 1, 5, 27),
+            (True, 1, 8, 2, 5, 40),
+            (True, 2, 2, 1, 6, 42),
+        ],
         order_book=[order(n, buy=b, price=p, volume=v) for n, (b, p, v) in enumerate(levels)],
     )
 
@@ -198,17 +214,19 @@ def test_far_off_orders(check):
     orders = [order(n, price=price) for n, price in enumerate([1.75, 2, 10, 20, 50, 50.5])]
     too_few = [order(10 + n, type_id=35, price=price) for n, price in enumerate([1, 1, 1, 99])]
     expected = [(1.75, 10, "low"), (50.5, 10, "high")]
-    check(book.far_off_orders, "price median_price direction", expected, order_book=orders + too_few)
+    columns = "price median_price direction"
+    check(book.far_off_orders, columns, expected, order_book=orders + too_few)
 
 
 def test_quotes_at_issue(check):
-    times = {1: "04T23:59:59", 2: "05T00:00:00", 3: "05T01:00:00", 4: "05T01:00:01", 5: "04T23:00:00"}
+    times = ["04T23:00:00", "04T23:59:59", "05T00:00:00", "05T01:00:00", "05T01:00:01"]
+    bids = {-20: 1, -10: None, 0: 5}
     check(
         book.quotes_at_issue,
         "id age_seconds price_ratio",
         [("1", 9, None), ("2", 0, 2), ("3", HOUR, 2)],
-        order_book=[order(id, issued_date=f"2024-03-{time}") for id, time in times.items()],
-        market_history=[history_row(MIDNIGHT + at, bid) for at, bid in ((-20, 1), (-10, None), (0, 5))],
+        order_book=[order(id, issued_date=f"2024-03-{time}") for id, time in enumerate(times)],
+        market_history=[history_row(MIDNIGHT + offset, bid) for offset, bid in bids.items()],
     )
 
 
@@ -235,7 +253,7 @@ def test_resample_quotes(check):
     check(
         history.resample_quotes,
         "tick source_datetime max_buy",
-        [(0, 0, 5), (300, 0, 5), (600, 0, 5), (1500, 1201, None), (1800, 1201, None), (2100, 1201, None)],
+        [(tick, 0, 5) for tick in (0, 300, 600)] + [(t, 1201, None) for t in (1500, 1800, 2100)],
         market_history=[quote(0, 5), quote(-1, 7), quote(1201, None)],
     )
 
@@ -304,7 +322,8 @@ def snapshots(*books):
 
 def test_inferred_trades(check):
     tables = snapshots({1: (2, 9), 2: (5, 9)}, {1: (6, 6)}, {1: (6, 5), 2: (5, 1)}, {1: (6, 7)}, {})
-    check(flow.inferred_trades, "trade_count quantity turnover avg_price", [(2, 4, 12, 3)], **tables)
+    columns = "trade_count quantity turnover avg_price"
+    check(flow.inferred_trades, columns, [(2, 4, 12, 3)], **tables)
 
 
 def test_best_price_contests(check):
@@ -316,7 +335,7 @@ def test_best_price_contests(check):
 
 def test_station_price_levels(check):
     asks = [(1, 10, 1), (1, 10, 50), (1, 20, 4), (2, 10, 100), (2, 20, 400)]
-    orders = [order(n, type_id=t, station_id=s, price=p, buy=False) for n, (t, s, p) in enumerate(asks)]
+    orders = [order(p, type_id=kind, station_id=at, price=p, buy=False) for kind, at, p in asks]
     check(
         estimates.station_price_levels,
         "station_id type_count price_level",

@@ -46,14 +46,16 @@ def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> N
         outcomes = scratch.save(_outcomes(changed, frames))
         good = KeySet(outcomes.where(F.col("reason").isNull()), "poll_id").select(frames)
         missing = missing_frames(environment, good)
+        logged = changed.polls.exclude(earlier).union(outcomes)
         run_together(
             environment.spark,
             lambda: environment.append_history(missing),
-            lambda: environment.replace(BACKFILL_LOG, changed.polls.exclude(earlier).union(outcomes)),
+            lambda: environment.replace(BACKFILL_LOG, logged),
         )
     if restated:
         entries = _differences(before, restated.select(environment.history()))
-        environment.append_log(CORRECTIONS, entries.withColumn("version", F.lit(environment.version)))
+        version = F.lit(environment.version + 1)
+        environment.append_log(CORRECTIONS, entries.withColumn("version", version))
     environment.publish()
 
 

@@ -63,7 +63,7 @@ def record_frame(environment: Environment, frame: DataFrame) -> Outcome:
 
 
 def record_book(environment: Environment, frame_time: int | None = None) -> tuple[int, Outcome]:
-    """Append a frame of the whole stored book, by default at the present time; also returns that."""
+    """Frame the whole stored book, by default at the present time; return time and outcome."""
     frame_time = present_second() if frame_time is None else frame_time
     with Scratch(environment.spark) as scratch:
         frame = book_frame(environment.book(), frame_time, scratch)

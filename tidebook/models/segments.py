@@ -47,8 +47,8 @@ def market_segments(
 ) -> DataFrame:
     """:func:`market_features` with a ``segment`` found by k-means on the standardised features.
 
-    A start that leaves a segment empty is followed by another with a new seed. If all ``max_starts``
-    do, as they must with fewer different markets than segments, that is reported.
+    A start that leaves a segment empty is followed by another with a new seed. It is reported if
+    all ``max_starts`` do, as they must with fewer different markets than segments.
     """
     markets = scratch.save(market_features(history))
     scaled = _standardised(markets)

@@ -22,8 +22,8 @@ def page_chains(
     ``chain_status`` says how the whole walk ended: 'complete', 'missing_page', 'bad_page',
     'bad_link' or 'cycle'. The last address is included even if no page has it.
 
-    The walk needs only the ``checked`` pages, not bodies. A region with at most ``max_folded`` pages
-    in a poll is walked in a single step; larger ones by joins, however long their chains are.
+    The walk needs only the ``checked`` pages. A region with at most ``max_folded`` of them in a
+    poll is walked in a single step; larger ones are walked by joins, however long their chains are.
     """
     ending = (
         F.when(F.col("status") != "ok", "bad_page")

@@ -78,7 +78,7 @@ def book_as_of(
 
 
 def split_late_rows(markers: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that landed by the second of their marker's time or have none, and the later ones."""
+    """The rows that landed by their marker's second or have no marker, and the later ones."""
     due = markers.select(*MARKER_KEY, F.floor("frame_time").alias("due"))
     timed = lookup_join(rows, due, MARKER_KEY, spread_by=ARRIVAL, how="left")
     late = F.coalesce(F.unix_seconds("landed_at") > F.col("due"), F.lit(False))

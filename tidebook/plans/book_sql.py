@@ -173,7 +173,7 @@ WITH present AS (
     FROM order_book GROUP BY ALL
 ),
 mids AS (
-    SELECT *, CASE WHEN max_buy > 0 AND min_sell > 0 THEN (max_buy + min_sell)::DOUBLE / 2 END AS mid
+    SELECT *, if(max_buy > 0 AND min_sell > 0, (max_buy + min_sell)::DOUBLE / 2, NULL) AS mid
     FROM market_history
 ),
 past AS (

@@ -88,11 +88,11 @@ def frame_on_demand(
         time.sleep(0.1)
     second, _ = history.record_book(tables)
     history.record_book(tables, second)
-    run_no = F.array_position(F.lit([first, second]), F.col("datetime")).cast("int")
+    run_no = F.array_position(F.lit([first, second]), F.col("datetime")).cast("int").alias("run_no")
     return (
         tables.history()
         .where(F.col("datetime").isin(first, second))
-        .select(run_no.alias("run_no"), *HISTORY_KEY, "all_count", "all_volume", "max_buy", "min_sell")
+        .select(run_no, *HISTORY_KEY, "all_count", "all_volume", "max_buy", "min_sell")
     )
 
 
@@ -115,7 +115,7 @@ def history_restate(
     output: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
-    """Frame the polls from the rows that landed on time, add the late ones, and list corrections."""
+    """Frame the polls from the rows that came on time, add the late ones, and list corrections."""
     tables = open_environment(spark, data_dir, output, environment)
     markers, rows = read_raw_polls(spark, data_dir)
     for delivery in split_late_rows(markers, rows):

@@ -103,16 +103,17 @@ def storage_vacuum(
     environment: str = DEFAULT_ENVIRONMENT,
     grace: float = 0,
 ) -> DataFrame:
-    """Publish the polls one by one, vacuum, and count the rows that are read and that are stored."""
+    """Publish the polls one by one, vacuum, and count the rows read and the rows stored."""
     tables = open_environment(spark, data_dir, output, environment, ORDER_BOOK, MARKET_HISTORY)
     tables = _applied(tables, data_dir, polls_per_publish=1)
     before = Scratch(spark).save(readable_rows(tables))
     vacuum(tables, grace)
     key, counts = ["table_name", "region_id"], ["rows_before", "rows_after", "stored_rows"]
+    held = stored_rows(tables).select(*key, F.col("row_count").alias("stored_rows"))
     return (
         before.select(*key, F.col("row_count").alias("rows_before"))
         .join(readable_rows(tables).withColumnRenamed("row_count", "rows_after"), key, "full")
-        .join(stored_rows(tables).select(*key, F.col("row_count").alias("stored_rows")), key, "full")
+        .join(held, key, "full")
         .fillna(0, counts)
         .select(*key, *counts, "volume_sum")
     )

@@ -15,7 +15,8 @@ from tidebook.sources.feed import FETCHED_PAGES
 from tidebook.sources.store import PartFolder, Store
 
 LANDED = Table(
-    "landed_markers", dict(FEED_POLLS.types, page_count=BIGINT, body_bytes=BIGINT, pages_part=STRING)
+    "landed_markers",
+    dict(FEED_POLLS.types, page_count=BIGINT, body_bytes=BIGINT, pages_part=STRING),
 )
 RECEIPT_SCHEMA = "poll_id BIGINT"
 

@@ -159,7 +159,7 @@ class Store(PartFolder):
         horizon = time.time() - grace
         version, tables = self._newest_manifest()
         used = set().union(*tables.values())
-        while version > 1 and filesystem.modified_at(self.spark, self._manifest_path(version)) > horizon:
+        while version > 1 and self._published_at(version) > horizon:
             version -= 1
             used.update(*self._manifest(version).values())
         return used
@@ -170,7 +170,7 @@ class Store(PartFolder):
         Nothing else is ever deleted: no input, no write in progress and no part of another run.
         """
         own = _OWN_PARTS.get(self.location, {})
-        # Taken before the manifests are read, so that a part published in between is not among them.
+        # Taken before the manifests are read, so a part published in between is not among them.
         finished = set(own)
         for part in finished - self.parts_in_use(grace):
             if folder := own.pop(part, None):
@@ -193,6 +193,9 @@ class Store(PartFolder):
     def _manifest(self, version: int) -> dict[str, list[str]]:
         return json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
 
+    def _published_at(self, version: int) -> float:
+        return filesystem.modified_at(self.spark, self._manifest_path(version))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/manifests/{version:010d}.json"
 

@@ -45,6 +45,7 @@ def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR //
     )
 
     def windows(rows: DataFrame) -> DataFrame:
+        starts = F.sequence(pane - span + slide, pane, F.lit(slide))
         return (
             rows.groupBy("period", "type_id", floor_to(F.col("datetime"), slide).alias("pane"))
             .agg(
@@ -52,7 +53,7 @@ def sliding_liquidity(frames: DataFrame, span: int = HOUR, slide: int = HOUR //
                 F.sum("spread").alias("spread"),
                 F.max("all_volume").alias("peak"),
             )
-            .withColumn("window_start", F.explode(F.sequence(pane - span + slide, pane, F.lit(slide))))
+            .withColumn("window_start", F.explode(starts))
             .where(floor_to(start, PERIOD) == F.col("period"))
             .groupBy("period", "type_id", start)
             .agg(

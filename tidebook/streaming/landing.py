@@ -35,7 +35,7 @@ def land_polls(zone: LandingZone, due: DataFrame, feed: Feed, more_to_come: bool
         def announce(poll_ids: list[int]) -> None:
             zone.announce([poll for poll in poll_ids if poll != newest or not more_to_come])
 
-        # This comes first because a repeat of the batch would no longer know which poll was waiting.
+        # This comes first, since a repeat of the batch would not know which poll was waiting.
         if waiting and due.where(poll_id.isin(waiting)).isEmpty():
             announce(waiting)
         polls = due.select(poll_id).distinct().orderBy(poll_id).toLocalIterator()

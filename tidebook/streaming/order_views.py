@@ -13,7 +13,7 @@ from tidebook.streaming.views import LiveView, PeriodView
 def kept_orders(rows: DataFrame) -> PeriodView:
     """Orders, buy orders and volume per poll and region, after first-wins de-duplication.
 
-    A poll is a period. Its best row so far per id is stored, and a late but earlier row replaces it.
+    A poll is a period. Its best row per id is stored, and a late but earlier row replaces it.
     """
     needed = rows.select("id", *ROW_KEY, "region_id", "buy", "volume")
 

@@ -59,7 +59,7 @@ class View(ABC):
 
 @dataclass(frozen=True)
 class LiveView(View):
-    """A streaming aggregate ``updates`` with one row per ``key``, whose state does not grow per key.
+    """A streaming aggregate ``updates`` with one row, and a state of fixed size, per ``key``.
 
     A batch writes only the rows it changed, and readers take each key's newest row. ``present``
     turns the stored rows into what readers want to see.
@@ -98,7 +98,7 @@ class LiveView(View):
 
 @dataclass(frozen=True)
 class PeriodView(View):
-    """Results that need all the rows of a ``period``, a column of ``updates``, to absorb a late one.
+    """Results that need all rows of a ``period``, a column of ``updates``, to absorb a late one.
 
     The stream has no state. The rows lie in a table, and a batch reads and rewrites only those of
     the periods it touches: ``distinct`` drops the repeats among them, and ``compute`` turns them
