@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidebook.functions.numbers import quotient
 from tidebook.llm.arrays import WINDOWS_PER_STEP, flat_bytes, window_argmin, window_hashes
 from tidebook.llm.suffix_array import maximal_repeats
 from tidebook.llm.tasks import Columns, map_batches, map_texts, whole_row, with_text, workspace
@@ -59,6 +60,7 @@ class Repeats:
     """The repeats of a corpus: where each fragment occurs, and which repeats it holds."""
 
     placed: DataFrame
+    min_length: int
 
     def groups(self, scratch: Scratch) -> DataFrame:
         """One row for every occurrence in the corpus of every repeat.
@@ -96,7 +98,11 @@ class Repeats:
         )
 
     def later_spans(self) -> DataFrame:
-        """Per document, the possibly overlapping ``spans`` that also occur earlier."""
+        """Per document, the possibly overlapping ``spans`` that also occur earlier.
+
+        Spans that start within the same ``min_length`` bytes overlap and are merged first, so even
+        a text that repeats itself at every byte has few.
+        """
         start = F.col("start")
 
         def span(offset: Column, length: Column) -> Column:
@@ -106,7 +112,9 @@ class Repeats:
         parts = F.transform(later, lambda repeat: span(repeat["offset"], repeat["length"]))
         spans = F.when(F.col("earliest"), parts).otherwise(F.array(span(F.lit(0), F.col("size"))))
         return (
-            self.placed.select(*DOCUMENT, F.explode(spans).alias("span"))
+            self.placed.select(*DOCUMENT, F.inline(spans))
+            .groupBy(*DOCUMENT, quotient(start, self.min_length))
+            .agg(F.struct(F.min(start).alias("start"), F.max("end").alias("end")).alias("span"))
             .groupBy(*DOCUMENT)
             .agg(F.collect_list("span").alias("spans"))
         )
@@ -141,7 +149,8 @@ def find_repeats(
     places = occurrences.select(*FRAGMENT, *DOCUMENT, "starts")
     placed = split_join(places, found, FRAGMENT, DOCUMENT).withColumn("start", F.explode("starts"))
     earliest = F.struct(*DOCUMENT, "start") == F.col("first")
-    return Repeats(placed.select(*DOCUMENT, "start", "size", "repeats", earliest.alias("earliest")))
+    columns = [*DOCUMENT, "start", "size", "repeats", earliest.alias("earliest")]
+    return Repeats(placed.select(columns), min_length)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, max_fragments: int = 2000) -> DataFrame:
