@@ -20,7 +20,7 @@ from tidebook.functions.clock import HOUR
 from tidebook.models.anomalies import order_anomaly_scores
 from tidebook.models.fair_price import clipped_fair_price
 from tidebook.models.fills import fill_examples
-from tidebook.models.forecast import hourly_features
+from tidebook.models.forecast import hourly_features, mid_price_forecast
 from tidebook.models.segments import FEATURES, market_segments
 from tidebook.models.station_levels import station_price_levels
 from tidebook.plans import estimates, estimates_sql
@@ -138,3 +138,27 @@ def test_planted_bots_bait_and_flickering_orders_score_highest(spark):
     assert leaders == {bot: "bot", bait: "bait", flicker: "manipulation"}
     assert len(ranked) == 399 and all(math.isfinite(row.score) for row in ranked)
     assert sum(row.suspicion is not None for row in ranked) < 15
+
+
+def test_anomaly_scores_rank_what_moderators_found_above_what_they_cleared(spark, data_root):
+    # The smaller tables have only about a dozen reviewed manipulations.
+    data_dir = str(data_root / "sf0.1")
+    reviews = spark.read.parquet(f"{data_dir}/order_reviews.parquet")
+    judged = estimates.order_anomaly_scores(spark, data_dir).join(reviews, "id")
+    scores = dict(judged.groupBy("verdict").agg(F.collect_list("score")).collect())
+    for verdict in ("bot", "bait", "manipulation"):
+        wins = np.sign(np.subtract.outer(scores[verdict], scores["fine"]))
+        assert (wins.mean() + 1) / 2 > 0.75
+
+
+def test_too_few_kinds_of_market_for_the_segments_are_reported(spark, caplog):
+    quotes = [history_row(t, 5 + n % 2, station_id=n) for n in range(6) for t in range(10)]
+    result = market_segments(frame(spark, MARKET_HISTORY, quotes), Scratch(spark), max_starts=1)
+    assert len(set(values(result, "segment"))) == 2 and "only 2 of 5 segments" in caplog.text
+
+
+def test_forecasts_stay_within_the_given_change(spark, small_dir):
+    history = read_table(spark, small_dir, MARKET_HISTORY)
+    result = mid_price_forecast(history, Scratch(spark), max_log_change=1e-4)
+    (largest,) = result.agg(F.max(F.abs(F.log(result.predicted_mid / result.previous_mid)))).first()
+    assert math.isclose(largest, 1e-4, rel_tol=1e-6)

@@ -3,8 +3,8 @@
 For each habit the model learns how many orders show it at all and how strongly the median one does,
 and fits a tail to that: an exponential one for rates, which cannot exceed 1, and a Pareto one for
 price and volume ratios, which have no bound. An order's surprise in a habit is minus the logarithm
-of the chance of going at least as far, and its score is the sum over the habits. This needs no
-labels, and medians are not thrown by the outliers that it looks for.
+of the chance of going at least as far, and its score sums what is beyond the ordinary. This needs
+no labels, and medians are not thrown by the outliers that it looks for.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.prices import is_tradable
 from tidebook.operators.flow import order_life, snapshots
-from tidebook.operators.skew import salted_join
+from tidebook.operators.skew import balanced_join, salted_join
+from tidebook.schemas import MARKET
 from tidebook.scratch import Scratch
 
 # The habits that are measured, each with what an extreme value suggests. Zero is never suspicious.
@@ -24,6 +25,7 @@ HABITS = {
     "reprice_rate": "bot",
     "refill_rate": "bot",
     "price_distance": "bait",
+    "cross_rate": "manipulation",
     "return_rate": "manipulation",
     "price_jump": "manipulation",
     "excess_size": "manipulation",
@@ -32,16 +34,28 @@ HABITS = {
 MIN_SIGHTINGS = 8
 # Far out, twice as large a log ratio is taken to be 2 to the power of this times as rare.
 TAIL_INDEX = 3
+# What this share of all orders does is ordinary, and would only add noise to the score.
+ORDINARY = 0.2
 
 
 def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """``HABITS`` of every order in every region, over the snapshots in which it was tradable.
 
-    The rates are per sighting: of a new price, of more volume, and of a return after an absence.
-    The others are log ratios: of its greatest single price change, and of its price and volume to
-    the medians of its item.
+    The rates are per sighting: of a new price, of more volume, of a price beyond the other side's
+    best, and of a return after an absence. The others are log ratios: of its greatest single price
+    change, and of its price and volume to the medians of its item.
     """
-    log_price, volume = F.log("price"), F.col("volume")
+    buy, price, log_price, volume = F.col("buy"), F.col("price"), F.log("price"), F.col("volume")
+    market = ["poll_id", *MARKET]
+    seen = scratch.save(
+        snapshots(markers, rows).select(*market, "id", "snapshot_no", buy, price, volume)
+    )
+    crossed = scratch.save(
+        seen.where(is_tradable())
+        .groupBy(*market)
+        .agg(F.max(F.when(buy, price)).alias("bid"), F.min(F.when(~buy, price)).alias("ask"))
+        .where(F.col("bid") > F.col("ask"))
+    )
 
     def before(value: Column) -> Column:
         return F.lag(value).over(order_life())
@@ -49,11 +63,12 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
     events = {
         "reprice_rate": log_price != before(log_price),
         "refill_rate": volume > before(volume),
+        "cross_rate": F.when(buy, price > F.col("ask")).otherwise(price < F.col("bid")),
         "return_rate": F.col("snapshot_no") > before(F.col("snapshot_no")) + 1,
     }
     sightings = F.greatest(F.count("*"), F.lit(MIN_SIGHTINGS))
     orders = scratch.save(
-        snapshots(markers, rows)
+        balanced_join(seen, crossed, market, ["id"], "left")
         .withColumns({**events, "jump": F.abs(log_price - before(log_price))})
         .where(is_tradable() & F.col("type_id").isNotNull())
         .groupBy("region_id", "id")
@@ -86,7 +101,7 @@ def order_habits(markers: DataFrame, rows: DataFrame, scratch: Scratch) -> DataF
 def order_anomaly_scores(
     markers: DataFrame, rows: DataFrame, scratch: Scratch, rarity: float = 0.005
 ) -> DataFrame:
-    """:func:`order_habits` with a ``score``, which is 0 for an order that shows no habit at all.
+    """:func:`order_habits` with a ``score``, which is 0 for an order whose habits are ordinary.
 
     ``suspicion`` is what the order's most surprising habit suggests, provided that the chance of
     going as far is at most ``rarity``; otherwise it is null.
@@ -99,9 +114,10 @@ def order_anomaly_scores(
             for name, surprise in surprises.items()
         )
     )
+    unusual = (F.greatest(one + math.log(ORDINARY), F.lit(0)) for one in surprises.values())
     return habits.withColumns(
         {
-            "score": sum(surprises.values()),
+            "score": sum(unusual),
             "suspicion": F.when(top["surprise"] >= -math.log(rarity), top["suggests"]),
         }
     )
