@@ -123,7 +123,7 @@ def _judge(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def rank_ngrams(batch: pa.RecordBatch) -> Columns:
         return batch["row"], *zip(*map(table.nearest, _ngrams(batch["text"])))
 
-    rows = whole_row(docs, "text")
+    rows = whole_row(docs)
     schema = StructType([rows.schema["row"], *StructType.fromDDL("lang_pred string, score double")])
     return map_texts(rows, rank_ngrams, schema)
 

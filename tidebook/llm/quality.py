@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score_texts(batch: pa.RecordBatch) -> Columns:
         return batch["row"], model.probability(text_statistics(batch["text"]))
 
-    rows = whole_row(docs.drop("score"), "text")
+    rows = whole_row(docs.drop("score"))
     schema = StructType([rows.schema["row"]]).add("score", "double")
     return map_texts(rows, score_texts, schema).select("row.*", "score")
 

@@ -22,6 +22,7 @@ from tidebook.scratch import Scratch
 SLICE_BYTES = 1 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[Any]
@@ -43,6 +44,15 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python batches of at most 8 MB, unless the session sets a limit of its own.
+
+    A batch is held several times over, outside the heap and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -53,6 +63,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
+    limit_batches(rows.sparkSession)
     declared = arrow_schema(schema) if isinstance(schema, str) else to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +105,13 @@ def map_groups(
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty slices of whole rows by the size of their ``text``."""
+    """Cut batches into non-empty slices of whole rows by the size of their ``text``.
+
+    The text of a batch of :func:`whole_row` is taken out of ``row``, so it need not be sent twice.
+    """
     for batch in batches:
+        if "text" not in batch.schema.names:
+            batch = batch.append_column("text", batch["row"].field("text"))
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
         starts = run_starts(np.cumsum(sizes, dtype=np.int64) // slice_bytes).tolist()
         for start, end in pairwise([*starts, len(batch)]):

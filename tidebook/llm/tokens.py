@@ -17,7 +17,7 @@ from tidebook.llm.arrays import bounds_of, flat_bytes, owners, ranges
 from tidebook.llm.tasks import Columns, map_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 CACHED_WORDS = 1_500_000
 CACHED_BYTES = 32 << 20
 WORDS_PER_CALL = 4096
@@ -29,8 +29,8 @@ class Vocabulary:
 
     With ``by_word``, each distinct word is encoded once per worker instead of once per occurrence.
     That gives the same ids for tokenizers in which no token runs on from a printable ASCII
-    character into white space, or takes more than one space before it; this holds for word-level
-    and GPT-2 style byte-level BPE. Turn it off for others.
+    character into white space or from a letter into punctuation, or takes more than one space
+    before it. This holds for word-level and GPT-2 style byte-level BPE; turn it off for others.
     """
 
     path: str
@@ -78,6 +78,7 @@ class Encoder:
             self._ids = self._ids[: self._bounds[-1]]
         found = pc.fill_null(pc.index_in(words, value_set=self._words), -1)
         codes = found.to_numpy().copy()
+        pa.default_memory_pool().release_unused()
         unknown = codes < 0
         new = words.filter(unknown).dictionary_encode()
         codes[unknown] = len(self._words) + new.indices.to_numpy()
@@ -97,11 +98,16 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the words of some texts, each word with the white space before it."""
+    """The bounds of the words of some texts, each with the white space before it.
+
+    A full stop or comma after a word counts as another, so that fewer words are distinct.
+    """
     printable = (data > 0x20) & (data < 0x7F)
     space = data == 0x20
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = printable[:-1] & (space[1:] | (data[1:] == 0x0A))
+    letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[:-2] |= space[:-1] & printable[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
