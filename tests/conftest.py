@@ -16,6 +16,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # On tiny tables the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
