@@ -145,7 +145,8 @@ def find_repeats(
         pending = scratch.save(_occurrences(again, min_length, width))
     occurrences = reduce(DataFrame.union, settled, pending)
 
-    found = scratch.save(_scan_anchors(occurrences, min_length))
+    distinct = scratch.save(_distinct_fragments(occurrences))
+    found = scratch.save(_scan_anchors(distinct, min_length))
     places = occurrences.select(*FRAGMENT, *DOCUMENT, "starts")
     placed = split_join(places, found, FRAGMENT, DOCUMENT).withColumn("start", F.explode("starts"))
     earliest = F.struct(*DOCUMENT, "start") == F.col("first")
@@ -252,33 +253,38 @@ def _set_bits(bitmaps: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(bitmaps).to_numpy()[entry], word[entry] * 64 + bit
 
 
-def _scan_anchors(occurrences: DataFrame, min_length: int) -> DataFrame:
-    """For each distinct fragment that holds a repeat: its ``first`` place and its ``repeats``."""
-
-    def scan_suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
-        rows = (row for batch in columns for row in _in_python(batch))
-        anchors = (list(group) for _, group in groupby(rows, itemgetter(0)))
-        found = (row for group in anchors for row in _repeats_at_anchor(group, min_length))
-        while some := list(islice(found, ROWS_PER_BATCH)):
-            yield _transposed(some, 5)
+def _distinct_fragments(occurrences: DataFrame) -> DataFrame:
+    """Each fragment once, with its first place and whether it has others."""
 
     def place(start: Column) -> Column:
         return F.struct(*DOCUMENT, start.alias("start"))
 
-    distinct = (
+    recurring = (F.col("first") < F.col("last")).alias("recurring")
+    return (
         occurrences.groupBy(*FRAGMENT, "lead", "text")
         .agg(
             F.min(place(F.array_min("starts"))).alias("first"),
             F.max(place(F.array_max("starts"))).alias("last"),
         )
-        .select(*FRAGMENT, "text", "lead", F.col("first") < F.col("last"), "first.*")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .select(*FRAGMENT, "text", "lead", recurring, "first.*")
     )
+
+
+def _scan_anchors(distinct: DataFrame, min_length: int) -> DataFrame:
+    """For each distinct fragment that holds a repeat: its ``first`` place and its ``repeats``."""
+
+    def scan_suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
+        rows = (row for batch in columns for row in _in_python(batch))
+        anchors = (list(group) for _, group in groupby(rows, itemgetter(0)))
+        found = (row for group in anchors for row in _repeats_at_anchor(group, min_length))
+        while some := list(islice(found, ROWS_PER_BATCH)):
+            yield _transposed(some, 5)
+
+    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
     first = "struct<doc_id: long, variant: int, start: int>"
     schema = f"anchor long, fragment_hash long, size int, first {first}, repeats {REPEATS}"
-    return map_batches(distinct, scan_suffix_arrays, schema)
+    return map_batches(by_anchor, scan_suffix_arrays, schema)
 
 
 def _repeats_at_anchor(rows: list[tuple], min_length: int) -> Iterator[tuple]:
@@ -320,7 +326,7 @@ def _cut(docs: DataFrame, min_length: int, max_fragments: int, whole_characters:
     rows = whole_row(docs, *_document()).join(spans, DOCUMENT, "left")
     added = StructType.fromDDL("kept binary, removed array<struct<start: int, end: int>>")
     schema = StructType([rows.schema["row"], *added])
-    return map_texts(rows.select("row", "row.text", "spans"), cut_spans, schema)
+    return map_texts(rows.select("row", "spans"), cut_spans, schema)
 
 
 def _merged(spans: pa.ListArray) -> list[np.ndarray]:
