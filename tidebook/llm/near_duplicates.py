@@ -152,8 +152,7 @@ def _components(
     scratch: Scratch,
 ) -> DataFrame:
     members = _neighbourhoods(originals, scratch)
-    candidates = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    sketches = scratch.save(_sketch(candidates, similarity.words))
+    sketches = scratch.save(_sketch(_of_members(texts, members), similarity.words))
     large = scratch.save(
         members.groupBy("pivot")
         .agg(F.ceil(F.sum("weight") / similarity.block_shingles).alias("blocks"))
@@ -164,7 +163,8 @@ def _components(
     roots = connected_components(links.union(copies), scratch)
     if large.isEmpty():
         return roots
-    divided = _with_component(members.where(F.col("blocks").isNotNull()), roots)
+    divided = scratch.save(_with_component(members.where(F.col("blocks").isNotNull()), roots))
+    sketches = scratch.save(_of_members(sketches, divided))
     divided = scratch.save(_without_loners(divided, sketches, similarity.percent))
     tiles = _crossed_blocks(divided, similarity.block_shingles, scratch)
     further = scratch.save(_link_tiles(tiles, sketches, similarity))
@@ -187,6 +187,10 @@ def _neighbourhoods(originals: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(members.join(weights.distinct(), "doc_id"))
 
 
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     named = broadcast_if_small(roots.toDF("doc_id", "component_id"))
     joined = rows.join(named, "doc_id", "left")
@@ -213,8 +217,8 @@ def _without_loners(members: DataFrame, sketches: DataFrame, percent: int) -> Da
     This is exact, and empties the large buckets of documents that only share a passage.
     """
     private = (
-        sketches.join(members, "doc_id", "left_semi")
-        .select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        sketches.withColumn("size", F.size("shingles"))
+        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
         .where(F.col("n") == 1)
