@@ -51,6 +51,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(file, by_word, monkeypatch
     monkeypatch.setattr("tidebook.llm.tokens.CACHED_WORDS", 50)
     path, rng = Vocabulary.named(file, 1).path, random.Random(0)
     parts = [*"aabJΣ1.,.!'s   \n\n\t\r  ́̌\x1c\x85é🙂", "'ll", "<|endoftext|>"]
+    parts += [*"<|$-×÷", " Word", " ÀßÿµªÞ"]
     encoder, tokenizer = Encoder(Path(path).read_text("utf-8"), by_word), Tokenizer.from_file(path)
     for size in (400, 1, 400):
         texts = ["", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(size - 1))]

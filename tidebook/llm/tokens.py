@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +20,14 @@ from tidebook.llm.arrays import bounds_of, flat_bytes, owners, ranges
 from tidebook.llm.tasks import Columns, map_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-SLICE_BYTES = 3 << 20
+# Each look-up hashes the known words anew, so it should cover a whole batch.
+SLICE_BYTES = 9 << 20
 CACHED_WORDS = 1_500_000
 CACHED_BYTES = 32 << 20
-WORDS_PER_CALL = 4096
+WORDS_PER_STEP = 4096
+
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PLAIN_WORD = re.compile(f" [{LETTERS}]+")
 
 
 @dataclass(frozen=True)
@@ -28,9 +35,9 @@ class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends each document.
 
     With ``by_word``, each distinct word is encoded once per worker instead of once per occurrence.
-    That gives the same ids for tokenizers in which no token runs on from a printable ASCII
-    character into white space or from a letter into punctuation, or takes more than one space
-    before it. This holds for word-level and GPT-2 style byte-level BPE; turn it off for others.
+    That gives the same ids for tokenizers in which no token runs on from a printable character into
+    white space or from a letter into punctuation, or takes more than one space before it. This
+    holds for word-level and GPT-2 style byte-level BPE; turn it off for others.
     """
 
     path: str
@@ -53,7 +60,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._model = by_word, self._tokenizer.model
+        # A token such as <|endoftext|> is matched before all else, so it must reach the tokenizer.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*added)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        in_words = any(PLAIN_WORD.fullmatch(f" {token.strip()}a") for token in added)
+        self._plain_form = _plain_word_form(self._tokenizer) if by_word and not in_words else None
         self._words = pa.array([], pa.large_string())
         self._ids = np.empty(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
@@ -61,7 +74,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` and their bounds. A null text has none."""
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._by_word else bounds
+        cuts = _word_cuts(data, bounds, self._is_mark) if self._by_word else bounds
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         )
@@ -78,7 +91,6 @@ class Encoder:
             self._ids = self._ids[: self._bounds[-1]]
         found = pc.fill_null(pc.index_in(words, value_set=self._words), -1)
         codes = found.to_numpy().copy()
-        pa.default_memory_pool().release_unused()
         unknown = codes < 0
         new = words.filter(unknown).dictionary_encode()
         codes[unknown] = len(self._words) + new.indices.to_numpy()
@@ -87,27 +99,51 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self._ids], [self._bounds]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoded.ids, np.uint32))
-            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
+        for start in range(0, len(words), WORDS_PER_STEP):
+            some = words.slice(start, WORDS_PER_STEP).to_numpy(zero_copy_only=False).tolist()
+            encoded = list(map(self._encode_word, some))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, encoded))))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
+    def _encode_word(self, word: str) -> list[int]:
+        if self._plain_form and PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._plain_form))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _plain_word_form(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each character of a ``PLAIN_WORD`` reaches the tokenizer's model, if it stays one piece.
+
+    Handing such words to the model directly takes a third of the time.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    if not tokenizer.pre_tokenizer or len(pieces(f" {LETTERS}")) != 1:
+        return None
+    (start,) = pieces(" a")
+    forms = {letter: pieces(f" a{letter}")[0].removeprefix(start) for letter in LETTERS}
+    return str.maketrans({" ": start.removesuffix(forms["a"]), **forms})
+
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, bounds: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
     """The bounds of the words of some texts, each with the white space before it.
 
-    A full stop or comma after a word counts as another, so that fewer words are distinct.
+    Punctuation marks after a word count as another, so that fewer words are distinct.
     """
-    printable = (data > 0x20) & (data < 0x7F)
-    space = data == 0x20
+    # In UTF-8, 0xC3 starts the accented Latin-1 letters and the signs for times and divided by.
+    accented = data == 0xC3
+    accented[1:] |= accented[:-1] & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    printable = (data > 0x20) & (data < 0x7F) | accented
+    space, letter = data == 0x20, ((data | 0x20) - ord("a") < 26) | accented
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = printable[:-1] & (space[1:] | (data[1:] == 0x0A))
-    letter = (data | 0x20) - ord("a") < 26
-    is_cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    word_ends = 1 + np.flatnonzero(letter[:-1] & printable[1:] & ~letter[1:])
+    is_cut[word_ends] = is_mark[data[word_ends]]
+    is_cut[1:-1] |= printable[:-1] & (space[1:] | (data[1:] == 0x0A))
     is_cut[:-2] |= space[:-1] & printable[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
