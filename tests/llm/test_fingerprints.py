@@ -1,4 +1,4 @@
-"""Similarity digests, and the trial that compares each text with an edited one and the next."""
+"""Similarity digests, and comparing texts by them."""
 
 import math
 from base64 import b64encode
@@ -7,11 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import numbered, odd_documents, prose, table
 from tests.support.compare import values
-from tidebook.llm import digest
-from tidebook.llm.fingerprints import edit_trial
+from tidebook.llm import digest, fingerprints
 
 
 def digest_of(text):
@@ -58,15 +58,30 @@ def test_short_and_empty_texts():
     [[], numbered(["alone " * 30]), [*odd_documents(), *numbered(prose(n, n) for n in range(50))]],
     ids=["none", "one", "odd"],
 )
-def test_the_trial_follows_the_circle_of_descending_ids(spark, rows):
-    circle = sorted((r["doc_id"], r["text"] or "") for r in rows if r["doc_id"] is not None)
+def test_each_text_is_compared_with_the_others_of_its_row(spark, rows):
     expected = []
-    for place, (doc_id, text) in enumerate(circle):
-        following, third = circle[place - 1][1], len(text) // 3
-        changed = text[: len(text) - third] + following[:third]
-        prints = (b64encode(digest_of(one)).decode() for one in (text, changed))
-        scores = (likeness(text, one) for one in (changed, following))
-        expected.append((doc_id, text, changed, *prints, *scores))
-
-    found = edit_trial(table(spark, rows, clashing=True))
-    assert values(found, *found.columns) == expected
+    for row in rows:
+        text, others = row["text"], [row["text"] and row["text"][:150], row["source"]]
+        prints = (b64encode(digest_of(one)).decode() for one in (text, *others))
+        expected.append((row["doc_id"], *prints, *(likeness(text, one) for one in others)))
+
+    docs = table(spark, rows, clashing=True).withColumn("older", F.substring("text", 1, 150))
+    found = fingerprints.compare_texts(docs, ["older", "source"])
+    added = ["fingerprint", "older_fingerprint", "source_fingerprint", "near_older", "near_source"]
+    assert sorted(found.columns) == sorted({*docs.columns, *added})
+    assert Counter(map(tuple, found.select("doc_id", *added).collect())) == Counter(expected)
+
+
+def test_stored_fingerprints_compare_as_their_texts_do(spark):
+    docs = table(spark, odd_documents()).withColumn("older", F.substring("text", 1, 150))
+    both = fingerprints.compare_texts(docs, ["older"]).withColumn(
+        "again", fingerprints.likeness("fingerprint", fingerprints.fingerprint("older"))
+    )
+    assert all(first == again for first, again in values(both, "near_older", "again"))
+
+
+def test_comparing_takes_one_python_step_and_no_shuffle(spark, small_dir, capsys):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    fingerprints.compare_texts(docs, ["lang", "source"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("compare_digests(") == 1 and "Exchange" not in plan

@@ -1,6 +1,5 @@
 """The ready-made corpus jobs on the sample tables."""
 
-import hashlib
 import zlib
 
 import duckdb
@@ -30,10 +29,8 @@ def test_shards_report_each_texts_size_and_checksum(spark, small_dir, texts):
     assert found == sorted((len(data) + 1, zlib.crc32(data)) for data in map(str.encode, texts))
 
 
-def test_fingerprints_tell_edited_texts_from_the_next(spark, small_dir, texts):
-    found = records(queries.document_fingerprints(spark, small_dir).orderBy("doc_id"))
-    for row, text, following in zip(found, texts, [texts[-1], *texts]):
-        third = len(text) // 3
-        edited = text[: len(text) - third] + following[:third]
-        assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-    assert sum(row["near_edited"] > row["near_next"] + 0.3 for row in found) >= 0.95 * len(texts)
+def test_equal_texts_and_few_others_share_a_fingerprint(spark, small_dir, texts):
+    found = values(queries.document_fingerprints(spark, small_dir), "doc_id", "fingerprint")
+    prints = [fingerprint for _, fingerprint in found]
+    assert len(set(zip(texts, prints, strict=True))) == len(set(texts))
+    assert len(set(prints)) >= 0.98 * len(set(texts))

@@ -1,13 +1,16 @@
 """Fingerprinting texts with similarity digests, and comparing the fingerprints."""
 
 from base64 import b64decode, b64encode
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidebook.llm import digest
-from tidebook.llm.tasks import constant_array, count_below, shuffle_partitions, text_slices
+from tidebook.llm.tasks import limit_batches, text_slices, whole_row
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -18,9 +21,7 @@ def fingerprint(text: Column | str) -> Column:
     """
 
     def fingerprint_texts(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        chains = (chain for some in slices for chain in digest.digests(some["text"]))
-        return pa.array(map(b64encode, chains), pa.string())
+        return _encoded(*_digests(texts))
 
     return F.arrow_udf(fingerprint_texts, "string")(text)
 
@@ -35,52 +36,42 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(compare_fingerprints, "double")(first, second)
 
 
-def edit_trial(docs: DataFrame) -> DataFrame:
-    """Measure how well fingerprints tell an edited text from an unrelated one on this corpus.
+def compare_texts(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Hold each row's ``text`` against the texts in its columns ``others``, such as older versions.
 
-    The *next* document is the one with the next smaller id, and after the smallest the largest.
-    ``edited`` is the text with its last third replaced by as much of the next one's start. Returns
-    ``doc_id``, ``text``, ``edited``, ``fingerprint``, ``edited_fingerprint``, and the likeness of
-    the text to the edited and to the next text as ``near_edited`` and ``near_next``.
+    Adds the text's ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and the
+    :func:`likeness` of the two as ``near_<name>``; columns of those names are replaced. Nothing is
+    shuffled, and a text that a batch holds several times, in any column, is digested once.
 
-    A null text is empty, rows without id take no part, and a single document is its own next.
-    Rows that share an id follow each other by descending text. No rows give none.
+    A null text is empty and texts are used whole, however long. Every row gets its result whatever
+    its id, also a repeated one, and no rows give none.
     """
-    text = F.col("text")
-    # Fingerprints are made before the exchange, since Spark forgets its layout after a Python step.
-    texts = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
-    ring = _ring(texts.withColumn("fingerprint", fingerprint(text)))
-    lent = ("text", "fingerprint")
-    in_turn = Window.partitionBy("arc").orderBy("is_guest", F.desc("doc_id"), F.desc(text))
-    third = F.floor(F.length(text) / 3).cast("int")
-    edited = F.concat(F.left(text, F.length(text) - third), F.left("next_text", third))
-    return (
-        ring.withColumns({f"next_{name}": F.lead(name).over(in_turn) for name in lent})
-        .where(~F.col("is_guest"))
-        .select("doc_id", "text", edited.alias("edited"), "fingerprint", "next_fingerprint")
-        .withColumn("edited_fingerprint", fingerprint("edited"))
-        .withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
-        .withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
-        .drop("next_fingerprint")
-    )
-
-
-def _ring(docs: DataFrame) -> DataFrame:
-    """Cut the circle of ids into an ``arc`` per shuffle partition, so no task sees it whole.
-
-    The largest id of each arc is also a guest in the arc above, whose smallest id it follows.
-    """
-    doc_id, arcs = F.col("doc_id"), shuffle_partitions(docs.sparkSession)
-    docs = docs.where(doc_id.isNotNull())
-    shares = constant_array([number / arcs for number in range(1, arcs + 1)], "double")
-    cuts = docs.agg(F.percentile_approx(doc_id, shares, 100 * arcs)).first()[0] or []
-    largest = docs.groupBy(count_below(doc_id, cuts[:-1])).agg(F.max(doc_id)).collect()
-    tops = sorted(top for _, top in largest) or [0]
-    own = F.struct(F.col("own").alias("arc"), F.lit(False).alias("is_guest"))
-    guest = F.struct(((F.col("own") + 1) % len(tops)).alias("arc"), F.lit(True).alias("is_guest"))
-    seats = F.when(doc_id == constant_array(tops)[F.col("own")], F.array(own, guest))
-    return (
-        docs.withColumn("own", count_below(doc_id, tops))
-        .select(*docs.columns, F.inline(seats.otherwise(F.array(own))))
-        .repartitionById(len(tops), "arc")
-    )
+    added = StructType().add("fingerprint", "string")
+    for name in others:
+        added.add(f"{name}_fingerprint", "string").add(f"near_{name}", "double")
+    names = added.names
+
+    def compare_digests(*texts: pa.Array) -> pa.Array:
+        ours, *rest = _digests(*texts)
+        columns = [_encoded(ours)]
+        for theirs in rest:
+            scores = pa.array(map(digest.likeness, ours, theirs), pa.float64())
+            columns += [_encoded(theirs), scores]
+        return pa.StructArray.from_arrays(columns, names)
+
+    limit_batches(docs.sparkSession)
+    compared = F.arrow_udf(compare_digests, added)("text", *others).alias("compared")
+    return whole_row(docs.drop(*names), compared).select("row.*", "compared.*")
+
+
+def _digests(*columns: pa.Array) -> list[list[bytes]]:
+    """The digests of equally long columns of texts, computed once for each distinct text."""
+    coded = pc.fill_null(pa.concat_arrays(columns), "").dictionary_encode()
+    slices = text_slices([pa.record_batch({"text": coded.dictionary})])
+    distinct = [chain for some in slices for chain in digest.digests(some["text"])]
+    codes = coded.indices.to_numpy().reshape(len(columns), -1)
+    return [[distinct[code] for code in column] for column in codes.tolist()]
+
+
+def _encoded(chains: list[bytes]) -> pa.Array:
+    return pa.array(map(b64encode, chains), pa.string())

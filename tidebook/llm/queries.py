@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.fingerprints import edit_trial
+from tidebook.llm.fingerprints import compare_texts
 from tidebook.llm.language import identify_languages, learn_profiles
 from tidebook.llm.mixing import cyclic_weights, mix_sources
 from tidebook.llm.near_duplicates import Similarity, find_near_duplicates
@@ -74,16 +74,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every text, and compare it with an edited version and with the next text."""
-    return edit_trial(read_table(spark, data_dir)).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
+    """Fingerprint every text, so that later versions can be compared with it without the text."""
+    return compare_texts(read_table(spark, data_dir).select("doc_id", "text"), []).drop("text")
 
 
 def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
