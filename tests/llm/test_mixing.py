@@ -98,3 +98,16 @@ def test_a_source_without_weight_or_words_gives_nothing(spark):
 def test_no_documents_give_an_empty_mix(spark):
     docs = table(spark, [])
     assert mix_sources(docs, cyclic_weights(docs)).usage().isEmpty()
+
+
+def test_many_sources_are_weighed_and_capped_across_several_ranges(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sources = [None, *(f"site-{number}" for number in range(200))]
+    rows = [document(n, "a " * int(1.04**n), source=source) for n, source in enumerate(sources)]
+    docs = table(spark, rows)
+    usage = records(mix_sources(docs, cyclic_weights(docs), block_words=16).usage())
+
+    assert {row["source"]: row["target"] for row in usage} == pytest.approx(
+        targets_by_resharing(rows)
+    )
+    assert all(abs(row["taken"] - row["target"]) <= 0.5 for row in usage)

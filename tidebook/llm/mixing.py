@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.numbers import quotient
@@ -68,9 +68,11 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    order = F.asc_nulls_last("source")
+    sources = _in_ranges(docs.select("source").distinct(), order, Scratch(docs.sparkSession))
+    counted = running_sums(sources.withColumn("one", F.lit(1)), [], order, F.col("range"), ["one"])
+    place = ((F.col("cum_one") - 1) % len(cycle)).cast("int")
+    return counted.select("source", F.lit(list(map(float, cycle)))[place].alias("weight"))
 
 
 def mix_sources(
@@ -97,7 +99,8 @@ def mix_sources(
         .groupBy(*DOCUMENT, "doc_id", "source", "source_key", "size")
         .agg(F.count("*").alias("rows"))
     )
-    sources = scratch.save(_quotas(_targets(sizes, weights, share, max_repeats), block_words))
+    weighed = _in_ranges(_weighed_sources(sizes, weights), F.col("source_key"), scratch)
+    sources = scratch.save(_quotas(_targets(weighed, share, max_repeats), block_words))
     documents = balanced_join(sizes, sources, ["source_key"], DOCUMENT)
     segments = (
         _blocks(documents, block_words, seed)
@@ -120,41 +123,57 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("source_key")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Fill the sources like vessels: each takes its weight times a common level, up to its limit.
+def _in_ranges(sources: DataFrame, order: Column, scratch: Scratch) -> DataFrame:
+    """Add the number of a ``range`` of ``order``, so that no task has to sort all the sources.
 
-    Sources fill up in the order of limit over weight. Supposing those before it to be full, each
-    gives a level that is never above the true one, and the first that is not full gives just that.
+    Spark draws the ranges' bounds at random, so they are saved to be the same for every reader.
     """
+    ranges = sources.repartitionByRange(order)
+    return scratch.save(ranges.withColumn("range", F.spark_partition_id()))
+
+
+def _weighed_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's ``source_size`` and its ``weight``, which is null unless it is positive."""
     weighed = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
-    weight, limit = F.col("weight"), F.col("source_size") * max_repeats
-    by_filling = Window.orderBy(F.asc_nulls_last(limit / weight), "source_key")
-    before = by_filling.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = Window.orderBy(F.desc_nulls_first(limit / weight), F.desc("source_key"))
-    every = Window.partitionBy()
-    left = F.sum("source_size").over(every) * share - F.zeroifnull(F.sum(limit).over(before))
-    target = F.least(limit, F.coalesce(weight * F.max("level").over(every), F.lit(0.0)))
     return (
         sizes.groupBy("source_key")
         .agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
-        .join(weighed.where(weight > 0), "source_key", "left")
-        .withColumn("level", left / F.sum(weight).over(onwards))
-        .select("source_key", "source_size", target.alias("target"))
+        .join(weighed.where(F.col("weight") > 0), "source_key", "left")
     )
 
 
+def _targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Fill the sources like vessels: each takes its weight times a common level, up to its limit.
+
+    A pass is one aggregate, which raises the level by what the full sources cannot take. Each at
+    least halves that excess or the weight of the others, so the passes are few.
+    """
+    weight, limit = F.col("weight"), F.col("source_size") * max_repeats
+    level = 0.0
+    while True:
+        is_full = limit <= weight * level
+        left = F.sum("source_size") * share - F.zeroifnull(F.sum(F.when(is_full, limit)))
+        raised = sources.agg(left / F.sum(F.when(~is_full, weight))).first()[0]
+        if raised is None or not raised > level:
+            break
+        level = raised
+    target = F.least(limit, F.coalesce(weight * level, F.lit(0.0)))
+    return sources.withColumn("target", target).drop("weight")
+
+
 def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
     """Add each source's words and its stretch of the cumulative weights, counted in blocks."""
-    in_order = Window.orderBy("source_key")
     quota = F.floor(F.col("target") + 0.5)
-    blocks = F.ceil(quota / block_words)
-    return targets.withColumns(
-        {
-            "source_no": F.row_number().over(in_order),
-            "quota": quota,
-            "first_point": F.sum(blocks).over(in_order) - blocks,
-            "end_point": F.sum(blocks).over(in_order),
-        }
+    amounts = {"blocks": F.ceil(quota / block_words), "one": F.lit(1)}
+    sized = targets.withColumns(amounts)
+    return running_sums(sized, [], F.col("source_key"), F.col("range"), list(amounts)).select(
+        "source_key",
+        "source_size",
+        "target",
+        F.col("cum_one").alias("source_no"),
+        quota.alias("quota"),
+        (F.col("cum_blocks") - F.col("blocks")).alias("first_point"),
+        F.col("cum_blocks").alias("end_point"),
     )
 
 
