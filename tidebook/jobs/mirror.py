@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
-from tidebook.jobs.history import FRAME_KEY, without_frames
-from tidebook.schemas import MARKET_HISTORY, ORDER_BOOK
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidebook.functions.numbers import differs
+from tidebook.jobs.history import FRAME_KEY
+from tidebook.operators.skew import lookup_join
+from tidebook.schemas import BIGINT, MARKET, MARKET_HISTORY, ORDER_BOOK, Table
 from tidebook.scratch import Scratch
 from tidebook.sources.database import Database
 from tidebook.sources.environment import Environment
 
+# What each region's frame held when it was copied, so that the copy itself need not be read back.
+MIRRORED_FRAMES = Table(
+    "mirrored_frames", dict(region_id=BIGINT, datetime=BIGINT, checksum=BIGINT)
+)
+MIRROR_TABLES = (ORDER_BOOK, MARKET_HISTORY, MIRRORED_FRAMES)
+
 
 def mirror(environment: Environment, database: Database) -> None:
-    """Replace the database's book by the environment's, and add the frames it lacks, however old.
+    """Give the database the environment's book and history.
+
+    Of the history, only the frames that are new or corrected are sent, however old they are. Those
+    that were mirrored before and have been withdrawn or thinned out since go from the copy too.
 
-    Each table changes in one transaction, and running it again adds nothing. The tables must exist;
-    see ``Database.create``.
+    The book and the history each change in one transaction, and a second run sends no frame. The
+    ``MIRROR_TABLES`` must exist; see ``Database.create``.
     """
     database.replace(ORDER_BOOK, environment.book())
+    history = environment.history()
+    mirrored = database.read(MIRRORED_FRAMES).withColumnRenamed("checksum", "mirrored")
+    compared = _checksums(history).join(mirrored, FRAME_KEY, "full")
     with Scratch(environment.spark) as scratch:
-        stored = scratch.save(database.read(MARKET_HISTORY, distinct=FRAME_KEY))
-        database.insert(MARKET_HISTORY, without_frames(environment.history(), stored))
+        changed = scratch.save(compared.where(differs(F.col("checksum"), F.col("mirrored"))))
+        if changed.isEmpty():
+            return
+        keys = changed.select(FRAME_KEY)
+        database.replace_keys(
+            keys,
+            (MARKET_HISTORY, lookup_join(history, keys, FRAME_KEY, MARKET, "left_semi")),
+            (MIRRORED_FRAMES, changed.where(F.col("checksum").isNotNull())),
+        )
+
+
+def _checksums(history: DataFrame) -> DataFrame:
+    """A ``checksum`` of each region's frame that does not depend on the order of its rows."""
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    nulls = (F.col(name).isNull() for name in MARKET_HISTORY.columns)
+    total = F.sum(F.xxhash64(*MARKET_HISTORY.columns, *nulls).cast("decimal(28,0)"))
+    return history.groupBy(*FRAME_KEY).agg((total % 2**62).cast("long").alias("checksum"))
