@@ -45,7 +45,7 @@ def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> N
         frames = poll_frames(changed.unclean.exclude(changed.orders), changed.markers, scratch)
         outcomes = scratch.save(_outcomes(changed, frames))
         good = KeySet(outcomes.where(F.col("reason").isNull()), "poll_id").select(frames)
-        missing = missing_frames(environment, good)
+        missing = missing_frames(environment, good, scratch)
         logged = changed.polls.exclude(earlier).union(outcomes)
         run_together(
             environment.spark,

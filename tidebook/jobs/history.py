@@ -31,22 +31,18 @@ def append_frames(environment: Environment, frames: DataFrame) -> bool:
 
     ``frames`` must hold whole frames of each region. Repeated rows are stored once.
     """
-    stored = _stored_frames(environment, like=frames)
-    if frames.select(FRAME_KEY).distinct().join(stored, FRAME_KEY, "left_anti").isEmpty():
-        return False
-    environment.append_history(without_frames(frames.dropDuplicates(HISTORY_KEY), stored))
+    with Scratch(environment.spark) as scratch:
+        stored = _stored_frames(environment, frames, scratch)
+        if frames.select(FRAME_KEY).distinct().join(stored, FRAME_KEY, "left_anti").isEmpty():
+            return False
+        environment.append_history(_without_frames(frames.dropDuplicates(HISTORY_KEY), stored))
     environment.publish()
     return True
 
 
-def missing_frames(environment: Environment, frames: DataFrame) -> DataFrame:
+def missing_frames(environment: Environment, frames: DataFrame, scratch: Scratch) -> DataFrame:
     """Those of ``frames`` whose region and time the history does not have."""
-    return without_frames(frames, _stored_frames(environment, like=frames))
-
-
-def without_frames(frames: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``frames`` whose region and time are not among ``keys``."""
-    return lookup_join(frames, keys, FRAME_KEY, spread_by=MARKET, how="left_anti")
+    return _without_frames(frames, _stored_frames(environment, frames, scratch))
 
 
 def record_frame(environment: Environment, frame: DataFrame) -> Outcome:
@@ -126,10 +122,17 @@ def _between(history: DataFrame, first: int, last: int) -> DataFrame:
     return history.where(in_days & F.col("datetime").between(first, last))
 
 
-def _stored_frames(environment: Environment, like: DataFrame) -> DataFrame:
-    """The regions and times that the history holds within the time span of the frames ``like``."""
+def _stored_frames(environment: Environment, like: DataFrame, scratch: Scratch) -> DataFrame:
+    """The regions and times that the history holds within the time span of the frames ``like``.
+
+    They are saved, so the history is scanned once however often they are counted and joined.
+    """
     stored = environment.history()
-    if environment.parts(HISTORY):
-        first, last = like.agg(F.min("datetime"), F.max("datetime")).first()
-        stored = _between(stored, first or 0, last or 0)
-    return stored.select(FRAME_KEY).distinct()
+    if not environment.parts(HISTORY) and not environment.parts(THINNED_HISTORY):
+        return stored.select(FRAME_KEY)
+    first, last = like.agg(F.min("datetime"), F.max("datetime")).first()
+    return scratch.save(_between(stored, first or 0, last or 0).select(FRAME_KEY).distinct())
+
+
+def _without_frames(frames: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup_join(frames, keys, FRAME_KEY, spread_by=MARKET, how="left_anti")
