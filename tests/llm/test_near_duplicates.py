@@ -67,6 +67,15 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, block_shingles, b
     assert values(found, *found.columns) == by_all_pairs(texts, 4)
 
 
+def test_a_short_pair_is_linked_even_if_its_shingles_crowd_into_one_bucket(spark):
+    words = np.array([f"w{number}" for number in range(1_000)])
+    buckets = hyperminhash.registers(hyperminhash.shingle_sets(pa.array(words), 1)).argmax(axis=1)
+    crowded = buckets == np.bincount(buckets).argmax()
+    chosen = [*words[crowded][:3], *words[~crowded][:2]]
+    docs = table(spark, numbered([" ".join(chosen[:4]), " ".join(chosen)]))
+    assert values(find_near_duplicates(docs, Similarity(words=1)), "component_id") == [0, 0]
+
+
 def test_odd_rows_keep_one_of_each_group_and_all_their_columns(spark):
     docs = table(spark, odd_documents(), clashing=True)
     kept = drop_near_duplicates(docs)

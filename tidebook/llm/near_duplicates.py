@@ -54,10 +54,15 @@ class Similarity:
     miss_rate: float = 1e-5
     block_shingles: int = 250_000
 
-    def least_estimate(self) -> float:
+    def least_estimates(self) -> np.ndarray:
+        """By a set's size, up to ``BUCKETS``: the estimate from which it is compared in full.
+
+        One register is allowed for besides the usual error, as a small set fills only a few.
+        """
         exact = self.percent / 100
         deviation = math.sqrt(exact * (1 - exact) / BUCKETS)
-        return exact + NormalDist().inv_cdf(self.miss_rate) * deviation - 1 / BUCKETS
+        one_register = 1 / np.maximum(np.arange(BUCKETS + 1), 1)
+        return exact + NormalDist().inv_cdf(self.miss_rate) * deviation - one_register
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -257,13 +262,13 @@ def _crossed_blocks(members: DataFrame, block_shingles: int, scratch: Scratch) -
 
 def _link_tiles(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components that meet in a tile: at most one for each of its documents."""
-    percent, least_estimate = similarity.percent, similarity.least_estimate()
+    percent, least = similarity.percent, similarity.least_estimates()
 
     def link_tile(tile: pa.Table) -> Columns:
         before = tile["component_id"].to_numpy()
         sketched = np.frombuffer(b"".join(tile["registers"].to_pylist()), "<u2")
         sets = tile["shingles"].combine_chunks()
-        after = _merge(before, sketched.reshape(-1, BUCKETS), sets, percent, least_estimate)
+        after = _merge(before, sketched.reshape(-1, BUCKETS), sets, percent, least)
         return before[after < before], after[after < before]
 
     filled = sketches.join(tiles, "doc_id")
@@ -271,7 +276,7 @@ def _link_tiles(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -
 
 
 def _merge(
-    known: np.ndarray, sketches: np.ndarray, sets: pa.ListArray, percent: int, least_estimate: float
+    known: np.ndarray, sketches: np.ndarray, sets: pa.ListArray, percent: int, least: np.ndarray
 ) -> np.ndarray:
     """Each document's component once the similar ones among them are joined."""
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
@@ -283,7 +288,7 @@ def _merge(
         if not len(others):
             break
         estimates = estimate_jaccard(sketches[row], sizes[row], sketches[others], sizes[others])
-        others = others[estimates >= least_estimate]
+        others = others[estimates >= least[min(sizes[row], BUCKETS)]]
         if not len(others):
             continue
         own = codes[bounds[row] : bounds[row + 1]]

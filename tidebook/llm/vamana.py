@@ -78,7 +78,7 @@ class Graph:
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> None:
         """Give each node its nearest candidates that no kept one is ``alpha`` times closer to.
 
-        A strict round comes before the relaxed one, so that a tight cluster cannot use up the
+        A strict pass comes before the relaxed one, so that a tight cluster cannot use up the
         edges that lead out of it.
         """
         each = np.arange(len(nodes))
