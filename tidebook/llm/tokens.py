@@ -20,8 +20,8 @@ from tidebook.llm.arrays import bounds_of, flat_bytes, owners, ranges
 from tidebook.llm.tasks import Columns, map_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# Each look-up hashes the known words anew, so it should cover a whole batch.
-SLICE_BYTES = 9 << 20
+# Each slice hashes the known words anew, but takes some twenty times its size in working memory.
+SLICE_BYTES = 4_500_000
 CACHED_WORDS = 1_500_000
 CACHED_BYTES = 32 << 20
 WORDS_PER_STEP = 4096
