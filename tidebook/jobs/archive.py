@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.jobs.intake import Intake
 from tidebook.operators.skew import lookup_join
 from tidebook.schemas import BIGINT, MARKER_KEY, ORDER_BOOK, STRING, Table
+from tidebook.scratch import Scratch
 from tidebook.sources.poll_store import PollStore
 from tidebook.sources.store import Store
 
@@ -24,10 +25,11 @@ def archive_clean_polls(store: PollStore, rows: DataFrame, chunk_rows: int | Non
     A poll that late rows change is written afresh, or withdrawn if they spoil it. No file gets more
     than ``chunk_rows`` rows; 0 or ``None`` sets no limit.
     """
-    if changed := Intake(store, "archive", chunk_rows).take(rows):
-        store.withdraw(ARCHIVE, changed.polls)
-        store.append(ARCHIVE, changed.unclean.exclude(changed.orders), chunk_rows)
-        store.publish()
+    with Scratch(store.spark) as scratch:
+        if changed := Intake(store, "archive", chunk_rows).take(rows, scratch=scratch):
+            store.withdraw(ARCHIVE, changed.polls)
+            store.append(ARCHIVE, changed.unclean.exclude(changed.orders), chunk_rows)
+            store.publish()
 
 
 def publish_snapshots(store: Store, markers: DataFrame, rows: DataFrame) -> None:
@@ -36,11 +38,12 @@ def publish_snapshots(store: Store, markers: DataFrame, rows: DataFrame) -> None
     Those are the clean polls that have markers; the rows of the others stay on disk for inspection.
     Late rows replace a published poll in one step, or hide it again if they spoil it.
     """
-    if changed := Intake(store, "snapshot").take(rows, markers):
-        part = store.append(SNAPSHOTS, changed.orders)
-        finished = changed.unclean.exclude(changed.markers).select(*MARKER_KEY, F.lit(part))
-        store.replace(PUBLISHED, changed.polls.exclude(store.read(PUBLISHED)).union(finished))
-        store.publish()
+    with Scratch(store.spark) as scratch:
+        if changed := Intake(store, "snapshot").take(rows, markers, scratch=scratch):
+            part = store.append(SNAPSHOTS, changed.orders)
+            finished = changed.unclean.exclude(changed.markers).select(*MARKER_KEY, F.lit(part))
+            store.replace(PUBLISHED, changed.polls.exclude(store.read(PUBLISHED)).union(finished))
+            store.publish()
 
 
 def visible_snapshots(store: Store) -> DataFrame:

@@ -33,15 +33,15 @@ def backfill(environment: Environment, markers: DataFrame, rows: DataFrame) -> N
     'bad_order' or 'overflow'. A known poll that late rows change has its frame replaced or
     withdrawn in the same step, and ``CORRECTIONS`` says how. Other polls are left alone.
     """
-    changed = Intake(environment, "backfill").take(rows, markers)
-    if not changed:
-        return
-    earlier = environment.read(BACKFILL_LOG)
-    restated = KeySet(changed.polls.select(earlier), "poll_id")
-    before = restated.select(environment.history())
-    if restated:
-        environment.withdraw_frames(restated)
     with Scratch(environment.spark) as scratch:
+        changed = Intake(environment, "backfill").take(rows, markers, scratch=scratch)
+        if not changed:
+            return
+        earlier = environment.read(BACKFILL_LOG)
+        restated = KeySet(changed.polls.select(earlier), "poll_id")
+        before = restated.select(environment.history())
+        if restated:
+            environment.withdraw_frames(restated)
         frames = poll_frames(changed.unclean.exclude(changed.orders), changed.markers, scratch)
         outcomes = scratch.save(_outcomes(changed, frames))
         good = KeySet(outcomes.where(F.col("reason").isNull()), "poll_id").select(frames)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.numbers import any_null
 from tidebook.operators.ingest import ARRIVAL, ORDER_KEY, REQUIRED, to_storage
 from tidebook.operators.keyset import KeySet
-from tidebook.operators.skew import first_rows
+from tidebook.operators.repeats import KeyFilter, first_per_key, key_hashes
 from tidebook.schemas import BIGINT, MARKER_KEY, RAW_ORDERS, RAW_POLLS, Table
 from tidebook.scratch import Scratch
 from tidebook.session import run_together
@@ -44,13 +44,18 @@ class Intake:
         self._markers = Table(f"{name}_markers", RAW_POLLS.types)
         self._digests = Table(f"{name}_digests", dict(poll_id=BIGINT, size=BIGINT, digest=BIGINT))
 
-    def take(self, rows: DataFrame, markers: DataFrame | None = None) -> ChangedPolls | None:
-        """Add a delivery, without publishing it. ``None`` means that it changes no poll."""
+    def take(
+        self, rows: DataFrame, markers: DataFrame | None = None, *, scratch: Scratch
+    ) -> ChangedPolls | None:
+        """Add a delivery, without publishing it. ``None`` means that it changes no poll.
+
+        The result can be read for as long as ``scratch`` is kept.
+        """
         store = self._store
         if markers is None:
             markers = store.read_parts(self._markers, [])
         new_markers, new_rows = run_together(
-            store.spark, lambda: self._add_markers(markers), lambda: self._add_rows(rows)
+            store.spark, lambda: self._add_markers(markers), lambda: self._add_rows(rows, scratch)
         )
         polls = KeySet(new_markers.select("poll_id").union(new_rows.select("poll_id")), "poll_id")
         if not polls:
@@ -58,7 +63,7 @@ class Intake:
             return None
         kept = polls.select(store.read(self._winners))
         if len(store.parts(self._winners)) > 1:
-            kept = first_rows(kept, ORDER_KEY, *ARRIVAL)
+            kept = first_per_key(kept, ORDER_KEY, *ARRIVAL, scratch=scratch)
         return ChangedPolls(
             polls=polls,
             markers=polls.select(store.read(self._markers)),
@@ -71,21 +76,22 @@ class Intake:
         self._store.append_log(self._markers, new)
         return new
 
-    def _add_rows(self, rows: DataFrame) -> DataFrame:
+    def _add_rows(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Store and return the rows that come before any known row of their poll and id."""
         store, rows = self._store, rows.to(self._winners.schema)
         digests = rows.groupBy("poll_id").agg(
             F.count("*").alias("size"), F.sum(F.hash(*ARRIVAL)).alias("digest")
         )
-        if store.parts(self._winners):
-            with Scratch(store.spark) as scratch:
-                # A poll that was delivered in just this form before is not shuffled again.
-                unseen = scratch.save(digests.subtract(store.read(self._digests)))
-                stored = store.read(self._winners).withColumn("is_new", F.lit(False))
-                both = KeySet(unseen, "poll_id").select(stored.union(rows.select("*", F.lit(True))))
-                winners = first_rows(both, ORDER_KEY, *ARRIVAL, "is_new").where("is_new")
-                return self._append(winners, unseen)
-        return self._append(first_rows(rows, ORDER_KEY, *ARRIVAL), digests)
+        if not store.parts(self._winners):
+            return self._append(first_per_key(rows, ORDER_KEY, *ARRIVAL), digests)
+        # A poll that was delivered in just this form before is not shuffled again.
+        unseen = scratch.save(digests.subtract(store.read(self._digests)))
+        polls = KeySet(unseen, "poll_id")
+        rows = polls.select(rows).withColumn("is_new", F.lit(True))
+        stored = polls.select(store.read(self._winners)).withColumn("is_new", F.lit(False))
+        rivals, _ = KeyFilter(key_hashes(rows, ORDER_KEY), scratch).split(stored, ORDER_KEY)
+        firsts = first_per_key(rivals.union(rows), ORDER_KEY, *ARRIVAL, "is_new")
+        return self._append(firsts.where("is_new"), unseen)
 
     def _append(self, winners: DataFrame, digests: DataFrame) -> DataFrame:
         part, _ = run_together(
