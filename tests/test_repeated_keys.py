@@ -6,7 +6,7 @@ from tests.support.compare import assert_same_rows, records, run_sql, values
 from tests.support.tables import MIDNIGHT, instant, marker, raw_order, write_tables
 from tidebook.operators.repeats import first_per_key
 from tidebook.operators.skew import first_rows
-from tidebook.plans import frames, frames_sql, tables, tables_sql
+from tidebook.plans import frames, frames_sql, ingest, ingest_sql, tables, tables_sql
 from tidebook.scratch import Scratch
 
 LATE = dict(landed_at=instant(MIDNIGHT + 9_000))
@@ -60,3 +60,7 @@ def test_late_rows_are_sorted_only_with_their_rivals(most_sorted):
 
 def test_archiving_sorts_only_repeated_orders(most_sorted):
     assert most_sorted(tables.bulk_append, tables_sql.BULK_APPEND) == 8
+
+
+def test_keeping_first_occurrences_sorts_only_repeated_orders(most_sorted):
+    assert most_sorted(ingest.dedup_first, ingest_sql.DEDUP_FIRST) == 8

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.numbers import any_null, differs
 from tidebook.functions.prices import is_buy
 from tidebook.operators.keyset import KeySet
-from tidebook.operators.skew import first_rows, lookup_join
+from tidebook.operators.repeats import first_per_key
+from tidebook.operators.skew import lookup_join
 from tidebook.schemas import MARKER_KEY, ORDER_BOOK
 from tidebook.scratch import Scratch
 
@@ -23,7 +24,7 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
 
     An order can slide from one page to the next while a poll is being fetched and so be seen twice.
     """
-    return first_rows(rows.where(F.col("id").isNotNull()), ORDER_KEY, *ARRIVAL)
+    return first_per_key(rows.where(F.col("id").isNotNull()), ORDER_KEY, *ARRIVAL)
 
 
 def unclean_polls(rows: DataFrame, scratch: Scratch) -> KeySet:
