@@ -64,3 +64,7 @@ def test_archiving_sorts_only_repeated_orders(most_sorted):
 
 def test_keeping_first_occurrences_sorts_only_repeated_orders(most_sorted):
     assert most_sorted(ingest.dedup_first, ingest_sql.DEDUP_FIRST) == 8
+
+
+def test_a_backfill_sorts_only_repeated_orders(most_sorted):
+    assert most_sorted(frames.backfill_history, frames_sql.BACKFILL_HISTORY) == 8
