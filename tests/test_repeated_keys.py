@@ -68,3 +68,7 @@ def test_keeping_first_occurrences_sorts_only_repeated_orders(most_sorted):
 
 def test_a_backfill_sorts_only_repeated_orders(most_sorted):
     assert most_sorted(frames.backfill_history, frames_sql.BACKFILL_HISTORY) == 8
+
+
+def test_publishing_snapshots_sorts_only_repeated_orders(most_sorted):
+    assert most_sorted(tables.snapshot_publish, tables_sql.SNAPSHOT_PUBLISH) == 8
