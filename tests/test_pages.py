@@ -139,6 +139,18 @@ def test_unquoted_numbers_stay_as_written_and_prices_are_rounded_once(spark):
     assert values(item_violations(items).where("problem = 'too_long'"), "item_pos") == [0]
 
 
+def test_unquoted_numbers_stay_as_written_on_a_page_without_escaped_letters(spark):
+    items = written(
+        spark,
+        '{"id":1.50,"duration":1e2,"price":16777217.0000000001,"issued":"\\"id\\":1.0}"}',
+        '{"id" : 12345678.5 , "duration": -0, "price": 16777217, "issued": 1E+400}',
+    )
+    assert values(typed_items(items), "id", "duration", "price", "issued_date") == [
+        ("1.50", "1e2", 16777218, '"id":1.0}'),
+        ("12345678.5", "-0", 16777216, "1E+400"),
+    ]
+
+
 def test_a_repeated_key_in_an_ignored_member_changes_nothing(spark):
     extra = '{"buy": "false", "extra": {"a": 1, "a": 2}}'
     items = written(spark, extra, '{"zz": "x", "{": [], "zz": 1e400}', json.dumps(extra))

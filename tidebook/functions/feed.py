@@ -30,6 +30,7 @@ _BODY, _END, _UNREAD = (f"{name}_{uuid.uuid4().hex}" for name in ("body", "end",
 # JSON's grammar for the rest of a string, and for the numbers that a parser may write differently.
 _STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _INEXACT_NUMBER = r"-0|-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_ESCAPED_LETTER = r"\\u00[4-7]"
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,8 @@ def next_href(page: Column) -> Column:
 
 def has_next(body: Column, page: Column) -> Column:
     """Whether a page has a ``next`` member, even a null one. Few bodies need a second look."""
-    name = _spellings("next")
-    is_listed = body.rlike(f'"{name}"') & F.array_contains(F.json_object_keys(body), "next")
+    may_be_listed = body.rlike('"next"') | body.rlike(_ESCAPED_LETTER)
+    is_listed = may_be_listed & F.array_contains(F.json_object_keys(body), "next")
     return page["next"].isNotNull() | is_listed
 
 
@@ -113,12 +114,18 @@ def with_text_protected(body: Column) -> Column:
     ``100.0``. An item that is a string loses its quotes as text, so one that opens with a brace
     gets a space before that and cannot pass for an object.
     """
-    names = "|".join(_spellings(f.name) for f in ITEM_FIELDS if f.kind in (STRING, FLOAT))
-    number = rf'("(?:{names})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
+    names = [field.name for field in ITEM_FIELDS if field.kind in (STRING, FLOAT)]
+    number = rf"(\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])"
     brace = rf'([\[,]\s*+")(?=(?:\{{|\\u007[bB]){_STRING_REST}\s*+[,\]])'
     has_brace = body.contains('"{') | body.contains(r'"\u007')
     unbraced = F.when(has_brace, F.regexp_replace(body, brace, "$1 ")).otherwise(body)
-    return F.regexp_replace(unbraced, number, '$1"$2"')
+    # A search for fixed text skips ahead, so one per name beats a single one for all spellings.
+    plain = unbraced
+    for name in names:
+        plain = F.regexp_replace(plain, f'"{name}"{number}', f'"{name}"$1"$2"')
+    any_name = "|".join(map(_spellings, names))
+    escaped = F.regexp_replace(unbraced, f'("(?:{any_name})"){number}', '$1$2"$3"')
+    return F.when(body.rlike(_ESCAPED_LETTER), escaped).otherwise(plain)
 
 
 def with_strings_emptied(body: Column) -> Column:

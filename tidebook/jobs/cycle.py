@@ -137,7 +137,7 @@ def _publish(environment: Environment, verdicts: Verdicts, poll_ids: list[int])
     ]
     if set(poll_ids) - verdicts.reasons.keys():
         newest = newest_markers(verdicts.markers.where(chosen))
-        current = lookup_join(verdicts.orders, newest, MARKER_KEY, spread_by=["id"])
+        current = lookup_join(verdicts.orders.where(chosen), newest, MARKER_KEY, spread_by=["id"])
         writes.append(lambda: environment.replace_regions(newest, current))
         writes.append(lambda: environment.append_history(verdicts.frames.where(chosen)))
     run_together(environment.spark, *writes)

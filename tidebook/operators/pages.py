@@ -9,10 +9,13 @@ from tidebook.functions import feed
 from tidebook.functions.evaluation import evaluated_once, let
 from tidebook.functions.feed import ITEM_FIELDS
 from tidebook.functions.numbers import any_of
-from tidebook.schemas import PAGE_KEY
+from tidebook.schemas import MARKER_KEY, PAGE_KEY
 from tidebook.scratch import Scratch
+from tidebook.session import small_splits
 
 ITEM_COLUMNS = [field.column for field in ITEM_FIELDS]
+# Compressed pages take seconds per MB to parse; with longer tasks, cores wait for the last one.
+PAGE_SPLIT_BYTES = 16 << 20
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -32,12 +35,13 @@ def decode_pages(pages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     """
     numbered = pages.select(*PAGE_KEY, "body", F.monotonically_increasing_id().alias("page_id"))
     described = _parsed(numbered, feed.with_text_protected(F.col("body"))).select(
-        "page_id", "poll_id", "page", F.struct(*PAGE_KEY, *_page_facts()).alias("facts")
+        "page_id", *MARKER_KEY, "page", F.struct(*PAGE_KEY, *_page_facts()).alias("facts")
     )
     rows = described.select("*", F.posexplode_outer("page.items").alias("item_pos", "item_json"))
-    item = ["page_id", "poll_id", "item_pos", *ITEM_COLUMNS, "incomplete", "unstorable"]
+    item = ["page_id", *MARKER_KEY, "item_pos", *ITEM_COLUMNS, "incomplete", "unstorable"]
     facts = F.when(F.coalesce("item_pos", F.lit(0)) == 0, F.col("facts")).alias("facts")
-    saved = scratch.save(_typed(rows).select(*item, facts))
+    with small_splits(pages.sparkSession, PAGE_SPLIT_BYTES):
+        saved = scratch.save(_typed(rows).select(*item, facts))
     copies = saved.where(F.col("facts").isNotNull()).select("page_id", "facts.*")
     checked = copies.groupBy(copies.columns[1:]).agg(F.min("page_id").alias("page_id"))
     return checked, saved.where(F.col("item_pos").isNotNull()).select(item)

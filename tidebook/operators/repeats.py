@@ -51,6 +51,19 @@ def key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(F.xxhash64(*key).alias("key_hash"))
 
 
+def split_repeated(
+    rows: DataFrame, key: Sequence[str], scratch: Scratch | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key`` may repeat, and those whose key surely does not.
+
+    A table that one task can sort is not searched: all its rows are of the first kind.
+    """
+    total = rows.count()
+    if total <= ROWS_PER_TASK:
+        return rows, None
+    return KeyFilter(_repeated(key_hashes(rows, key), total), scratch).split(rows, key)
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], *order: Column | str, scratch: Scratch | None = None
 ) -> DataFrame:
@@ -60,11 +73,9 @@ def first_per_key(
     pieces of even size and compared in full, so equal hashes lose nothing. All other rows stay
     where and in the order they are. With a ``scratch``, reading the result again shuffles nothing.
     """
-    total = rows.count()
-    if total <= ROWS_PER_TASK:
-        return first_rows(rows, key, *order)
-    repeated = KeyFilter(_repeated(key_hashes(rows, key), total), scratch)
-    rivals, alone = repeated.split(rows, key)
+    rivals, alone = split_repeated(rows, key, scratch)
+    if alone is None:
+        return first_rows(rivals, key, *order)
     pieces = rivals.withColumn("key_hash", F.xxhash64(*key)).hint("rebalance", "key_hash")
     firsts = first_rows(pieces.drop("key_hash"), key, *order)
     return alone.union(scratch.save(firsts) if scratch else firsts)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import filesystem
-from tidebook.session import is_single_process
+from tidebook.session import ROW_GROUP_BYTES, is_single_process
 
 
 def fresh_location(spark: SparkSession) -> str:
@@ -43,8 +43,15 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return a scan of the result."""
+        return self._saved(rows)
+
+    def save_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """As :meth:`save`, for a ``column`` with few values; a filter on it opens no other rows."""
+        return self._saved(rows, column).select(rows.columns)
+
+    def _saved(self, rows: DataFrame, *folders: str) -> DataFrame:
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

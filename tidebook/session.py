@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# About two million stored orders, which a task can sort or aggregate in a few hundred MB.
+SPLIT_BYTES = 32 << 20
+# A Parquet file can be split only between its row groups.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``.
@@ -37,6 +43,26 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def small_splits(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, give a task about ``size`` bytes of a file scan at most.
+
+    This is for steps that take far more time or memory than their compressed input suggests. A
+    session that asks for even smaller splits keeps them.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    units = spark._jvm.org.apache.spark.network.util.JavaUtils
+    before = spark.conf.get(setting)
+    if units.byteStringAsBytes(before) <= size:
+        yield
+        return
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
