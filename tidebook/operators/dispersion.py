@@ -12,6 +12,7 @@ from tidebook.functions.numbers import any_of
 from tidebook.functions.prices import centred_variance, weighted_mean, weighted_stddev
 from tidebook.operators.skew import lookup_join
 from tidebook.scratch import Scratch
+from tidebook.session import SPLIT_BYTES, small_splits
 
 # One pass errs in the variance by about this share of the largest price times the price range.
 ROUNDING = 1e-16
@@ -44,7 +45,10 @@ class Deviations:
 
     def settle(self, groups: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
         """Save ``groups``, which has the :meth:`first_pass`, and mend the deviations in doubt."""
-        groups, centres = scratch.save(groups), {name: f"{name}_centre" for name in self.volumes}
+        # A task holds the sums of every group in its split, which take more room than their orders.
+        with small_splits(groups.sparkSession, SPLIT_BYTES):
+            groups = scratch.save(groups)
+        centres = {name: f"{name}_centre" for name in self.volumes}
         columns = groups.drop(*centres.values()).columns
         in_doubt = any_of(F.col(centre).isNotNull() for centre in centres.values())
         if groups.where(in_doubt).isEmpty():

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook import filesystem
 from tidebook.schemas import STRING, Table
+from tidebook.session import ROW_GROUP_BYTES
 
 MAX_LOG_PARTS = 32
 PUBLISH_ATTEMPTS = 5
@@ -53,6 +54,7 @@ class PartFolder:
         (
             rows.to(table.schema)
             .write.option("maxRecordsPerFile", rows_per_file or 0)
+            .option("parquet.block.size", ROW_GROUP_BYTES)
             .partitionBy(*table.partition_by)
             .parquet(self.part_path(table, part))
         )
