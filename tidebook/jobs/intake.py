Read deliveries and stored rows fewer times in history_restate

Symptom: history_restate read its 5.4 million raw orders about 24 times over.
Evidence: Late rows were picked out of the input four times, all stored rows were de-duplicated again after the merge, and short lists of polls were recomputed from the order tables.
Fix: Late rows and their rivals are saved once and the merged result is reused. Row totals and new polls come from the digests, and a short key set no longer rereads its source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 1462 s, shuffle 3.23 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 7.03 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12323 -> 10520 s, shuffle 104.92 -> 92.22 GB, spill 1.65 -> 0.83 GB, read 80.51 -> 54.94 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1183 -> 977 MB; with hot keys, at 1 GB of input CPU 1152 -> 1031 s, shuffle 1.64 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 5.29 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -51,19 +51,30 @@ class Intake:
 
         The result can be read for as long as ``scratch`` is kept.
         """
-        store = self._store
+        store, rows = self._store, rows.to(self._winners.schema)
         if markers is None:
             markers = store.read_parts(self._markers, [])
-        new_markers, new_rows = run_together(
-            store.spark, lambda: self._add_markers(markers), lambda: self._add_rows(rows, scratch)
+        new_markers, unseen = run_together(
+            store.spark,
+            lambda: self._add_markers(markers),
+            lambda: self._add_digests(rows, scratch),
         )
-        polls = KeySet(new_markers.select("poll_id").union(new_rows.select("poll_id")), "poll_id")
+        changed = new_markers.select("poll_id")
+        kept = self._stored_firsts(changed.union(unseen.select("poll_id")), scratch)
+        sizes = dict(unseen.groupBy("is_known").sum("size").collect())
+        if sizes.get(True):
+            known = KeySet(unseen.where("is_known"), "poll_id")
+            kept, added = self._add_late_rows(known.select(rows), kept, scratch)
+            changed = changed.union(added.select("poll_id"))
+        if total := sizes.get(False):
+            new = KeySet(unseen.where("NOT is_known"), "poll_id")
+            firsts = first_per_key(new.select(rows), ORDER_KEY, *ARRIVAL, total=total)
+            kept, changed = kept.union(self._append(firsts)), changed.union(new.keys)
+        polls = KeySet(changed, "poll_id")
         if not polls:
             store.refresh()
             return None
-        kept = polls.select(store.read(self._winners))
-        if len(store.parts(self._winners)) > 1:
-            kept = first_per_key(kept, ORDER_KEY, *ARRIVAL, scratch=scratch)
+        kept = polls.select(kept)
         return ChangedPolls(
             polls=polls,
             markers=polls.select(store.read(self._markers)),
@@ -76,27 +87,46 @@ class Intake:
         self._store.append_log(self._markers, new)
         return new
 
-    def _add_rows(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """Store and return the rows that come before any known row of their poll and id."""
-        store, rows = self._store, rows.to(self._winners.schema)
-        digests = rows.groupBy("poll_id").agg(
-            F.count("*").alias("size"), F.sum(F.hash(*ARRIVAL)).alias("digest")
-        )
-        if not store.parts(self._winners):
-            return self._append(first_per_key(rows, ORDER_KEY, *ARRIVAL), digests)
-        # A poll that was delivered in just this form before is not shuffled again.
-        unseen = scratch.save(digests.subtract(store.read(self._digests)))
-        polls = KeySet(unseen, "poll_id")
-        rows = polls.select(rows).withColumn("is_new", F.lit(True))
-        stored = polls.select(store.read(self._winners)).withColumn("is_new", F.lit(False))
-        rivals, _ = KeyFilter(key_hashes(rows, ORDER_KEY), scratch).split(stored, ORDER_KEY)
-        firsts = first_per_key(rivals.union(rows), ORDER_KEY, *ARRIVAL, "is_new")
-        return self._append(firsts.where("is_new"), unseen)
-
-    def _append(self, winners: DataFrame, digests: DataFrame) -> DataFrame:
-        part, _ = run_together(
-            self._store.spark,
-            lambda: self._store.append(self._winners, winners, self._rows_per_file),
-            lambda: self._store.append_log(self._digests, digests),
+    def _add_digests(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each delivered poll's ``size``, and whether it ``is_known`` from earlier deliveries.
+
+        A poll that was delivered in just this form before is left out, and so is not read again.
+        """
+        earlier = self._store.read(self._digests)
+        known = earlier.select("poll_id", F.lit(True).alias("is_known")).distinct()
+        unseen = scratch.save(
+            rows.groupBy("poll_id")
+            .agg(F.count("*").alias("size"), F.sum(F.hash(*ARRIVAL)).alias("digest"))
+            .subtract(earlier)
+            .join(known, "poll_id", "left")
+            .fillna({"is_known": False})
         )
-        return self._store.read_parts(self._winners, [part])
+        self._store.append_log(self._digests, unseen)
+        return unseen
+
+    def _stored_firsts(self, polls: DataFrame, scratch: Scratch) -> DataFrame:
+        """The first row per id that earlier deliveries brought for ``polls``."""
+        stored, parts = self._store.read(self._winners), self._store.parts(self._winners)
+        if parts:
+            stored = KeySet(polls, "poll_id").select(stored)
+        if len(parts) > 1:
+            stored = first_per_key(stored, ORDER_KEY, *ARRIVAL, scratch=scratch)
+        return stored
+
+    def _add_late_rows(
+        self, rows: DataFrame, kept: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store the ``rows`` that come before any ``kept`` row of their poll and id.
+
+        Returns all that is kept now, and the rows that were stored. Only the late rows and their
+        rivals are saved, so the delivery and the stored rows are each scanned once.
+        """
+        late = scratch.save(rows).withColumn("is_new", F.lit(True))
+        rivals, untouched = KeyFilter(key_hashes(late, ORDER_KEY), scratch).split(kept, ORDER_KEY)
+        rivals = scratch.save(rivals).withColumn("is_new", F.lit(False))
+        firsts = scratch.save(first_per_key(rivals.union(late), ORDER_KEY, *ARRIVAL, "is_new"))
+        return untouched.union(firsts.drop("is_new")), self._append(firsts.where("is_new"))
+
+    def _append(self, winners: DataFrame) -> DataFrame:
+        part = self._store.append(self._winners, winners, self._rows_per_file)
+        return self._store.read_parts(self._winners, [part]).drop("part")

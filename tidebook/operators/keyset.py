@@ -19,14 +19,23 @@ class KeySet:
 
     def __init__(self, source: DataFrame, column: str, max_listed: int = MAX_LISTED_KEYS) -> None:
         self.column = column
-        self.keys = source.select(column).distinct()
-        listed = [str(key) for (key,) in self.keys.take(max_listed + 1)]
-        self._is_empty, self._is_member = not listed, None
+        self._source = source.select(column).distinct()
+        listed = [str(key) for (key,) in self._source.take(max_listed + 1)]
+        self._listed, self._is_member = listed, None
         if len(listed) <= max_listed:
             self._is_member = F.expr(f"{column} IN ({', '.join(listed)})" if listed else "false")
 
     def __bool__(self) -> bool:
-        return not self._is_empty
+        return bool(self._listed)
+
+    @property
+    def keys(self) -> DataFrame:
+        """The values as a table. If they are few enough to list, the source is not read again."""
+        if self._is_member is None:
+            return self._source
+        kind = self._source.schema[self.column].dataType.simpleString()
+        values = f"explode(CAST(array({', '.join(self._listed)}) AS array<{kind}>))"
+        return self._source.sparkSession.sql(f"SELECT {values} AS {self.column}")
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the set."""

@@ -52,28 +52,35 @@ def key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def split_repeated(
-    rows: DataFrame, key: Sequence[str], scratch: Scratch | None = None
+    rows: DataFrame, key: Sequence[str], scratch: Scratch | None = None, total: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose ``key`` may repeat, and those whose key surely does not.
 
-    A table that one task can sort is not searched: all its rows are of the first kind.
+    A table that one task can sort is not searched: all its rows are of the first kind. The rows are
+    counted for that, unless the caller knows their ``total``.
     """
-    total = rows.count()
+    if total is None:
+        total = rows.count()
     if total <= ROWS_PER_TASK:
         return rows, None
     return KeyFilter(_repeated(key_hashes(rows, key), total), scratch).split(rows, key)
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], *order: Column | str, scratch: Scratch | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    *order: Column | str,
+    scratch: Scratch | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """The rows of :func:`first_rows`, for a table that is cheap to read several times.
 
     Only hashes are shuffled to find the keys that repeat. The rows of those keys are sorted in
     pieces of even size and compared in full, so equal hashes lose nothing. All other rows stay
     where and in the order they are. With a ``scratch``, reading the result again shuffles nothing.
+    Giving the ``total`` number of rows spares one scan.
     """
-    rivals, alone = split_repeated(rows, key, scratch)
+    rivals, alone = split_repeated(rows, key, scratch, total)
     if alone is None:
         return first_rows(rivals, key, *order)
     pieces = rivals.withColumn("key_hash", F.xxhash64(*key)).hint("rebalance", "key_hash")
