@@ -27,6 +27,7 @@ def apply_polls(
     markers: DataFrame,
     pages: DataFrame,
     polls_per_publish: int = POLLS_PER_PASS,
+    first_pass: int = POLLS_PER_PASS,
 ) -> None:
     """Apply the polls that the environment has not seen yet, in ``poll_id`` order.
 
@@ -38,15 +39,21 @@ def apply_polls(
     Up to ``POLLS_PER_PASS`` polls are judged together. The book, frames and log rows of up to
     ``polls_per_publish`` accepted ones appear in one step, so the log says exactly which polls took
     effect and a second run adds nothing.
+
+    A stop loses the work of the pass it falls in. A run that expects an early stop can begin with
+    just ``first_pass`` polls; each further pass then takes twice as many as the one before.
     """
     if polls_per_publish < 1:
         raise ValueError("polls_per_publish must be at least 1.")
+    if first_pass < 1:
+        raise ValueError("first_pass must be at least 1.")
+    pass_size = min(first_pass, POLLS_PER_PASS)
 
     def apply_next() -> int:
-        return _apply_next_polls(environment, markers, pages, polls_per_publish)
+        return _apply_next_polls(environment, markers, pages, pass_size, polls_per_publish)
 
-    while environment.retrying(apply_next) == POLLS_PER_PASS:
-        pass
+    while environment.retrying(apply_next) == pass_size:
+        pass_size = min(2 * pass_size, POLLS_PER_PASS)
 
 
 def arrival_batches(markers: DataFrame, pages: DataFrame) -> Iterator[list[int]]:
@@ -80,7 +87,11 @@ def published_polls(environment: Environment) -> DataFrame:
 
 
 def _apply_next_polls(
-    environment: Environment, markers: DataFrame, pages: DataFrame, polls_per_publish: int
+    environment: Environment,
+    markers: DataFrame,
+    pages: DataFrame,
+    pass_size: int,
+    polls_per_publish: int,
 ) -> int:
     """Judge and publish the oldest polls that are due, and say how many those were."""
     known = environment.read(POLL_LOG).select("poll_id", "region_count")
@@ -90,7 +101,7 @@ def _apply_next_polls(
         .join(known, "poll_id", "left")
         .where(F.col("count") > F.coalesce("region_count", F.lit(0)))
         .orderBy("poll_id")
-        .take(POLLS_PER_PASS)
+        .take(pass_size)
     )
     if not due:
         return 0

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
 
+from tidebook.jobs.cycle import POLLS_PER_PASS
 from tidebook.sources.environment import BOOK_REGIONS, HISTORY, Environment
 from tidebook.streaming.scanner import scan_folder
 
@@ -36,14 +37,17 @@ def restart_drill(environment: Environment, data_dir: str) -> bool:
     The crash comes when the first accepted polls are written but not yet published. The first
     restart finishes the work and the second must find none. Says whether there was a crash, which
     there is unless every poll is skipped.
+
+    Whatever is judged but not published before the crash has to be judged again, so the scanner
+    that will crash begins with one poll instead of the whole backlog.
     """
 
-    def scan(target: Environment) -> int:
-        scan_folder(target, data_dir, None).awaitTermination()
+    def scan(target: Environment, first_pass: int = POLLS_PER_PASS) -> int:
+        scan_folder(target, data_dir, None, first_pass=first_pass).awaitTermination()
         return environment.reopened().version
 
     try:
-        scan(crashing(environment))
+        scan(crashing(environment), first_pass=1)
         return False
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):

Stop scanner_restart from judging its whole backlog twice

Symptom: scanner_restart parsed, de-duplicated and framed every poll twice.
Evidence: The planned crash came only after all 21 polls were judged, so the restart parsed the same 1,738,266 rows of items again.
Fix: The scanner that will crash begins with one poll, and doubles its pass only while polls are skipped. It still stops with an accepted poll written but unpublished, and restarts from saved progress.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1960 -> 1330 s, shuffle 1.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.81 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 350 -> 350 MB; at 6 GB of input CPU 9516 -> 5723 s, shuffle 19.46 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 16.87 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1933 -> 1666 s, shuffle 1.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 350 -> 350 MB.

@@ -29,11 +29,13 @@ def scan_folder(
     data_dir: str,
     poll_interval: float | None = POLL_INTERVAL,
     files_per_batch: int | None = None,
+    first_pass: int = POLLS_PER_PASS,
 ) -> StreamingQuery:
     """Apply the polls whose markers arrive in ``data_dir``, which also holds their pages.
 
     A poll's markers must arrive together and after its pages. A batch opens only the page files
     that hold its own polls. With ``poll_interval=None`` the scanner stops once it has caught up.
+    Each batch begins by judging ``first_pass`` polls together; see :func:`apply_polls`.
     """
     spark = environment.spark
 
@@ -41,7 +43,7 @@ def scan_folder(
         with Scratch(spark) as scratch:
             markers = scratch.save(batch)
             index = Store(spark, f"{environment.location}/page_index")
-            _apply(environment.reopened(), markers, pages_of(markers, data_dir, index))
+            _apply(environment.reopened(), markers, pages_of(markers, data_dir, index), first_pass)
 
     arrivals = stream_table(spark, data_dir, FEED_POLLS, files_per_batch)
     return start_batches(arrivals, apply, f"{environment.location}/progress/folder", poll_interval)
@@ -77,6 +79,8 @@ def pages_of(markers: DataFrame, data_dir: str, index: Store) -> DataFrame:
     return spread_over_cores(spark.read.schema(FEED_PAGES.schema).parquet(*files))
 
 
-def _apply(environment: Environment, markers: DataFrame, pages: DataFrame) -> None:
-    apply_polls(environment, markers, pages)
+def _apply(
+    environment: Environment, markers: DataFrame, pages: DataFrame, first_pass: int = POLLS_PER_PASS
+) -> None:
+    apply_polls(environment, markers, pages, first_pass=first_pass)
     tidy(environment)
