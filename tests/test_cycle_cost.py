@@ -5,9 +5,12 @@ import re
 import pytest
 
 from tests.support.compare import assert_same_rows, records, run_sql, values
-from tests.support.tables import feed_of, item, page, write_tables
-from tidebook.operators.skew import first_rows
+from tests.support.tables import MIDNIGHT, feed_of, frame, history_row, item, page, write_tables
+from tidebook.operators.pages import decode_pages
+from tidebook.operators.skew import first_rows, lookup_join
 from tidebook.plans import polls, polls_sql
+from tidebook.schemas import FEED_PAGES
+from tidebook.scratch import Scratch
 from tidebook.session import small_splits
 from tidebook.sources.environment import Environment
 
@@ -54,6 +57,40 @@ def test_only_repeated_items_are_sorted(spark, tmp_path, monkeypatch, broadcast_
     assert len(book) == 201 and sizes == [5]
 
 
+def test_pages_are_checked_and_sized_without_reading_their_items(spark):
+    full = page(1, 1, "full", {"items": [item(1), item(1), None]})
+    rows = [full, full, page(1, 1, "empty", {"items": []}), page(1, 1, "lost", None)]
+    checked, items, sizes = decode_pages(frame(spark, FEED_PAGES, rows), Scratch(spark))
+
+    assert not {*checked.inputFiles(), *sizes.inputFiles()} & set(items.inputFiles())
+    assert values(checked, "href", "item_count") == [("empty", 0), ("full", 3), ("lost", None)]
+    assert values(sizes, "item_count") == [None, 0, 3, 3] and items.count() == 6
+
+
+@pytest.mark.parametrize("at_most, counts", [(2, 0), (10**9, 1)])
+def test_a_lookup_known_to_be_small_is_not_counted(spark, monkeypatch, at_most, counts):
+    lookup, counted = spark.range(2), []
+    monkeypatch.setattr(type(lookup), "count", lambda rows: counted.append(rows) or 2)
+    joined = lookup_join(spark.range(5), lookup, ["id"], ["id"], at_most=at_most)
+    assert values(joined, "id") == [0, 1] and len(counted) == counts
+
+
+def test_a_vacuumed_history_is_scanned_once_for_both_of_its_counts(spark, tmp_path, capsys):
+    rows = [*[history_row(MIDNIGHT, all_volume=None)] * 2, history_row(MIDNIGHT, region_id=None)]
+    result = polls.storage_vacuum(spark, write_tables(tmp_path, market_history=rows))
+    assert values(result, *result.columns[1:]) == [
+        (None, 0, 0, 1, None),
+        (None, 0, 1, 0, 3),
+        (None, 1, 0, 0, None),
+        (1, 2, 2, 2, None),
+    ]
+
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \S*utc_day", plan)) == 1
+
+
 @pytest.mark.parametrize("given, inside", [("1g", "2048"), ("1k", "1k")])
 def test_splits_only_shrink_and_are_restored_after_an_error(spark, settings, given, inside):
     setting = "spark.sql.files.maxPartitionBytes"

@@ -84,6 +84,18 @@ def test_a_merge_neither_brings_back_nor_keeps_withdrawn_frames(spark, environme
     assert values(stored_rows(unaware), "row_count") == [1, 1, 2]
 
 
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["large parts", "one small part"])
+def test_replaced_orders_are_freed_without_small_parts_to_merge(
+    spark, environment, monkeypatch, small_bytes
+):
+    monkeypatch.setattr("tidebook.jobs.vacuum.SMALL_PART_BYTES", small_bytes)
+    environment.delete_regions(spark.range(1, 2).toDF("region_id"))
+    environment.publish()
+    vacuum(environment, grace=0)
+    stored = stored_rows(environment).where("table_name = 'order_book'")
+    assert values(stored, "region_id", "row_count") == [(2, 1)]
+
+
 def test_a_scanner_that_tidies_keeps_few_parts(environment, monkeypatch):
     monkeypatch.setattr("tidebook.jobs.vacuum.MERGE_EVERY", 4)
     for poll in range(3, 9):

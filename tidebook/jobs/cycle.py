@@ -114,7 +114,8 @@ def _apply_next_polls(
         for start, end in zip([0, *cuts], [*cuts, None]):
             if again := grown.intersection(poll_ids[start:end]):
                 _forget(environment, sorted(again))
-            _publish(environment, verdicts, poll_ids[start:end])
+            marker_count = sum(row["count"] for row in due[start:end])
+            _publish(environment, verdicts, poll_ids[start:end], marker_count)
     return len(due)
 
 
@@ -139,7 +140,9 @@ def _forget(environment: Environment, poll_ids: list[int]) -> None:
         environment.replace(table, environment.read(table).where(~chosen))
 
 
-def _publish(environment: Environment, verdicts: Verdicts, poll_ids: list[int]) -> None:
+def _publish(
+    environment: Environment, verdicts: Verdicts, poll_ids: list[int], marker_count: int
+) -> None:
     """Write everything that ``poll_ids`` change, and then show it in one step."""
     chosen = F.col("poll_id").isin(poll_ids)
     writes = [
@@ -148,7 +151,8 @@ def _publish(environment: Environment, verdicts: Verdicts, poll_ids: list[int])
     ]
     if set(poll_ids) - verdicts.reasons.keys():
         newest = newest_markers(verdicts.markers.where(chosen))
-        current = lookup_join(verdicts.orders.where(chosen), newest, MARKER_KEY, spread_by=["id"])
+        orders = verdicts.orders.where(chosen)
+        current = lookup_join(orders, newest, MARKER_KEY, spread_by=["id"], at_most=marker_count)
         writes.append(lambda: environment.replace_regions(newest, current))
         writes.append(lambda: environment.append_history(verdicts.frames.where(chosen)))
     run_together(environment.spark, *writes)

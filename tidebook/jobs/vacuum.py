@@ -83,21 +83,28 @@ def stored_rows(environment: Environment) -> DataFrame:
 
 
 def _row_counts(book: DataFrame, history: DataFrame) -> DataFrame:
-    return (
-        book.select(F.lit(BOOK.name).alias("table_name"), "region_id", "volume")
-        .union(history.select(F.lit(HISTORY.name), "region_id", "all_volume"))
-        .groupBy("table_name", "region_id")
-        .agg(F.count("*").alias("row_count"), F.sum("volume").alias("volume_sum"))
-    )
+    """Each table is summed apart, so that counts of the same files in one query share a scan."""
+
+    def counted(table: Table, rows: DataFrame, volume: str) -> DataFrame:
+        sums = rows.groupBy("region_id").agg(
+            F.count("*").alias("row_count"), F.sum(volume).alias("volume_sum")
+        )
+        return sums.select(F.lit(table.name).alias("table_name"), "*")
+
+    return counted(BOOK, book, "volume").union(counted(HISTORY, history, "all_volume"))
 
 
 def _merge_book(environment: Environment, dead_share: float) -> None:
     index = environment.read(BOOK_REGIONS).select(
         "region_id", F.col("book_part").alias("part"), F.lit(True).alias("live")
     )
+    parts = environment.parts(BOOK)
+    large = [part for part in parts if not _is_small(environment, BOOK, part)]
+    # Several small parts are merged whatever they hold, so their orders need no counting.
+    in_doubt = large if len(parts) - len(large) > 1 else parts
     dead = F.sum(F.when(F.col("live").isNull(), F.col("count")))
     wasteful = (
-        environment.read_parts(BOOK, environment.parts(BOOK))
+        environment.read_parts(BOOK, in_doubt)
         .groupBy("part", "region_id")
         .count()
         .join(index, ["part", "region_id"], "left")

@@ -67,19 +67,19 @@ def fetch_items(
 
     An item belongs to the region it was fetched for, whatever it says itself.
     """
-    chains, places, items = place_pages(markers, pages, scratch)
+    chains, places, items, _ = place_pages(markers, pages, scratch)
     return chains, placed_items(items, places)
 
 
 def place_pages(
     markers: DataFrame, pages: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The markers' chains, the place of each ``page_id`` on them, and the items of all pages."""
-    checked, items = decode_pages(pages, scratch)
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The markers' chains, each ``page_id``'s place on them, and all pages' items and sizes."""
+    checked, items, sizes = decode_pages(pages, scratch)
     chains = scratch.save(page_chains(markers, checked, scratch))
     regions = markers.select(*MARKER_KEY, "region_ord")
     places = lookup_join(chains.join(checked, PAGE_KEY), regions, MARKER_KEY, ["page_no"])
-    return chains, scratch.save(places.select("page_id", "region_ord", "page_no")), items
+    return chains, scratch.save(places.select("page_id", "region_ord", "page_no")), items, sizes
 
 
 def placed_items(items: DataFrame, places: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ def placed_items(items: DataFrame, places: DataFrame) -> DataFrame:
     return items.join(broadcast_if_small(places), "page_id").drop("page_id")
 
 
-def stray_pages(items: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``page_id`` of the pages of ``items`` without a place: copies, and those on no chain."""
-    pages = items.where(F.col("item_pos") == 0).select("page_id")
+def stray_pages(sizes: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``page_id`` of the pages with items but no place: copies, and those on no chain."""
+    pages = sizes.where(F.col("item_count") > 0).select("page_id")
     return pages.join(places, "page_id", "left_anti")
 
 

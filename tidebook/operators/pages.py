@@ -27,11 +27,14 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return _parsed(pages, F.col("body")).select(*PAGE_KEY, *_page_facts()).distinct()
 
 
-def decode_pages(pages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def decode_pages(pages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     """:func:`check_pages` and :func:`typed_items` from a single parse, saved where it is done.
 
     Both have a ``page_id``. Items are there for every copy of a page, but the checked row has the
     id of just one copy, so joining on it drops the others and no body is ever shuffled.
+
+    The third table has the ``item_count`` of every copy. What is known of the pages is saved apart
+    from their items, so that a question about pages does not scan a row per item.
     """
     numbered = pages.select(*PAGE_KEY, "body", F.monotonically_increasing_id().alias("page_id"))
     described = _parsed(numbered, feed.with_text_protected(F.col("body"))).select(
@@ -42,9 +45,10 @@ def decode_pages(pages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     facts = F.when(F.coalesce("item_pos", F.lit(0)) == 0, F.col("facts")).alias("facts")
     with small_splits(pages.sparkSession, PAGE_SPLIT_BYTES):
         saved = scratch.save(_typed(rows).select(*item, facts))
-    copies = saved.where(F.col("facts").isNotNull()).select("page_id", "facts.*")
+        copies = scratch.save(saved.where(F.col("facts").isNotNull()).select("page_id", "facts.*"))
     checked = copies.groupBy(copies.columns[1:]).agg(F.min("page_id").alias("page_id"))
-    return checked, saved.where(F.col("item_pos").isNotNull()).select(item)
+    sizes = copies.select("page_id", "poll_id", "item_count")
+    return checked, saved.where(F.col("item_pos").isNotNull()).select(item), sizes
 
 
 def typed_items(pages: DataFrame) -> DataFrame:

@@ -26,12 +26,15 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup`` that is cheap to count.
 
     It is broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows, and else goes to a salted join.
+    It is not counted if the caller knows of a bound, ``at_most``, that is within that limit.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    surely_small = at_most is not None and at_most <= MAX_BROADCAST_ROWS
+    if surely_small or lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
 

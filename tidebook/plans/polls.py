@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.clock import POLL_INTERVAL
@@ -108,15 +108,7 @@ def storage_vacuum(
     tables = _applied(tables, data_dir, polls_per_publish=1)
     before = Scratch(spark).save(readable_rows(tables))
     vacuum(tables, grace)
-    key, counts = ["table_name", "region_id"], ["rows_before", "rows_after", "stored_rows"]
-    held = stored_rows(tables).select(*key, F.col("row_count").alias("stored_rows"))
-    return (
-        before.select(*key, F.col("row_count").alias("rows_before"))
-        .join(readable_rows(tables).withColumnRenamed("row_count", "rows_after"), key, "full")
-        .join(held, key, "full")
-        .fillna(0, counts)
-        .select(*key, *counts, "volume_sum")
-    )
+    return _side_by_side(before, readable_rows(tables), stored_rows(tables))
 
 
 def stream_land_polls(
@@ -189,5 +181,27 @@ def _scanned(tables: Environment, data_dir: str, poll_interval: float | None) ->
     return tables.reopened()
 
 
+def _side_by_side(before: DataFrame, after: DataFrame, stored: DataFrame) -> DataFrame:
+    """Three row counts per table and region. Counts without a region are matched with no other."""
+    source, counts = F.col("source"), ["rows_before", "rows_after", "stored_rows"]
+    before, after, stored = (
+        rows.withColumn("source", F.lit(name))
+        for name, rows in zip(counts, (before, after, stored))
+    )
+    unmatched = F.when(F.col("region_id").isNull(), source).alias("unmatched")
+
+    def row_count(name: str) -> Column:
+        return F.sum(F.when(source == name, F.col("row_count")).otherwise(0)).alias(name)
+
+    volume_sum = F.sum(F.when(source == "rows_after", F.col("volume_sum"))).alias("volume_sum")
+    return (
+        before.union(after)
+        .union(stored)
+        .groupBy("table_name", "region_id", unmatched)
+        .agg(*map(row_count, counts), volume_sum)
+        .drop("unmatched")
+    )
+
+
 def _polled_frames(tables: Environment) -> DataFrame:
     return for_analysis(tables.history().where(F.col("poll_id").isNotNull()), "poll_id")
