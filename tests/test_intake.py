@@ -3,7 +3,7 @@
 from tests.support.compare import values
 from tests.support.tables import frame, marker, raw_order, write_tables
 from tidebook.jobs.intake import Intake
-from tidebook.operators.repeats import first_per_key
+from tidebook.operators.repeats import first_per_key, key_hashes
 from tidebook.schemas import RAW_ORDERS, RAW_POLLS
 from tidebook.scratch import Scratch
 from tidebook.sources.folder import read_table
@@ -39,6 +39,24 @@ def test_stored_rows_are_not_searched_again_after_late_ones(spark, tmp_path, out
     assert changed.polls.keys.inputFiles() == changed.unclean.keys.inputFiles() == []
 
 
+def test_kept_rows_are_read_through_a_filter_of_only_rivals(spark, tmp_path, output, monkeypatch):
+    sizes = []
+
+    def watch(rows, key):
+        sizes.append(rows.count())
+        return key_hashes(rows, key)
+
+    monkeypatch.setattr("tidebook.jobs.intake.key_hashes", watch)
+    # So small a filter takes some of the stored rows for rivals, though none is one.
+    monkeypatch.setattr("tidebook.operators.repeats.BLOCK_BITS", 0)
+    store, rows = Store(spark, output), [raw_order(1, id, id) for id in range(200)]
+    take(store, tmp_path / "first", rows[:100])
+    changed = take(store, tmp_path / "late", rows[100:])
+
+    assert values(changed.orders, "id") == sorted(map(str, range(200)))
+    assert 0 < sizes[-1] < 100
+
+
 def test_mixed_repeated_and_empty_deliveries_keep_the_first_row_per_id(spark, tmp_path, output):
     store = Store(spark, output)
     assert take(store, tmp_path / "empty", []) is None

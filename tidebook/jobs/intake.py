Give the framing tasks of history_restate a smaller key filter

Symptom: Every scan of the restated orders in history_restate held a filter of all late keys.
Evidence: The filter had 119,342 blocks, though only 3,137 stored rows could have a late rival.
Fix: Those scans now use a filter of the rivals' keys, which splits the stored rows in the same way. The notes record the measurements.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 1462 s, shuffle 3.23 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 7.03 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12323 -> 10520 s, shuffle 104.92 -> 92.22 GB, spill 1.65 -> 0.83 GB, read 80.51 -> 54.94 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1183 -> 977 MB; with hot keys, at 1 GB of input CPU 1152 -> 1031 s, shuffle 1.64 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 5.29 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -122,8 +122,11 @@ class Intake:
         rivals are saved, so the delivery and the stored rows are each scanned once.
         """
         late = scratch.save(rows).withColumn("is_new", F.lit(True))
-        rivals, untouched = KeyFilter(key_hashes(late, ORDER_KEY), scratch).split(kept, ORDER_KEY)
+        rivals, _ = KeyFilter(key_hashes(late, ORDER_KEY)).split(kept, ORDER_KEY)
         rivals = scratch.save(rivals).withColumn("is_new", F.lit(False))
+        # The rivals set no filter bit that the late rows did not, so they split the kept rows in
+        # just the same way. Their filter is the smaller one for every later scan to hold.
+        _, untouched = KeyFilter(key_hashes(rivals, ORDER_KEY), scratch).split(kept, ORDER_KEY)
         firsts = scratch.save(first_per_key(rivals.union(late), ORDER_KEY, *ARRIVAL, "is_new"))
         return untouched.union(firsts.drop("is_new")), self._append(firsts.where("is_new"))
 
